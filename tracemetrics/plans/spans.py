@@ -171,3 +171,116 @@ def trace_export(spark: SparkSession, tables_dir: str, max_spans: int = 100) ->
     """Landed spans re-published as OTLP/JSON export messages of at most ``max_spans`` spans."""
     from tracemetrics.operators.export import encode_traces
     return encode_traces(_spans(spark, tables_dir), max_spans)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the queries
+# whose result plain SQL states directly; tests compare the queries with it.
+
+_DEDUP = """WITH d AS (
+  SELECT * FROM spans QUALIFY row_number() OVER (
+    PARTITION BY trace_id, span_id
+    ORDER BY ingested_at DESC, end_ns DESC, start_ns DESC, status_code DESC, name DESC,
+      service_name DESC NULLS LAST, kind DESC, parent_span_id DESC, status_message DESC NULLS LAST,
+      scope_name DESC NULLS LAST, scope_version DESC NULLS LAST) = 1)
+"""
+
+_HOUR = "make_timestamp(((end_ns // 1000) // 3600000000) * 3600000000)"
+
+SPAN_UPSERT_SQL = _DEDUP + """SELECT trace_id, span_id, parent_span_id, name, kind, start_ns, end_ns, status_code,
+  service_name, ingested_at FROM d"""
+
+DUPLICATE_SPANS_SQL = """SELECT trace_id, span_id, count(*) AS copies,
+  count(DISTINCT (name, kind, start_ns, end_ns, status_code, service_name)) AS versions,
+  min(ingested_at) AS first_ingested, max(ingested_at) AS last_ingested
+FROM spans GROUP BY trace_id, span_id HAVING count(*) > 1"""
+
+ORPHAN_SPANS_SQL = _DEDUP + """SELECT c.trace_id, c.span_id, c.parent_span_id, c.service_name, c.name FROM d c
+WHERE c.parent_span_id <> '' AND NOT EXISTS (
+  SELECT 1 FROM d p WHERE p.trace_id = c.trace_id AND p.span_id = c.parent_span_id)"""
+
+ENDPOINT_RED_SQL = _DEDUP + f"""SELECT {_HOUR} AS hour_start, service_name, name AS span_name,
+  count(*) AS requests, count(*) FILTER (WHERE status_code = 2) AS errors,
+  avg((end_ns - start_ns) / 1e6) AS mean_ms, max((end_ns - start_ns) / 1e6) AS max_ms
+FROM d WHERE kind = 2 AND start_ns <> 0 AND end_ns <> 0 GROUP BY ALL"""
+
+LATE_SPANS_SQL = f"""SELECT {_HOUR} AS hour_start, service_name, count(*) AS rows,
+  count(*) FILTER (WHERE (epoch_us(ingested_at) - end_ns // 1000) / 1e6 > 300) AS late,
+  count(*) FILTER (WHERE (epoch_us(ingested_at) - end_ns // 1000) / 1e6 < 0) AS early,
+  max((epoch_us(ingested_at) - end_ns // 1000) / 1e6) AS max_delay_s
+FROM spans WHERE end_ns <> 0 GROUP BY ALL"""
+
+APDEX_SCORES_SQL = _DEDUP + f""", s AS (
+  SELECT {_HOUR} AS hour_start, service_name, (end_ns - start_ns) / 1e6 AS ms, status_code FROM d
+  WHERE kind = 2 AND start_ns <> 0 AND end_ns <> 0),
+c AS (SELECT hour_start, service_name,
+  count(*) FILTER (WHERE NOT (status_code = 2 OR ms > 400) AND ms <= 100) AS satisfied,
+  count(*) FILTER (WHERE NOT (status_code = 2 OR ms > 400) AND ms > 100) AS tolerating,
+  count(*) FILTER (WHERE status_code = 2 OR ms > 400) AS frustrated FROM s GROUP BY ALL)
+SELECT *, (satisfied + tolerating / 2.0) / (satisfied + tolerating + frustrated) AS apdex FROM c"""
+
+SERVICE_GRAPH_SQL = _DEDUP + """SELECT make_timestamp(((p.end_ns // 1000) // 3600000000) * 3600000000) AS hour_start,
+  p.service_name AS client_service, c.service_name AS server_service,
+  CASE WHEN p.kind = 4 AND c.kind = 5 THEN 'messaging' ELSE '' END AS connection,
+  count(*) AS calls, count(*) FILTER (WHERE p.status_code = 2 OR c.status_code = 2) AS failed,
+  sum(p.end_ns - p.start_ns)::BIGINT AS client_sum_ns, sum(c.end_ns - c.start_ns)::BIGINT AS server_sum_ns
+FROM d p JOIN d c ON p.trace_id = c.trace_id AND c.parent_span_id = p.span_id
+WHERE p.kind IN (3, 4) AND c.kind IN (2, 5) GROUP BY ALL"""
+
+CLOCK_SKEW_PAIRS_SQL = _DEDUP + """SELECT p.service_name AS parent_service, c.service_name AS child_service,
+  count(*) AS pairs,
+  count(*) FILTER (WHERE c.start_ns < p.start_ns OR c.end_ns > p.end_ns) AS skewed,
+  max(greatest(p.start_ns - c.start_ns, c.end_ns - p.end_ns, 0)) AS max_skew_ns
+FROM d p JOIN d c ON p.trace_id = c.trace_id AND c.parent_span_id = p.span_id
+WHERE c.kind <> 5 AND p.start_ns <> 0 AND p.end_ns <> 0 AND c.start_ns <> 0 AND c.end_ns <> 0 GROUP BY ALL"""
+
+TRACE_SUMMARY_SQL = _DEDUP + """, ids AS (SELECT trace_id, span_id FROM d),
+orph AS (SELECT c.trace_id, count(*) AS orphans FROM d c WHERE c.parent_span_id <> ''
+  AND NOT EXISTS (SELECT 1 FROM ids WHERE ids.trace_id = c.trace_id AND ids.span_id = c.parent_span_id) GROUP BY 1),
+root AS (SELECT trace_id, span_id AS root_span_id, service_name AS root_service, name AS root_name FROM d
+  WHERE parent_span_id = '' AND start_ns <> 0
+  QUALIFY row_number() OVER (PARTITION BY trace_id ORDER BY start_ns, span_id) = 1),
+agg AS (SELECT trace_id, count(*) AS spans, count(DISTINCT service_name) AS services,
+  min(start_ns) FILTER (WHERE start_ns <> 0) AS start_ns, max(end_ns) FILTER (WHERE end_ns <> 0) AS end_ns,
+  count(*) FILTER (WHERE status_code = 2) AS error_spans FROM d GROUP BY 1)
+SELECT agg.trace_id, spans, services, root_span_id, root_service, root_name, start_ns, end_ns,
+  end_ns - start_ns AS duration_ns, error_spans, coalesce(orphans, 0) AS orphans
+FROM agg LEFT JOIN root USING (trace_id) LEFT JOIN orph USING (trace_id)"""
+
+SERVICE_NAME_HYGIENE_SQL = """WITH r AS (
+  SELECT service_name AS s,
+    len(list_filter(coalesce(resource_attributes, []), lambda a: a.key = 'service.name')) AS n,
+    list_filter(coalesce(resource_attributes, []), lambda a: a.key = 'service.name')[1] AS first FROM spans),
+reasons AS (
+  SELECT 'missing' AS reason FROM r WHERE s IS NULL
+  UNION ALL SELECT 'empty' FROM r WHERE s = ''
+  UNION ALL SELECT 'padded_or_cased' FROM r WHERE s <> lower(regexp_replace(s, '^\\s+|\\s+$', '', 'g'))
+  UNION ALL SELECT 'repeated_key' FROM r WHERE n > 1
+  UNION ALL SELECT 'not_text' FROM r WHERE first IS NOT NULL AND first.value.stringValue IS NULL)
+SELECT reason, count(*) AS rows FROM reasons GROUP BY 1"""
+
+SPAN_METRICS_SQL = """WITH s AS (
+  SELECT make_timestamp(((end_ns // 1000) // 15000000) * 15000000) AS window_start,
+    service_name, name AS span_name,
+    CASE kind WHEN 1 THEN 'SPAN_KIND_INTERNAL' WHEN 2 THEN 'SPAN_KIND_SERVER' WHEN 3 THEN 'SPAN_KIND_CLIENT'
+      WHEN 4 THEN 'SPAN_KIND_PRODUCER' WHEN 5 THEN 'SPAN_KIND_CONSUMER' ELSE 'SPAN_KIND_UNSPECIFIED' END AS span_kind,
+    coalesce(
+      (SELECT coalesce(a.value.stringValue, a.value.intValue, a.value.boolValue, a.value.doubleValue)
+       FROM (SELECT unnest(list_filter(coalesce(attributes, []), lambda x: x.key = 'http.method')[1:1]) AS a)),
+      (SELECT coalesce(a.value.stringValue, a.value.intValue, a.value.boolValue, a.value.doubleValue)
+       FROM (SELECT unnest(list_filter(coalesce(resource_attributes, []), lambda x: x.key = 'http.method')[1:1]) AS a)),
+      'GET') AS http_method,
+    coalesce(
+      (SELECT coalesce(a.value.stringValue, a.value.intValue, a.value.boolValue, a.value.doubleValue)
+       FROM (SELECT unnest(list_filter(coalesce(attributes, []), lambda x: x.key = 'http.status_code')[1:1]) AS a)),
+      (SELECT coalesce(a.value.stringValue, a.value.intValue, a.value.boolValue, a.value.doubleValue)
+       FROM (SELECT unnest(list_filter(coalesce(resource_attributes, []), lambda x: x.key = 'http.status_code')[1:1])
+             AS a))) AS http_status_code,
+    greatest(end_ns - start_ns, 0) AS d
+  FROM spans WHERE service_name IS NOT NULL AND start_ns <> 0 AND end_ns <> 0)
+SELECT window_start, window_start + INTERVAL 15 SECOND AS window_end, service_name, span_name, span_kind,
+  http_method, http_status_code, count(*) AS calls, sum(d)::BIGINT AS sum_ns,
+  [count(*) FILTER (WHERE d <= 100000), count(*) FILTER (WHERE d <= 1000000),
+   count(*) FILTER (WHERE d <= 2000000), count(*) FILTER (WHERE d <= 6000000),
+   count(*) FILTER (WHERE d <= 10000000), count(*) FILTER (WHERE d <= 100000000),
+   count(*) FILTER (WHERE d <= 250000000), count(*)] AS buckets
+FROM s GROUP BY ALL"""

@@ -42,3 +42,59 @@ def path_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.series_gaps(_samples(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their names); tests compare the queries with it.
+
+_KEYED = """WITH k AS (
+  SELECT metric, labels, timestamp_ms, value,
+    concat_ws(',', metric, array_to_string(list_transform(list_sort(labels),
+      lambda l: l.name || '=' || coalesce(l.value, '')), ',')) AS series
+  FROM stored_samples)
+"""
+
+_COLLAPSED = _KEYED + """, c AS (
+  SELECT series, any_value(metric) AS metric, any_value(labels) AS labels, timestamp_ms,
+    coalesce(max(value) FILTER (WHERE NOT isnan(value)), 'NaN'::DOUBLE) AS value
+  FROM k GROUP BY series, timestamp_ms)
+"""
+
+SAMPLE_DUPLICATES_SQL = _KEYED + """, g AS (
+  SELECT metric, series, timestamp_ms, count(*) AS n,
+    count(DISTINCT CASE WHEN isnan(value) THEN 'NaN' ELSE value::VARCHAR END) AS vals
+  FROM k GROUP BY ALL)
+SELECT metric, sum(n)::BIGINT AS samples, count(*) FILTER (WHERE n > 1) AS duplicated,
+  count(*) FILTER (WHERE vals > 1) AS conflicting FROM g GROUP BY metric"""
+
+STALE_SERIES_SQL = _COLLAPSED + """SELECT series, any_value(metric) AS metric,
+  count(*) FILTER (WHERE NOT isnan(value)) AS samples, count(*) FILTER (WHERE isnan(value)) AS stale_markers,
+  min(timestamp_ms) FILTER (WHERE NOT isnan(value)) AS first_ms,
+  max(timestamp_ms) FILTER (WHERE NOT isnan(value)) AS last_ms,
+  isnan(arg_max(value, timestamp_ms)) AS ends_stale
+FROM c GROUP BY series"""
+
+SERIES_CARDINALITY_SQL = _KEYED + """SELECT metric, make_timestamp((timestamp_ms // 3600000) * 3600000000) AS hour_start,
+  count(DISTINCT series) FILTER (WHERE NOT isnan(value)) AS active,
+  count(*) FILTER (WHERE NOT isnan(value)) AS samples
+FROM k GROUP BY ALL HAVING count(*) FILTER (WHERE NOT isnan(value)) > 0"""
+
+DOWNSAMPLE_SAMPLES_SQL = _COLLAPSED + """SELECT series, (timestamp_ms // 300000) * 300000 AS bucket_start_ms,
+  count(*) AS count, min(value) AS min_value, max(value) AS max_value, arg_max(value, timestamp_ms) AS last_value
+FROM c WHERE NOT isnan(value) GROUP BY ALL"""
+
+SERIES_GAPS_SQL = _COLLAPSED + """, p AS (
+  SELECT series, value, timestamp_ms,
+    lag(value) OVER (PARTITION BY series ORDER BY timestamp_ms) AS pv,
+    lag(timestamp_ms) OVER (PARTITION BY series ORDER BY timestamp_ms) AS pt FROM c)
+SELECT series, count(*) AS gaps, max(timestamp_ms - pt) AS longest_ms FROM p
+WHERE pt IS NOT NULL AND NOT isnan(value) AND NOT isnan(pv) AND timestamp_ms - pt > 60000 GROUP BY series"""
+
+COUNTER_INCREASE_SQL = _COLLAPSED + """, p AS (
+  SELECT series, value, timestamp_ms, lag(value) OVER (PARTITION BY series ORDER BY timestamp_ms) AS pv,
+    lag(timestamp_ms) OVER (PARTITION BY series ORDER BY timestamp_ms) AS pt
+  FROM c WHERE metric LIKE 'traces\\_span\\_metrics\\_%' ESCAPE '\\' AND (metric LIKE '%\\_total' ESCAPE '\\'
+    OR metric LIKE '%\\_bucket' ESCAPE '\\' OR metric LIKE '%\\_sum' ESCAPE '\\' OR metric LIKE '%\\_count' ESCAPE '\\'))
+SELECT series, make_timestamp((timestamp_ms // 3600000) * 3600000000) AS hour_start,
+  sum(CASE WHEN value < pv THEN value ELSE value - pv END) AS increase,
+  count(*) FILTER (WHERE value < pv) AS resets, count(*) AS pairs
+FROM p WHERE pt IS NOT NULL AND NOT isnan(value) AND NOT isnan(pv) GROUP BY ALL"""
