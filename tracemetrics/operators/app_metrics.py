@@ -126,7 +126,11 @@ def _labels(extra: Column | None = None) -> Column:
 
 
 def app_metrics_series(points: DataFrame) -> DataFrame:
-    """Prometheus samples of application points (cumulative and gauge-like only)."""
+    """Prometheus samples of application points (cumulative and gauge-like only).
+
+    Each point yields its samples as one array, exploded once, so the decoded
+    points are read in a single pass whatever their type.
+    """
     name = prometheus_name(points)
     ts = floor_div(F.col("time_ns"), 1_000_000)
     base = points.where(
@@ -135,34 +139,27 @@ def app_metrics_series(points: DataFrame) -> DataFrame:
 
     def sample(metric: Column, value: Column, extra: Column | None = None) -> Column:
         lab = _labels(None if extra is None else F.array(extra))
-        return F.struct(metric.alias("metric"), lab.alias("labels"), value.alias("value"))
-
-    one = base.where(F.col("metric_type").isin("gauge", "sum")).select(
-        F.col("pname").alias("metric"), _labels().alias("labels"), "timestamp_ms", "value")
+        return F.struct(metric.alias("metric"), lab.alias("labels"), value.cast("double").alias("value"))
 
-    hist = base.where(F.col("metric_type") == "histogram")
+    totals = [sample(F.concat(F.col("pname"), F.lit("_sum")), F.col("sum")),
+              sample(F.concat(F.col("pname"), F.lit("_count")), F.col("count"))]
     cum = F.transform(F.col("bucket_counts"), lambda c, i: F.aggregate(
         F.slice(F.col("bucket_counts"), 1, i + 1), F.lit(0).cast("long"), lambda acc, x: acc + x))
     les = F.concat(F.transform(F.col("bounds"), shortest_decimal), F.array(F.lit("+Inf")))
-    hist_samples = hist.select(
-        "timestamp_ms", F.explode(F.concat(
-            F.transform(F.arrays_zip(les.alias("le"), cum.alias("c")), lambda z: sample(
-                F.concat(F.col("pname"), F.lit("_bucket")), z["c"].cast("double"),
-                F.struct(F.lit("le").alias("k"), z["le"].alias("v")))),
-            F.array(sample(F.concat(F.col("pname"), F.lit("_sum")), F.col("sum")),
-                    sample(F.concat(F.col("pname"), F.lit("_count")), F.col("count").cast("double"))),
-        )).alias("s")).select("s.metric", "s.labels", "timestamp_ms", "s.value")
-
-    summ = base.where(F.col("metric_type") == "summary")
-    summ_samples = summ.select(
-        "timestamp_ms", F.explode(F.concat(
-            F.transform(F.coalesce(F.col("quantiles"), F.array()), lambda q: sample(
-                F.col("pname"), q["value"], F.struct(F.lit("quantile").alias("k"),
-                                                     shortest_decimal(q["quantile"]).alias("v")))),
-            F.array(sample(F.concat(F.col("pname"), F.lit("_sum")), F.col("sum")),
-                    sample(F.concat(F.col("pname"), F.lit("_count")), F.col("count").cast("double"))),
-        )).alias("s")).select("s.metric", "s.labels", "timestamp_ms", "s.value")
-    return one.unionByName(hist_samples).unionByName(summ_samples)
+    histogram = F.concat(
+        F.transform(F.arrays_zip(les.alias("le"), cum.alias("c")), lambda z: sample(
+            F.concat(F.col("pname"), F.lit("_bucket")), z["c"], F.struct(F.lit("le").alias("k"), z["le"].alias("v")))),
+        F.array(*totals))
+    summary = F.concat(
+        F.transform(F.coalesce(F.col("quantiles"), F.array()), lambda q: sample(
+            F.col("pname"), q["value"],
+            F.struct(F.lit("quantile").alias("k"), shortest_decimal(q["quantile"]).alias("v")))),
+        F.array(*totals))
+    single = F.array(sample(F.col("pname"), F.col("value")))
+    samples = (F.when(F.col("metric_type") == "histogram", histogram)
+               .when(F.col("metric_type") == "summary", summary).otherwise(single))
+    return base.select("timestamp_ms", F.explode(samples).alias("s")).select(
+        "s.metric", "s.labels", "timestamp_ms", "s.value")
 
 
 SERIES = ["instance_id", "metric_name", "route"]

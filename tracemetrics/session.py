@@ -27,13 +27,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Bumped whenever a job's state or output layout changes, so that a changed job
+# starts from a new folder instead of resuming state it cannot read.
+STATE_VERSION = "1"
+
+
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs.
 
     The same job over the same inputs resumes from the same folder, which is what
     makes a rerun after a stop idempotent.
     """
-    digest = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:16]
+    digest = hashlib.sha1("\x00".join((STATE_VERSION, *inputs)).encode()).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), job, digest)
 
 
@@ -54,8 +59,6 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: s
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
-    if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
     if checkpoint_dir:
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
