@@ -131,3 +131,30 @@ def critical_path(spans: DataFrame) -> DataFrame:
     return per_service.select(
         "trace_id", "service_name", "path_spans", "critical_ns", F.col("root_ns").alias("trace_ns"),
         F.when(F.col("root_ns") > 0, F.col("critical_ns") / F.col("root_ns")).alias("share"))
+
+
+def root_cause_candidates(spans: DataFrame) -> DataFrame:
+    """Rank services per hour by the error chains they start.
+
+    A failed span (status 2) whose children include no failed span is an origin
+    of its error. Walking up through failed parents gives how many failed
+    ancestors the error reached; an origin is credited 1 plus that number.
+    Services are ranked per hour of the origin's end by their total credit.
+    """
+    from tracemetrics.functions.timefn import hour_start_ns
+    failed = spans.where(F.col("status_code") == 2).select(
+        "trace_id", "span_id", "parent_span_id", "service_name", "end_ns")
+    failed_parents = failed.select("trace_id", F.col("span_id").alias("parent_span_id"),
+                                   F.col("span_id").alias("link"))
+    nodes = failed.join(failed_parents, ["trace_id", "parent_span_id"], "left").select(
+        "trace_id", "span_id", "parent_span_id", "link")
+    chains = walk_to_top(nodes)
+    with_child = failed.select("trace_id", F.col("parent_span_id").alias("span_id")).distinct()
+    origins = failed.join(with_child, ["trace_id", "span_id"], "left_anti").join(chains, ["trace_id", "span_id"])
+    per = origins.groupBy(hour_start_ns("end_ns").alias("hour_start"), "service_name").agg(
+        F.count(F.lit(1)).alias("origin_errors"),
+        F.sum(F.coalesce(F.col("depth"), F.lit(0))).alias("propagated"),
+    ).withColumn("score", F.col("origin_errors") + F.col("propagated"))
+    w = Window.partitionBy("hour_start").orderBy(F.col("score").desc(), F.col("service_name").asc_nulls_last())
+    return per.withColumn("rank", F.row_number().over(w)).select(
+        "hour_start", "rank", "service_name", "origin_errors", "propagated", "score")

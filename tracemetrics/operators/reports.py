@@ -191,3 +191,36 @@ def request_forecast(spans: DataFrame, horizon: int = 6) -> DataFrame:
         "service_name", F.timestamp_micros(F.col("first_us") + h * F.lit(3_600_000_000)).alias("hour_start"),
         h.cast("int").alias("h"), (F.col("intercept") + F.col("slope") * h).alias("predicted"),
         "slope", "intercept")
+
+
+def latency_changepoints(spans: DataFrame, window_s: int = 300, span: int = 6, threshold: float = 4.0,
+                         min_shift_ms: float = 1.0) -> DataFrame:
+    """Windows where a service's mean server latency shifts and stays shifted.
+
+    For each 5-minute window with spans, compare the mean latency of the
+    ``span`` windows before it with the ``span`` windows from it on. The score is
+    the difference over its standard error (pooled from the window means). A
+    change point is a window with a full set of windows on both sides, a score
+    beyond ``threshold``, a shift of at least ``min_shift_ms``, and the largest
+    absolute score among its neighbours within ``span`` windows.
+    """
+    s = _server(spans).where(F.col("service_name").isNotNull()).select(
+        "service_name", floor_ts(ns_to_timestamp("end_ns"), window_s).alias("window_start"), _ms().alias("ms"))
+    per = s.groupBy("service_name", "window_start").agg(F.avg("ms").alias("mean_ms"), F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("service_name").orderBy("window_start")
+    before = order.rowsBetween(-span, -1)
+    after = order.rowsBetween(0, span - 1)
+    scored = per.select(
+        "service_name", "window_start", "mean_ms",
+        F.count("mean_ms").over(before).alias("nb"), F.count("mean_ms").over(after).alias("na"),
+        F.avg("mean_ms").over(before).alias("before_ms"), F.avg("mean_ms").over(after).alias("after_ms"),
+        F.var_samp("mean_ms").over(before).alias("vb"), F.var_samp("mean_ms").over(after).alias("va"))
+    se = F.sqrt((F.col("vb") / F.col("nb")) + (F.col("va") / F.col("na")))
+    shift = F.col("after_ms") - F.col("before_ms")
+    scored = scored.where((F.col("nb") == span) & (F.col("na") == span)).withColumn("shift_ms", shift).withColumn(
+        "score", F.when(se > 0, shift / se))
+    around = Window.partitionBy("service_name").orderBy("window_start").rowsBetween(-span, span)
+    peak = F.max(F.abs("score")).over(around)
+    return scored.withColumn("_peak", peak).where(
+        (F.abs("score") > threshold) & (F.abs("shift_ms") >= min_shift_ms) & (F.abs("score") == F.col("_peak"))
+    ).select("service_name", F.col("window_start").alias("change_at"), "before_ms", "after_ms", "shift_ms", "score")

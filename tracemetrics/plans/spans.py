@@ -284,3 +284,11 @@ SELECT window_start, window_start + INTERVAL 15 SECOND AS window_end, service_na
    count(*) FILTER (WHERE d <= 10000000), count(*) FILTER (WHERE d <= 100000000),
    count(*) FILTER (WHERE d <= 250000000), count(*)] AS buckets
 FROM s GROUP BY ALL"""
+
+
+def latency_changepoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.latency_changepoints(_dedup(spark, tables_dir))
+
+
+def root_cause_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.root_cause_candidates(_dedup(spark, tables_dir))
