@@ -126,14 +126,15 @@ def test_remote_write_round_trip_and_order(spark):
     assert sorted(decoded_all, key=str) == sorted(expected, key=str)
 
 
-def test_delivery_retries_and_records(spark):
+def test_delivery_retries_and_records(spark, workdir):
     samples = _samples(spark)
     reqs = rw.write_requests(samples, num_partitions=2, batch_size=400)
+    flags = workdir
 
-    def transport(url, body, headers):  # a made-up endpoint: fails once, then rejects partition 1
+    def transport(url, body, headers):  # a made-up endpoint: fails each body once, then accepts or rejects it
         import hashlib
         h = hashlib.sha1(body).hexdigest()
-        flag = f"/tmp/rw-{h}"
+        flag = os.path.join(flags, h)
         if not os.path.exists(flag):
             open(flag, "w").close()
             return 503

@@ -112,10 +112,12 @@ def spread(records: DataFrame, min_partitions: int | None = None) -> DataFrame:
     big row group, a single-partition topic) is spread round-robin.
     """
     spark = records.sparkSession
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() < wanted:
-        return records.repartition(wanted)
-    return records
+    try:
+        wanted = min_partitions or spark.sparkContext.defaultParallelism
+        have = records.rdd.getNumPartitions()
+    except Exception:  # no RDD access (e.g. Spark Connect): leave the input as it is
+        return records
+    return records.repartition(wanted) if have < wanted else records
 
 
 def span_is_valid(item: Column) -> Column:

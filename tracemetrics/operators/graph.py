@@ -106,11 +106,13 @@ def critical_path(spans: DataFrame) -> DataFrame:
     """
     base = spans.where((F.col("start_ns") != 0) & (F.col("end_ns") != 0)).select(
         "trace_id", "span_id", "parent_span_id", "service_name", "start_ns", "end_ns")
-    w = Window.partitionBy("trace_id", "parent_span_id").orderBy(F.col("end_ns").desc(), F.col("span_id").desc())
-    ranked = base.withColumn("_is_critical", F.row_number().over(w) == 1)
-    nodes = ranked.select(
-        "trace_id", "span_id", "parent_span_id",
-        F.when((F.col("parent_span_id") != F.lit("")) & F.col("_is_critical"), F.col("parent_span_id")).alias("link"))
+    # The last-finishing child of each parent: an aggregate, so a wide fan-out is
+    # reduced on the map side instead of being gathered by one task.
+    critical = base.where(F.col("parent_span_id") != F.lit("")).groupBy("trace_id", "parent_span_id").agg(
+        F.max_by("span_id", F.struct("end_ns", "span_id")).alias("span_id"))
+    nodes = base.join(critical.withColumn("link", F.col("parent_span_id")),
+                      ["trace_id", "parent_span_id", "span_id"], "left").select(
+        "trace_id", "span_id", "parent_span_id", "link")
     tops = walk_to_top(nodes)
     roots_w = Window.partitionBy("trace_id").orderBy(F.col("start_ns").asc(), F.col("span_id").asc())
     roots = (base.where(F.col("parent_span_id") == F.lit(""))

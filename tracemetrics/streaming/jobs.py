@@ -249,14 +249,15 @@ def start_service_graph(records: DataFrame, out: str, checkpoint: str, trigger:
     the stream-stream join keeps each side for ``wait`` past the watermark.
     Each micro-batch's pairs are aggregated into a folder named by batch id.
     """
-    spans = dec.decode_traces(_parse_spread(records, parse_partitions), full=True).spans
+    spans = dec.decode_traces(_parse_spread(records, parse_partitions), full=True, extra=True).spans
+    spans = spans.withColumn("status_code", F.col("status.code").try_cast("int")).select(
+        "trace_id", "span_id", "parent_span_id", "service_name", "kind", "start_ns", "end_ns", "status_code", ARRIVAL)
     spans = spans.withWatermark(ARRIVAL, wait).dropDuplicatesWithinWatermark(["trace_id", "span_id"])
-    cols = ["trace_id", "span_id", "parent_span_id", "service_name", "kind", "start_ns", "end_ns"]
-    status = F.lit(None).cast("int")
+    cols = ["trace_id", "span_id", "parent_span_id", "service_name", "kind", "start_ns", "end_ns", "status_code"]
     callers = spans.where(F.col("kind").isin(*traces.CALLER_KINDS)).select(
-        *[F.col(c).alias("p_" + c) for c in cols], status.alias("p_status_code"), F.col(ARRIVAL).alias("p_ts"))
+        *[F.col(c).alias("p_" + c) for c in cols], F.col(ARRIVAL).alias("p_ts"))
     callees = spans.where(F.col("kind").isin(*traces.CALLEE_KINDS)).select(
-        *[F.col(c).alias("c_" + c) for c in cols], status.alias("c_status_code"), F.col(ARRIVAL).alias("c_ts"))
+        *[F.col(c).alias("c_" + c) for c in cols], F.col(ARRIVAL).alias("c_ts"))
     joined = callers.join(callees, F.expr(
         f"p_trace_id = c_trace_id AND c_parent_span_id = p_span_id AND "
         f"c_ts BETWEEN p_ts - INTERVAL {wait} AND p_ts + INTERVAL {wait}"))
