@@ -46,3 +46,13 @@ def ms_floor(ms: Column | str, width_ms: int) -> Column:
 
 def hour_start_ms(ms: Column | str) -> Column:
     return F.timestamp_millis(ms_floor(ms, 3_600_000))
+
+
+def utc_date_ns(ns: Column | str) -> Column:
+    """UTC calendar date of epoch nanoseconds, whatever the session time zone."""
+    return F.date_from_unix_date(floor_div(ns, 86_400 * 1_000_000_000).cast("int"))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.call_function("div", F.unix_micros(_col(ts)), F.lit(86_400 * US_PER_S)).cast("int"))

@@ -114,19 +114,28 @@ def prometheus_name(points: DataFrame) -> Column:
     return F.concat(sanitize(F.col("metric_name")), suffix, total)
 
 
-def _labels(extra: Column | None = None) -> Column:
-    """Point attributes plus job and instance as sorted ``k=v`` pairs."""
+def _label_list(extra: Column | None = None) -> Column:
+    """Point attributes plus job and instance as (name, value) structs sorted by name."""
     attrs = F.transform(F.col("attributes"),
-                        lambda a: F.struct(sanitize(a["key"]).alias("k"), value_text(a["value"]).alias("v")))
-    job = F.array(F.struct(F.lit("job").alias("k"), F.col("service_name").alias("v")),
-                  F.struct(F.lit("instance").alias("k"), F.col("instance_id").alias("v")))
+                        lambda a: F.struct(sanitize(a["key"]).alias("name"), value_text(a["value"]).alias("value")))
+    job = F.array(F.struct(F.lit("job").alias("name"), F.col("service_name").alias("value")),
+                  F.struct(F.lit("instance").alias("name"), F.col("instance_id").alias("value")))
     parts = F.concat(attrs, job) if extra is None else F.concat(attrs, job, extra)
-    present = F.filter(parts, lambda e: e["v"].isNotNull())
-    return F.array_join(F.transform(F.array_sort(present), lambda e: F.concat(e["k"], F.lit("="), e["v"])), ",")
+    return F.array_sort(F.filter(parts, lambda e: e["value"].isNotNull()))
+
+
+def label_text(labels: Column) -> Column:
+    return F.array_join(F.transform(labels, lambda e: F.concat(e["name"], F.lit("="), e["value"])), ",")
 
 
 def app_metrics_series(points: DataFrame) -> DataFrame:
-    """Prometheus samples of application points (cumulative and gauge-like only).
+    """Prometheus samples of application points, labels as sorted ``k=v`` text."""
+    samples = app_metrics_samples(points)
+    return samples.select("metric", label_text(F.col("labels")).alias("labels"), "timestamp_ms", "value")
+
+
+def app_metrics_samples(points: DataFrame) -> DataFrame:
+    """Prometheus samples of application points (cumulative and gauge-like only), labels as a list.
 
     Each point yields its samples as one array, exploded once, so the decoded
     points are read in a single pass whatever their type.
@@ -138,7 +147,7 @@ def app_metrics_series(points: DataFrame) -> DataFrame:
     ).select("*", name.alias("pname"), ts.alias("timestamp_ms"))
 
     def sample(metric: Column, value: Column, extra: Column | None = None) -> Column:
-        lab = _labels(None if extra is None else F.array(extra))
+        lab = _label_list(None if extra is None else F.array(extra))
         return F.struct(metric.alias("metric"), lab.alias("labels"), value.cast("double").alias("value"))
 
     totals = [sample(F.concat(F.col("pname"), F.lit("_sum")), F.col("sum")),
@@ -148,12 +157,13 @@ def app_metrics_series(points: DataFrame) -> DataFrame:
     les = F.concat(F.transform(F.col("bounds"), shortest_decimal), F.array(F.lit("+Inf")))
     histogram = F.concat(
         F.transform(F.arrays_zip(les.alias("le"), cum.alias("c")), lambda z: sample(
-            F.concat(F.col("pname"), F.lit("_bucket")), z["c"], F.struct(F.lit("le").alias("k"), z["le"].alias("v")))),
+            F.concat(F.col("pname"), F.lit("_bucket")), z["c"],
+            F.struct(F.lit("le").alias("name"), z["le"].alias("value")))),
         F.array(*totals))
     summary = F.concat(
         F.transform(F.coalesce(F.col("quantiles"), F.array()), lambda q: sample(
             F.col("pname"), q["value"],
-            F.struct(F.lit("quantile").alias("k"), shortest_decimal(q["quantile"]).alias("v")))),
+            F.struct(F.lit("quantile").alias("name"), shortest_decimal(q["quantile"]).alias("value")))),
         F.array(*totals))
     single = F.array(sample(F.col("pname"), F.col("value")))
     samples = (F.when(F.col("metric_type") == "histogram", histogram)

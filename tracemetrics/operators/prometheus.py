@@ -31,23 +31,32 @@ def span_metrics_series(cumulative: DataFrame) -> DataFrame:
 
 
 def span_sample_labels() -> F.Column:
+    """Labels of a span-metrics sample as (name, value) structs sorted by name; NULL values omitted."""
     parts = F.array(
-        *[F.struct(F.lit(c).alias("k"), F.col(c).alias("v")) for c in DIMENSIONS],
-        F.struct(F.lit("le").alias("k"), F.col("le").alias("v")),
-        F.struct(F.lit("job").alias("k"), F.col("service_name").alias("v")),
+        *[F.struct(F.lit(c).alias("name"), F.col(c).alias("value")) for c in DIMENSIONS],
+        F.struct(F.lit("le").alias("name"), F.col("le").alias("value")),
+        F.struct(F.lit("job").alias("name"), F.col("service_name").alias("value")),
     )
-    present = F.filter(parts, lambda e: e["v"].isNotNull())
-    return F.array_join(F.transform(F.array_sort(present), lambda e: F.concat(e["k"], F.lit("="), e["v"])), ",")
+    return F.array_sort(F.filter(parts, lambda e: e["value"].isNotNull()))
 
 
-def metrics_fanin(span_series: DataFrame, app_series: DataFrame) -> DataFrame:
-    """One sample table from both sources, labels as sorted ``k=v`` text; nothing merged or dropped."""
+def label_text(labels: F.Column) -> F.Column:
+    return F.array_join(F.transform(labels, lambda e: F.concat(e["name"], F.lit("="), e["value"])), ",")
+
+
+def fanin_samples(span_series: DataFrame, app_samples: DataFrame) -> DataFrame:
+    """Both sample sources with labels as sorted (name, value) lists; nothing merged or dropped."""
     spans = span_series.select(F.lit("spanmetrics").alias("source"), "metric",
                                span_sample_labels().alias("labels"), "timestamp_ms", "value")
-    app = app_series.select(F.lit("otlp").alias("source"), "metric", "labels", "timestamp_ms", "value")
+    app = app_samples.select(F.lit("otlp").alias("source"), "metric", "labels", "timestamp_ms", "value")
     return spans.unionByName(app)
 
 
+def metrics_fanin(span_series: DataFrame, app_samples: DataFrame) -> DataFrame:
+    """One sample table from both sources, labels as sorted ``k=v`` text."""
+    return fanin_samples(span_series, app_samples).withColumn("labels", label_text(F.col("labels")))
+
+
 def bucket_quantiles(span_metrics: DataFrame, quantiles=(0.5, 0.9, 0.99)) -> DataFrame:
     """Interpolated latency percentiles per hour, service and kind from the fixed buckets."""
     hourly = span_metrics.groupBy(floor_ts("window_start", 3600).alias("hour_start"), "service_name",

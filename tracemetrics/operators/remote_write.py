@@ -10,12 +10,14 @@ that order, retrying 5xx and 429 with backoff and recording other 4xx.
 
 from __future__ import annotations
 
+import json
 import struct
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import sys
 
@@ -83,64 +85,93 @@ def wire_labels(metric: Column, labels: Column) -> Column:
     return F.array_sort(kept)
 
 
-def labels_from_text(text: Column) -> Column:
-    """Parse ``k=v,k=v`` label text into (name, value) structs."""
-    parts = F.filter(F.split(text, ","), lambda p: p != F.lit(""))
-    return F.transform(parts, lambda p: F.struct(
-        F.substring_index(p, "=", 1).alias("name"),
-        F.regexp_extract(p, "^[^=]*=(.*)$", 1).alias("value")))
+def encode_samples(values: np.ndarray, timestamps: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """Encode many samples at once as ``TimeSeries.samples`` fields (field 2).
+
+    Returns one byte string with the fields back to back and the offsets of
+    each sample's field in it (length n + 1), so that any run of consecutive
+    samples is one slice. Varints of the timestamps are built column-wise.
+    """
+    n = len(timestamps)
+    x = timestamps.astype(np.int64).view(np.uint64).copy()
+    varint = np.zeros((n, 10), np.uint8)
+    vlen = np.ones(n, np.int64)
+    for k in range(10):
+        varint[:, k] = (x & np.uint64(0x7F)).astype(np.uint8)
+        x >>= np.uint64(7)
+        more = x != 0
+        if not more.any():
+            break
+        varint[more, k] |= 0x80
+        vlen += more
+    msg_len = 10 + vlen  # 0x09 + 8 bytes of double + 0x10 + varint
+    rows = np.zeros((n, 22), np.uint8)
+    rows[:, 0] = 0x12
+    rows[:, 1] = msg_len
+    rows[:, 2] = 0x09
+    rows[:, 3:11] = values.astype("<f8").view(np.uint8).reshape(n, 8)
+    rows[:, 11] = 0x10
+    rows[:, 12:22] = varint
+    total = msg_len + 2
+    blob = rows[np.arange(22)[None, :] < total[:, None]].tobytes()
+    return blob, np.concatenate([[0], np.cumsum(total)])
+
+
+def encode_labels(labels: list[tuple[str, str]]) -> bytes:
+    return b"".join(_field_bytes(1, _field_bytes(1, k.encode()) + _field_bytes(2, v.encode())) for k, v in labels)
 
 
 def _pack_partition(batch_size: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
         pid = TaskContext.get().partitionId()
-        seq = 0
-        series: list[bytes] = []
-        cur_key = None
-        cur_labels: list[tuple[str, str]] = []
-        cur_samples: list[tuple[float, int]] = []
-        count = 0
-        out_pid, out_seq, out_n, out_body = [], [], [], []
-
-        def close_series():
-            nonlocal cur_samples
-            if cur_samples:
-                series.append(encode_series(cur_labels, cur_samples))
-                cur_samples = []
+        state = {"seq": 0, "count": 0, "parts": []}
+        out: dict[str, list] = {"partition_id": [], "seq": [], "sample_count": [], "body": []}
 
         def flush():
-            nonlocal series, count, seq
-            close_series()
-            if count:
-                out_pid.append(pid)
-                out_seq.append(seq)
-                out_n.append(count)
-                out_body.append(snappy_block(encode_write_request(series)))
-                seq += 1
-            series, count = [], 0
-
+            if state["count"]:
+                body = b"".join(_field_bytes(1, part) for part in state["parts"])
+                out["partition_id"].append(pid)
+                out["seq"].append(state["seq"])
+                out["sample_count"].append(state["count"])
+                out["body"].append(snappy_block(body))
+                state["seq"] += 1
+            state["count"], state["parts"] = 0, []
+
+        def drain():
+            batch = pa.RecordBatch.from_pydict(out, schema=_ARROW_REQUESTS)
+            for v in out.values():
+                v.clear()
+            return batch
+
+        cur_key, cur_labels = None, b""
         for batch in batches:
-            cols = batch.to_pydict()
-            for key, labels, ts, value in zip(cols["_series"], cols["_labels"], cols["timestamp_ms"], cols["value"]):
-                if key != cur_key:
-                    close_series()
-                    cur_key = key
-                    cur_labels = [(lab["name"], lab["value"]) for lab in labels]
-                cur_samples.append((float("nan") if value is None else value, ts))
-                count += 1
-                if count >= batch_size:
-                    flush()
-            if len(out_seq) >= 64:
-                yield pa.RecordBatch.from_pydict(
-                    {"partition_id": out_pid, "seq": out_seq, "sample_count": out_n, "body": out_body},
-                    schema=_ARROW_REQUESTS)
-                out_pid, out_seq, out_n, out_body = [], [], [], []
+            n = batch.num_rows
+            if n == 0:
+                continue
+            keys = batch.column("_series").to_numpy(zero_copy_only=False)
+            ts = batch.column("timestamp_ms").fill_null(0).to_numpy(zero_copy_only=False)
+            vals = batch.column("value").fill_null(float("nan")).to_numpy(zero_copy_only=False)
+            blob, offs = encode_samples(vals, ts)
+            starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            ends = np.append(starts[1:], n)
+            for a, b in zip(starts.tolist(), ends.tolist()):
+                if keys[a] != cur_key:
+                    cur_key = keys[a]
+                    cur_labels = encode_labels([(x["name"], x["value"]) for x in json.loads(cur_key)])
+                i = a
+                while i < b:
+                    take = min(b - i, batch_size - state["count"])
+                    state["parts"].append(cur_labels + blob[offs[i]:offs[i + take]])
+                    state["count"] += take
+                    i += take
+                    if state["count"] >= batch_size:
+                        flush()
+            if len(out["seq"]) >= 64:
+                yield drain()
         flush()
-        if out_seq:
-            yield pa.RecordBatch.from_pydict(
-                {"partition_id": out_pid, "seq": out_seq, "sample_count": out_n, "body": out_body},
-                schema=_ARROW_REQUESTS)
+        if out["seq"]:
+            yield drain()
     return pack
 
 
@@ -157,9 +188,10 @@ def write_requests(samples: DataFrame, num_partitions: int = 8, batch_size: int
     """
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
-    wl = wire_labels(F.col("metric"), F.col("labels"))
-    keyed = samples.select(wl.alias("_labels"), "timestamp_ms", "value").withColumn(
-        "_series", F.to_json("_labels"))
+    # The series key is the JSON of its wire labels: only the key, time and value
+    # cross into Python, and labels are decoded once per series run.
+    keyed = samples.select(F.to_json(wire_labels(F.col("metric"), F.col("labels"))).alias("_series"),
+                           "timestamp_ms", "value")
     ordered = keyed.repartition(num_partitions, "_series").sortWithinPartitions("_series", "timestamp_ms", "value")
     return ordered.mapInArrow(_pack_partition(batch_size), REQUEST_SCHEMA)
 

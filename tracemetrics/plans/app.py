@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tracemetrics.operators import app_metrics as am
 from tracemetrics.operators import decode, prometheus, remote_write
@@ -41,12 +41,12 @@ def instance_restarts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metrics_fanin(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prometheus.metrics_fanin(span_plans.span_metrics_series(spark, tables_dir),
-                                    app_metrics_series(spark, tables_dir))
+                                    am.app_metrics_samples(points(spark, tables_dir)))
 
 
 def fanin_remote_write(spark: SparkSession, tables_dir: str, num_partitions: int = 8,
                        batch_size: int = 500) -> DataFrame:
     """The merged samples as ordered remote-write requests (delivery is ``remote_write.deliver``)."""
-    samples = metrics_fanin(spark, tables_dir).select(
-        "metric", remote_write.labels_from_text(F.col("labels")).alias("labels"), "timestamp_ms", "value")
+    samples = prometheus.fanin_samples(span_plans.span_metrics_series(spark, tables_dir),
+                                       am.app_metrics_samples(points(spark, tables_dir)))
     return remote_write.write_requests(samples, num_partitions, batch_size)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tracemetrics import schemas
-from tracemetrics.functions.timefn import ns_to_timestamp
+from tracemetrics.functions.timefn import utc_date, utc_date_ns
 from tracemetrics.operators import app_metrics as am
 from tracemetrics.operators import decode as dec
 from tracemetrics.operators import request_metrics as rm
@@ -84,14 +84,14 @@ def start_request_metrics(records: DataFrame, out: str, checkpoint: str, trigger
     """Append closed 15 s arrival-time windows of server-span metrics to ``out``."""
     spans = dec.decode_traces(_parse_spread(records, parse_partitions), full=False).spans
     metrics = rm.request_metrics(spans.withWatermark(ARRIVAL, watermark), time_col=ARRIVAL, window=window)
-    return _file_sink(metrics.withColumn("window_date", F.to_date("window_start")), out, checkpoint, trigger,
+    return _file_sink(metrics.withColumn("window_date", utc_date("window_start")), out, checkpoint, trigger,
                       ["window_date"])
 
 
 def start_trace_rejects(records: DataFrame, out: str, checkpoint: str, trigger: str | None = None,
                         parse_partitions: int | None = None) -> StreamingQuery:
     rejects = dec.decode_traces(_parse_spread(records, parse_partitions), full=False).rejects
-    return _file_sink(rejects.withColumn("reject_date", F.to_date(ARRIVAL)), out, checkpoint, trigger,
+    return _file_sink(rejects.withColumn("reject_date", utc_date(ARRIVAL)), out, checkpoint, trigger,
                       ["reject_date"])
 
 
@@ -118,7 +118,7 @@ def start_span_landing(records: DataFrame, out: str, quarantine: str, checkpoint
                        trigger: str | None = None, parse_partitions: int | None = None):
     """Land every decoded span in a folder partitioned by span_date; rejects go to quarantine."""
     decoded = dec.decode_traces(_parse_spread(records, parse_partitions), full=True)
-    landed = decoded.spans.withColumn("span_date", F.to_date(ns_to_timestamp("end_ns"))).select(*LANDED_COLUMNS)
+    landed = decoded.spans.withColumn("span_date", utc_date_ns("end_ns")).select(*LANDED_COLUMNS)
     spans_q = _file_sink(landed, out, f"{checkpoint}/spans", trigger, ["span_date"])
     rejects_q = _file_sink(decoded.rejects, quarantine, f"{checkpoint}/quarantine", trigger)
     return spans_q, rejects_q
