@@ -1,5 +1,6 @@
 import os
 import tempfile
+import uuid
 
 import pytest
 
@@ -13,11 +14,14 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=8, shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tracemetrics-test-ckpt-"))
-    elif not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    # Each test session keeps its stream checkpoints and tables in a fresh
+    # subfolder of the configured checkpoint folder (or of a temporary one when
+    # none is configured), so runs never resume each other's state.
+    probe = local_session(cores=8, shuffle_partitions=8)
+    root = probe.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="tracemetrics-test-ckpt-")
+    probe.stop()
+    session = local_session(cores=8, shuffle_partitions=8,
+                            checkpoint_dir=os.path.join(root, f"test-{uuid.uuid4().hex[:12]}"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
