@@ -23,6 +23,13 @@ CASES = [
     ("service_name_hygiene", sp.service_name_hygiene, sp.SERVICE_NAME_HYGIENE_SQL, ["reason"]),
     ("span_metrics", sp.span_metrics, sp.SPAN_METRICS_SQL,
      ["window_start", "service_name", "span_name", "span_kind", "http_method", "http_status_code"]),
+    ("error_breakdown", sp.error_breakdown, sp.ERROR_BREAKDOWN_SQL, ["hour_start", "service_name", "status_class"]),
+    ("exception_top", sp.exception_top, sp.EXCEPTION_TOP_SQL, ["service_name", "rank"]),
+    ("instance_latency", sp.instance_latency, sp.INSTANCE_LATENCY_SQL, ["hour_start", "service_name", "instance_id"]),
+    ("attribute_key_profile", sp.attribute_key_profile, sp.ATTRIBUTE_KEY_PROFILE_SQL, ["service_name", "key"]),
+    ("service_inventory", sp.service_inventory, sp.SERVICE_INVENTORY_SQL, ["service_name"]),
+    ("latency_anomalies", sp.latency_anomalies, sp.LATENCY_ANOMALIES_SQL, ["service_name", "window_start"]),
+    ("slowest_traces", sp.slowest_traces, sp.SLOWEST_TRACES_SQL, ["root_service", "rank"]),
     ("sample_duplicates", st.sample_duplicates, st.SAMPLE_DUPLICATES_SQL, ["metric"]),
     ("stale_series", st.stale_series, st.STALE_SERIES_SQL, ["series"]),
     ("series_cardinality", st.series_cardinality, st.SERIES_CARDINALITY_SQL, ["metric", "hour_start"]),

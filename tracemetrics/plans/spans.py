@@ -181,7 +181,8 @@ _DEDUP = """WITH d AS (
     PARTITION BY trace_id, span_id
     ORDER BY ingested_at DESC, end_ns DESC, start_ns DESC, status_code DESC, name DESC,
       service_name DESC NULLS LAST, kind DESC, parent_span_id DESC, status_message DESC NULLS LAST,
-      scope_name DESC NULLS LAST, scope_version DESC NULLS LAST) = 1)
+      scope_name DESC NULLS LAST, scope_version DESC NULLS LAST, len(attributes) DESC NULLS LAST,
+      len(resource_attributes) DESC NULLS LAST, len(events) DESC NULLS LAST) = 1)
 """
 
 _HOUR = "make_timestamp(((end_ns // 1000) // 3600000000) * 3600000000)"
@@ -292,3 +293,90 @@ def latency_changepoints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def root_cause_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.root_cause_candidates(_dedup(spark, tables_dir))
+
+_TEXT = "coalesce(({a}).value.stringValue, ({a}).value.intValue, ({a}).value.boolValue, ({a}).value.doubleValue)"
+
+ERROR_BREAKDOWN_SQL = _DEDUP + f""", s AS (
+  SELECT {_HOUR} AS hour_start, service_name,
+    list_filter(coalesce(attributes, []), lambda a: a.key = 'http.response.status_code')[1] AS st FROM d
+  WHERE kind = 2 AND end_ns <> 0),
+c AS (SELECT hour_start, service_name,
+  CASE WHEN regexp_full_match(coalesce(st.value.intValue, st.value.stringValue), '[1-5][0-9][0-9]')
+    THEN substr(coalesce(st.value.intValue, st.value.stringValue), 1, 1) || 'xx' ELSE 'none' END AS status_class
+  FROM s)
+SELECT hour_start, service_name, status_class, count(*) AS spans,
+  count(*) / sum(count(*)) OVER (PARTITION BY hour_start, service_name) AS share
+FROM c GROUP BY hour_start, service_name, status_class"""
+
+EXCEPTION_TOP_SQL = _DEDUP + f""", e AS (
+  SELECT service_name, unnest(events) AS ev FROM d),
+x AS (
+  SELECT service_name,
+    {_TEXT.format(a="list_filter(coalesce(ev.attributes, []), lambda a: a.key = 'exception.type')[1]")} AS t,
+    {_TEXT.format(a="list_filter(coalesce(ev.attributes, []), lambda a: a.key = 'exception.message')[1]")} AS m
+  FROM e WHERE ev.name = 'exception'),
+types AS (SELECT service_name, t AS exception_type, count(*) AS events FROM x WHERE t IS NOT NULL GROUP BY ALL),
+msgs AS (SELECT service_name, t, m, count(*) AS n FROM x WHERE t IS NOT NULL AND m IS NOT NULL GROUP BY ALL),
+top AS (SELECT service_name, t, m AS top_message FROM msgs
+  QUALIFY row_number() OVER (PARTITION BY service_name, t ORDER BY n DESC, m) = 1),
+ranked AS (SELECT types.*, row_number() OVER (PARTITION BY types.service_name
+    ORDER BY events DESC, exception_type) AS rank FROM types)
+SELECT r.service_name, r.rank::INT AS rank, r.exception_type, r.events, top.top_message FROM ranked r
+LEFT JOIN top ON r.service_name IS NOT DISTINCT FROM top.service_name AND r.exception_type = top.t
+WHERE r.rank <= 5"""
+
+INSTANCE_LATENCY_SQL = _DEDUP + f""", s AS (
+  SELECT {_HOUR} AS hour_start, service_name,
+    (list_filter(coalesce(resource_attributes, []), lambda a: a.key = 'service.instance.id')[1]).value.stringValue
+      AS instance_id, (end_ns - start_ns) / 1e6 AS ms
+  FROM d WHERE kind = 2 AND start_ns <> 0 AND end_ns <> 0 AND service_name IS NOT NULL),
+svc AS (SELECT hour_start, service_name, avg(ms) AS service_mean_ms FROM s GROUP BY ALL),
+inst AS (SELECT hour_start, service_name, instance_id, count(*) AS requests, avg(ms) AS mean_ms FROM s GROUP BY ALL)
+SELECT inst.*, service_mean_ms, CASE WHEN service_mean_ms <> 0 THEN mean_ms / service_mean_ms END AS ratio
+FROM inst JOIN svc USING (hour_start, service_name)"""
+
+ATTRIBUTE_KEY_PROFILE_SQL = _DEDUP + f""", a AS (
+  SELECT service_name, trace_id, span_id, unnest(coalesce(attributes, [])) AS kv,
+    generate_subscripts(coalesce(attributes, []), 1) AS pos FROM d),
+per_span AS (
+  SELECT service_name, trace_id, span_id, kv.key AS key, count(*) AS n,
+    arg_min({_TEXT.format(a="kv")}, pos) AS first_text FROM a GROUP BY ALL)
+SELECT service_name, key, count(*) AS spans, count(*) FILTER (WHERE n > 1) AS repeated,
+  count(DISTINCT first_text) AS distinct_values, max(length(first_text))::INT AS max_length
+FROM per_span GROUP BY service_name, key"""
+
+SERVICE_INVENTORY_SQL = _DEDUP + """, s AS (
+  SELECT service_name, start_ns, end_ns,
+    (list_filter(coalesce(resource_attributes, []), lambda a: a.key = 'service.instance.id')[1]).value.stringValue AS inst,
+    (list_filter(coalesce(resource_attributes, []), lambda a: a.key = 'service.version')[1]).value.stringValue AS ver,
+    (list_filter(coalesce(resource_attributes, []), lambda a: a.key = 'telemetry.sdk.language')[1]).value.stringValue
+      AS lang
+  FROM d WHERE service_name IS NOT NULL)
+SELECT service_name,
+  make_timestamp(min(start_ns) FILTER (WHERE start_ns <> 0) // 1000) AS first_seen,
+  make_timestamp(max(end_ns) FILTER (WHERE end_ns <> 0) // 1000) AS last_seen,
+  count(*) AS spans, count(DISTINCT inst) AS instances,
+  coalesce(array_to_string(list_sort(list_distinct(list(ver) FILTER (WHERE ver IS NOT NULL))), ','), '')
+    AS versions,
+  coalesce(array_to_string(list_sort(list_distinct(list(lang) FILTER (WHERE lang IS NOT NULL))), ','), '')
+    AS languages
+FROM s GROUP BY service_name"""
+
+LATENCY_ANOMALIES_SQL = _DEDUP + """, per AS (
+  SELECT service_name, make_timestamp(((end_ns // 1000) // 300000000) * 300000000) AS window_start,
+    count(*) AS spans, avg((end_ns - start_ns) / 1e6) AS mean_ms
+  FROM d WHERE kind = 2 AND start_ns <> 0 AND end_ns <> 0 AND service_name IS NOT NULL GROUP BY ALL),
+b AS (SELECT *,
+  count(mean_ms) OVER w AS nb, avg(mean_ms) OVER w AS base_mean, stddev_pop(mean_ms) OVER w AS base_std
+  FROM per WINDOW w AS (PARTITION BY service_name ORDER BY window_start ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING))
+SELECT service_name, window_start, spans, mean_ms, base_mean, base_std,
+  CASE WHEN nb >= 6 AND base_std <> 0 THEN (mean_ms - base_mean) / base_std END AS z,
+  coalesce(nb >= 6 AND base_std <> 0 AND abs((mean_ms - base_mean) / base_std) > 3, false) AS anomaly
+FROM b"""
+
+SLOWEST_TRACES_SQL = TRACE_SUMMARY_SQL.replace(
+    "SELECT agg.trace_id, spans, services,", "SELECT * FROM (SELECT agg.trace_id, spans, services,", 1) + """)
+WHERE root_span_id IS NOT NULL AND duration_ns IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY root_service ORDER BY duration_ns DESC, trace_id) <= 10"""
+SLOWEST_TRACES_SQL = ("SELECT root_service, row_number() OVER (PARTITION BY root_service ORDER BY duration_ns DESC, "
+                      "trace_id)::INT AS rank, trace_id, duration_ns, spans, root_name FROM (" + SLOWEST_TRACES_SQL + ")")
