@@ -61,3 +61,27 @@ def test_query_matches_reference_sql(spark, tables_dir, name, query, sql, key):
         assert_same_multiset(actual, expected, list(expected[0].keys()) if expected else key)
     else:
         assert_same(actual, expected, key)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_request_metrics_matches_reference_sql(spark, scale):
+    from tracemetrics.plans import requests as rq
+    root = data_root()
+    tables_dir = os.path.join(root, scale)
+    if not os.path.isdir(tables_dir):
+        tables_dir = os.path.join(os.path.dirname(root.rstrip("/")), scale)
+    expected = duck(tables_dir, rq.REQUEST_METRICS_SQL)
+    actual = spark_rows(rq.request_metrics(spark, tables_dir))
+    assert_same(actual, expected, ["window_start", "service_name", "status"])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_rejects_summary_matches_reference_sql(spark, scale):
+    from tracemetrics.plans import requests as rq
+    root = data_root()
+    tables_dir = os.path.join(root, scale)
+    if not os.path.isdir(tables_dir):
+        tables_dir = os.path.join(os.path.dirname(root.rstrip("/")), scale)
+    expected = duck(tables_dir, rq.REJECTS_SUMMARY_SQL)
+    actual = spark_rows(rq.rejects_summary(spark, tables_dir))
+    assert_same(actual, expected, ["hour_start", "reason"])
