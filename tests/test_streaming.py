@@ -74,3 +74,48 @@ def test_span_landing_is_exactly_once(spark):
     records = spark.read.schema(schemas.RECORDS).parquet(os.path.join(tables_dir, "trace_batches.parquet"))
     decoded = dec.decode_traces(records).spans.select(*dec.SPAN_COLUMNS)
     assert landed.drop("span_date").exceptAll(decoded).count() == 0 and n == decoded.count()
+
+
+def test_span_metrics_stream_equals_batch_fold(spark):
+    from tracemetrics.operators import spans as sp
+    from tracemetrics.operators import temporality
+    from tracemetrics.sources import tables
+    tables_dir = os.path.join(data_root(), "sf0.001")
+    streamed = jobs.span_metrics_stream(spark, tables_dir)
+    spans = tables.spans(spark, tables_dir)
+    latest = spans.agg(F.max("ingested_at")).first()[0]
+    batch = temporality.cumulative_totals(sp.span_metrics(spans, time=F.col("ingested_at")))
+    cutoff = F.lit(latest - dt.timedelta(minutes=6))
+    key = ["window_start", "service_name", "span_name", "span_kind", "http_method", "http_status_code",
+           "run_start", "calls_total", "sum_ns_total", "buckets_total"]
+    s = sorted(map(str, streamed.where(F.col("window_end") <= cutoff).select(*key).collect()))
+    b = sorted(map(str, batch.where(F.col("window_end") <= cutoff).select(*key).collect()))
+    assert s == b and len(b) > 0
+
+
+def test_span_metrics_stream_in_several_batches(spark, workdir):
+    from tracemetrics.operators import spans as sp
+    from tracemetrics.operators import temporality
+    from tracemetrics.sources import tables
+    spans = tables.spans(spark, os.path.join(data_root(), "sf0.001"))
+    bounds = spans.agg(F.min("ingested_at").alias("lo"), F.max("ingested_at").alias("hi")).first()
+    step = (bounds["hi"] - bounds["lo"]) / 3
+    src = os.path.join(workdir, "spans")
+    for i in range(3):
+        lo, hi = bounds["lo"] + step * i, bounds["lo"] + step * (i + 1)
+        part = spans.where((F.col("ingested_at") >= F.lit(lo)) &
+                           ((F.col("ingested_at") < F.lit(hi)) if i < 2 else F.lit(True)))
+        part.coalesce(1).write.mode("append").parquet(src)
+        time.sleep(1.1)
+    base = os.path.join(workdir, "job")
+    stream = spark.readStream.schema(schemas.SPANS).option("maxFilesPerTrigger", 1).parquet(src)
+    jobs.start_span_metrics_stream(stream, base, "availableNow").awaitTermination()
+    streamed = spark.read.parquet(os.path.join(base, "totals"))
+    batch = temporality.cumulative_totals(sp.span_metrics(spans, time=F.col("ingested_at")))
+    cutoff = F.lit(bounds["hi"] - dt.timedelta(minutes=6))
+    key = ["window_start", "service_name", "span_name", "span_kind", "http_method", "http_status_code",
+           "run_start", "calls_total", "sum_ns_total", "buckets_total"]
+    s = sorted(map(str, streamed.where(F.col("window_end") <= cutoff).select(*key).collect()))
+    b = sorted(map(str, batch.where(F.col("window_end") <= cutoff).select(*key).collect()))
+    assert s == b and len(b) > 0
+    assert jobs.dropped_late_spans(spark, base) == 0

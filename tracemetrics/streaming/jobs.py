@@ -291,26 +291,53 @@ def _touch(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
 
 
-def _fold_batches(base: str, ttl: int):
+def _fold_batches(base: str, ttl: int, watermark_s: int, seconds: int = 15):
+    from tracemetrics.operators import spans as sp
     from tracemetrics.operators import temporality
 
-    def apply(deltas: DataFrame, batch_id: int) -> None:
-        spark = deltas.sparkSession
-        commit = f"{base}/_commits/{batch_id}"
-        if _exists(spark, commit):
+    width_us = seconds * 1_000_000
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if _exists(spark, f"{base}/_commits/{batch_id}"):
             return  # already applied: a retried batch changes nothing
         prev = [int(x) for x in _committed(spark, base) if int(x) < batch_id]
         if prev:
-            last = max(prev)
-            series = spark.read.parquet(f"{base}/state/series/v={last}")
-            services = spark.read.parquet(f"{base}/state/services/v={last}")
+            v = max(prev)
+            series = spark.read.parquet(f"{base}/state/series/v={v}")
+            services = spark.read.parquet(f"{base}/state/services/v={v}")
+            pending = spark.read.parquet(f"{base}/state/pending/v={v}")
+            meta = spark.read.parquet(f"{base}/state/meta/v={v}").first()
+            wm_prev, dropped_prev = meta["watermark_us"], meta["dropped"]
         else:
             series, services = temporality.empty_state(spark)
-        folded = temporality.fold(series, services, temporality.delta_cells(deltas), ttl)
+            pending, wm_prev, dropped_prev = None, None, 0
+        cells = temporality.delta_cells(sp.span_metrics(batch, seconds, time=F.col("ingested_at")), seconds)
+        # One-row summaries of the batch: its latest arrival and its rows behind the old watermark.
+        arrival_us = F.unix_micros("ingested_at")
+        late_cond = (F.lit(wm_prev is not None) & (
+            (F.call_function("div", arrival_us, F.lit(width_us)) + 1) * F.lit(width_us) <= F.lit(wm_prev or 0)))
+        stats = batch.agg(F.max(arrival_us).alias("latest"), F.count_if(late_cond).alias("late")).first()
+        if wm_prev is not None:
+            cells = cells.where((F.col("n") + 1) * F.lit(width_us) > F.lit(wm_prev))
+        if pending is not None:
+            cells = pending.unionByName(cells)
+        latest = stats["latest"]
+        wm_new = wm_prev if latest is None else max(wm_prev or latest - watermark_s * 1_000_000,
+                                                    latest - watermark_s * 1_000_000)
+        if wm_new is None:
+            return
+        closed_through = wm_new // width_us - 1  # windows ending at or before the watermark
+        closed = cells.where(F.col("n") <= closed_through)
+        still_open = cells.where(F.col("n") > closed_through)
+        folded = temporality.fold(series, services, closed, ttl, seconds, last_window=closed_through)
         folded.series_state.write.mode("overwrite").parquet(f"{base}/state/series/v={batch_id}")
         folded.service_state.write.mode("overwrite").parquet(f"{base}/state/services/v={batch_id}")
+        still_open.write.mode("overwrite").parquet(f"{base}/state/pending/v={batch_id}")
+        spark.createDataFrame([(wm_new, dropped_prev + int(stats["late"]))], "watermark_us long, dropped long") \
+            .write.mode("overwrite").parquet(f"{base}/state/meta/v={batch_id}")
         folded.rows.write.mode("overwrite").parquet(f"{base}/totals/batch_id={batch_id}")
-        _touch(spark, commit)
+        _touch(spark, f"{base}/_commits/{batch_id}")
     return apply
 
 
@@ -324,18 +351,26 @@ def _committed(spark: SparkSession, base: str) -> list[str]:
 
 
 def start_span_metrics_stream(spans: DataFrame, base: str, trigger: str | None = None,
-                              watermark: str = "60 seconds", ttl: int = 20) -> StreamingQuery:
-    """Fold arrival-time span-metric deltas into cumulative totals once per micro-batch.
-
-    The stream aggregates 15 s deltas per window and dimension set in
-    checkpointed state and emits each window once it closes. ``foreachBatch``
-    folds those closed windows into a snapshot of totals versioned by batch
-    id: a batch whose commit marker exists is skipped, so a retry is applied once.
+                              watermark_s: int = 60, ttl: int = 20) -> StreamingQuery:
+    """Fold arriving spans into cumulative span-metric totals once per micro-batch.
+
+    Each micro-batch aggregates its spans into 15 s arrival-time deltas, drops
+    (and counts) rows whose window the watermark had already closed, adds the
+    rest to the deltas of still-open windows, and folds the windows the new
+    watermark closes into the totals, reporting idle series up to the
+    watermark. Pending deltas, totals and the watermark form a snapshot
+    versioned by batch id; a batch whose commit marker exists is skipped, so a
+    retried batch is applied once. The stream checkpoint tracks the input.
     """
-    from tracemetrics.operators import spans as sp
-    arrival = spans.withWatermark("ingested_at", watermark)
-    deltas = sp.span_metrics(arrival, time=F.col("ingested_at"), window_col=True)
-    return _writer(deltas, f"{base}/_checkpoints/deltas", trigger).foreachBatch(_fold_batches(base, ttl)).start()
+    return _writer(spans, f"{base}/_checkpoints/spans", trigger).foreachBatch(
+        _fold_batches(base, ttl, watermark_s)).start()
+
+
+def dropped_late_spans(spark: SparkSession, base: str) -> int:
+    versions = [int(x) for x in _committed(spark, base)]
+    if not versions:
+        return 0
+    return int(spark.read.parquet(f"{base}/state/meta/v={max(versions)}").first()["dropped"])
 
 
 def span_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
