@@ -85,3 +85,16 @@ def test_rejects_summary_matches_reference_sql(spark, scale):
     expected = duck(tables_dir, rq.REJECTS_SUMMARY_SQL)
     actual = spark_rows(rq.rejects_summary(spark, tables_dir))
     assert_same(actual, expected, ["hour_start", "reason"])
+
+
+@pytest.mark.parametrize("name,key", [
+    ("request_series", ["metric", "service_name", "status", "timestamp_ms"]),
+    ("red_summary", ["hour_start", "service_name"]),
+    ("slo_burn_rate", ["service_name", "eval_time"]),
+])
+def test_request_reports_match_reference_sql(spark, name, key):
+    from tracemetrics.plans import requests as rq
+    tables_dir = os.path.join(data_root(), "sf0.01")
+    expected = duck(tables_dir, getattr(rq, name.upper() + "_SQL"))
+    actual = spark_rows(getattr(rq, name)(spark, tables_dir))
+    assert_same(actual, expected, key)
