@@ -23,6 +23,12 @@ CASES = [
     ("service_name_hygiene", sp.service_name_hygiene, sp.SERVICE_NAME_HYGIENE_SQL, ["reason"]),
     ("span_metrics", sp.span_metrics, sp.SPAN_METRICS_SQL,
      ["window_start", "service_name", "span_name", "span_kind", "http_method", "http_status_code"]),
+    ("span_dimensions", sp.span_dimensions, sp.SPAN_DIMENSIONS_SQL, ["trace_id", "span_id"]),
+    ("span_exemplars", sp.span_exemplars, sp.SPAN_EXEMPLARS_SQL,
+     ["window_start", "service_name", "span_name", "span_kind", "http_method", "http_status_code", "le"]),
+    ("event_metrics", sp.event_metrics, sp.EVENT_METRICS_SQL,
+     ["window_start", "service_name", "span_name", "span_kind", "http_method", "http_status_code", "exception_type",
+      "exception_message"]),
     ("error_breakdown", sp.error_breakdown, sp.ERROR_BREAKDOWN_SQL, ["hour_start", "service_name", "status_class"]),
     ("exception_top", sp.exception_top, sp.EXCEPTION_TOP_SQL, ["service_name", "rank"]),
     ("instance_latency", sp.instance_latency, sp.INSTANCE_LATENCY_SQL, ["hour_start", "service_name", "instance_id"]),
@@ -57,7 +63,7 @@ def test_query_matches_reference_sql(spark, tables_dir, name, query, sql, key):
     actual = spark_rows(query(spark, tables_dir))
     if name == "span_upsert":
         assert_same(actual, expected, key)
-    elif name in ("orphan_spans",):
+    elif name in ("orphan_spans", "span_dimensions"):
         assert_same_multiset(actual, expected, list(expected[0].keys()) if expected else key)
     else:
         assert_same(actual, expected, key)

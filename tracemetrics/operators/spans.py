@@ -112,13 +112,13 @@ def span_metrics(spans: DataFrame, seconds: int = 15, time: Column | None = None
 
 
 def span_exemplars(spans: DataFrame, seconds: int = 15) -> DataFrame:
-    """One exemplar span per non-empty bucket: the latest-ending, ties to the greatest span id."""
+    """One exemplar span per non-empty bucket: the latest-ending, ties to the greatest span id (then trace id)."""
     dims = with_dimensions(spans, "trace_id", "span_id", "end_ns")
     keyed = dims.select(
         *window_columns(ns_to_timestamp("end_ns"), seconds)[:1], *DIMENSIONS,
         bucket_label(F.col("duration_ns")).alias("le"),
         F.struct("trace_id", "span_id", "duration_ns", "end_ns").alias("ex"),
-        F.struct("end_ns", "span_id").alias("ord"),
+        F.struct("end_ns", "span_id", "trace_id").alias("ord"),
     )
     best = keyed.groupBy("window_start", *DIMENSIONS, "le").agg(F.max_by("ex", "ord").alias("ex"))
     return best.select("window_start", *DIMENSIONS, "le", "ex.trace_id", "ex.span_id", "ex.duration_ns", "ex.end_ns")

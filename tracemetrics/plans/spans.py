@@ -380,3 +380,48 @@ WHERE root_span_id IS NOT NULL AND duration_ns IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY root_service ORDER BY duration_ns DESC, trace_id) <= 10"""
 SLOWEST_TRACES_SQL = ("SELECT root_service, row_number() OVER (PARTITION BY root_service ORDER BY duration_ns DESC, "
                       "trace_id)::INT AS rank, trace_id, duration_ns, spans, root_name FROM (" + SLOWEST_TRACES_SQL + ")")
+
+_DIMS_CTE = """WITH s AS (
+  SELECT trace_id, span_id, end_ns, events, service_name, name AS span_name,
+    CASE kind WHEN 1 THEN 'SPAN_KIND_INTERNAL' WHEN 2 THEN 'SPAN_KIND_SERVER' WHEN 3 THEN 'SPAN_KIND_CLIENT'
+      WHEN 4 THEN 'SPAN_KIND_PRODUCER' WHEN 5 THEN 'SPAN_KIND_CONSUMER' ELSE 'SPAN_KIND_UNSPECIFIED' END AS span_kind,
+    coalesce(
+      (SELECT coalesce(a.value.stringValue, a.value.intValue, a.value.boolValue, a.value.doubleValue)
+       FROM (SELECT unnest(list_filter(coalesce(attributes, []), lambda x: x.key = 'http.method')[1:1]) AS a)),
+      (SELECT coalesce(a.value.stringValue, a.value.intValue, a.value.boolValue, a.value.doubleValue)
+       FROM (SELECT unnest(list_filter(coalesce(resource_attributes, []), lambda x: x.key = 'http.method')[1:1])
+             AS a)),
+      'GET') AS http_method,
+    coalesce(
+      (SELECT coalesce(a.value.stringValue, a.value.intValue, a.value.boolValue, a.value.doubleValue)
+       FROM (SELECT unnest(list_filter(coalesce(attributes, []), lambda x: x.key = 'http.status_code')[1:1]) AS a)),
+      (SELECT coalesce(a.value.stringValue, a.value.intValue, a.value.boolValue, a.value.doubleValue)
+       FROM (SELECT unnest(list_filter(coalesce(resource_attributes, []), lambda x: x.key = 'http.status_code')[1:1])
+             AS a))) AS http_status_code,
+    greatest(end_ns - start_ns, 0) AS duration_ns,
+    make_timestamp(((end_ns // 1000) // 15000000) * 15000000) AS window_start
+  FROM spans WHERE service_name IS NOT NULL AND start_ns <> 0 AND end_ns <> 0)
+"""
+
+SPAN_DIMENSIONS_SQL = _DIMS_CTE + """SELECT trace_id, span_id, service_name, span_name, span_kind, http_method,
+  http_status_code FROM s"""
+
+SPAN_EXEMPLARS_SQL = _DIMS_CTE + """, b AS (
+  SELECT *, CASE WHEN duration_ns <= 100000 THEN '0.1' WHEN duration_ns <= 1000000 THEN '1'
+    WHEN duration_ns <= 2000000 THEN '2' WHEN duration_ns <= 6000000 THEN '6' WHEN duration_ns <= 10000000 THEN '10'
+    WHEN duration_ns <= 100000000 THEN '100' WHEN duration_ns <= 250000000 THEN '250' ELSE '+Inf' END AS le FROM s)
+SELECT window_start, service_name, span_name, span_kind, http_method, http_status_code, le, trace_id, span_id,
+  duration_ns, end_ns FROM b
+QUALIFY row_number() OVER (PARTITION BY window_start, service_name, span_name, span_kind, http_method,
+  http_status_code, le ORDER BY end_ns DESC, span_id DESC, trace_id DESC) = 1"""
+
+EVENT_METRICS_SQL = _DIMS_CTE + """, e AS (SELECT *, unnest(events) AS ev FROM s WHERE len(events) > 0)
+SELECT window_start, service_name, span_name, span_kind, http_method, http_status_code,
+  (SELECT coalesce(a.value.stringValue, a.value.intValue, a.value.boolValue, a.value.doubleValue)
+   FROM (SELECT unnest(list_filter(coalesce(ev.attributes, []), lambda x: x.key = 'exception.type')[1:1]) AS a))
+    AS exception_type,
+  (SELECT coalesce(a.value.stringValue, a.value.intValue, a.value.boolValue, a.value.doubleValue)
+   FROM (SELECT unnest(list_filter(coalesce(ev.attributes, []), lambda x: x.key = 'exception.message')[1:1]) AS a))
+    AS exception_message,
+  count(*) AS events
+FROM e GROUP BY ALL"""
