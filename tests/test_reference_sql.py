@@ -36,6 +36,9 @@ CASES = [
     ("service_inventory", sp.service_inventory, sp.SERVICE_INVENTORY_SQL, ["service_name"]),
     ("latency_anomalies", sp.latency_anomalies, sp.LATENCY_ANOMALIES_SQL, ["service_name", "window_start"]),
     ("slowest_traces", sp.slowest_traces, sp.SLOWEST_TRACES_SQL, ["root_service", "rank"]),
+    ("path_reconciliation", st.path_reconciliation, st.PATH_RECONCILIATION_SQL, ["service_name", "hour_start"]),
+    ("stored_histogram_quantile", st.stored_histogram_quantile, st.STORED_HISTOGRAM_QUANTILE_SQL,
+     ["service_name", "bucket_start_ms"]),
     ("sample_duplicates", st.sample_duplicates, st.SAMPLE_DUPLICATES_SQL, ["metric"]),
     ("stale_series", st.stale_series, st.STALE_SERIES_SQL, ["series"]),
     ("series_cardinality", st.series_cardinality, st.SERIES_CARDINALITY_SQL, ["metric", "hour_start"]),

@@ -98,3 +98,60 @@ SELECT series, make_timestamp((timestamp_ms // 3600000) * 3600000000) AS hour_st
   sum(CASE WHEN value < pv THEN value ELSE value - pv END) AS increase,
   count(*) FILTER (WHERE value < pv) AS resets, count(*) AS pairs
 FROM p WHERE pt IS NOT NULL AND NOT isnan(value) AND NOT isnan(pv) GROUP BY ALL"""
+
+_PAIRS = """, p AS (
+  SELECT series, metric, labels, value, timestamp_ms,
+    lag(value) OVER (PARTITION BY series ORDER BY timestamp_ms) AS pv,
+    lag(timestamp_ms) OVER (PARTITION BY series ORDER BY timestamp_ms) AS pt FROM c),
+inc AS (
+  SELECT series, metric, labels, timestamp_ms, CASE WHEN value < pv THEN value ELSE value - pv END AS increase
+  FROM p WHERE pt IS NOT NULL AND NOT isnan(value) AND NOT isnan(pv))
+"""
+
+
+def _label(name: str, col: str = "labels") -> str:
+    return f"(list_filter({col}, lambda l: l.name = '{name}')[1]).value"
+
+
+PATH_RECONCILIATION_SQL = _COLLAPSED + _PAIRS + f""", job AS (
+  SELECT {_label('serviceName')} AS service_name,
+    make_timestamp((timestamp_ms // 3600000) * 3600000000) AS hour_start,
+    sum(value) FILTER (WHERE NOT isnan(value)) AS job_requests
+  FROM c WHERE metric = 'flink_http_server_requests_seconds_count' GROUP BY ALL),
+col AS (
+  SELECT {_label('service_name')} AS service_name,
+    make_timestamp((timestamp_ms // 3600000) * 3600000000) AS hour_start, sum(increase) AS collector_calls
+  FROM inc WHERE metric = 'traces_span_metrics_calls_total' AND {_label('span_kind')} = 'SPAN_KIND_SERVER'
+  GROUP BY ALL),
+j AS (
+  SELECT coalesce(job.service_name, col.service_name) AS service_name,
+    coalesce(job.hour_start, col.hour_start) AS hour_start,
+    coalesce(job_requests, 0) AS job_requests, coalesce(collector_calls, 0) AS collector_calls
+  FROM job FULL JOIN col ON job.service_name IS NOT DISTINCT FROM col.service_name AND job.hour_start = col.hour_start)
+SELECT service_name, hour_start, job_requests, collector_calls, collector_calls - job_requests AS diff FROM j
+WHERE job_requests <> 0 OR collector_calls <> 0"""
+
+STORED_HISTOGRAM_QUANTILE_SQL = _COLLAPSED + _PAIRS + f""", b AS (
+  SELECT {_label('service_name')} AS service_name, (timestamp_ms // 300000) * 300000 AS bucket_start_ms,
+    CASE WHEN {_label('le')} = '+Inf' THEN 'Infinity'::DOUBLE ELSE TRY_CAST({_label('le')} AS DOUBLE) END AS le,
+    sum(increase) AS c
+  FROM inc WHERE metric = 'traces_span_metrics_duration_milliseconds_bucket' GROUP BY ALL),
+ordered AS (
+  SELECT *, lag(le) OVER w AS prev_le, lag(c) OVER w AS prev_c,
+    max(c) FILTER (WHERE le = 'Infinity'::DOUBLE) OVER (PARTITION BY service_name, bucket_start_ms) AS total,
+    max(le) FILTER (WHERE le <> 'Infinity'::DOUBLE) OVER (PARTITION BY service_name, bucket_start_ms) AS top_le
+  FROM b WHERE le IS NOT NULL WINDOW w AS (PARTITION BY service_name, bucket_start_ms ORDER BY le)),
+q AS (
+  SELECT service_name, bucket_start_ms, total, quantile, le, prev_le, c, prev_c, top_le FROM ordered,
+    (VALUES (0.5), (0.99)) AS qs(quantile)
+  WHERE total > 0 AND c >= quantile * total
+  QUALIFY row_number() OVER (PARTITION BY service_name, bucket_start_ms, quantile ORDER BY le) = 1),
+v AS (
+  SELECT service_name, bucket_start_ms, total, quantile,
+    CASE WHEN le = 'Infinity'::DOUBLE THEN top_le
+      ELSE coalesce(prev_le, 0) + (le - coalesce(prev_le, 0)) * (quantile * total - coalesce(prev_c, 0))
+        / (c - coalesce(prev_c, 0)) END AS value
+  FROM q)
+SELECT service_name, bucket_start_ms, any_value(total) AS total,
+  max(value) FILTER (WHERE quantile = 0.5) AS p50_ms, max(value) FILTER (WHERE quantile = 0.99) AS p99_ms
+FROM v GROUP BY service_name, bucket_start_ms"""
