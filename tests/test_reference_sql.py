@@ -107,3 +107,28 @@ def test_request_reports_match_reference_sql(spark, name, key):
     expected = duck(tables_dir, getattr(rq, name.upper() + "_SQL"))
     actual = spark_rows(getattr(rq, name)(spark, tables_dir))
     assert_same(actual, expected, key)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_app_metrics_ingest_matches_reference_sql(spark, scale):
+    from tracemetrics.plans import app
+    root = data_root()
+    tables_dir = os.path.join(root, scale)
+    if not os.path.isdir(tables_dir):
+        tables_dir = os.path.join(os.path.dirname(root.rstrip("/")), scale)
+    expected = duck(tables_dir, app.APP_METRICS_INGEST_SQL)
+    actual = spark_rows(app.app_metrics_ingest(spark, tables_dir))
+    assert_same(actual, expected, ["kafka_partition", "kafka_offset", "metric_index", "point_index"])
+
+
+@pytest.mark.parametrize("name,key", [
+    ("gauge_rollup", ["instance_id", "metric_name", "bucket_start"]),
+    ("instance_restarts", ["instance_id", "hour_start"]),
+])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_app_reports_match_reference_sql(spark, scale, name, key):
+    from tracemetrics.plans import app
+    tables_dir = os.path.join(data_root(), scale)
+    expected = duck(tables_dir, getattr(app, name.upper() + "_SQL"))
+    actual = spark_rows(getattr(app, name)(spark, tables_dir))
+    assert_same(actual, expected, key)

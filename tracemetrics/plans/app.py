@@ -50,3 +50,90 @@ def fanin_remote_write(spark: SparkSession, tables_dir: str, num_partitions: int
     samples = prometheus.fanin_samples(span_plans.span_metrics_series(spark, tables_dir),
                                        am.app_metrics_samples(points(spark, tables_dir)))
     return remote_write.write_requests(samples, num_partitions, batch_size)
+
+
+# Reference SQL (DuckDB, tables as views under their names): the records are parsed
+# with DuckDB's own JSON functions, so comparing checks the decoding as well.
+
+_ATTR_TEXT = ("coalesce((({a})->'value')->>'stringValue', (({a})->'value')->>'intValue', "
+              "(({a})->'value')->>'boolValue', (({a})->'value')->>'doubleValue')")
+
+
+def _first_attr(path: str, key: str) -> str:
+    first = f"list_filter(coalesce(json_extract({path}, '$.attributes[*]'), []), lambda a: (a->>'key') = '{key}')[1]"
+    return _ATTR_TEXT.format(a=first)
+
+
+APP_METRICS_INGEST_SQL = f"""WITH r AS (
+  SELECT kafka_partition, kafka_offset, value FROM metric_batches
+  WHERE value IS NOT NULL AND NOT regexp_full_match(value, '\\s*') AND json_valid(value)
+    AND json_type(value) = 'OBJECT'),
+res AS (
+  SELECT kafka_partition, kafka_offset, unnest(coalesce(json_extract(value, '$.resourceMetrics[*]'), [])) AS rm,
+    generate_subscripts(coalesce(json_extract(value, '$.resourceMetrics[*]'), []), 1) AS ri FROM r),
+sc AS (
+  SELECT kafka_partition, kafka_offset, ri, {_first_attr("(rm->'resource')", 'service.name')} AS service_name,
+    {_first_attr("(rm->'resource')", 'service.instance.id')} AS instance_id,
+    unnest(coalesce(json_extract(rm, '$.scopeMetrics[*]'), [])) AS sm,
+    generate_subscripts(coalesce(json_extract(rm, '$.scopeMetrics[*]'), []), 1) AS si FROM res),
+me AS (
+  SELECT kafka_partition, kafka_offset, ri, si, service_name, instance_id,
+    unnest(coalesce(json_extract(sm, '$.metrics[*]'), [])) AS m,
+    generate_subscripts(coalesce(json_extract(sm, '$.metrics[*]'), []), 1) AS mi FROM sc),
+numbered AS (
+  SELECT *, (row_number() OVER (PARTITION BY kafka_partition, kafka_offset ORDER BY ri, si, mi) - 1)::INT
+      AS metric_index,
+    CASE WHEN (m->'gauge') IS NOT NULL THEN 'gauge' WHEN (m->'sum') IS NOT NULL THEN 'sum'
+      WHEN (m->'histogram') IS NOT NULL THEN 'histogram' WHEN (m->'summary') IS NOT NULL THEN 'summary' END AS metric_type,
+    coalesce((m->'sum')->>'aggregationTemporality', (m->'histogram')->>'aggregationTemporality') AS temp_text
+  FROM me),
+pts AS (
+  SELECT *, unnest(coalesce(json_extract(coalesce((m->'gauge'), (m->'sum'), (m->'histogram'), (m->'summary')),
+                                         '$.dataPoints[*]'), [])) AS p,
+    generate_subscripts(coalesce(json_extract(coalesce((m->'gauge'), (m->'sum'), (m->'histogram'), (m->'summary')),
+                                              '$.dataPoints[*]'), []), 1) AS pi
+  FROM numbered WHERE metric_type IS NOT NULL),
+typed AS (
+  SELECT kafka_partition, kafka_offset, metric_index, (pi - 1)::INT AS point_index, service_name, instance_id,
+    (m->>'name') AS metric_name, (m->>'unit') AS unit, metric_type,
+    CASE WHEN temp_text IN ('1', 'AGGREGATION_TEMPORALITY_DELTA') THEN 'delta'
+      WHEN temp_text IN ('2', 'AGGREGATION_TEMPORALITY_CUMULATIVE') THEN 'cumulative' END AS temporality,
+    CASE WHEN metric_type = 'sum' THEN lower((m->'sum')->>'isMonotonic') = 'true' END AS is_monotonic,
+    TRY_CAST((p->>'startTimeUnixNano') AS BIGINT) AS start_ns, TRY_CAST((p->>'timeUnixNano') AS BIGINT) AS time_ns,
+    TRY_CAST(coalesce((p->>'asInt'), (p->>'asDouble')) AS DOUBLE) AS value,
+    TRY_CAST((p->>'count') AS BIGINT) AS count, TRY_CAST((p->>'sum') AS DOUBLE) AS sum,
+    list_transform(coalesce(json_extract(p, '$.explicitBounds[*]'), []),
+      lambda b: TRY_CAST(json_extract_string(b, '$') AS DOUBLE)) AS b,
+    list_transform(coalesce(json_extract(p, '$.bucketCounts[*]'), []),
+      lambda c: TRY_CAST(json_extract_string(c, '$') AS BIGINT)) AS bc,
+    list_transform(coalesce(json_extract(p, '$.quantileValues[*]'), []),
+      lambda q: {{'quantile': TRY_CAST((q->>'quantile') AS DOUBLE), 'value': TRY_CAST((q->>'value') AS DOUBLE)}}) AS qs,
+    {_first_attr('p', 'http.route')} AS route
+  FROM pts)
+SELECT kafka_partition, kafka_offset, metric_index, point_index, service_name, instance_id, metric_name, unit,
+  metric_type, temporality, is_monotonic, start_ns, time_ns, value, count, sum,
+  CASE WHEN metric_type = 'histogram' THEN b END AS bounds,
+  CASE WHEN metric_type = 'histogram' THEN bc END AS bucket_counts,
+  CASE WHEN metric_type = 'summary' THEN qs END AS quantiles, route
+FROM typed
+WHERE time_ns IS NOT NULL AND NOT (metric_type = 'histogram' AND len(bc) <> len(b) + 1)"""
+
+_DISTINCT_POINTS = "WITH pts AS (" + APP_METRICS_INGEST_SQL + """),
+d AS (SELECT * FROM pts QUALIFY row_number() OVER (
+  PARTITION BY instance_id, metric_name, route, time_ns ORDER BY kafka_partition, kafka_offset, point_index) = 1)
+"""
+
+GAUGE_ROLLUP_SQL = _DISTINCT_POINTS + """SELECT instance_id, metric_name,
+  make_timestamp(((time_ns // 1000) // 300000000) * 300000000) AS bucket_start, count(*) AS points,
+  min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value, arg_max(value, time_ns) AS last_value
+FROM d WHERE (metric_type = 'gauge' OR (metric_type = 'sum' AND NOT is_monotonic)) AND NOT isnan(value)
+GROUP BY ALL"""
+
+INSTANCE_RESTARTS_SQL = _DISTINCT_POINTS + """, s AS (
+  SELECT instance_id, time_ns, value, start_ns,
+    lag(value) OVER w AS pv, lag(start_ns) OVER w AS ps, lag(time_ns) OVER w AS pt
+  FROM d WHERE metric_type = 'sum' AND is_monotonic AND temporality = 'cumulative'
+  WINDOW w AS (PARTITION BY instance_id, metric_name, route ORDER BY time_ns))
+SELECT instance_id, make_timestamp(((time_ns // 1000) // 3600000000) * 3600000000) AS hour_start,
+  count(*) AS restarts
+FROM s WHERE pt IS NOT NULL AND (start_ns IS DISTINCT FROM ps OR value < pv) GROUP BY ALL"""
