@@ -19,8 +19,9 @@ def _dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def span_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The span table after merging every landed row: one latest version per span id."""
-    return _dedup(spark, tables_dir).select(
+    """The span table after merging the landed rows batch by batch: one latest version per span id."""
+    from tracemetrics.plans.incremental import span_upsert_job
+    return span_upsert_job(spark, tables_dir).select(
         "trace_id", "span_id", "parent_span_id", "name", "kind", "start_ns", "end_ns", "status_code",
         "service_name", "ingested_at")
 
