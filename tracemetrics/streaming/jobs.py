@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -328,15 +329,18 @@ def _fold_batches(base: str, ttl: int, watermark_s: int, seconds: int = 15):
         if wm_new is None:
             return
         closed_through = wm_new // width_us - 1  # windows ending at or before the watermark
+        cells = cells.persist(StorageLevel.MEMORY_AND_DISK)
         closed = cells.where(F.col("n") <= closed_through)
         still_open = cells.where(F.col("n") > closed_through)
-        folded = temporality.fold(series, services, closed, ttl, seconds, last_window=closed_through)
+        folded = temporality.fold(series, services, closed, ttl, seconds, last_window=closed_through, persist=True)
         folded.series_state.write.mode("overwrite").parquet(f"{base}/state/series/v={batch_id}")
         folded.service_state.write.mode("overwrite").parquet(f"{base}/state/services/v={batch_id}")
         still_open.write.mode("overwrite").parquet(f"{base}/state/pending/v={batch_id}")
         spark.createDataFrame([(wm_new, dropped_prev + int(stats["late"]))], "watermark_us long, dropped long") \
             .write.mode("overwrite").parquet(f"{base}/state/meta/v={batch_id}")
         folded.rows.write.mode("overwrite").parquet(f"{base}/totals/batch_id={batch_id}")
+        folded.release()
+        cells.unpersist()
         _touch(spark, f"{base}/_commits/{batch_id}")
     return apply
 
