@@ -15,6 +15,10 @@ from tracemetrics.functions.timefn import ns_to_timestamp
 # Labels of OTLP span kinds 1 to 5; any other value is UNSPECIFIED.
 KIND_LABELS = {1: "INTERNAL", 2: "SERVER", 3: "CLIENT", 4: "PRODUCER", 5: "CONSUMER"}
 
+# Names of the two request series (count and summed seconds) as the metric store holds them.
+REQUEST_COUNT_METRIC = "flink_http_server_requests_seconds_count"
+REQUEST_SUM_METRIC = "flink_http_server_requests_seconds_sum"
+
 COLUMNS = ["window_start", "window_end", "service_name", "span_kind", "status",
            "request_count", "sum_ns", "sum_seconds"]
 

@@ -14,6 +14,7 @@ from tracemetrics.functions.frames import join_null_safe
 from tracemetrics.functions.sequences import with_previous
 from tracemetrics.functions.series import label_value, non_nan_max, series_key
 from tracemetrics.functions.timefn import hour_start_ms, ms_floor
+from tracemetrics.operators.request_metrics import REQUEST_COUNT_METRIC
 
 COUNTER_SUFFIXES = ("_total", "_bucket", "_sum", "_count")
 HOUR_MS = 3_600_000
@@ -136,8 +137,8 @@ def stored_histogram_quantile(samples: DataFrame, width_ms: int = FIVE_MIN_MS) -
 
 def path_reconciliation(samples: DataFrame) -> DataFrame:
     s = collapse(samples.where(F.col("metric").isin(
-        "flink_http_server_requests_seconds_count", "traces_span_metrics_calls_total")))
-    job = s.where((F.col("metric") == "flink_http_server_requests_seconds_count") & ~F.isnan("value")).groupBy(
+        REQUEST_COUNT_METRIC, "traces_span_metrics_calls_total")))
+    job = s.where((F.col("metric") == REQUEST_COUNT_METRIC) & ~F.isnan("value")).groupBy(
         label_value(F.col("labels"), "serviceName").alias("service_name"),
         hour_start_ms("timestamp_ms").alias("hour_start")).agg(F.sum("value").alias("job_requests"))
     calls = s.where((F.col("metric") == "traces_span_metrics_calls_total")
