@@ -119,3 +119,19 @@ def test_span_metrics_stream_in_several_batches(spark, workdir):
     b = sorted(map(str, batch.where(F.col("window_end") <= cutoff).select(*key).collect()))
     assert s == b and len(b) > 0
     assert jobs.dropped_late_spans(spark, base) == 0
+
+
+def test_trace_fanout_lands_and_folds_once(spark, workdir):
+    tables_dir = os.path.join(data_root(), "sf0.001")
+    records = read_records_stream(spark, path=tables_dir, file_glob="trace_batches.parquet")
+    landing, metrics = os.path.join(workdir, "landing"), os.path.join(workdir, "metrics")
+    jobs.start_trace_fanout(records, landing, metrics, "availableNow").awaitTermination()
+    again = read_records_stream(spark, path=tables_dir, file_glob="trace_batches.parquet")
+    jobs.start_trace_fanout(again, landing, metrics, "availableNow").awaitTermination()  # restart: nothing new
+    recs = spark.read.schema(schemas.RECORDS).parquet(os.path.join(tables_dir, "trace_batches.parquet"))
+    decoded = dec.decode_traces(recs).spans.select(*dec.SPAN_COLUMNS)
+    landed = spark.read.parquet(os.path.join(landing, "spans")).select(*dec.SPAN_COLUMNS)
+    assert landed.count() == decoded.count() and landed.exceptAll(decoded).count() == 0
+    totals = spark.read.parquet(os.path.join(metrics, "totals"))
+    assert totals.count() > 0
+    assert totals.where(F.col("service_name") == "UNKNOWN").count() == 0

@@ -386,3 +386,38 @@ def span_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     if not _committed(spark, base):
         return spark.createDataFrame([], OUTPUT_SCHEMA)
     return spark.read.parquet(f"{base}/totals").select(*OUTPUT_COLUMNS)
+
+
+# --- one trace input fanned out to landing and span metrics ---------------------------------------
+
+def _fanout_batches(landing: str, metrics_base: str, ttl: int, watermark_s: int):
+    fold = _fold_batches(metrics_base, ttl, watermark_s)
+
+    def apply(records: DataFrame, batch_id: int) -> None:
+        decoded = dec.decode_traces(records, full=True, extra=True)
+        spans = decoded.spans.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            landed = spans.withColumn("span_date", utc_date_ns("end_ns")).select(*LANDED_COLUMNS)
+            landed.write.mode("overwrite").parquet(f"{landing}/spans/batch_id={batch_id}")
+            decoded.rejects.write.mode("overwrite").parquet(f"{landing}/quarantine/batch_id={batch_id}")
+            # The collector path counts a span when it arrives, under its resource's service.
+            arriving = spans.where(F.col("service_name") != F.lit("UNKNOWN")).select(
+                "trace_id", "span_id", "parent_span_id", "name", "kind", "start_ns", "end_ns",
+                "service_name", "resource_attributes", "attributes", F.col(ARRIVAL).alias("ingested_at"))
+            fold(arriving, batch_id)
+        finally:
+            spans.unpersist()
+    return apply
+
+
+def start_trace_fanout(records: DataFrame, landing: str, metrics_base: str, trigger: str | None = None,
+                       ttl: int = 20, watermark_s: int = 60) -> StreamingQuery:
+    """Decode each micro-batch of trace records once and feed both consumers.
+
+    The decoded spans are landed (and bad input quarantined) in folders named by
+    batch id, and folded into cumulative span metrics on arrival time, whose
+    snapshot is versioned by the same batch id. Retried batches overwrite their
+    own landing folders and are skipped by the fold.
+    """
+    return _writer(records, f"{landing}/_checkpoints/records", trigger).foreachBatch(
+        _fanout_batches(landing, metrics_base, ttl, watermark_s)).start()
