@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from tests.builders import landed_span, spans_df
 from tracemetrics.operators import graph, traces
 
@@ -85,4 +83,3 @@ def test_trace_summary_orphans_and_root(spark):
     assert (r.root_span_id, r.root_service, r.start_ns, r.end_ns, r.duration_ns) == ("r1", "edge", 5, 200, 195)
     assert (r.spans, r.orphans, r.error_spans, r.services) == (4, 1, 1, 2)
     assert traces.orphans(spans_df(spark, rows)).select("span_id").collect()[0][0] == "o"
-    assert F is not None
