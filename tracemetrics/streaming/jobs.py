@@ -236,6 +236,10 @@ def service_activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # --- service graph from the topic ----------------------------------------------------------------
 
+EDGE_SCHEMA = ("hour_start timestamp, client_service string, server_service string, connection string, "
+               "calls bigint, failed bigint, client_sum_ns bigint, server_sum_ns bigint")
+
+
 def _edge_batches(out: str):
     def write(pairs: DataFrame, batch_id: int) -> None:
         traces.graph_edges(pairs).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
@@ -272,6 +276,8 @@ def service_graph_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
                             parse_partitions=spark.sparkContext.defaultParallelism)
     q.awaitTermination()
     record_progress(spark, q, f"{base}/progress", "service_graph_stream")
+    if not _exists(spark, f"{base}/edges"):
+        return spark.createDataFrame([], EDGE_SCHEMA)
     edges = spark.read.parquet(f"{base}/edges")
     keys = ["hour_start", "client_service", "server_service", "connection"]
     return edges.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ["calls", "failed", "client_sum_ns",
