@@ -132,3 +132,15 @@ def test_app_reports_match_reference_sql(spark, scale, name, key):
     expected = duck(tables_dir, getattr(app, name.upper() + "_SQL"))
     actual = spark_rows(getattr(app, name)(spark, tables_dir))
     assert_same(actual, expected, key)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_decode_traces_matches_reference_sql(spark, scale):
+    from tracemetrics.plans import requests as rq
+    root = data_root()
+    tables_dir = os.path.join(root, scale)
+    if not os.path.isdir(tables_dir):
+        tables_dir = os.path.join(os.path.dirname(root.rstrip("/")), scale)
+    expected = duck(tables_dir, rq.DECODE_TRACES_SQL)
+    actual = spark_rows(rq.decode_traces(spark, tables_dir))
+    assert_same_multiset(actual, expected, list(expected[0].keys()))
