@@ -144,3 +144,16 @@ def test_decode_traces_matches_reference_sql(spark, scale):
     expected = duck(tables_dir, rq.DECODE_TRACES_SQL)
     actual = spark_rows(rq.decode_traces(spark, tables_dir))
     assert_same_multiset(actual, expected, list(expected[0].keys()))
+
+
+def test_landing_upsert_and_closure_match_reference_sql(spark):
+    from tracemetrics.plans import incremental, requests as rq
+    from tracemetrics.streaming import jobs
+    tables_dir = os.path.join(data_root(), "sf0.01")
+    landed = spark_rows(jobs.span_landing_stream(spark, tables_dir))
+    expected = duck(tables_dir, rq.SPAN_LANDING_SQL)
+    assert_same_multiset(landed, expected, list(expected[0].keys()))
+    upsert = spark_rows(incremental.request_metrics_upsert(spark, tables_dir))
+    assert_same(upsert, duck(tables_dir, rq.REQUEST_METRICS_SQL), ["window_start", "service_name", "status"])
+    closure = spark_rows(sp.downstream_closure(spark, tables_dir))
+    assert_same(closure, duck(tables_dir, sp.DOWNSTREAM_CLOSURE_SQL), ["service", "downstream"])

@@ -426,3 +426,13 @@ SELECT window_start, service_name, span_name, span_kind, http_method, http_statu
     AS exception_message,
   count(*) AS events
 FROM e GROUP BY ALL"""
+
+DOWNSTREAM_CLOSURE_SQL = "WITH RECURSIVE g AS (" + SERVICE_GRAPH_SQL + """),
+e AS (SELECT DISTINCT client_service AS s, server_service AS t FROM g
+  WHERE calls > 0 AND client_service IS NOT NULL AND server_service IS NOT NULL),
+reach(service, downstream, hops) AS (
+  SELECT s, t, 1 FROM e
+  UNION
+  SELECT r.service, e.t, r.hops + 1 FROM reach r JOIN e ON r.downstream = e.s
+  WHERE r.hops < (SELECT count(DISTINCT s) + count(DISTINCT t) FROM e))
+SELECT service, downstream, min(hops)::INT AS hops FROM reach GROUP BY service, downstream"""
