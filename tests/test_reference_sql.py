@@ -29,6 +29,7 @@ CASES = [
     ("event_metrics", sp.event_metrics, sp.EVENT_METRICS_SQL,
      ["window_start", "service_name", "span_name", "span_kind", "http_method", "http_status_code", "exception_type",
       "exception_message"]),
+    ("span_ancestry", sp.span_ancestry, sp.SPAN_ANCESTRY_SQL, ["trace_id", "span_id"]),
     ("error_breakdown", sp.error_breakdown, sp.ERROR_BREAKDOWN_SQL, ["hour_start", "service_name", "status_class"]),
     ("exception_top", sp.exception_top, sp.EXCEPTION_TOP_SQL, ["service_name", "rank"]),
     ("instance_latency", sp.instance_latency, sp.INSTANCE_LATENCY_SQL, ["hour_start", "service_name", "instance_id"]),

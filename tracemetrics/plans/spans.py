@@ -436,3 +436,20 @@ reach(service, downstream, hops) AS (
   SELECT r.service, e.t, r.hops + 1 FROM reach r JOIN e ON r.downstream = e.s
   WHERE r.hops < (SELECT count(DISTINCT s) + count(DISTINCT t) FROM e))
 SELECT service, downstream, min(hops)::INT AS hops FROM reach GROUP BY service, downstream"""
+
+SPAN_ANCESTRY_SQL = "WITH RECURSIVE " + _DEDUP[len("WITH "):] + """, ids AS (SELECT trace_id, span_id, parent_span_id FROM d),
+walk(trace_id, span_id, cur, depth, seen, cyc) AS (
+  SELECT trace_id, span_id, span_id, 0, [span_id], false FROM ids
+  UNION ALL
+  SELECT w.trace_id, w.span_id, p.span_id, w.depth + 1, list_append(w.seen, p.span_id),
+    list_contains(w.seen, p.span_id)
+  FROM walk w JOIN ids c ON c.trace_id = w.trace_id AND c.span_id = w.cur
+  JOIN ids p ON p.trace_id = w.trace_id AND p.span_id = c.parent_span_id
+  WHERE c.parent_span_id <> '' AND NOT w.cyc),
+per AS (
+  SELECT trace_id, span_id, bool_or(cyc) AS cyc, arg_max(cur, depth) AS top, max(depth) AS depth FROM walk
+  GROUP BY trace_id, span_id)
+SELECT per.trace_id, per.span_id, CASE WHEN cyc THEN NULL ELSE top END AS top_span_id,
+  CASE WHEN cyc THEN NULL ELSE depth END::INT AS depth,
+  CASE WHEN cyc THEN false ELSE t.parent_span_id = '' END AS top_is_root
+FROM per LEFT JOIN ids t ON t.trace_id = per.trace_id AND t.span_id = per.top"""
