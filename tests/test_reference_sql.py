@@ -30,6 +30,8 @@ CASES = [
      ["window_start", "service_name", "span_name", "span_kind", "http_method", "http_status_code", "exception_type",
       "exception_message"]),
     ("span_ancestry", sp.span_ancestry, sp.SPAN_ANCESTRY_SQL, ["trace_id", "span_id"]),
+    ("bucket_quantiles", sp.bucket_quantiles, sp.BUCKET_QUANTILES_SQL, ["hour_start", "service_name", "span_kind"]),
+    ("request_forecast", sp.request_forecast, sp.REQUEST_FORECAST_SQL, ["service_name", "hour_start"]),
     ("error_breakdown", sp.error_breakdown, sp.ERROR_BREAKDOWN_SQL, ["hour_start", "service_name", "status_class"]),
     ("exception_top", sp.exception_top, sp.EXCEPTION_TOP_SQL, ["service_name", "rank"]),
     ("instance_latency", sp.instance_latency, sp.INSTANCE_LATENCY_SQL, ["hour_start", "service_name", "instance_id"]),

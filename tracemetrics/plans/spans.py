@@ -453,3 +453,34 @@ SELECT per.trace_id, per.span_id, CASE WHEN cyc THEN NULL ELSE top END AS top_sp
   CASE WHEN cyc THEN NULL ELSE depth END::INT AS depth,
   CASE WHEN cyc THEN false ELSE t.parent_span_id = '' END AS top_is_root
 FROM per LEFT JOIN ids t ON t.trace_id = per.trace_id AND t.span_id = per.top"""
+
+BUCKET_QUANTILES_SQL = "WITH m AS (" + SPAN_METRICS_SQL + """),
+h AS (SELECT make_timestamp((epoch_us(window_start) // 3600000000) * 3600000000) AS hour_start, service_name,
+    span_kind, [sum(buckets[1]), sum(buckets[2]), sum(buckets[3]), sum(buckets[4]), sum(buckets[5]),
+                sum(buckets[6]), sum(buckets[7]), sum(buckets[8])]::DOUBLE[] AS c
+  FROM m GROUP BY ALL),
+q AS (SELECT h.*, c[8] AS total, qs.q, qs.q * c[8] AS rank,
+    list_position(list_transform(c, lambda x: x >= qs.q * c[8]), true) AS i
+  FROM h, (VALUES (0.5), (0.9), (0.99)) AS qs(q) WHERE c[8] > 0),
+v AS (SELECT hour_start, service_name, span_kind, total, q,
+    CASE WHEN i = 8 THEN 250.0 ELSE
+      coalesce([0.1, 1, 2, 6, 10, 100, 250][i - 1], 0) + ([0.1, 1, 2, 6, 10, 100, 250][i]
+        - coalesce([0.1, 1, 2, 6, 10, 100, 250][i - 1], 0))
+        * (rank - coalesce(c[i - 1], 0)) / (c[i] - coalesce(c[i - 1], 0)) END AS value FROM q)
+SELECT hour_start, service_name, span_kind, any_value(total)::BIGINT AS total,
+  max(value) FILTER (WHERE q = 0.5) AS p50_ms, max(value) FILTER (WHERE q = 0.9) AS p90_ms,
+  max(value) FILTER (WHERE q = 0.99) AS p99_ms
+FROM v GROUP BY hour_start, service_name, span_kind"""
+
+REQUEST_FORECAST_SQL = _DEDUP + """, hourly AS (
+  SELECT service_name, (end_ns // 1000) // 3600000000 AS hr, count(*) AS y FROM d
+  WHERE kind = 2 AND end_ns <> 0 AND service_name IS NOT NULL GROUP BY ALL),
+f AS (SELECT service_name, min(hr) AS first_hr, max(hr) - min(hr) AS last_h,
+    sum(y) AS sy, sum((hr - (SELECT min(hr) FROM hourly h2 WHERE h2.service_name = hourly.service_name)) * y) AS shy
+  FROM hourly GROUP BY service_name),
+fit AS (SELECT *, (last_h + 1)::DOUBLE AS n, last_h * (last_h + 1) / 2.0 AS sh,
+    last_h * (last_h + 1) * (2 * last_h + 1) / 6.0 AS shh FROM f),
+coef AS (SELECT *, CASE WHEN n > 1 THEN (n * shy - sh * sy) / (n * shh - sh * sh) ELSE 0.0 END AS slope FROM fit)
+SELECT service_name, make_timestamp((first_hr + last_h + k) * 3600000000) AS hour_start, (last_h + k)::INT AS h,
+  (sy - slope * sh) / n + slope * (last_h + k) AS predicted, slope, (sy - slope * sh) / n AS intercept
+FROM coef, range(1, 7) AS g(k)"""
