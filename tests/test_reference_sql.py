@@ -32,6 +32,10 @@ CASES = [
     ("span_ancestry", sp.span_ancestry, sp.SPAN_ANCESTRY_SQL, ["trace_id", "span_id"]),
     ("bucket_quantiles", sp.bucket_quantiles, sp.BUCKET_QUANTILES_SQL, ["hour_start", "service_name", "span_kind"]),
     ("request_forecast", sp.request_forecast, sp.REQUEST_FORECAST_SQL, ["service_name", "hour_start"]),
+    ("span_metrics_cumulative", sp.span_metrics_cumulative, sp.SPAN_METRICS_CUMULATIVE_SQL,
+     ["window_start", "service_name", "span_name", "span_kind", "http_method", "http_status_code"]),
+    ("span_metrics_series", sp.span_metrics_series, sp.SPAN_METRICS_SERIES_SQL,
+     ["metric", "service_name", "span_name", "span_kind", "http_method", "http_status_code", "le", "timestamp_ms"]),
     ("error_breakdown", sp.error_breakdown, sp.ERROR_BREAKDOWN_SQL, ["hour_start", "service_name", "status_class"]),
     ("exception_top", sp.exception_top, sp.EXCEPTION_TOP_SQL, ["service_name", "rank"]),
     ("instance_latency", sp.instance_latency, sp.INSTANCE_LATENCY_SQL, ["hour_start", "service_name", "instance_id"]),
@@ -51,6 +55,10 @@ CASES = [
 ]
 
 
+# Queries whose output is a large multiple of their input (samples per series per window).
+LARGE_OUTPUT = {"span_metrics_series"}
+
+
 def folders():
     root = data_root()
     out = [os.path.join(root, "sf0.01")]
@@ -65,6 +73,8 @@ def folders():
 @pytest.mark.parametrize("tables_dir", folders())
 @pytest.mark.parametrize("name,query,sql,key", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_reference_sql(spark, tables_dir, name, query, sql, key):
+    if name in LARGE_OUTPUT and tables_dir != folders()[-1]:
+        pytest.skip("compared on the odd-rows copy only; its input is compared at every scale")
     expected = duck(tables_dir, sql)
     actual = spark_rows(query(spark, tables_dir))
     if name == "span_upsert":

@@ -484,3 +484,44 @@ coef AS (SELECT *, CASE WHEN n > 1 THEN (n * shy - sh * sy) / (n * shh - sh * sh
 SELECT service_name, make_timestamp((first_hr + last_h + k) * 3600000000) AS hour_start, (last_h + k)::INT AS h,
   (sy - slope * sh) / n + slope * (last_h + k) AS predicted, slope, (sy - slope * sh) / n AS intercept
 FROM coef, range(1, 7) AS g(k)"""
+
+_DIMS = "service_name, span_name, span_kind, http_method, http_status_code"
+
+SPAN_METRICS_CUMULATIVE_SQL = "WITH m AS (" + SPAN_METRICS_SQL + f"""),
+c AS (SELECT *, epoch_us(window_start) // 15000000 AS n FROM m),
+act AS (SELECT DISTINCT service_name, n FROM c),
+g AS (SELECT service_name, n,
+    CASE WHEN lag(n) OVER w IS NULL OR n - lag(n) OVER w > 20 THEN 1 ELSE 0 END AS new_run
+  FROM act WINDOW w AS (PARTITION BY service_name ORDER BY n)),
+runs AS (SELECT service_name, n,
+    sum(new_run) OVER (PARTITION BY service_name ORDER BY n ROWS UNBOUNDED PRECEDING) AS run FROM g),
+rl AS (SELECT service_name, run, max(n) AS run_last FROM runs GROUP BY ALL),
+cr AS (SELECT c.*, runs.run FROM c JOIN runs USING (service_name, n)),
+seg AS (SELECT {_DIMS}, run, min(n) AS first_n FROM cr GROUP BY ALL),
+grid AS (
+  SELECT seg.*, unnest(generate_series(first_n, least(rl.run_last + 20, (SELECT max(n) FROM c)))) AS n
+  FROM seg JOIN rl USING (service_name, run)),
+filled AS (
+  SELECT grid.*, coalesce(cr.calls, 0) AS calls, coalesce(cr.sum_ns, 0)::HUGEINT AS s,
+    coalesce(cr.buckets, [0, 0, 0, 0, 0, 0, 0, 0]) AS b
+  FROM grid LEFT JOIN cr ON grid.service_name = cr.service_name AND grid.span_name = cr.span_name
+    AND grid.span_kind = cr.span_kind AND grid.http_method = cr.http_method
+    AND grid.http_status_code IS NOT DISTINCT FROM cr.http_status_code AND grid.run = cr.run AND grid.n = cr.n)
+SELECT make_timestamp(n * 15000000) AS window_start, make_timestamp((n + 1) * 15000000) AS window_end, {_DIMS},
+  make_timestamp(first_n * 15000000) AS run_start, (sum(calls) OVER w)::BIGINT AS calls_total,
+  (sum(s) OVER w)::DECIMAL(38, 0) AS sum_ns_total,
+  [(sum(b[1]) OVER w)::BIGINT, (sum(b[2]) OVER w)::BIGINT, (sum(b[3]) OVER w)::BIGINT, (sum(b[4]) OVER w)::BIGINT,
+   (sum(b[5]) OVER w)::BIGINT, (sum(b[6]) OVER w)::BIGINT, (sum(b[7]) OVER w)::BIGINT,
+   (sum(b[8]) OVER w)::BIGINT] AS buckets_total
+FROM filled WINDOW w AS (PARTITION BY {_DIMS}, run ORDER BY n ROWS UNBOUNDED PRECEDING)"""
+
+SPAN_METRICS_SERIES_SQL = "WITH c AS (" + SPAN_METRICS_CUMULATIVE_SQL + f"""),
+b AS (SELECT *, unnest(list_zip(['0.1', '1', '2', '6', '10', '100', '250', '+Inf'], buckets_total)) AS z FROM c)
+SELECT 'traces_span_metrics_calls_total' AS metric, {_DIMS}, NULL::VARCHAR AS le,
+  epoch_ms(window_end) AS timestamp_ms, calls_total::DOUBLE AS value FROM c
+UNION ALL SELECT 'traces_span_metrics_duration_milliseconds_bucket', {_DIMS}, z[1], epoch_ms(window_end), z[2]::DOUBLE
+FROM b
+UNION ALL SELECT 'traces_span_metrics_duration_milliseconds_sum', {_DIMS}, NULL, epoch_ms(window_end),
+  sum_ns_total::DOUBLE / 1e6 FROM c
+UNION ALL SELECT 'traces_span_metrics_duration_milliseconds_count', {_DIMS}, NULL, epoch_ms(window_end),
+  calls_total::DOUBLE FROM c"""
