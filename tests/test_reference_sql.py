@@ -170,3 +170,12 @@ def test_landing_upsert_and_closure_match_reference_sql(spark):
     assert_same(upsert, duck(tables_dir, rq.REQUEST_METRICS_SQL), ["window_start", "service_name", "status"])
     closure = spark_rows(sp.downstream_closure(spark, tables_dir))
     assert_same(closure, duck(tables_dir, sp.DOWNSTREAM_CLOSURE_SQL), ["service", "downstream"])
+
+
+def test_delta_to_cumulative_matches_reference_sql(spark):
+    from tracemetrics.plans import app
+    tables_dir = os.path.join(data_root(), "sf0.001")  # the scale whose exports include delta sums
+    expected = duck(tables_dir, app.DELTA_TO_CUMULATIVE_SQL)
+    actual = spark_rows(app.delta_to_cumulative(spark, tables_dir))
+    assert len(expected) > 0
+    assert_same(actual, expected, ["instance_id", "metric_name", "route", "time_ns"])

@@ -137,3 +137,8 @@ INSTANCE_RESTARTS_SQL = _DISTINCT_POINTS + """, s AS (
 SELECT instance_id, make_timestamp(((time_ns // 1000) // 3600000000) * 3600000000) AS hour_start,
   count(*) AS restarts
 FROM s WHERE pt IS NOT NULL AND (start_ns IS DISTINCT FROM ps OR value < pv) GROUP BY ALL"""
+
+DELTA_TO_CUMULATIVE_SQL = _DISTINCT_POINTS + """SELECT instance_id, metric_name, route, time_ns,
+  first_value(start_ns) OVER w AS start_ns, sum(value) OVER w AS value
+FROM d WHERE metric_type = 'sum' AND is_monotonic AND temporality = 'delta'
+WINDOW w AS (PARTITION BY instance_id, metric_name, route ORDER BY time_ns ROWS UNBOUNDED PRECEDING)"""
