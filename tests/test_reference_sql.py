@@ -179,3 +179,12 @@ def test_delta_to_cumulative_matches_reference_sql(spark):
     actual = spark_rows(app.delta_to_cumulative(spark, tables_dir))
     assert len(expected) > 0
     assert_same(actual, expected, ["instance_id", "metric_name", "route", "time_ns"])
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_app_metrics_series_matches_reference_sql(spark, scale):
+    from tracemetrics.plans import app
+    tables_dir = os.path.join(data_root(), scale)
+    expected = duck(tables_dir, app.APP_METRICS_SERIES_SQL)
+    actual = spark_rows(app.app_metrics_series(spark, tables_dir))
+    assert_same_multiset(actual, expected, ["metric", "labels", "timestamp_ms", "value"])

@@ -142,3 +142,43 @@ DELTA_TO_CUMULATIVE_SQL = _DISTINCT_POINTS + """SELECT instance_id, metric_name,
   first_value(start_ns) OVER w AS start_ns, sum(value) OVER w AS value
 FROM d WHERE metric_type = 'sum' AND is_monotonic AND temporality = 'delta'
 WINDOW w AS (PARTITION BY instance_id, metric_name, route ORDER BY time_ns ROWS UNBOUNDED PRECEDING)"""
+
+_POINTS_WITH_ATTRS = APP_METRICS_INGEST_SQL.replace(
+    "  FROM pts)\nSELECT kafka_partition,",
+    "    , coalesce(json_extract(p, '$.attributes[*]'), []) AS attrs\n  FROM pts)\nSELECT attrs, kafka_partition,")
+
+
+def _num_text(x: str) -> str:
+    return (f"CASE WHEN {x} = floor({x}) AND abs({x}) < 1e15 THEN ({x})::BIGINT::VARCHAR "
+            f"ELSE ({x})::VARCHAR END")
+
+
+APP_METRICS_SERIES_SQL = "WITH pts AS (" + _POINTS_WITH_ATTRS + f"""),
+named AS (
+  SELECT *, regexp_replace(metric_name, '[^a-zA-Z0-9_]', '_', 'g')
+      || CASE unit WHEN 'By' THEN '_bytes' WHEN 'ms' THEN '_milliseconds' WHEN 's' THEN '_seconds' ELSE '' END
+      || CASE WHEN metric_type = 'sum' AND is_monotonic AND temporality = 'cumulative' THEN '_total' ELSE '' END
+      AS pname,
+    list_filter(list_concat(
+      list_transform(attrs, lambda a: {{'k': regexp_replace(a->>'key', '[^a-zA-Z0-9_]', '_', 'g'),
+        'v': {_ATTR_TEXT.format(a='a')}}}),
+      [{{'k': 'job', 'v': service_name}}, {{'k': 'instance', 'v': instance_id}}]), lambda e: e.v IS NOT NULL) AS lab,
+    time_ns // 1000000 AS timestamp_ms
+  FROM pts WHERE NOT (metric_type IN ('sum', 'histogram') AND temporality = 'delta')),
+samples AS (
+  SELECT pname AS metric, lab, timestamp_ms, value FROM named WHERE metric_type IN ('gauge', 'sum')
+  UNION ALL
+  SELECT pname || '_bucket', list_append(lab, {{'k': 'le', 'v': z[1]}}), timestamp_ms, z[2]::DOUBLE
+  FROM (SELECT *, unnest(list_zip(
+      list_append(list_transform(bounds, lambda b: {_num_text('b')}), '+Inf'),
+      list_transform(generate_series(1, len(bucket_counts)), lambda i: list_sum(bucket_counts[1:i])))) AS z
+    FROM named WHERE metric_type = 'histogram')
+  UNION ALL
+  SELECT pname, list_append(lab, {{'k': 'quantile', 'v': {_num_text('q.quantile')}}}), timestamp_ms, q.value
+  FROM (SELECT *, unnest(quantiles) AS q FROM named WHERE metric_type = 'summary')
+  UNION ALL
+  SELECT pname || '_sum', lab, timestamp_ms, sum FROM named WHERE metric_type IN ('histogram', 'summary')
+  UNION ALL
+  SELECT pname || '_count', lab, timestamp_ms, count::DOUBLE FROM named WHERE metric_type IN ('histogram', 'summary'))
+SELECT metric, array_to_string(list_transform(list_sort(lab), lambda e: e.k || '=' || e.v), ',') AS labels,
+  timestamp_ms, value FROM samples"""
