@@ -188,3 +188,12 @@ def test_app_metrics_series_matches_reference_sql(spark, scale):
     expected = duck(tables_dir, app.APP_METRICS_SERIES_SQL)
     actual = spark_rows(app.app_metrics_series(spark, tables_dir))
     assert_same_multiset(actual, expected, ["metric", "labels", "timestamp_ms", "value"])
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_app_histogram_merge_matches_reference_sql(spark, scale):
+    from tracemetrics.plans import app
+    tables_dir = os.path.join(data_root(), scale)
+    expected = duck(tables_dir, app.APP_HISTOGRAM_MERGE_SQL)
+    actual = spark_rows(app.app_histogram_merge(spark, tables_dir))
+    assert_same(actual, expected, ["service_name", "metric_name", "route", "bounds", "bucket_start"])

@@ -182,3 +182,36 @@ samples AS (
   SELECT pname || '_count', lab, timestamp_ms, count::DOUBLE FROM named WHERE metric_type IN ('histogram', 'summary'))
 SELECT metric, array_to_string(list_transform(list_sort(lab), lambda e: e.k || '=' || e.v), ',') AS labels,
   timestamp_ms, value FROM samples"""
+
+APP_HISTOGRAM_MERGE_SQL = _DISTINCT_POINTS + """, h AS (
+  SELECT *, lag(bounds) OVER w AS pb, lag(bucket_counts) OVER w AS pc, lag(count) OVER w AS pcount,
+    lag(sum) OVER w AS psum, lag(start_ns) OVER w AS pstart, lag(time_ns) OVER w AS pt
+  FROM d WHERE metric_type = 'histogram'
+  WINDOW w AS (PARTITION BY instance_id, metric_name, route ORDER BY time_ns)),
+x AS (
+  SELECT *, (pt IS NULL OR bounds IS NOT DISTINCT FROM pb) AS same_bounds,
+    (temporality = 'delta' OR pt IS NULL OR start_ns IS DISTINCT FROM pstart
+     OR coalesce(list_bool_or(list_transform(generate_series(1, len(bucket_counts)),
+                                             lambda i: bucket_counts[i] < pc[i])), false)
+     OR coalesce(count < pcount, false)) AS as_given
+  FROM h),
+dl AS (
+  SELECT service_name, metric_name, route, bounds,
+    make_timestamp(((time_ns // 1000) // 300000000) * 300000000) AS bucket_start,
+    CASE WHEN as_given THEN count ELSE count - pcount END AS dcount,
+    CASE WHEN as_given THEN sum ELSE sum - psum END AS dsum,
+    CASE WHEN as_given THEN bucket_counts
+      ELSE list_transform(generate_series(1, len(bucket_counts)), lambda i: bucket_counts[i] - pc[i]) END AS dc
+  FROM x WHERE same_bounds),
+pos AS (
+  SELECT service_name, metric_name, route, bounds, bucket_start, z[1] AS i, sum(z[2]) AS c FROM (
+    SELECT *, unnest(list_zip(generate_series(1, len(dc)), dc)) AS z FROM dl) GROUP BY ALL),
+lists AS (
+  SELECT service_name, metric_name, route, bounds, bucket_start, list(c::BIGINT ORDER BY i) AS bucket_counts
+  FROM pos GROUP BY ALL),
+tot AS (
+  SELECT service_name, metric_name, route, bounds, bucket_start, sum(dcount)::BIGINT AS count, sum(dsum) AS sum
+  FROM dl GROUP BY ALL)
+SELECT tot.*, lists.bucket_counts FROM tot JOIN lists ON tot.service_name IS NOT DISTINCT FROM lists.service_name
+  AND tot.metric_name = lists.metric_name AND tot.route IS NOT DISTINCT FROM lists.route
+  AND tot.bounds = lists.bounds AND tot.bucket_start = lists.bucket_start"""
