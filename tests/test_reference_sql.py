@@ -36,6 +36,8 @@ CASES = [
      ["window_start", "service_name", "span_name", "span_kind", "http_method", "http_status_code"]),
     ("span_metrics_series", sp.span_metrics_series, sp.SPAN_METRICS_SERIES_SQL,
      ["metric", "service_name", "span_name", "span_kind", "http_method", "http_status_code", "le", "timestamp_ms"]),
+    ("exemplar_traces", sp.exemplar_traces, sp.EXEMPLAR_TRACES_SQL,
+     ["window_start", "service_name", "span_name", "span_kind", "http_method", "http_status_code", "le"]),
     ("error_breakdown", sp.error_breakdown, sp.ERROR_BREAKDOWN_SQL, ["hour_start", "service_name", "status_class"]),
     ("exception_top", sp.exception_top, sp.EXCEPTION_TOP_SQL, ["service_name", "rank"]),
     ("instance_latency", sp.instance_latency, sp.INSTANCE_LATENCY_SQL, ["hour_start", "service_name", "instance_id"]),

@@ -525,3 +525,8 @@ UNION ALL SELECT 'traces_span_metrics_duration_milliseconds_sum', {_DIMS}, NULL,
   sum_ns_total::DOUBLE / 1e6 FROM c
 UNION ALL SELECT 'traces_span_metrics_duration_milliseconds_count', {_DIMS}, NULL, epoch_ms(window_end),
   calls_total::DOUBLE FROM c"""
+
+EXEMPLAR_TRACES_SQL = ("WITH ex AS (" + SPAN_EXEMPLARS_SQL + "), ts AS (" + TRACE_SUMMARY_SQL + """)
+SELECT ex.window_start, ex.service_name, ex.span_name, ex.span_kind, ex.http_method, ex.http_status_code, ex.le,
+  ex.trace_id, ts.root_service, ts.root_name, ts.duration_ns, ts.spans, ts.error_spans
+FROM ex JOIN ts ON ex.trace_id = ts.trace_id WHERE ex.le IN ('250', '+Inf')""")
