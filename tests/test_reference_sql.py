@@ -199,3 +199,11 @@ def test_app_histogram_merge_matches_reference_sql(spark, scale):
     expected = duck(tables_dir, app.APP_HISTOGRAM_MERGE_SQL)
     actual = spark_rows(app.app_histogram_merge(spark, tables_dir))
     assert_same(actual, expected, ["service_name", "metric_name", "route", "bounds", "bucket_start"])
+
+
+def test_metrics_fanin_matches_reference_sql(spark):
+    from tracemetrics.plans import app
+    tables_dir = folders()[-1]  # the odd-rows copy: the output is large at every scale
+    expected = duck(tables_dir, app.METRICS_FANIN_SQL)
+    actual = spark_rows(app.metrics_fanin(spark, tables_dir))
+    assert_same_multiset(actual, expected, ["source", "metric", "labels", "timestamp_ms", "value"])

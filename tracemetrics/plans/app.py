@@ -215,3 +215,17 @@ tot AS (
 SELECT tot.*, lists.bucket_counts FROM tot JOIN lists ON tot.service_name IS NOT DISTINCT FROM lists.service_name
   AND tot.metric_name = lists.metric_name AND tot.route IS NOT DISTINCT FROM lists.route
   AND tot.bounds = lists.bounds AND tot.bucket_start = lists.bucket_start"""
+
+
+def _metrics_fanin_sql() -> str:
+    from tracemetrics.plans.spans import SPAN_METRICS_SERIES_SQL
+    return "WITH s AS (" + SPAN_METRICS_SERIES_SQL + "), a AS (" + APP_METRICS_SERIES_SQL + """)
+SELECT 'spanmetrics' AS source, metric, array_to_string(list_transform(list_sort(list_filter([
+    {'k': 'service_name', 'v': service_name}, {'k': 'span_name', 'v': span_name}, {'k': 'span_kind', 'v': span_kind},
+    {'k': 'http_method', 'v': http_method}, {'k': 'http_status_code', 'v': http_status_code}, {'k': 'le', 'v': le},
+    {'k': 'job', 'v': service_name}], lambda e: e.v IS NOT NULL)), lambda e: e.k || '=' || e.v), ',') AS labels,
+  timestamp_ms, value FROM s
+UNION ALL SELECT 'otlp', metric, labels, timestamp_ms, value FROM a"""
+
+
+METRICS_FANIN_SQL = _metrics_fanin_sql()
