@@ -1,9 +1,10 @@
 """URL filtering by rules, and by trust that flows over the link graph where no rule applies.
 
-Hosts of allowed pages are trusted seeds: personalised PageRank carries their
-trust along links. Hosts of blocked pages are distrusted seeds: the same walk
-over reversed links carries distrust to those who link to them. A host is
-blocked when its distrust outweighs its trust.
+Hosts are trusted seeds by the share of their pages that rules allow:
+personalised PageRank carries their trust along links. They are distrusted seeds
+by the share that rules block: the same walk over reversed links carries
+distrust to those who link to them. A host is blocked when its distrust exceeds
+its trust by a threshold.
 """
 
 from __future__ import annotations
@@ -54,11 +55,14 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def _walk(links: DataFrame, seeds: DataFrame, source: str, target: str) -> DataFrame:
-    """Personalised PageRank of (host, seed) over the links, from source to target: (host, score)."""
+    """Personalised PageRank of (host, seed) over the links, from source to target: (host, score).
+
+    Scores are in units of a seed's own share, so that a host without links scores its seed.
+    """
     degree = links.groupBy(F.col(source).alias("source")).agg(F.count("*").alias("degree"))
     steps = written(links.select(F.col(source).alias("source"), F.col(target).alias("target")).join(degree, "source")
                     .select("source", "target", (F.lit(DAMPING) / F.col("degree")).alias("share")), "steps")
-    start = seeds.where("seed > 0").select("host", (F.col("seed") * (1 - DAMPING)).alias("score"))
+    start = seeds.where("seed > 0").select("host", F.col("seed").alias("score"))
     total = moving = written(start, "walk")
     for _ in range(MOST_STEPS):
         # Only what moved in the last step moves on; the sum over all steps is the PageRank.
@@ -71,12 +75,11 @@ def _walk(links: DataFrame, seeds: DataFrame, source: str, target: str) -> DataF
 
 
 def judged_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                least_distrust: float = 0.01) -> DataFrame:
+                threshold: float = 0.5) -> DataFrame:
     """A verdict for every url: page_id, host, path, rule, verdict, trust and distrust of its host.
 
     The longest fitting rule decides. Without one, the url is blocked if its
-    host's distrust exceeds its trust and ``least_distrust``, and allowed
-    otherwise, so a host that no seed reaches is allowed. Null urls and urls
+    host's distrust exceeds its trust by ``threshold``, and allowed otherwise, so a host that no seed reaches is allowed. Null urls and urls
     without ``://`` have an empty host and path and are allowed; rows repeat as
     given; null html has no links.
     """
@@ -85,12 +88,12 @@ def judged_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", ur
     ruled = named.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     kind = reduce(lambda chain, rule: chain.when(F.col("rule") == rule[0], rule[1]), rules, F.when(F.lit(False), ""))
     ruled = ruled.withColumn("by_rule", kind)
-    seeds = written(ruled.where("by_rule is not null").groupBy("host").agg(
-        F.avg((F.col("by_rule") == "allow").cast("double")).alias("trusted"), F.avg((F.col("by_rule") == "block").cast("double")).alias("blocked")), "seeds")
+    share = lambda verdict: F.avg(F.when(F.col("by_rule") == verdict, 1.0).otherwise(0.0))
+    seeds = written(ruled.where("host <> ''").groupBy("host").agg(share("allow").alias("trusted"), share("block").alias("blocked")), "seeds")
     links = written(host_links(pages.select(host.alias("host"), F.col(html_col).alias("html"))), "links")
     trust = _walk(links, seeds.select("host", F.col("trusted").alias("seed")), "source", "target").withColumnRenamed("score", "trust")
     distrust = _walk(links, seeds.select("host", F.col("blocked").alias("seed")), "target", "source").withColumnRenamed("score", "distrust")
     scores = trust.join(distrust, "host", "full").na.fill(0.0)
-    spread = (F.col("distrust") > F.col("trust")) & (F.col("distrust") > least_distrust)
+    spread = F.col("distrust") - F.col("trust") > threshold
     return (ruled.join(scores, "host", "left").na.fill(0.0, ["trust", "distrust"])
             .select("page_id", "host", "path", "rule", F.coalesce("by_rule", F.when(spread, "block").otherwise("allow")).alias("verdict"), "trust", "distrust"))
