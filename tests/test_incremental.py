@@ -4,8 +4,8 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tracemetrics.operators.spans import dedup_spans
-from tracemetrics.plans.incremental import RequestMetricsTable, SpanTable
-from tracemetrics.plans.requests import request_metrics
+from tracemetrics.plans.incremental import RequestMetricsTable, SpanTable, request_metrics_upsert, span_upsert_job
+from tracemetrics.plans.requests import request_metrics, request_metrics_from_records, write_request_metrics_job
 from tracemetrics.sources import tables
 
 
@@ -39,3 +39,44 @@ def test_request_metrics_runs_equal_one_pass(spark, workdir):
     table.run(records, 4)
     cols = ["window_start", "service_name", "status", "request_count", "sum_ns", "sum_seconds"]
     assert _rows(table.table(), cols) == _rows(request_metrics(spark, tables_dir), cols)
+
+
+def _half(df, path, first):
+    df.where(F.pmod(F.xxhash64("value" if "value" in df.columns else "span_id"), F.lit(2)) == (0 if first else 1)).coalesce(1).write.mode("append").parquet(path)
+
+
+def test_span_upsert_takes_up_files_that_land_later(spark, workdir):
+    spans = tables.spans(spark, os.path.join(data_root(), "sf0.001"))
+    cols = ["trace_id", "span_id", "name", "end_ns", "service_name"]
+    _half(spans, f"{workdir}/spans.parquet", True)
+    assert span_upsert_job(spark, workdir).count() < dedup_spans(spans).count()
+    _half(spans, f"{workdir}/spans.parquet", False)
+    for _ in range(2):  # the second time there is nothing new
+        assert _rows(span_upsert_job(spark, workdir), cols) == _rows(dedup_spans(spans), cols)
+
+
+def test_request_metrics_upsert_continues_from_its_offsets(spark, workdir):
+    tables_dir = os.path.join(data_root(), "sf0.001")
+    records = tables.trace_records(spark, tables_dir)
+    middle = records.agg(F.percentile_approx("kafka_offset", 0.5)).first()[0]
+    cols = ["window_start", "service_name", "status", "request_count", "sum_ns"]
+    records.where(F.col("kafka_offset") <= middle).write.parquet(f"{workdir}/trace_batches.parquet")
+    assert request_metrics_upsert(spark, workdir).count() > 0
+    records.where(F.col("kafka_offset") > middle).write.mode("append").parquet(f"{workdir}/trace_batches.parquet")
+    for _ in range(2):
+        assert _rows(request_metrics_upsert(spark, workdir), cols) == _rows(request_metrics(spark, tables_dir), cols)
+
+
+def test_metrics_job_keeps_windows_that_it_does_not_recompute(spark, workdir):
+    records = tables.trace_records(spark, os.path.join(data_root(), "sf0.001"))
+    cols = ["window_start", "service_name", "status", "request_count", "sum_ns"]
+    middle = records.agg(F.percentile_approx("kafka_offset", 0.5)).first()[0]
+    late = records.where(F.col("kafka_offset") > middle)
+    write_request_metrics_job(records, f"{workdir}/metrics", f"{workdir}/rejects")
+    whole = spark.read.parquet(f"{workdir}/metrics")
+    before = {str(r[:3]): r for r in whole.select(*cols).collect()}
+    write_request_metrics_job(late, f"{workdir}/metrics", f"{workdir}/rejects")
+    after = {str(r[:3]): r for r in spark.read.parquet(f"{workdir}/metrics").select(*cols).collect()}
+    recomputed = request_metrics_from_records(late).select(*cols).collect()
+    windows = {r.window_start for r in recomputed}
+    assert after == {k: r for k, r in before.items() if r.window_start not in windows} | {str(r[:3]): r for r in recomputed}

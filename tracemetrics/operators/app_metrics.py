@@ -67,7 +67,7 @@ def decode_metrics(records: DataFrame):
         m["name"].alias("metric_name"), m["unit"].alias("unit"), mtype.alias("metric_type"),
         _temporality(F.coalesce(m["sum"]["aggregationTemporality"], m["histogram"]["aggregationTemporality"])).alias(
             "temporality"),
-        F.when(m["sum"].isNotNull(), F.lower(m["sum"]["isMonotonic"]) == F.lit("true")).alias("is_monotonic"),
+        F.when(m["sum"].isNotNull(), F.coalesce(F.lower(m["sum"]["isMonotonic"]) == F.lit("true"), F.lit(False))).alias("is_monotonic"),
         F.when(mtype == F.lit("exponential_histogram"),
                F.transform(exp_points, lambda p: F.lit(None).cast(schemas.METRIC_WIRE_POINT)))
          .otherwise(points).alias("points"))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 
 def _wire_attrs(attrs) -> F.Column:
-    return F.coalesce(attrs, F.array())
+    """Attributes with booleans as JSON booleans; numbers stay quoted, as OTLP/JSON allows."""
+    return F.coalesce(F.transform(attrs, lambda a: a.withField("value.boolValue", F.lower(a["value"]["boolValue"]) == "true")), F.array())
 
 
 def span_json_struct() -> F.Column:
@@ -34,8 +35,9 @@ def encode_traces(spans: DataFrame, max_spans: int = 100) -> DataFrame:
     """One row per message: ``value`` is an OTLP/JSON export of at most ``max_spans`` spans."""
     if max_spans < 1:
         raise ValueError("max_spans must be at least 1")
-    group = F.xxhash64(F.to_json(F.coalesce(F.col("resource_attributes"), F.array())),
-                       F.col("scope_name"), F.col("scope_version"))
+    # Nulls are written out, so that scopes that differ only in which part is missing stay apart.
+    owner = F.struct(F.coalesce(F.col("resource_attributes"), F.array()).alias("r"), F.col("scope_name").alias("n"), F.col("scope_version").alias("v"))
+    group = F.xxhash64(F.to_json(owner, {"ignoreNullFields": "false"}))
     rows = spans.select("*", group.alias("_g"), F.xxhash64(*spans.columns).alias("_h"))
     sizes = rows.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
     # Roughly 64 messages' worth of spans per salt bucket.
@@ -48,7 +50,7 @@ def encode_traces(spans: DataFrame, max_spans: int = 100) -> DataFrame:
         F.first("resource_attributes").alias("ra"), F.first("scope_name").alias("sn"),
         F.first("scope_version").alias("sv"), F.collect_list(span_json_struct()).alias("spans"))
     doc = F.struct(F.array(F.struct(
-        F.struct(F.coalesce(F.col("ra"), F.array()).alias("attributes")).alias("resource"),
+        F.struct(_wire_attrs(F.col("ra")).alias("attributes")).alias("resource"),
         F.array(F.struct(F.struct(F.col("sn").alias("name"), F.col("sv").alias("version")).alias("scope"),
                          F.col("spans").alias("spans"))).alias("scopeSpans"),
     )).alias("resourceSpans"))

@@ -19,7 +19,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def walk_to_top(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def walk_to_top(nodes: DataFrame) -> DataFrame:
     """Follow parent links to the top of each chain.
 
     ``nodes`` has ``trace_id``, ``span_id``, ``parent_span_id`` and ``link`` (the
@@ -41,7 +41,7 @@ def walk_to_top(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(~found, F.col("parent_span_id") == F.lit("")).alias("root"),
     )
     state = _cut(state)
-    for _ in range(max_rounds):
+    while True:  # distances double, so every chain or cycle is settled after log2(spans) rounds
         pending = state.where(~F.col("done") & (F.col("dist") < F.col("_n")))
         if pending.isEmpty():
             break
@@ -70,7 +70,7 @@ def span_ancestry(spans: DataFrame) -> DataFrame:
     return walk_to_top(nodes)
 
 
-def downstream_closure(edges: DataFrame, max_rounds: int = 256) -> DataFrame:
+def downstream_closure(edges: DataFrame) -> DataFrame:
     """All services reachable from each service, with the shortest hop count.
 
     Semi-naive breadth-first search: each round extends only the pairs found in
@@ -81,7 +81,7 @@ def downstream_closure(edges: DataFrame, max_rounds: int = 256) -> DataFrame:
     reach = _cut(e.select("service", F.col("next").alias("downstream"), F.lit(1).alias("hops")))
     frontier = reach
     hops = 1
-    while hops < max_rounds:
+    while True:
         hops += 1
         edge = e.select(F.col("service").alias("_via"), F.col("next").alias("_to"))
         step = frontier.join(edge, F.col("downstream") == F.col("_via")).select(

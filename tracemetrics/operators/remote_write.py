@@ -179,15 +179,16 @@ _ARROW_REQUESTS = pa.schema([("partition_id", pa.int32()), ("seq", pa.int64()),
                              ("body", pa.binary())])
 
 
-def write_requests(samples: DataFrame, num_partitions: int = 8, batch_size: int = 500) -> DataFrame:
+def write_requests(samples: DataFrame, num_partitions: int | None = None, batch_size: int = 500) -> DataFrame:
     """Encode samples into ordered remote-write requests.
 
     ``samples`` has ``metric``, ``labels`` (array of name/value structs),
     ``timestamp_ms`` and ``value``. Each series is hashed to one of
-    ``num_partitions`` streams; ``batch_size`` caps samples per request.
+    ``num_partitions`` streams (the session's shuffle partitions by default); ``batch_size`` caps samples per request.
     """
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
+    num_partitions = num_partitions or int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The series key is the JSON of its wire labels: only the key, time and value
     # cross into Python, and labels are decoded once per series run.
     keyed = samples.select(F.to_json(wire_labels(F.col("metric"), F.col("labels"))).alias("_series"),
@@ -225,8 +226,12 @@ def _deliver_partition(url: str, transport: Callable, max_attempts: int, backoff
                     if not retry or attempts >= max_attempts:
                         break
                     time.sleep(backoff_s * (2 ** (attempts - 1)))
+                if retry:
+                    # The task fails and Spark runs it again from its first request: nothing
+                    # later of this partition is sent before this request has arrived.
+                    raise RuntimeError(f"request {seq} of partition {pid} not delivered after {attempts} attempts (status {status})")
                 ok = 200 <= status < 300
-                err = None if ok else ("rejected" if 400 <= status < 500 and status != 429 else "gave_up")
+                err = None if ok else "rejected"
                 rows.append((int(pid), int(seq), int(status), attempts, ok, err))
             yield pd.DataFrame(rows, columns=["partition_id", "seq", "status", "attempts", "delivered", "error"])
     return send
@@ -236,8 +241,9 @@ def deliver(requests: DataFrame, url: str, transport: Callable | None = None, ma
             backoff_s: float = 0.5) -> DataFrame:
     """Send each partition's requests in ``seq`` order; one outcome row per request.
 
-    The outcome table records what was delivered, what a 4xx rejected (not
-    retried) and what still failed after retries; delivery is at least once.
+    The outcome table records what was delivered and what a 4xx rejected (not
+    retried). A request that still fails after ``max_attempts`` fails its task,
+    which Spark retries; delivery is at least once.
     ``requests`` must come straight from ``write_requests`` (same partitioning,
     ``seq`` order within each partition).
     """

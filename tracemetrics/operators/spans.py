@@ -23,21 +23,23 @@ BUCKET_LE = ["0.1", "1", "2", "6", "10", "100", "250", "+Inf"]
 DIMENSIONS = ["service_name", "span_name", "span_kind", "http_method", "http_status_code"]
 
 KEEP_ORDER = ["ingested_at", "end_ns", "start_ns", "status_code", "name"]
-# Further tie-breaks so that copies equal on KEEP_ORDER resolve the same way on every run
-# (then the copy with the most attributes and events).
+# Further tie-breaks so that copies equal on KEEP_ORDER resolve the same way on every run.
 TIE_ORDER = ["service_name", "kind", "parent_span_id", "status_message", "scope_name", "scope_version"]
 
 
-def dedup_spans(spans: DataFrame) -> DataFrame:
+def dedup_spans(spans: DataFrame, by_content: bool = False) -> DataFrame:
     """One row per (trace_id, span_id): the latest landed version.
 
     Latest means greatest ``ingested_at``, ties broken by end, start, status
     code and name, then deterministically by service (a known one first) and
     the other scalar columns. ``row_number() = 1`` lets Spark keep only the top
     row per key on the map side before the shuffle, so re-sent copies cost little.
+    ``by_content`` also prefers the copy with most attributes and events; it makes
+    the scan read those nested columns.
     """
-    order = [F.col(c).desc_nulls_last() for c in KEEP_ORDER + TIE_ORDER] + [
-        F.size(c).desc_nulls_last() for c in ("attributes", "resource_attributes", "events")]
+    order = [F.col(c).desc_nulls_last() for c in KEEP_ORDER + TIE_ORDER]
+    if by_content:
+        order += [F.size(c).desc_nulls_last() for c in ("attributes", "resource_attributes", "events")]
     w = Window.partitionBy("trace_id", "span_id").orderBy(*order)
     return spans.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tracemetrics.functions.frames import join_null_safe
+from tracemetrics.operators import decode as dec
 from tracemetrics.operators import request_metrics as rm
 from tracemetrics.operators.spans import dedup_spans
-from tracemetrics.plans.requests import request_metrics_from_records
 from tracemetrics.sources import tables
 
 
@@ -57,9 +57,28 @@ class SpanTable:
             return
         cur = self.current()
         rows = batch if cur is None else cur.unionByName(batch.select(*cur.columns))
-        dedup_spans(rows).write.mode("overwrite").parquet(f"{self.base}/v={batch_id}")
+        dedup_spans(rows, by_content=True).write.mode("overwrite").parquet(f"{self.base}/v={batch_id}")
         commit(self.spark, self.base, batch_id)
 
+    def merge_new_files(self, spans: DataFrame) -> None:
+        """Merge the rows of input files that no earlier run has applied.
+
+        ``spans`` must come straight from a file reader. A file counts as new
+        when its path or modification time is; merging rows again is harmless.
+        """
+        versions = committed_versions(self.spark, self.base)
+        file = ["file_path", "file_modification_time"]
+        spans = spans.select("*", *(F.col(f"_metadata.{name}") for name in file))
+        found = spans.select(*file).distinct()
+        if versions:
+            applied = self.spark.read.parquet(*(f"{self.base}/files/v={v}" for v in versions))
+            found = found.join(applied, file, "left_anti")
+        version = versions[-1] + 1 if versions else 0
+        found.write.mode("overwrite").parquet(f"{self.base}/files/v={version}")
+        found = self.spark.read.schema(found.schema).parquet(f"{self.base}/files/v={version}")
+        if not versions or not found.isEmpty():
+            self.merge(spans.join(found, file, "left_semi").drop(*file), version)
+
 
 class RequestMetricsTable:
     """The request_metrics table kept up to date from the trace topic, run by run.
@@ -67,7 +86,7 @@ class RequestMetricsTable:
     Each run takes the records after the offsets already applied (optionally
     only up to given offsets per partition), adds its windows to the existing
     rows (counts and sums add, new keys are inserted) and records the offsets
-    it applied in the same committed version.
+    it applied and the records it rejected in the same committed version.
     """
 
     KEYS = ["window_start", "service_name", "status"]
@@ -87,6 +106,14 @@ class RequestMetricsTable:
         v = self._latest()
         return None if v is None else self.spark.read.parquet(f"{self.base}/offsets/v={v}")
 
+    def next_run(self) -> int:
+        latest = self._latest()
+        return 1 if latest is None else latest + 1
+
+    def rejects(self) -> DataFrame | None:
+        versions = committed_versions(self.spark, self.base)
+        return self.spark.read.parquet(*(f"{self.base}/rejects/v={v}" for v in versions)) if versions else None
+
     def run(self, records: DataFrame, run_id: int, until: DataFrame | None = None) -> None:
         """Apply one run. ``until`` (kafka_partition, until_offset) bounds the run per partition."""
         if is_committed(self.spark, self.base, run_id):
@@ -100,7 +127,11 @@ class RequestMetricsTable:
         if until is not None:
             new = new.join(F.broadcast(until), "kafka_partition").where(
                 F.col("kafka_offset") <= F.col("until_offset")).drop("until_offset")
-        windows = request_metrics_from_records(new)
+        if prev_offsets is not None and new.isEmpty():
+            return
+        decoded = dec.decode_traces(new, full=False)
+        decoded.rejects.write.mode("overwrite").parquet(f"{self.base}/rejects/v={run_id}")
+        windows = rm.request_metrics(rm.with_end_time(decoded.spans))
         cur = self.table()
         if cur is None:
             merged = windows
@@ -124,7 +155,7 @@ class RequestMetricsTable:
 
 
 def request_metrics_upsert(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
-    """Apply the trace topic to the request_metrics table in ``runs`` offset slices, then read it."""
+    """Apply what is new in the trace topic to the request_metrics table in ``runs`` offset slices, then read it."""
     import os
     from tracemetrics.session import job_folder
     base = job_folder(spark, "request_metrics_upsert", os.path.abspath(tables_dir), str(runs))
@@ -134,26 +165,14 @@ def request_metrics_upsert(spark: SparkSession, tables_dir: str, runs: int = 3)
     for i in range(1, runs + 1):
         until = ends.select("kafka_partition",
                             F.floor(F.col("last") * F.lit(i) / F.lit(runs)).cast("long").alias("until_offset"))
-        table.run(records, i, until)
+        table.run(records, table.next_run(), until)
     return table.table()
 
 
-def span_upsert_job(spark: SparkSession, tables_dir: str, batches: int = 3) -> DataFrame:
-    """Merge the landed spans into a keyed span table in ``batches`` slices of ingestion time."""
+def span_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge newly landed span files into the keyed span table, then read it."""
     import os
     from tracemetrics.session import job_folder
-    base = job_folder(spark, "span_upsert", os.path.abspath(tables_dir), str(batches))
-    table = SpanTable(spark, base)
-    spans = tables.spans(spark, tables_dir)
-    bounds = spans.agg(F.min("ingested_at").alias("lo"), F.max("ingested_at").alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
-    if lo is None:
-        return dedup_spans(spans)
-    step = (hi - lo) / batches
-    for i in range(batches):
-        upper = hi if i == batches - 1 else lo + step * (i + 1)
-        cond = F.col("ingested_at") <= F.lit(upper)
-        if i > 0:
-            cond = cond & (F.col("ingested_at") > F.lit(lo + step * i))
-        table.merge(spans.where(cond), i)
+    table = SpanTable(spark, job_folder(spark, "span_upsert", os.path.abspath(tables_dir)))
+    table.merge_new_files(tables.spans(spark, tables_dir))
     return table.current()

@@ -14,8 +14,9 @@ def _spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.spans(spark, tables_dir)
 
 
-def _dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sp.dedup_spans(_spans(spark, tables_dir))
+def _dedup(spark: SparkSession, tables_dir: str, by_content: bool = False) -> DataFrame:
+    """Latest version of each span; ``by_content`` for queries that report attributes or events."""
+    return sp.dedup_spans(_spans(spark, tables_dir), by_content)
 
 
 def span_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,15 +56,15 @@ def bucket_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def endpoint_red(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.endpoint_red(_dedup(spark, tables_dir))
+    return reports.endpoint_red(_dedup(spark, tables_dir, by_content=True))
 
 
 def error_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.error_breakdown(_dedup(spark, tables_dir))
+    return reports.error_breakdown(_dedup(spark, tables_dir, by_content=True))
 
 
 def exception_top(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.exception_top(_dedup(spark, tables_dir))
+    return reports.exception_top(_dedup(spark, tables_dir, by_content=True))
 
 
 def trace_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def slowest_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def instance_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.instance_latency(_dedup(spark, tables_dir))
+    return reports.instance_latency(_dedup(spark, tables_dir, by_content=True))
 
 
 def orphan_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,11 +115,11 @@ def late_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attribute_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.attribute_key_profile(_dedup(spark, tables_dir))
+    return reports.attribute_key_profile(_dedup(spark, tables_dir, by_content=True))
 
 
 def service_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.service_inventory(_dedup(spark, tables_dir))
+    return reports.service_inventory(_dedup(spark, tables_dir, by_content=True))
 
 
 def service_name_hygiene(spark: SparkSession, tables_dir: str) -> DataFrame:
