@@ -25,17 +25,22 @@ def _lines(text: Column) -> Column:
 
 def _line_hash(line: Column) -> Column:
     """Hash of a line without outer white space; null for a blank one."""
-    bare = F.regexp_replace(line, r"^\s+|\s+$", "")
+    bare = F.btrim(line, F.lit(" \t\r\x0b\x0c"))
     return F.when(bare != "", F.xxhash64(bare))
 
 
-def boilerplate_lines(docs: DataFrame, sites: int = 5, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source") -> DataFrame:
-    """Hashes of lines found on at least ``sites`` distinct sites: (line, first_doc).
+def line_hashes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source") -> DataFrame:
+    """Each document's distinct lines as hashes: (doc_id, site, lines)."""
+    hashes = F.array_compact(F.array_distinct(F.transform(_lines(F.col(text_col)), _line_hash)))
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(site_col).cast("string").alias("site"), hashes.alias("lines"))
+
+
+def boilerplate_lines(hashed: DataFrame, sites: int) -> DataFrame:
+    """Lines of ``line_hashes`` found on at least ``sites`` distinct sites: (line, first_doc).
 
     Rows without a site count for no site. Blank lines are never boilerplate.
     """
-    lines = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(site_col).cast("string").alias("site"),
-                        F.explode(_lines(F.col(text_col))).alias("line")).select("doc_id", "site", _line_hash(F.col("line")).alias("line")).where("line is not null")
+    lines = hashed.select("doc_id", "site", F.explode("lines").alias("line"))
     spread = written(lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"), F.min("doc_id").alias("first_doc"))
                      .where(F.col("sites") >= sites * (1 - NEAR)), "line-spread")
     near = spread.where(F.col("sites") <= sites * (1 + NEAR)).select("line", "first_doc")
@@ -51,9 +56,10 @@ def without_boilerplate(docs: DataFrame, sites: int = 5, id_col: str = "doc_id",
     text stays null with no lines; lines that repeat within one document are
     treated alike; ids should be unique (rows with equal ids lose the same lines).
     """
-    common = written(boilerplate_lines(docs, sites, id_col, text_col, site_col), "boilerplate")
-    own = docs.select(F.col(id_col).cast("long").alias("_doc"), F.explode(F.array_distinct(F.transform(_lines(F.col(text_col)), _line_hash))).alias("line"))
-    taken = (own.join(common, "line").where("_doc <> first_doc").groupBy("_doc").agg(F.collect_set("line").alias("_taken")))
+    hashed = written(line_hashes(docs, id_col, text_col, site_col), "line-hashes")
+    common = written(boilerplate_lines(hashed, sites), "boilerplate")
+    own = hashed.select(F.col("doc_id").alias("_doc"), F.explode("lines").alias("line"))
+    taken = own.join(common, "line").where("_doc <> first_doc").groupBy("_doc").agg(F.collect_set("line").alias("_taken"))
     joined = docs.join(taken, F.col(id_col).cast("long") == F.col("_doc"), "left")
     kept = F.filter(_lines(F.col(text_col)), lambda x: ~F.coalesce(F.array_contains("_taken", _line_hash(x)), F.lit(False)))
     before = F.when(F.col(text_col).isNull(), 0).otherwise(F.size(_lines(F.col(text_col))))
