@@ -211,7 +211,12 @@ def http_transport(url: str, body: bytes, headers: dict[str, str], timeout: floa
         return 0
 
 
-def _deliver_partition(url: str, transport: Callable, max_attempts: int, backoff_s: float):
+def accept_all(url: str, body: bytes, headers: dict[str, str]) -> int:
+    """Transport of a dry run: every request counts as accepted and nothing is sent."""
+    return 204
+
+
+def _deliver_partition(url: str, transport: Callable, max_attempts: int, backoff_s: float, keep_body: bool):
     import pandas as pd
 
     def send(frames):
@@ -232,23 +237,86 @@ def _deliver_partition(url: str, transport: Callable, max_attempts: int, backoff
                     raise RuntimeError(f"request {seq} of partition {pid} not delivered after {attempts} attempts (status {status})")
                 ok = 200 <= status < 300
                 err = None if ok else "rejected"
-                rows.append((int(pid), int(seq), int(status), attempts, ok, err))
-            yield pd.DataFrame(rows, columns=["partition_id", "seq", "status", "attempts", "delivered", "error"])
+                rows.append((int(pid), int(seq), int(status), attempts, ok, err) + ((body,) if keep_body else ()))
+            yield pd.DataFrame(rows, columns=["partition_id", "seq", "status", "attempts", "delivered", "error"]
+                               + (["body"] if keep_body else []))
     return send
 
 
 def deliver(requests: DataFrame, url: str, transport: Callable | None = None, max_attempts: int = 5,
-            backoff_s: float = 0.5) -> DataFrame:
+            backoff_s: float = 0.5, keep_body: bool = False) -> DataFrame:
     """Send each partition's requests in ``seq`` order; one outcome row per request.
 
     The outcome table records what was delivered and what a 4xx rejected (not
     retried). A request that still fails after ``max_attempts`` fails its task,
     which Spark retries; delivery is at least once.
     ``requests`` must come straight from ``write_requests`` (same partitioning,
-    ``seq`` order within each partition).
+    ``seq`` order within each partition). ``keep_body`` adds each request's body,
+    for an audit of what the store took (see ``read_requests``).
     """
-    return requests.mapInPandas(_deliver_partition(url, transport or http_transport, max_attempts, backoff_s),
-                                OUTCOME_SCHEMA)
+    send = _deliver_partition(url, transport or http_transport, max_attempts, backoff_s, keep_body)
+    return requests.mapInPandas(send, OUTCOME_SCHEMA + (", body binary" if keep_body else ""))
+
+
+# --- reading requests back ---
+
+def _read_varint(buf: bytes, at: int) -> tuple[int, int]:
+    value = shift = 0
+    while buf[at] & 0x80:
+        value |= (buf[at] & 0x7F) << shift
+        shift, at = shift + 7, at + 1
+    return value | buf[at] << shift, at + 1
+
+
+def _message_fields(buf: bytes) -> Iterator[tuple[int, bytes | int]]:
+    """Field number and content of each field; the messages here use wire types 0, 1 and 2."""
+    at = 0
+    while at < len(buf):
+        tag, at = _read_varint(buf, at)
+        if tag & 7 == 0:
+            content, at = _read_varint(buf, at)
+        else:
+            size, at = (8, at) if tag & 7 == 1 else _read_varint(buf, at)
+            content, at = buf[at:at + size], at + size
+        yield tag >> 3, content
+
+
+def decode_request(body: bytes) -> Iterator[tuple[list[tuple[str, str]], int, float]]:
+    """Labels, time in ms and value of every sample in a request body."""
+    size, _ = _read_varint(body, 0)
+    for _, series in _message_fields(pa.Codec("snappy").decompress(body, decompressed_size=size, asbytes=True)):
+        parts = list(_message_fields(series))
+        pairs = [dict(_message_fields(part)) for field, part in parts if field == 1]
+        labels = [(pair[1].decode(), pair.get(2, b"").decode()) for pair in pairs]
+        for field, part in parts:
+            if field == 2:
+                sample = dict(_message_fields(part))
+                time_ms = sample.get(2, 0)
+                yield (labels, time_ms - (1 << 64) if time_ms >> 63 else time_ms,
+                       struct.unpack("<d", sample[1])[0] if 1 in sample else 0.0)
+
+
+def _unpack_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for body in batch.column("body"):
+            rows = [{"labels": [{"name": k, "value": v} for k, v in labels], "timestamp_ms": t, "value": x}
+                    for labels, t, x in decode_request(body.as_py())]
+            yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_SAMPLES)
+
+
+_ARROW_SAMPLES = pa.schema([
+    ("labels", pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())]))),
+    ("timestamp_ms", pa.int64()), ("value", pa.float64())])
+
+
+def read_requests(requests: DataFrame) -> DataFrame:
+    """The samples held in request bodies (column ``body``): metric, other labels, time and value."""
+    samples = requests.select("body").mapInArrow(
+        _unpack_bodies, "labels array<struct<name:string,value:string>>, timestamp_ms long, value double")
+    is_name = lambda label: label["name"] == F.lit("__name__")
+    return samples.select(
+        F.get(F.filter("labels", is_name), 0)["value"].alias("metric"),
+        F.filter("labels", lambda label: ~is_name(label)).alias("labels"), "timestamp_ms", "value")
 
 
 # Python workers receive this module's task functions by value, so executors

@@ -44,7 +44,7 @@ def metrics_fanin(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     am.app_metrics_samples(points(spark, tables_dir)))
 
 
-def fanin_remote_write(spark: SparkSession, tables_dir: str, num_partitions: int = 8,
+def fanin_remote_write(spark: SparkSession, tables_dir: str, num_partitions: int | None = None,
                        batch_size: int = 500) -> DataFrame:
     """The merged samples as ordered remote-write requests (delivery is ``remote_write.deliver``)."""
     samples = prometheus.fanin_samples(span_plans.span_metrics_series(spark, tables_dir),
