@@ -47,7 +47,7 @@ def test_heavy_hitters_against_exact_counts(spark):
     rows = [("svc", n) for n in names] + [(None, "x")] * 50
     df = spark.createDataFrame(rows, "service_name string, name string").repartition(7)
     from tracemetrics.operators.approx import heavy_span_names
-    out = {(r.service_name, r.span_name): r for r in heavy_span_names(df, k=50).collect()}
+    out = {(r.service_name, r.span_name): r for r in heavy_span_names(df).collect()}
     counts = Counter(names)
     big_n = len(names)
     for name, c in counts.items():

@@ -6,6 +6,7 @@ import pytest
 
 from tests.conftest import data_root
 from tests.support import assert_same, assert_same_multiset, duck, spark_rows
+from tracemetrics.plans import backfill as bf
 from tracemetrics.plans import spans as sp
 from tracemetrics.plans import store as st
 
@@ -53,6 +54,9 @@ CASES = [
     ("series_cardinality", st.series_cardinality, st.SERIES_CARDINALITY_SQL, ["metric", "hour_start"]),
     ("downsample_samples", st.downsample_samples, st.DOWNSAMPLE_SAMPLES_SQL, ["series", "bucket_start_ms"]),
     ("series_gaps", st.series_gaps, st.SERIES_GAPS_SQL, ["series"]),
+    ("database_load", sp.database_load, sp.DATABASE_LOAD_SQL, ["service_name", "db_system", "statement"]),
+    ("trace_tail_sampling", sp.trace_tail_sampling, sp.TRACE_TAIL_SAMPLING_SQL, ["trace_id", "span_id"]),
+    ("request_metrics_backfill", bf.request_metrics_backfill, bf.REQUEST_METRICS_BACKFILL_SQL, bf.SAMPLE_KEY),
     ("counter_increase", st.counter_increase, st.COUNTER_INCREASE_SQL, ["series", "hour_start"]),
 ]
 

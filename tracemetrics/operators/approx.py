@@ -3,17 +3,12 @@
 * quantiles: ``percentile_approx`` (GK sketch) with accuracy 10,000, a rank
   error of 0.01% of n, well inside a 1% requirement;
 * distinct counts: HyperLogLog++ at 1% relative standard deviation;
-* heavy hitters: Misra-Gries summaries of ``k`` counters built per partition
-  and merged, which under-count any name by at most N / (k + 1).
+* heavy hitters: exact counts per name, of which only the frequent ones are returned.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-import sys
-
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from tracemetrics.functions.attributes import value_text
 from tracemetrics.functions.frames import join_null_safe
@@ -47,52 +42,14 @@ def attribute_cardinality(spans: DataFrame) -> DataFrame:
         F.approx_count_distinct(value_text(F.col("a.value")), HLL_RSD).cast("double").alias("distinct_values"))
 
 
-def _misra_gries(k: int):
-    def summarize(frames):
-        parts = [pdf for pdf in frames]
-        if not parts:
-            return
-        pdf = pd.concat(parts, ignore_index=True)
-        svc = pdf["service_name"].fillna("\u0000null")
-        counts = pdf.assign(_svc=svc).groupby(["_svc", "span_name"], dropna=False, sort=False).size()
-        out = []
-        for service, group in counts.groupby(level=0, sort=False):
-            group = group.sort_values(ascending=False)
-            n = int(group.sum())
-            cut = int(group.iloc[k]) if len(group) > k else 0
-            kept = group.iloc[:k] - cut
-            kept = kept[kept > 0]
-            real = None if service == "\u0000null" else service
-            for (_, name), c in kept.items():
-                out.append((real, name, int(c), 0))
-            out.append((real, None, 0, n))
-        yield pd.DataFrame(out, columns=["service_name", "span_name", "c", "n"])
-    return summarize
-
-
-def heavy_span_names(spans: DataFrame, k: int = 2000, min_share: float = 0.0075) -> DataFrame:
-    """Names holding at least ``min_share`` of their service's rows, estimated in one pass.
+def heavy_span_names(spans: DataFrame, min_share: float = 0.0075) -> DataFrame:
+    """Names holding at least ``min_share`` of their service's rows.
 
-    Each partition reduces its rows to at most ``k`` counters per service
-    (Misra-Gries); the summaries are summed per name and reduced once more by
-    the (k+1)-th largest merged counter, so every estimate is at most
-    N / (k + 1) below the true count.
+    Counts are exact: partial aggregation reduces each partition to one row per
+    name before the shuffle and spills to disk when raw ids make names many.
     """
-    rows = spans.select("service_name", F.col("name").alias("span_name"))
-    summaries = rows.mapInPandas(_misra_gries(k), "service_name string, span_name string, c long, n long")
-    totals = summaries.groupBy("service_name").agg(F.sum("n").alias("N"))
-    merged = summaries.where(F.col("span_name").isNotNull()).groupBy("service_name", "span_name").agg(
-        F.sum("c").alias("c"))
-    w = Window.partitionBy("service_name").orderBy(F.col("c").desc())
-    ranked = merged.withColumn("_r", F.row_number().over(w))
-    cut = ranked.where(F.col("_r") == k + 1).select("service_name", F.col("c").alias("_cut"))
-    est = join_null_safe(join_null_safe(ranked.where(F.col("_r") <= k), cut, ["service_name"], "left"),
-                         totals, ["service_name"])
-    est = est.withColumn("est_count", (F.col("c") - F.coalesce(F.col("_cut"), F.lit(0))).cast("double"))
-    return est.where(F.col("est_count") >= F.lit(min_share) * F.col("N")).select(
-        "service_name", "span_name", "est_count", (F.col("est_count") / F.col("N")).alias("share"))
-
-
-# Python workers receive this module's task functions by value, so executors
-# need no copy of the package for them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    counts = spans.groupBy("service_name", F.col("name").alias("span_name")).agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.groupBy("service_name").agg(F.sum("n").alias("total"))
+    share = F.col("n") / F.col("total")
+    return join_null_safe(counts, totals, ["service_name"]).where(share >= F.lit(min_share)).select(
+        "service_name", "span_name", F.col("n").cast("double").alias("est_count"), share.alias("share"))

@@ -42,6 +42,7 @@ REJECT_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_timestamp", "span_in
 class Decoded(NamedTuple):
     spans: DataFrame
     rejects: DataFrame
+    items: DataFrame  # spans and rejects together: persist it when both are written
 
 
 def record_reason(value: Column, doc: Column) -> Column:
@@ -167,17 +168,15 @@ def decode_traces(records: DataFrame, full: bool = True, keep: tuple[str, ...] =
     strict = on_error == "fail"
     parsed = parse_records(records, full, keep)
     flat = _flat_spans(F.col("doc"), full)
+    usable = F.when(F.col("record_reason").isNull(), flat)
     if strict:
         # A bad record stops the job, like a strict deserializer would.
-        source = parsed
-        flat = F.when(F.col("record_reason").isNull(), flat).otherwise(
-            F.raise_error(F.concat(F.lit("rejected record: "), F.col("record_reason"))))
-    else:
-        source = parsed.where(F.col("record_reason").isNull())
-    exploded = source.select(
-        "kafka_partition", "kafka_offset", "kafka_timestamp", "value", *keep,
-        F.posexplode(flat).alias("span_index", "item"),
-    )
+        usable = usable.otherwise(F.raise_error(F.concat(F.lit("rejected record: "), F.col("record_reason"))))
+    # The outer generator keeps one row without an item for a rejected record (and for an empty one, dropped next).
+    exploded = parsed.select(
+        "kafka_partition", "kafka_offset", "kafka_timestamp", "value", "record_reason", *keep,
+        F.posexplode_outer(usable).alias("span_index", "item"),
+    ).where(F.col("span_index").isNotNull() | F.col("record_reason").isNotNull())
     sp = F.col("item.span")
     kind = _kind_number(sp["kind"])
     start = sp["startTimeUnixNano"].try_cast("long")
@@ -199,7 +198,7 @@ def decode_traces(records: DataFrame, full: bool = True, keep: tuple[str, ...] =
         F.coalesce(status_attr["value"]["intValue"], status_attr["value"]["stringValue"], F.lit("")).alias(
             "http_status"),
         F.col("kafka_timestamp"), *[F.col(k) for k in keep],
-        reason.cast("string").alias("reason"),
+        F.coalesce(F.col("record_reason"), reason.cast("string")).alias("reason"),
     ]
     if extra and full:
         cols += [
@@ -210,12 +209,7 @@ def decode_traces(records: DataFrame, full: bool = True, keep: tuple[str, ...] =
             sp["events"].alias("events"),
             sp["status"].alias("status"),
         ]
-    candidates = exploded.select(*cols, F.col("value"))
-
-    record_rejects = parsed.where(F.col("record_reason").isNotNull()).select(
-        "kafka_partition", "kafka_offset", "kafka_timestamp",
-        F.lit(None).cast("int").alias("span_index"), F.col("record_reason").alias("reason"), "value")
-    span_rejects = candidates.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
-    rejects = record_rejects.unionByName(span_rejects)
-    spans = candidates.where(F.col("reason").isNull()).drop("reason", "value")
-    return Decoded(spans, rejects)
+    items = exploded.select(*cols, "value").withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    rejects = items.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    spans = items.where(F.col("reason").isNull()).drop("reason", "value")
+    return Decoded(spans, rejects, items)

@@ -258,6 +258,13 @@ def deliver(requests: DataFrame, url: str, transport: Callable | None = None, ma
     return requests.mapInPandas(send, OUTCOME_SCHEMA + (", body binary" if keep_body else ""))
 
 
+def send_samples(samples: DataFrame, outcomes: str, url: str, transport: Callable | None = None,
+                 batch_size: int = 500, keep_body: bool = False) -> None:
+    """Send samples to the store and write one outcome row per request."""
+    sent = deliver(write_requests(samples, batch_size=batch_size), url, transport, keep_body=keep_body)
+    sent.write.mode("overwrite").parquet(outcomes)
+
+
 # --- reading requests back ---
 
 def _read_varint(buf: bytes, at: int) -> tuple[int, int]:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tracemetrics.functions.attributes import (
-    attribute_int_or_string, attribute_string, attribute_text, key_count, value_text)
+    attribute_int_or_string, attribute_string, attribute_text, first_attribute, key_count, value_text)
 from tracemetrics.functions.frames import join_null_safe
 from tracemetrics.functions.timefn import floor_ts, hour_start_ns, ns_to_timestamp
 
@@ -224,3 +224,20 @@ def latency_changepoints(spans: DataFrame, window_s: int = 300, span: int = 6, t
     return scored.withColumn("_peak", peak).where(
         (F.abs("score") > threshold) & (F.abs("shift_ms") >= min_shift_ms) & (F.abs("score") == F.col("_peak"))
     ).select("service_name", F.col("window_start").alias("change_at"), "before_ms", "after_ms", "shift_ms", "score")
+
+
+def database_load(spans: DataFrame) -> DataFrame:
+    """Calls, failures and time per service, database system and statement.
+
+    Numbers and lists of numbers in a statement become ``?``, so that calls that
+    differ in their values alone are counted together.
+    """
+    calls = spans.where(first_attribute("attributes", "db.system").isNotNull()
+                        & (F.col("start_ns") != 0) & (F.col("end_ns") != 0))
+    statement = F.regexp_replace(attribute_text("attributes", "db.statement"), "[0-9](?:[0-9, ]*[0-9])?", "?")
+    duration = F.greatest(F.col("end_ns") - F.col("start_ns"), F.lit(0))
+    return calls.groupBy("service_name", attribute_text("attributes", "db.system").alias("db_system"),
+                         statement.alias("statement")).agg(
+        F.count(F.lit(1)).alias("calls"), F.count_if(F.col("status_code") == 2).alias("failed"),
+        F.count_distinct("trace_id").alias("traces"), F.sum(duration).alias("total_ns"),
+        F.max(duration).alias("max_ns"))

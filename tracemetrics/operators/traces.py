@@ -112,3 +112,24 @@ def duplicate_spans(spans: DataFrame) -> DataFrame:
         F.min("ingested_at").alias("first_ingested"),
         F.max("ingested_at").alias("last_ingested"),
     ).where(F.col("copies") > 1)
+
+
+def tail_sample(spans: DataFrame, slow_ns: int = 250_000_000, threshold: str = "e0000000000000") -> DataFrame:
+    """Spans of the traces worth archiving, with the reason and the trace's weight.
+
+    A trace is kept whole when it holds a failed span ('error'), lasts longer
+    than ``slow_ns`` ('slow'), or the last 14 characters of its id reach
+    ``threshold`` as text ('share'). The decision depends on the trace alone, so
+    every run and every cluster keeps the same traces. ``weight`` is the number of
+    traces that a kept one stands for, with ids taken as random hex digits.
+    """
+    id_space = 16 ** 14
+    share_weight = id_space / (id_space - int(threshold, 16))
+    duration = (F.max(F.when(F.col("end_ns") != 0, F.col("end_ns")))
+                - F.min(F.when(F.col("start_ns") != 0, F.col("start_ns"))))
+    reason = (F.when(F.count_if(F.col("status_code") == 2) > 0, F.lit("error"))
+              .when(duration > slow_ns, F.lit("slow"))
+              .when(F.lower(F.right("trace_id", F.lit(14))) >= F.lit(threshold), F.lit("share")))
+    kept = spans.groupBy("trace_id").agg(reason.alias("reason")).where(F.col("reason").isNotNull())
+    weight = F.when(F.col("reason") == "share", F.lit(share_weight)).otherwise(F.lit(1.0))
+    return spans.join(kept, "trace_id").withColumn("weight", weight)

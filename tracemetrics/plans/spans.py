@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tracemetrics.operators import approx, graph, prometheus, reports, spans as sp, temporality, traces
+from tracemetrics.session import checkpoint_root
 from tracemetrics.sources import tables
 
 EXEMPLAR_SLOW_LE = ("250", "+Inf")
@@ -175,6 +178,21 @@ def trace_export(spark: SparkSession, tables_dir: str, max_spans: int = 100) ->
     return encode_traces(_spans(spark, tables_dir), max_spans)
 
 
+def database_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which statements each service sends to its databases, how often and how long they take."""
+    return reports.database_load(_dedup(spark, tables_dir, by_content=True))
+
+
+def trace_tail_sampling(spark: SparkSession, tables_dir: str, slow_ns: int = 250_000_000,
+                        threshold: str = "e0000000000000") -> DataFrame:
+    """Archive failed, slow and a share of all other traces whole, with all columns of their spans."""
+    archive = f"{checkpoint_root(spark)}/trace-archive-{uuid.uuid4().hex}"
+    traces.tail_sample(_dedup(spark, tables_dir, by_content=True), slow_ns, threshold).write.parquet(archive)
+    return spark.read.parquet(archive).select(
+        "trace_id", "span_id", "parent_span_id", "service_name", "name", "kind", "start_ns", "end_ns", "status_code",
+        "reason", "weight")
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the queries
 # whose result plain SQL states directly; tests compare the queries with it.
 
@@ -531,3 +549,26 @@ EXEMPLAR_TRACES_SQL = ("WITH ex AS (" + SPAN_EXEMPLARS_SQL + "), ts AS (" + TRAC
 SELECT ex.window_start, ex.service_name, ex.span_name, ex.span_kind, ex.http_method, ex.http_status_code, ex.le,
   ex.trace_id, ts.root_service, ts.root_name, ts.duration_ns, ts.spans, ts.error_spans
 FROM ex JOIN ts ON ex.trace_id = ts.trace_id WHERE ex.le IN ('250', '+Inf')""")
+
+
+DATABASE_LOAD_SQL = _DEDUP + """, a AS (
+  SELECT *, list_filter(attributes, lambda x: x.key = 'db.system') AS sys,
+    list_filter(attributes, lambda x: x.key = 'db.statement')[1].value AS st FROM d),
+c AS (
+  SELECT *, sys[1].value AS sv, greatest(end_ns - start_ns, 0) AS ns FROM a
+  WHERE len(sys) > 0 AND start_ns <> 0 AND end_ns <> 0)
+SELECT service_name, coalesce(sv.stringValue, sv.intValue, sv.boolValue, sv.doubleValue) AS db_system,
+  regexp_replace(coalesce(st.stringValue, st.intValue, st.boolValue, st.doubleValue),
+    '[0-9]([0-9, ]*[0-9])?', '?', 'g') AS statement,
+  count(*) AS calls, count(*) FILTER (status_code = 2) AS failed, count(DISTINCT trace_id) AS traces,
+  sum(ns)::BIGINT AS total_ns, max(ns) AS max_ns
+FROM c GROUP BY ALL"""
+
+TRACE_TAIL_SAMPLING_SQL = _DEDUP + """, t AS (
+  SELECT trace_id, CASE WHEN count(*) FILTER (status_code = 2) > 0 THEN 'error'
+    WHEN max(end_ns) FILTER (end_ns <> 0) - min(start_ns) FILTER (start_ns <> 0) > 250000000 THEN 'slow'
+    WHEN lower(right(trace_id, 14)) >= 'e0000000000000' THEN 'share' END AS reason
+  FROM d GROUP BY trace_id)
+SELECT trace_id, span_id, parent_span_id, service_name, name, kind, start_ns, end_ns, status_code, reason,
+  CASE reason WHEN 'share' THEN 8.0 ELSE 1.0 END::DOUBLE AS weight
+FROM d JOIN t USING (trace_id) WHERE reason IS NOT NULL"""

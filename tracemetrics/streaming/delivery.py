@@ -32,13 +32,6 @@ SAMPLE_SCHEMA = "metric string, labels array<struct<name:string,value:string>>,
 OUTCOMES_WITH_BODY = rw.OUTCOME_SCHEMA + ", body binary"
 
 
-def send_samples(samples: DataFrame, outcomes: str, url: str, transport: Callable | None = None,
-                 batch_size: int = 500, keep_body: bool = False) -> None:
-    """Send samples to the store and write one outcome row per request."""
-    sent = rw.deliver(rw.write_requests(samples, batch_size=batch_size), url, transport, keep_body=keep_body)
-    sent.write.mode("overwrite").parquet(outcomes)
-
-
 # --- request metrics ---------------------------------------------------------------------
 
 def start_request_delivery(records: DataFrame, base: str, url: str, transport: Callable | None = None,
@@ -54,8 +47,8 @@ def start_request_delivery(records: DataFrame, base: str, url: str, transport: C
         table = f"{base}/request_metrics/batch_id={batch_id}"
         metrics.write.mode("overwrite").parquet(table)
         closed = metrics.sparkSession.read.schema(requests.METRICS_SCHEMA).parquet(table)
-        send_samples(requests.request_samples(requests.request_series_rows(closed)),
-                     f"{base}/outcomes/batch_id={batch_id}", url, transport, keep_body=keep_body)
+        rw.send_samples(requests.request_samples(requests.request_series_rows(closed)),
+                        f"{base}/outcomes/batch_id={batch_id}", url, transport, keep_body=keep_body)
 
     metrics = rm.request_metrics(spans, time_col=jobs.ARRIVAL)
     return jobs._writer(metrics, f"{base}/_checkpoints/metrics", trigger).foreachBatch(write_and_send).start()
@@ -108,7 +101,7 @@ def start_collector_metrics(spans: DataFrame, metric_records: DataFrame, base: s
         part = f"source={source}/batch_id={batch_id}"
         samples.write.mode("overwrite").parquet(f"{base}/samples/{part}")
         landed = samples.sparkSession.read.schema(SAMPLE_SCHEMA).parquet(f"{base}/samples/{part}")
-        send_samples(landed, f"{base}/outcomes/{part}", url, transport, keep_body=keep_body)
+        rw.send_samples(landed, f"{base}/outcomes/{part}", url, transport, keep_body=keep_body)
 
     fold = jobs._fold_batches(f"{base}/span_metrics", ttl, watermark_s)
 

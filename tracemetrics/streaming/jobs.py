@@ -401,7 +401,7 @@ def _fanout_batches(landing: str, metrics_base: str, ttl: int, watermark_s: int)
 
     def apply(records: DataFrame, batch_id: int) -> None:
         decoded = dec.decode_traces(records, full=True, extra=True)
-        spans = decoded.spans.persist(StorageLevel.MEMORY_AND_DISK)
+        items, spans = decoded.items.persist(StorageLevel.MEMORY_AND_DISK), decoded.spans
         try:
             landed = spans.withColumn("span_date", utc_date_ns("end_ns")).select(*LANDED_COLUMNS)
             landed.write.mode("overwrite").parquet(f"{landing}/spans/batch_id={batch_id}")
@@ -412,7 +412,7 @@ def _fanout_batches(landing: str, metrics_base: str, ttl: int, watermark_s: int)
                 "service_name", "resource_attributes", "attributes", F.col(ARRIVAL).alias("ingested_at"))
             fold(arriving, batch_id)
         finally:
-            spans.unpersist()
+            items.unpersist()
     return apply
 
 
