@@ -56,13 +56,15 @@ CASES = [
     ("series_gaps", st.series_gaps, st.SERIES_GAPS_SQL, ["series"]),
     ("database_load", sp.database_load, sp.DATABASE_LOAD_SQL, ["service_name", "db_system", "statement"]),
     ("trace_tail_sampling", sp.trace_tail_sampling, sp.TRACE_TAIL_SAMPLING_SQL, ["trace_id", "span_id"]),
+    ("service_graph_series", sp.service_graph_series, sp.SERVICE_GRAPH_SERIES_SQL,
+     ["metric", "client", "server", "connection", "le", "timestamp_ms"]),
     ("request_metrics_backfill", bf.request_metrics_backfill, bf.REQUEST_METRICS_BACKFILL_SQL, bf.SAMPLE_KEY),
     ("counter_increase", st.counter_increase, st.COUNTER_INCREASE_SQL, ["series", "hour_start"]),
 ]
 
 
 # Queries whose output is a large multiple of their input (samples per series per window).
-LARGE_OUTPUT = {"span_metrics_series"}
+LARGE_OUTPUT = {"span_metrics_series", "service_graph_series"}
 
 
 def folders():

@@ -2,13 +2,17 @@
 
 import datetime as dt
 import os
+import time
 
+import pytest
 from pyspark.sql import Window, functions as F
 
+from tests.builders import T0, attr, doc, records, span
 from tests.conftest import data_root
 from tracemetrics import schemas
 from tracemetrics.operators import decode as dec
 from tracemetrics.operators import request_metrics as rm
+from tracemetrics.sources.topic import read_records_stream
 from tracemetrics.streaming import jobs
 
 
@@ -69,9 +73,11 @@ def test_service_graph_stream(spark):
     tables_dir, recs, latest = _records(spark)
     decoded = dec.decode_traces(recs, extra=True).spans.withColumn(
         "status_code", F.col("status.code").try_cast("int"))
-    # First copy of each span id (the topic's re-deliveries here arrive well apart in time).
-    first = decoded.withColumn("_r", F.row_number().over(Window.partitionBy("trace_id", "span_id").orderBy(
-        "kafka_timestamp", "kafka_partition", "kafka_offset"))).where(F.col("_r") == 1)
+    # A copy read within ten minutes of the previous one is ignored.
+    previous = F.lag(F.unix_micros("kafka_timestamp")).over(Window.partitionBy("trace_id", "span_id").orderBy(
+        "kafka_timestamp", "kafka_partition", "kafka_offset"))
+    first = decoded.withColumn("_p", previous).where(
+        F.col("_p").isNull() | (F.unix_micros("kafka_timestamp") - F.col("_p") > 600_000_000))
     cols = ["trace_id", "span_id", "parent_span_id", "service_name", "kind", "start_ns", "end_ns", "status_code",
             "kafka_timestamp"]
     p = first.where(F.col("kind").isin(3, 4)).select(*[F.col(c).alias("p_" + c) for c in cols])
@@ -87,3 +93,25 @@ def test_service_graph_stream(spark):
     cols = ["hour_start", "client_service", "server_service", "connection", "calls", "failed", "client_sum_ns",
             "server_sum_ns"]
     assert _rows(streamed.where(settled), cols) == _rows(batch.where(settled), cols)
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 10])
+def test_repeated_spans_count_again_after_ten_minutes(spark, workdir, files_per_batch):
+    call = doc({"resource": {"attributes": [attr("service.name", string="web")]}, "scopeSpans": [{"spans": [
+        span(kind=3, traceId="t", spanId="a", parentSpanId=""),
+        span(kind=2, traceId="t", spanId="b", parentSpanId="a")]}]})
+    for minutes in (0, 5, 36):  # 36 is more than ten minutes after the last copy, 5 is not
+        records(spark, [call], start=T0 + dt.timedelta(minutes=minutes), partition=minutes).coalesce(1).write.mode(
+            "append").parquet(f"{workdir}/topic")
+        time.sleep(1.1)  # file modification times order the replay
+    late = records(spark, [call], start=T0 + dt.timedelta(minutes=20), partition=99).coalesce(1)
+
+    def run():
+        topic = read_records_stream(spark, path=f"{workdir}/topic", max_files_per_trigger=files_per_batch)
+        jobs.start_service_graph(topic, f"{workdir}/job", "availableNow").awaitTermination()
+        return [(r.client_service, r.server_service, r.calls) for r in jobs.graph_table(
+            spark, f"{workdir}/job").collect()]
+    assert run() == [("web", "web", 2)]
+    late.write.mode("append").parquet(f"{workdir}/topic")
+    assert run() == [("web", "web", 2)]
+    assert jobs.late_graph_records(spark, f"{workdir}/job") == 1

@@ -30,6 +30,23 @@ def span_metrics_series(cumulative: DataFrame) -> DataFrame:
                              F.inline(F.array(*samples))).select(*SERIES_COLUMNS)
 
 
+def service_graph_series(edges: DataFrame) -> DataFrame:
+    """Samples per edge and window: calls, failures, and callers' latency in seconds."""
+    prefix = "traces_service_graph_request_"
+
+    def sample(name: str, value, le: str | None = None):
+        return F.struct(F.lit(prefix + name).alias("metric"), F.lit(le).cast("string").alias("le"),
+                        value.cast("double").alias("value"))
+    bounds = [f"{ms / 1000:g}" for ms in BOUNDS_MS[:-1]] + ["+Inf"]
+    samples = [sample("total", F.col("calls_total")), sample("failed_total", F.col("failed_total")),
+               sample("client_seconds_sum", F.col("sum_ns_total").cast("double") / F.lit(1e9)),
+               sample("client_seconds_count", F.col("calls_total")),
+               *[sample("client_seconds_bucket", F.col("buckets_total")[i], le) for i, le in enumerate(bounds)]]
+    return edges.select("client", "server", "connection", F.unix_millis("window_end").alias("timestamp_ms"),
+                        F.inline(F.array(*samples))).select(
+        "metric", "client", "server", "connection", "le", "timestamp_ms", "value")
+
+
 def span_sample_labels() -> F.Column:
     """Labels of a span-metrics sample as (name, value) structs sorted by name; NULL values omitted."""
     parts = F.array(

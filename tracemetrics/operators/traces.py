@@ -7,8 +7,9 @@ spread over many tasks instead of landing in one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tracemetrics.functions.attributes import attribute_text
 from tracemetrics.functions.timefn import hour_start_ns
 
 CALLER_KINDS = (3, 4)
@@ -76,17 +77,46 @@ def service_graph(spans: DataFrame) -> DataFrame:
     return graph_edges(pairs)
 
 
+def graph_calls(spans: DataFrame) -> DataFrame:
+    """Every call between services, and from client spans to peers that send no spans.
+
+    An untraced peer is named by the caller's ``peer.service`` attribute
+    (connection 'virtual_node'), else by ``db.system`` ('database').
+    """
+    pairs = parent_child_pairs(spans, child_filter=F.col("kind").isin(list(CALLEE_KINDS)),
+                               parent_filter=F.col("kind").isin(list(CALLER_KINDS)))
+    traced = pairs.select(
+        F.col("p_service_name").alias("client"), F.col("c_service_name").alias("server"), _connection(),
+        F.col("p_start_ns").alias("start_ns"), F.col("p_end_ns").alias("end_ns"), _failed_pair().alias("failed"))
+    callees = spans.where(F.col("kind").isin(list(CALLEE_KINDS))).select(
+        "trace_id", F.col("parent_span_id").alias("span_id"))
+    lone = spans.where(F.col("kind") == 3).join(callees, ["trace_id", "span_id"], "left_anti")
+    peer, database = (F.nullif(attribute_text("attributes", key), F.lit("")) for key in ("peer.service", "db.system"))
+    untraced = lone.select(
+        F.col("service_name").alias("client"), F.coalesce(peer, database).alias("server"),
+        F.when(peer.isNotNull(), F.lit("virtual_node")).otherwise(F.lit("database")).alias("connection"),
+        "start_ns", "end_ns", (F.col("status_code") == 2).alias("failed")).where(F.col("server").isNotNull())
+    return traced.unionByName(untraced).where((F.col("start_ns") != 0) & (F.col("end_ns") != 0))
+
+
+def _failed_pair() -> Column:
+    return (F.col("p_status_code") == 2) | (F.col("c_status_code") == 2)
+
+
+def _connection() -> Column:
+    messaging = (F.col("p_kind") == 4) & (F.col("c_kind") == 5)
+    return F.when(messaging, F.lit("messaging")).otherwise(F.lit("")).alias("connection")
+
+
 def graph_edges(pairs: DataFrame) -> DataFrame:
-    failed = (F.col("p_status_code") == 2) | (F.col("c_status_code") == 2)
-    connection = F.when((F.col("p_kind") == 4) & (F.col("c_kind") == 5), F.lit("messaging")).otherwise(F.lit(""))
     return pairs.groupBy(
         hour_start_ns("p_end_ns").alias("hour_start"),
         F.col("p_service_name").alias("client_service"),
         F.col("c_service_name").alias("server_service"),
-        connection.alias("connection"),
+        _connection(),
     ).agg(
         F.count(F.lit(1)).alias("calls"),
-        F.count_if(failed).alias("failed"),
+        F.count_if(_failed_pair()).alias("failed"),
         F.sum(F.col("p_end_ns") - F.col("p_start_ns")).alias("client_sum_ns"),
         F.sum(F.col("c_end_ns") - F.col("c_start_ns")).alias("server_sum_ns"),
     )

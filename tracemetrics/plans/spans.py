@@ -99,6 +99,12 @@ def service_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traces.service_graph(_dedup(spark, tables_dir))
 
 
+def service_graph_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The service graph as cumulative metric series, databases and untraced peers included."""
+    calls = traces.graph_calls(_dedup(spark, tables_dir, by_content=True))
+    return prometheus.service_graph_series(temporality.cumulative_edges(calls))
+
+
 def downstream_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges = service_graph(spark, tables_dir).where(
         (F.col("calls") > 0) & F.col("client_service").isNotNull() & F.col("server_service").isNotNull())
@@ -572,3 +578,51 @@ TRACE_TAIL_SAMPLING_SQL = _DEDUP + """, t AS (
 SELECT trace_id, span_id, parent_span_id, service_name, name, kind, start_ns, end_ns, status_code, reason,
   CASE reason WHEN 'share' THEN 8.0 ELSE 1.0 END::DOUBLE AS weight
 FROM d JOIN t USING (trace_id) WHERE reason IS NOT NULL"""
+
+SERVICE_GRAPH_SERIES_SQL = _DEDUP + """, e AS (
+  SELECT *, list_filter(attributes, lambda x: x.key = 'peer.service')[1].value AS pv,
+    list_filter(attributes, lambda x: x.key = 'db.system')[1].value AS dv FROM d),
+x AS (
+  SELECT *, nullif(coalesce(pv.stringValue, pv.intValue, pv.boolValue, pv.doubleValue), '') AS peer,
+    nullif(coalesce(dv.stringValue, dv.intValue, dv.boolValue, dv.doubleValue), '') AS db FROM e),
+calls AS (
+  SELECT p.service_name AS client, c.service_name AS server,
+    CASE WHEN p.kind = 4 AND c.kind = 5 THEN 'messaging' ELSE '' END AS connection, p.start_ns, p.end_ns,
+    p.status_code = 2 OR c.status_code = 2 AS failed
+  FROM d p JOIN d c ON c.trace_id = p.trace_id AND c.parent_span_id = p.span_id
+  WHERE p.kind IN (3, 4) AND c.kind IN (2, 5)
+  UNION ALL
+  SELECT service_name, coalesce(peer, db), CASE WHEN peer IS NULL THEN 'database' ELSE 'virtual_node' END,
+    start_ns, end_ns, status_code = 2
+  FROM x WHERE kind = 3 AND coalesce(peer, db) IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM d c WHERE c.trace_id = x.trace_id AND c.parent_span_id = x.span_id AND c.kind IN (2, 5))),
+w AS (
+  SELECT *, struct_pack(client, server, connection)::VARCHAR AS edge, end_ns // 15000000000 AS n,
+    greatest(end_ns - start_ns, 0) AS ns FROM calls WHERE start_ns <> 0 AND end_ns <> 0),
+gaps AS (
+  SELECT edge, n, n - lag(n) OVER (PARTITION BY edge ORDER BY n) AS gap FROM (SELECT DISTINCT edge, n FROM w)),
+runs AS (
+  SELECT edge, n, count(*) FILTER (gap IS NULL OR gap > 20) OVER (PARTITION BY edge ORDER BY n) AS run FROM gaps),
+live AS (
+  SELECT edge, run, min(n) AS first_n, unnest(range(min(n), least(max(n) + 20, (SELECT max(n) FROM w)) + 1)) AS at
+  FROM runs GROUP BY edge, run),
+tot AS (
+  SELECT any_value(client) AS client, any_value(server) AS server, any_value(connection) AS connection,
+    (live.at + 1) * 15000 AS timestamp_ms, count(*) AS calls, count(*) FILTER (failed) AS failed, sum(ns) / 1e9 AS seconds,
+    count(*) FILTER (ns <= 100000) AS b0, count(*) FILTER (ns <= 1000000) AS b1,
+    count(*) FILTER (ns <= 2000000) AS b2, count(*) FILTER (ns <= 6000000) AS b3,
+    count(*) FILTER (ns <= 10000000) AS b4, count(*) FILTER (ns <= 100000000) AS b5,
+    count(*) FILTER (ns <= 250000000) AS b6
+  FROM live JOIN w ON w.edge = live.edge AND w.n BETWEEN live.first_n AND live.at GROUP BY live.edge, live.run, live.at)
+SELECT 'traces_service_graph_request_' || s.m AS metric, client, server, connection, s.le, timestamp_ms, s.v AS value
+FROM (SELECT *, unnest([
+    {'m': 'total', 'le': NULL, 'v': calls::DOUBLE}, {'m': 'failed_total', 'le': NULL, 'v': failed::DOUBLE},
+    {'m': 'client_seconds_sum', 'le': NULL, 'v': seconds}, {'m': 'client_seconds_count', 'le': NULL, 'v': calls::DOUBLE},
+    {'m': 'client_seconds_bucket', 'le': '0.0001', 'v': b0::DOUBLE},
+    {'m': 'client_seconds_bucket', 'le': '0.001', 'v': b1::DOUBLE},
+    {'m': 'client_seconds_bucket', 'le': '0.002', 'v': b2::DOUBLE},
+    {'m': 'client_seconds_bucket', 'le': '0.006', 'v': b3::DOUBLE},
+    {'m': 'client_seconds_bucket', 'le': '0.01', 'v': b4::DOUBLE},
+    {'m': 'client_seconds_bucket', 'le': '0.1', 'v': b5::DOUBLE},
+    {'m': 'client_seconds_bucket', 'le': '0.25', 'v': b6::DOUBLE},
+    {'m': 'client_seconds_bucket', 'le': '+Inf', 'v': calls::DOUBLE}]) AS s FROM tot)"""

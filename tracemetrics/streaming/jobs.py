@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tracemetrics import schemas
@@ -240,48 +240,91 @@ EDGE_SCHEMA = ("hour_start timestamp, client_service string, server_service stri
                "calls bigint, failed bigint, client_sum_ns bigint, server_sum_ns bigint")
 
 
-def _edge_batches(out: str):
-    def write(pairs: DataFrame, batch_id: int) -> None:
-        traces.graph_edges(pairs).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-    return write
+GRAPH_SPAN = ["trace_id", "span_id", "parent_span_id", "service_name", "kind", "start_ns", "end_ns", "status_code"]
+SEEN_SPANS = ("trace_id string, span_id string, parent_span_id string, service_name string, kind int, start_ns long, "
+              "end_ns long, status_code int, kafka_partition int, kafka_offset long, at_us long, fresh boolean, "
+              "late boolean, used boolean")
 
 
-def start_service_graph(records: DataFrame, out: str, checkpoint: str, trigger: str | None = None,
-                        wait: str = "10 minutes", parse_partitions: int | None = None) -> StreamingQuery:
-    """Pair callers and callees arriving within ``wait`` of each other; hourly edges per batch.
+def _graph_batches(base: str, wait_s: int):
+    wait = wait_s * 1_000_000
 
-    Spans re-read within ``wait`` are dropped by a watermarked de-duplication;
-    the stream-stream join keeps each side for ``wait`` past the watermark.
-    Each micro-batch's pairs are aggregated into a folder named by batch id.
+    def apply(records: DataFrame, batch_id: int) -> None:
+        spark = records.sparkSession
+        committed = [int(x) for x in _committed(spark, base)]
+        if batch_id in committed:
+            return
+        spans = dec.decode_traces(records, full=True, extra=True).spans.withColumn(
+            "status_code", F.col("status.code").try_cast("int"))
+        rows = spans.select(*GRAPH_SPAN, "kafka_partition", "kafka_offset", F.unix_micros(ARRIVAL).alias("at_us"),
+                            F.lit(True).alias("fresh"), F.lit(False).alias("late"), F.lit(True).alias("used"))
+        if committed:
+            before = spark.read.schema(SEEN_SPANS).parquet(f"{base}/seen/v={max(committed)}")
+            latest = before.agg(F.max("at_us")).first()[0]
+            if latest is not None:
+                rows = rows.withColumn("late", F.col("at_us") < F.lit(latest - wait))
+                # Records still to come are at most one wait old and look back one more.
+                before = before.where((F.col("at_us") >= F.lit(latest - 2 * wait)) & ~F.col("late"))
+                rows = rows.unionByName(before.withColumn("fresh", F.lit(False)))
+        # A fresh span is ignored when a copy was read within the wait before it (or, out of order, just after it).
+        in_order = Window.partitionBy("trace_id", "span_id", "late").orderBy("at_us", "fresh", "kafka_partition",
+                                                                           "kafka_offset")
+        after_copy = F.col("at_us") - F.lag("at_us").over(in_order) <= wait
+        before_copy = ~F.lead("fresh").over(in_order) & (F.lead("at_us").over(in_order) - F.col("at_us") <= wait)
+        repeated = F.coalesce(after_copy, F.lit(False)) | F.coalesce(before_copy, F.lit(False))
+        rows = rows.withColumn("used", F.when(F.col("fresh"), ~repeated & ~F.col("late")).otherwise(F.col("used")))
+        rows.write.mode("overwrite").parquet(f"{base}/seen/v={batch_id}")
+
+        used = spark.read.schema(SEEN_SPANS).parquet(f"{base}/seen/v={batch_id}").where("used")
+
+        def side(prefix: str, kinds: tuple[int, ...]) -> DataFrame:
+            return used.where(F.col("kind").isin(*kinds)).select(
+                *[F.col(c).alias(prefix + c) for c in [*GRAPH_SPAN, "at_us", "fresh"]])
+        pairs = side("p_", traces.CALLER_KINDS).join(
+            side("c_", traces.CALLEE_KINDS),
+            (F.col("p_trace_id") == F.col("c_trace_id")) & (F.col("p_span_id") == F.col("c_parent_span_id"))
+            & (F.col("p_fresh") | F.col("c_fresh")) & (F.abs(F.col("p_at_us") - F.col("c_at_us")) <= wait))
+        traces.graph_edges(pairs).write.mode("overwrite").parquet(f"{base}/edges/batch_id={batch_id}")
+        _touch(spark, f"{base}/_commits/{batch_id}")
+    return apply
+
+
+def start_service_graph(records: DataFrame, base: str, trigger: str | None = None,
+                        wait_s: int = 600) -> StreamingQuery:
+    """Pair callers and callees whose records arrive within ``wait_s`` of each other; hourly edges per batch.
+
+    A span read again within ``wait_s`` of its last copy is ignored, however the
+    input is cut into batches; a later copy counts again. Records more than
+    ``wait_s`` behind the latest one of earlier batches are dropped and marked
+    late. Each batch keeps the spans that later records may still meet in a
+    snapshot versioned by its id, and is applied once.
     """
-    spans = dec.decode_traces(_parse_spread(records, parse_partitions), full=True, extra=True).spans
-    spans = spans.withColumn("status_code", F.col("status.code").try_cast("int")).select(
-        "trace_id", "span_id", "parent_span_id", "service_name", "kind", "start_ns", "end_ns", "status_code", ARRIVAL)
-    spans = spans.withWatermark(ARRIVAL, wait).dropDuplicatesWithinWatermark(["trace_id", "span_id"])
-    cols = ["trace_id", "span_id", "parent_span_id", "service_name", "kind", "start_ns", "end_ns", "status_code"]
-    callers = spans.where(F.col("kind").isin(*traces.CALLER_KINDS)).select(
-        *[F.col(c).alias("p_" + c) for c in cols], F.col(ARRIVAL).alias("p_ts"))
-    callees = spans.where(F.col("kind").isin(*traces.CALLEE_KINDS)).select(
-        *[F.col(c).alias("c_" + c) for c in cols], F.col(ARRIVAL).alias("c_ts"))
-    joined = callers.join(callees, F.expr(
-        f"p_trace_id = c_trace_id AND c_parent_span_id = p_span_id AND "
-        f"c_ts BETWEEN p_ts - INTERVAL {wait} AND p_ts + INTERVAL {wait}"))
-    return _writer(joined, checkpoint, trigger).foreachBatch(_edge_batches(out)).start()
+    return _writer(records, f"{base}/_checkpoints/records", trigger).foreachBatch(_graph_batches(base, wait_s)).start()
+
+
+def late_graph_records(spark: SparkSession, base: str) -> int:
+    """Records that the service graph dropped as late, over the whole life of the job."""
+    if not _committed(spark, base):
+        return 0
+    return spark.read.schema(SEEN_SPANS).parquet(f"{base}/seen").where("late").select(
+        "kafka_partition", "kafka_offset").distinct().count()
+
+
+def graph_table(spark: SparkSession, base: str) -> DataFrame:
+    """The edges of all batches, summed per hour and edge."""
+    if not _committed(spark, base):
+        return spark.createDataFrame([], EDGE_SCHEMA)
+    edges = spark.read.schema(EDGE_SCHEMA).parquet(f"{base}/edges")
+    return edges.groupBy("hour_start", "client_service", "server_service", "connection").agg(
+        *[F.sum(c).alias(c) for c in ["calls", "failed", "client_sum_ns", "server_sum_ns"]])
 
 
 def service_graph_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = _folder(spark, "service_graph_stream", tables_dir)
-    q = start_service_graph(_replay(spark, tables_dir, "trace_batches"), f"{base}/edges",
-                            f"{base}/_checkpoints/edges", "availableNow",
-                            parse_partitions=spark.sparkContext.defaultParallelism)
+    q = start_service_graph(_replay(spark, tables_dir, "trace_batches"), base, "availableNow")
     q.awaitTermination()
     record_progress(spark, q, f"{base}/progress", "service_graph_stream")
-    if not _exists(spark, f"{base}/edges"):
-        return spark.createDataFrame([], EDGE_SCHEMA)
-    edges = spark.read.parquet(f"{base}/edges")
-    keys = ["hour_start", "client_service", "server_service", "connection"]
-    return edges.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ["calls", "failed", "client_sum_ns",
-                                                                    "server_sum_ns"]])
+    return graph_table(spark, base)
 
 
 # --- cumulative span metrics on arrival time ------------------------------------------------
