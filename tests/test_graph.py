@@ -56,9 +56,28 @@ def test_critical_path_credits_last_finishing_children(spark):
         landed_span(trace="t", span_id="b", parent="r", service="db", start=20 + 10, end=90 + 10),
         landed_span(trace="t", span_id="c", parent="b", service="cache", start=30 + 10, end=60 + 10),
     ]
-    got = {r.service_name: (r.critical_ns, r.path_spans) for r in graph.critical_path(spans_df(spark, rows)).collect()}
+    got = {r.service_name: (r.critical_ns, r.depth) for r in graph.critical_path(spans_df(spark, rows)).collect()}
     # path r -> b -> c: r is credited 100 - 70, b 70 - 30, c 30
-    assert got == {"web": (30, 1), "db": (40, 1), "cache": (30, 1)}
+    assert got == {"web": (30, 0), "db": (40, 1), "cache": (30, 2)}
+
+
+def test_critical_path_follows_calls_made_one_after_the_other(spark):
+    rows = [landed_span(trace="t", span_id="r", service="web", start=100, end=200),
+            landed_span(trace="t", span_id="s", parent="r", service="slow", start=102, end=182),
+            landed_span(trace="t", span_id="q", parent="r", service="quick", start=183, end=199),
+            # outlives its root: counts only up to the root's end, and so does its child
+            landed_span(trace="u", span_id="r", service="web", start=100, end=200),
+            landed_span(trace="u", span_id="a", parent="r", service="queue", start=150, end=5000),
+            landed_span(trace="u", span_id="b", parent="a", service="worker", start=160, end=4000)]
+    rows += [landed_span(trace="v", span_id="r", service="web", start=1000, end=2000)]
+    rows += [landed_span(trace="v", span_id=f"c{i:02}", parent="r", service="db", start=1000 + 20 * i,
+                         end=1010 + 20 * i) for i in range(50)]
+    got = graph.critical_path(spans_df(spark, rows)).collect()
+    by_span = {(r.trace_id, r.span_id): r.critical_ns for r in got}
+    assert {k: v for k, v in by_span.items() if k[0] != "v"} == {
+        ("t", "r"): 4, ("t", "s"): 80, ("t", "q"): 16, ("u", "r"): 50, ("u", "a"): 10, ("u", "b"): 40}
+    assert by_span[("v", "r")] == 500 and sum(k[0] == "v" for k in by_span) == 51
+    assert {r.service_share for r in got if r.service_name == "slow"} == {0.8}
 
 
 def test_root_cause_credits_origin(spark):

@@ -26,9 +26,11 @@ def walk_to_top(nodes: DataFrame) -> DataFrame:
     parent id to follow, or NULL when the span has no link to follow). Ids must
     be unique per trace. Returns ``trace_id, span_id, top_span_id, depth,
     top_is_root``; spans whose chain never ends (a cycle, or a chain that runs
-    into one) get NULL top and depth and ``top_is_root`` false.
+    into one) get NULL top and depth and ``top_is_root`` false. Where ``nodes`` has
+    ``lo`` and ``hi``, they are narrowed to the range common to the whole chain.
     """
-    nodes = nodes.select("trace_id", "span_id", "parent_span_id", "link")
+    bounds = {c: f for c, f in (("lo", F.greatest), ("hi", F.least)) if c in nodes.columns}
+    nodes = nodes.select("trace_id", "span_id", "parent_span_id", "link", *bounds)
     ids = nodes.select("trace_id", F.col("span_id").alias("link"), F.lit(True).alias("_found"))
     sizes = nodes.groupBy("trace_id").agg(F.count(F.lit(1)).alias("_n"))
     linked = nodes.join(ids, ["trace_id", "link"], "left").join(sizes, "trace_id")
@@ -38,7 +40,7 @@ def walk_to_top(nodes: DataFrame) -> DataFrame:
         F.when(found, F.col("link")).otherwise(F.col("span_id")).alias("anc"),
         F.when(found, F.lit(1)).otherwise(F.lit(0)).alias("dist"),
         (~found).alias("done"),
-        F.when(~found, F.col("parent_span_id") == F.lit("")).alias("root"),
+        F.when(~found, F.col("parent_span_id") == F.lit("")).alias("root"), *bounds,
     )
     state = _cut(state)
     while True:  # distances double, so every chain or cycle is settled after log2(spans) rounds
@@ -48,18 +50,18 @@ def walk_to_top(nodes: DataFrame) -> DataFrame:
         settled = state.where(F.col("done") | (F.col("dist") >= F.col("_n")))
         target = state.select("trace_id", F.col("span_id").alias("anc"), F.col("anc").alias("t_anc"),
                               F.col("dist").alias("t_dist"), F.col("done").alias("t_done"),
-                              F.col("root").alias("t_root"))
+                              F.col("root").alias("t_root"), *[F.col(c).alias(f"t_{c}") for c in bounds])
         jumped = pending.join(target, ["trace_id", "anc"]).select(
             "trace_id", "span_id", "_n", F.col("t_anc").alias("anc"),
             (F.col("dist") + F.col("t_dist")).alias("dist"), F.col("t_done").alias("done"),
-            F.col("t_root").alias("root"))
+            F.col("t_root").alias("root"), *[narrow(c, f"t_{c}").alias(c) for c, narrow in bounds.items()])
         state = _cut(settled.unionByName(jumped))
     done = F.col("done")
     return state.select(
         "trace_id", "span_id",
         F.when(done, F.col("anc")).alias("top_span_id"),
         F.when(done, F.col("dist")).cast("int").alias("depth"),
-        F.when(done, F.col("root")).otherwise(F.lit(False)).alias("top_is_root"),
+        F.when(done, F.col("root")).otherwise(F.lit(False)).alias("top_is_root"), *bounds,
     )
 
 
@@ -95,44 +97,68 @@ def downstream_closure(edges: DataFrame) -> DataFrame:
     return reach
 
 
+def _waited_for(children: DataFrame) -> DataFrame:
+    """The children that their parent waited for, walking back from its end.
+
+    The last child to end comes first; before it the last one that ended by its
+    start, and so on. Each child's predecessor is found in one sorted pass over
+    the starts and ends below a parent; the chain is then followed from its end
+    with jumps that double, so n children in a row take about log2(n) rounds.
+    """
+    events = children.select("trace_id", "parent_span_id", F.inline(F.array(
+        F.struct(F.col("hi").alias("at"), F.lit(0).alias("starts"), "span_id"),
+        F.struct(F.col("lo").alias("at"), F.lit(1).alias("starts"), "span_id"))))
+    so_far = Window.partitionBy("trace_id", "parent_span_id").orderBy("at", "starts", "span_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ended = F.last(F.when(F.col("starts") == 0, F.col("span_id")), ignorenulls=True).over(so_far)
+    previous = events.withColumn("previous", ended).where(F.col("starts") == 1)
+    last = children.groupBy("trace_id", "parent_span_id").agg(F.max_by("span_id", F.struct("hi", "span_id")).alias("_last"))
+    state = _cut(previous.join(last, ["trace_id", "parent_span_id"]).select(
+        "trace_id", "span_id", "previous", (F.col("span_id") == F.col("_last")).alias("waited")))
+    while True:
+        reached = state.where(F.col("waited") & F.col("previous").isNotNull()).select(
+            "trace_id", F.col("previous").alias("span_id"), F.lit(True).alias("_reached"))
+        if reached.isEmpty():
+            return state.where("waited").select("trace_id", "span_id")
+        jump = state.select("trace_id", F.col("span_id").alias("previous"), F.col("previous").alias("_next"))
+        state = _cut(state.join(reached.distinct(), ["trace_id", "span_id"], "left").join(
+            jump, ["trace_id", "previous"], "left").select(
+            "trace_id", "span_id", F.col("_next").alias("previous"),
+            (F.col("waited") | F.col("_reached").isNotNull()).alias("waited")))
+
+
 def critical_path(spans: DataFrame) -> DataFrame:
-    """Per trace, the chain of last-finishing children from the root, and each service's share.
+    """Per trace, the spans that determined its duration, and each service's share of it.
 
-    A span's critical child is the child that ends last (ties to the greatest
-    span id). The critical path starts at the trace's root (parent id '', the
-    earliest start) and follows critical children down. A span on the path is
-    credited with its duration minus its critical child's duration (never
-    below zero); a service's share is its credited time over the root's duration.
+    The path starts at the trace's root (parent id '', the earliest start). From a
+    span's end it walks back through the children that the span waited for, each
+    with its own children. A span counts only while all its ancestors run, and is
+    credited with its time outside the children on the path, so the credits of a
+    trace add up to the root's duration. ``service_share`` is the service's part of it.
     """
     base = spans.where((F.col("start_ns") != 0) & (F.col("end_ns") != 0)).select(
-        "trace_id", "span_id", "parent_span_id", "service_name", "start_ns", "end_ns")
-    # The last-finishing child of each parent: an aggregate, so a wide fan-out is
-    # reduced on the map side instead of being gathered by one task.
-    critical = base.where(F.col("parent_span_id") != F.lit("")).groupBy("trace_id", "parent_span_id").agg(
-        F.max_by("span_id", F.struct("end_ns", "span_id")).alias("span_id"))
-    nodes = base.join(critical.withColumn("link", F.col("parent_span_id")),
-                      ["trace_id", "parent_span_id", "span_id"], "left").select(
-        "trace_id", "span_id", "parent_span_id", "link")
-    tops = walk_to_top(nodes)
-    roots_w = Window.partitionBy("trace_id").orderBy(F.col("start_ns").asc(), F.col("span_id").asc())
-    roots = (base.where(F.col("parent_span_id") == F.lit(""))
-             .withColumn("_r", F.row_number().over(roots_w)).where(F.col("_r") == 1)
-             .select("trace_id", F.col("span_id").alias("top_span_id"),
-                     (F.col("end_ns") - F.col("start_ns")).alias("root_ns")))
-    on_path = tops.where(F.col("top_is_root")).join(roots, ["trace_id", "top_span_id"]).join(
-        base, ["trace_id", "span_id"])
-    child = on_path.select("trace_id", F.col("parent_span_id").alias("span_id"),
-                           (F.col("end_ns") - F.col("start_ns")).alias("child_ns"))
-    credited = on_path.join(child, ["trace_id", "span_id"], "left").select(
-        "trace_id", "service_name", "root_ns", "depth",
-        F.greatest(F.col("end_ns") - F.col("start_ns") - F.coalesce(F.col("child_ns"), F.lit(0)),
-                   F.lit(0)).alias("critical_ns"))
-    per_service = credited.groupBy("trace_id", "service_name").agg(
-        F.sum("critical_ns").alias("critical_ns"), F.count(F.lit(1)).alias("path_spans"),
-        F.first("root_ns").alias("root_ns"))
-    return per_service.select(
-        "trace_id", "service_name", "path_spans", "critical_ns", F.col("root_ns").alias("trace_ns"),
-        F.when(F.col("root_ns") > 0, F.col("critical_ns") / F.col("root_ns")).alias("share"))
+        "trace_id", "span_id", "parent_span_id", "service_name", F.col("start_ns").alias("lo"),
+        F.col("end_ns").alias("hi"))
+    parent = F.when(F.col("parent_span_id") != F.lit(""), F.col("parent_span_id"))
+    clipped = walk_to_top(base.withColumn("link", parent)).where(F.col("top_is_root") & (F.col("hi") > F.col("lo")))
+    roots = base.where(F.col("parent_span_id") == F.lit("")).groupBy("trace_id").agg(
+        F.min_by(F.struct(F.col("span_id").alias("top_span_id"), (F.col("hi") - F.col("lo")).alias("trace_ns")),
+                 F.struct("lo", "span_id")).alias("root")).select("trace_id", "root.*")
+    inside = _cut(clipped.join(roots, ["trace_id", "top_span_id"]).join(base.drop("lo", "hi"), ["trace_id", "span_id"])
+                  .select("trace_id", "span_id", "parent_span_id", "service_name", "lo", "hi", "trace_ns"))
+    waited = _waited_for(inside.where(parent.isNotNull())).withColumn("_waited", F.lit(True))
+    nodes = inside.join(waited, ["trace_id", "span_id"], "left").withColumn("link", F.when(F.col("_waited"), parent))
+    on_path = walk_to_top(nodes.drop("lo", "hi")).where("top_is_root").select("trace_id", "span_id", "depth").join(
+        inside, ["trace_id", "span_id"])
+    length = F.col("hi") - F.col("lo")
+    below = on_path.groupBy("trace_id", F.col("parent_span_id").alias("span_id")).agg(F.sum(length).alias("_below"))
+    credited = on_path.join(below, ["trace_id", "span_id"], "left").withColumn(
+        "critical_ns", length - F.coalesce("_below", F.lit(0)))
+    service = Window.partitionBy("trace_id", "service_name")
+    return credited.select(
+        "trace_id", "span_id", "parent_span_id", "service_name", "depth", F.col("lo").alias("start_ns"),
+        F.col("hi").alias("end_ns"), "critical_ns", "trace_ns",
+        (F.sum("critical_ns").over(service) / F.col("trace_ns")).alias("service_share"))
 
 
 def root_cause_candidates(spans: DataFrame) -> DataFrame:
