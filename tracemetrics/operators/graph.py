@@ -4,19 +4,32 @@ Both walks are rounds of equi-joins driven by a small driver loop that only
 reads a count per round. Span ancestry uses pointer jumping: every round each
 unfinished span replaces its pointer by its pointer's pointer, so a chain of
 depth d finishes in about log2(d) rounds, however deep or wide the trace. The
-state is checkpointed to the session's checkpoint folder every round, which
+state is written to the session's checkpoint folder every round, which
 cuts the lineage and survives lost executors.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window, functions as F
 
+from tracemetrics.session import checkpoint_root
+
 ANCESTRY_COLUMNS = ["trace_id", "span_id", "top_span_id", "depth", "top_is_root"]
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    """Store a round's state as a table in the shared checkpoint folder and go on from there.
+
+    A reread table starts with a fresh plan, whereas ``checkpoint()`` carries the
+    filters of all earlier rounds along, which makes planning slower every round.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/graph-{uuid.uuid4().hex}"
+    # Unions and broadcast joins keep all their input partitions; without a bound they double every round.
+    df.coalesce(int(spark.conf.get("spark.sql.shuffle.partitions"))).write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def walk_to_top(nodes: DataFrame) -> DataFrame:
