@@ -80,6 +80,24 @@ def test_critical_path_follows_calls_made_one_after_the_other(spark):
     assert {r.service_share for r in got if r.service_name == "slow"} == {0.8}
 
 
+def test_flame_graph_merges_paths_and_counts_overlapping_children_once(spark):
+    call = lambda t, at: [
+        landed_span(trace=t, span_id="r", service="web", name="page", start=at, end=at + 100),
+        landed_span(trace=t, span_id="a", parent="r", service="api", name="get", start=at + 10, end=at + 50),
+        landed_span(trace=t, span_id="b", parent="r", service="api", name="get", start=at + 30, end=at + 60),
+        landed_span(trace=t, span_id="c", parent="b", service=None, name="query", start=at + 40, end=at + 90)]
+    rows = call("t", 1000) + call("u", 5000) + [
+        landed_span(trace="u", span_id="e", parent="r", service="api", name="put", start=0, end=7),
+        landed_span(trace="u", span_id="x", parent="y"), landed_span(trace="u", span_id="y", parent="x"),
+        landed_span(trace="w", span_id="o", parent="gone", service="api", name="get", start=5, end=9)]
+    got = {tuple(tuple(step) for step in r.path): (r.spans, r.total_ns, r.self_ns)
+           for r in graph.flame_graph(spans_df(spark, rows)).collect()}
+    page, get = ("web", "page"), ("api", "get")
+    # children cover 10 to 60 of a page; a query outlives its caller, which keeps 30 to 40 for itself
+    assert got == {(page,): (2, 200, 100), (page, get): (4, 140, 100), (page, get, (None, "query")): (2, 100, 100),
+                   (page, ("api", "put")): (1, 0, 0), (get,): (1, 4, 4)}
+
+
 def test_root_cause_credits_origin(spark):
     rows = [
         landed_span(trace="t", span_id="r", service="web", status_code=2),

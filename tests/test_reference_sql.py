@@ -54,6 +54,7 @@ CASES = [
     ("series_cardinality", st.series_cardinality, st.SERIES_CARDINALITY_SQL, ["metric", "hour_start"]),
     ("downsample_samples", st.downsample_samples, st.DOWNSAMPLE_SAMPLES_SQL, ["series", "bucket_start_ms"]),
     ("series_gaps", st.series_gaps, st.SERIES_GAPS_SQL, ["series"]),
+    ("trace_flame_graph", sp.trace_flame_graph, sp.TRACE_FLAME_GRAPH_SQL, ["path"]),
     ("database_load", sp.database_load, sp.DATABASE_LOAD_SQL, ["service_name", "db_system", "statement"]),
     ("trace_tail_sampling", sp.trace_tail_sampling, sp.TRACE_TAIL_SAMPLING_SQL, ["trace_id", "span_id"]),
     ("service_graph_series", sp.service_graph_series, sp.SERVICE_GRAPH_SERIES_SQL,

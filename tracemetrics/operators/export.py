@@ -1,9 +1,8 @@
 """Publish landed spans as OTLP/JSON trace export messages.
 
 Spans are grouped by resource and scope and cut into messages of at most
-``max_spans`` spans. A group's spans are first spread over salt buckets sized
-from the group's count, so one huge resource is cut by many tasks rather than
-numbered by one.
+``max_spans`` spans. Each input partition's share of a group is numbered by
+itself, so one huge resource is cut by many tasks and its size need not be known.
 """
 
 from __future__ import annotations
@@ -38,15 +37,10 @@ def encode_traces(spans: DataFrame, max_spans: int = 100) -> DataFrame:
     # Nulls are written out, so that scopes that differ only in which part is missing stay apart.
     owner = F.struct(F.coalesce(F.col("resource_attributes"), F.array()).alias("r"), F.col("scope_name").alias("n"), F.col("scope_version").alias("v"))
     group = F.xxhash64(F.to_json(owner, {"ignoreNullFields": "false"}))
-    rows = spans.select("*", group.alias("_g"), F.xxhash64(*spans.columns).alias("_h"))
-    sizes = rows.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
-    # Roughly 64 messages' worth of spans per salt bucket.
-    per_salt = max_spans * 64
-    rows = rows.join(sizes, "_g").withColumn(
-        "_salt", F.pmod(F.col("_h"), F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(per_salt)))))
-    w = Window.partitionBy("_g", "_salt").orderBy("_h", "trace_id", "span_id", "ingested_at")
+    rows = spans.select("*", group.alias("_g"), F.xxhash64(*spans.columns).alias("_h"), F.spark_partition_id().alias("_part"))
+    w = Window.partitionBy("_part", "_g").orderBy("_h", "trace_id", "span_id", "ingested_at")
     rows = rows.withColumn("_chunk", F.call_function("div", F.row_number().over(w) - 1, F.lit(max_spans)))
-    msgs = rows.groupBy("_g", "_salt", "_chunk").agg(
+    msgs = rows.groupBy("_part", "_g", "_chunk").agg(
         F.first("resource_attributes").alias("ra"), F.first("scope_name").alias("sn"),
         F.first("scope_version").alias("sv"), F.collect_list(span_json_struct()).alias("spans"))
     doc = F.struct(F.array(F.struct(

@@ -40,9 +40,11 @@ def walk_to_top(nodes: DataFrame) -> DataFrame:
     be unique per trace. Returns ``trace_id, span_id, top_span_id, depth,
     top_is_root``; spans whose chain never ends (a cycle, or a chain that runs
     into one) get NULL top and depth and ``top_is_root`` false. Where ``nodes`` has
-    ``lo`` and ``hi``, they are narrowed to the range common to the whole chain.
+    ``lo`` and ``hi``, they are narrowed to the range common to the whole chain;
+    an array ``path`` is put after the paths of all spans above.
     """
-    bounds = {c: f for c, f in (("lo", F.greatest), ("hi", F.least)) if c in nodes.columns}
+    joined_up = {"lo": F.greatest, "hi": F.least, "path": lambda own, above: F.concat(above, own)}
+    bounds = {c: f for c, f in joined_up.items() if c in nodes.columns}
     nodes = nodes.select("trace_id", "span_id", "parent_span_id", "link", *bounds)
     ids = nodes.select("trace_id", F.col("span_id").alias("link"), F.lit(True).alias("_found"))
     sizes = nodes.groupBy("trace_id").agg(F.count(F.lit(1)).alias("_n"))
@@ -174,6 +176,50 @@ def critical_path(spans: DataFrame) -> DataFrame:
         (F.sum("critical_ns").over(service) / F.col("trace_ns")).alias("service_share"))
 
 
+#: A span's time is cut into this many blocks, so that one with very many children is worked off by many tasks.
+TIME_BLOCKS = 64
+
+
+def _covered_by_children(nodes: DataFrame) -> DataFrame:
+    """How much of each span's time its direct children cover: (trace_id, span_id, covered_ns).
+
+    ``nodes`` have a non-empty range ``lo`` to ``hi``. Overlapping children count
+    once, and only while the span itself runs.
+    """
+    parents = nodes.select("trace_id", F.col("span_id").alias("parent_span_id"), F.col("lo").alias("_from"), F.col("hi").alias("_to"))
+    inside = nodes.where(F.col("parent_span_id") != F.lit("")).join(parents, ["trace_id", "parent_span_id"]).select(
+        "trace_id", F.col("parent_span_id").alias("span_id"), F.greatest("lo", "_from").alias("lo"),
+        F.least("hi", "_to").alias("hi"), "_from", "_to").where("lo < hi")
+    inside = inside.withColumn("block", F.floor((F.col("lo") - F.col("_from")) / (F.col("_to") - F.col("_from")) * TIME_BLOCKS))
+    span = ["trace_id", "span_id"]
+    before = lambda keys, *order: Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = inside.groupBy(*span, "block").agg(F.max("hi").alias("_hi")).select(
+        *span, "block", F.max("_hi").over(before(span, "block")).alias("_earlier"))
+    done = F.greatest("lo", F.max("hi").over(before([*span, "block"], "lo", "hi")), "_earlier")
+    return inside.join(blocks, [*span, "block"]).withColumn("new_ns", F.greatest(F.col("hi") - done, F.lit(0))).groupBy(*span).agg(
+        F.sum("new_ns").alias("covered_ns"))
+
+
+def flame_graph(spans: DataFrame) -> DataFrame:
+    """All traces merged by call path: spans, their total time and the time outside their children.
+
+    A path lists service and name of every span from the top of its trace down.
+    Spans in or below a cycle of parent links have no path and are left out.
+    Spans without both times, or that end before they start, count with no time.
+    """
+    timed = (F.col("start_ns") != 0) & (F.col("end_ns") > F.col("start_ns"))
+    in_tree = span_ancestry(spans).where(F.col("depth").isNotNull()).select("trace_id", "span_id")
+    nodes = _cut(spans.join(in_tree, ["trace_id", "span_id"]).select(
+        "trace_id", "span_id", "parent_span_id", F.when(timed, F.col("start_ns")).alias("lo"), F.when(timed, F.col("end_ns")).alias("hi"),
+        F.array(F.struct("service_name", "name")).alias("path")))
+    link = F.when(F.col("parent_span_id") != F.lit(""), F.col("parent_span_id"))
+    paths = walk_to_top(nodes.drop("lo", "hi").withColumn("link", link)).select("trace_id", "span_id", "path")
+    times = nodes.drop("path").join(_covered_by_children(nodes.where("lo is not null")), ["trace_id", "span_id"], "left").select(
+        "trace_id", "span_id", F.coalesce(F.col("hi") - F.col("lo"), F.lit(0)).alias("ns"), F.coalesce("covered_ns", F.lit(0)).alias("covered_ns"))
+    return paths.join(times, ["trace_id", "span_id"]).groupBy("path").agg(
+        F.count(F.lit(1)).alias("spans"), F.sum("ns").alias("total_ns"), F.sum(F.col("ns") - F.col("covered_ns")).alias("self_ns"))
+
+
 def root_cause_candidates(spans: DataFrame) -> DataFrame:
     """Rank services per hour by the error chains they start.
 

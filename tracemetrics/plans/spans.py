@@ -115,6 +115,11 @@ def critical_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.critical_path(_dedup(spark, tables_dir))
 
 
+def trace_flame_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each call path ran over all traces, its total time and the time spent in itself."""
+    return graph.flame_graph(_dedup(spark, tables_dir))
+
+
 def clock_skew_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traces.clock_skew_pairs(_dedup(spark, tables_dir))
 
@@ -626,3 +631,20 @@ FROM (SELECT *, unnest([
     {'m': 'client_seconds_bucket', 'le': '0.1', 'v': b5::DOUBLE},
     {'m': 'client_seconds_bucket', 'le': '0.25', 'v': b6::DOUBLE},
     {'m': 'client_seconds_bucket', 'le': '+Inf', 'v': calls::DOUBLE}]) AS s FROM tot)"""
+
+TRACE_FLAME_GRAPH_SQL = "WITH RECURSIVE " + _DEDUP[len("WITH "):] + """, tree AS (
+  SELECT trace_id, span_id, [struct_pack(service_name := service_name, name := name)] AS path FROM d
+  WHERE parent_span_id = '' OR NOT EXISTS (FROM d p WHERE p.trace_id = d.trace_id AND p.span_id = d.parent_span_id)
+  UNION ALL
+  SELECT c.trace_id, c.span_id, list_append(t.path, struct_pack(service_name := c.service_name, name := c.name))
+  FROM tree t JOIN d c ON c.trace_id = t.trace_id AND c.parent_span_id = t.span_id WHERE c.parent_span_id <> ''),
+timed AS (SELECT * FROM d WHERE start_ns <> 0 AND end_ns <> 0 AND end_ns > start_ns),
+child AS (SELECT p.trace_id, p.span_id, greatest(c.start_ns, p.start_ns) AS lo, least(c.end_ns, p.end_ns) AS hi
+  FROM timed c JOIN timed p ON p.trace_id = c.trace_id AND p.span_id = c.parent_span_id
+  WHERE c.parent_span_id <> '' AND greatest(c.start_ns, p.start_ns) < least(c.end_ns, p.end_ns)),
+seen AS (SELECT *, max(hi) OVER (PARTITION BY trace_id, span_id ORDER BY lo, hi
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS done FROM child),
+covered AS (SELECT trace_id, span_id, sum(greatest(0, hi - greatest(lo, coalesce(done, lo)))) AS ns FROM seen GROUP BY ALL)
+SELECT path, count(*) AS spans, coalesce(sum(timed.end_ns - timed.start_ns), 0)::BIGINT AS total_ns,
+  coalesce(sum(timed.end_ns - timed.start_ns - coalesce(covered.ns, 0)), 0)::BIGINT AS self_ns
+FROM tree LEFT JOIN timed USING (trace_id, span_id) LEFT JOIN covered USING (trace_id, span_id) GROUP BY path"""
