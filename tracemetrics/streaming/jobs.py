@@ -23,7 +23,8 @@ from tracemetrics.functions.timefn import utc_date, utc_date_ns
 from tracemetrics.operators import app_metrics as am
 from tracemetrics.operators import decode as dec
 from tracemetrics.operators import request_metrics as rm
-from tracemetrics.operators import traces
+from tracemetrics.operators import spans as sp
+from tracemetrics.operators import temporality, traces
 from tracemetrics.session import job_folder
 from tracemetrics.sources.topic import read_table_stream
 
@@ -64,11 +65,6 @@ def record_progress(spark: SparkSession, query: StreamingQuery, path: str, job:
         .write.mode("append").parquet(path)
 
 
-def _parse_spread(records: DataFrame, partitions: int | None) -> DataFrame:
-    # A replayed table arrives as one file per batch; spread the JSON parsing.
-    return records.repartition(partitions) if partitions else records
-
-
 def _replay(spark: SparkSession, tables_dir: str, table: str, schema=None) -> DataFrame:
     return read_table_stream(spark, tables_dir, table, schema)
 
@@ -80,18 +76,16 @@ def _folder(spark: SparkSession, job: str, tables_dir: str) -> str:
 # --- request metrics on arrival time -------------------------------------------------
 
 def start_request_metrics(records: DataFrame, out: str, checkpoint: str, trigger: str | None = None,
-                          watermark: str = "60 seconds", window: str = "15 seconds",
-                          parse_partitions: int | None = None) -> StreamingQuery:
+                          watermark: str = "60 seconds", window: str = "15 seconds") -> StreamingQuery:
     """Append closed 15 s arrival-time windows of server-span metrics to ``out``."""
-    spans = dec.decode_traces(_parse_spread(records, parse_partitions), full=False).spans
+    spans = dec.decode_traces(records, full=False).spans
     metrics = rm.request_metrics(spans.withWatermark(ARRIVAL, watermark), time_col=ARRIVAL, window=window)
     return _file_sink(metrics.withColumn("window_date", utc_date("window_start")), out, checkpoint, trigger,
                       ["window_date"])
 
 
-def start_trace_rejects(records: DataFrame, out: str, checkpoint: str, trigger: str | None = None,
-                        parse_partitions: int | None = None) -> StreamingQuery:
-    rejects = dec.decode_traces(_parse_spread(records, parse_partitions), full=False).rejects
+def start_trace_rejects(records: DataFrame, out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    rejects = dec.decode_traces(records, full=False).rejects
     return _file_sink(rejects.withColumn("reject_date", utc_date(ARRIVAL)), out, checkpoint, trigger,
                       ["reject_date"])
 
@@ -99,11 +93,10 @@ def start_trace_rejects(records: DataFrame, out: str, checkpoint: str, trigger:
 def request_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the trace topic through the streaming flagship and read its table back."""
     base = _folder(spark, "request_metrics_stream", tables_dir)
-    n = spark.sparkContext.defaultParallelism
     q = start_request_metrics(_replay(spark, tables_dir, "trace_batches"), f"{base}/request_metrics",
-                              f"{base}/_checkpoints/request_metrics", "availableNow", parse_partitions=n)
+                              f"{base}/_checkpoints/request_metrics", "availableNow")
     r = start_trace_rejects(_replay(spark, tables_dir, "trace_batches"), f"{base}/rejects",
-                            f"{base}/_checkpoints/rejects", "availableNow", parse_partitions=n)
+                            f"{base}/_checkpoints/rejects", "availableNow")
     q.awaitTermination()
     r.awaitTermination()
     record_progress(spark, q, f"{base}/progress", "request_metrics_stream")
@@ -113,32 +106,48 @@ def request_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- landing decoded spans -------------------------------------------------------------
 
 LANDED_COLUMNS = [*dec.SPAN_COLUMNS, "span_date"]
+LANDED_SCHEMA = ("kafka_partition int, kafka_offset long, span_index int, trace_id string, span_id string, parent_span_id string, "
+                 "service_name string, name string, kind int, start_ns long, end_ns long, duration_ns long, http_status string, "
+                 "span_date date, batch_id long")
+
+
+def start_span_landing(records: DataFrame, out: str, quarantine: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Land every decoded span in a folder partitioned by span_date; rejects go to quarantine.
+
+    Each micro-batch is decoded once. Its files lie in partitions of its own
+    batch id, so a retried batch replaces what it wrote before.
+    """
+    def land(batch: DataFrame, batch_id: int) -> None:
+        decoded = dec.decode_traces(batch)
+        items = decoded.items.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            landed = decoded.spans.withColumn("span_date", utc_date_ns("end_ns")).select(*LANDED_COLUMNS, F.lit(batch_id).alias("batch_id"))
+            (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("span_date", "batch_id")
+             .parquet(out))
+            decoded.rejects.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        finally:
+            items.unpersist()
+    return _writer(records, checkpoint, trigger).foreachBatch(land).start()
 
 
-def start_span_landing(records: DataFrame, out: str, quarantine: str, checkpoint: str,
-                       trigger: str | None = None, parse_partitions: int | None = None):
-    """Land every decoded span in a folder partitioned by span_date; rejects go to quarantine."""
-    decoded = dec.decode_traces(_parse_spread(records, parse_partitions), full=True)
-    landed = decoded.spans.withColumn("span_date", utc_date_ns("end_ns")).select(*LANDED_COLUMNS)
-    spans_q = _file_sink(landed, out, f"{checkpoint}/spans", trigger, ["span_date"])
-    rejects_q = _file_sink(decoded.rejects, quarantine, f"{checkpoint}/quarantine", trigger)
-    return spans_q, rejects_q
+def landed_spans(spark: SparkSession, out: str) -> DataFrame:
+    """The spans landed in ``out`` so far."""
+    landed = spark.read.schema(LANDED_SCHEMA).parquet(out) if _exists(spark, out) else spark.createDataFrame([], LANDED_SCHEMA)
+    return landed.select(*LANDED_COLUMNS)
 
 
 def span_landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = _folder(spark, "span_landing_stream", tables_dir)
-    qs = start_span_landing(_replay(spark, tables_dir, "trace_batches"), f"{base}/spans", f"{base}/quarantine",
-                            f"{base}/_checkpoints", "availableNow", spark.sparkContext.defaultParallelism)
-    for q in qs:
-        q.awaitTermination()
-    return spark.read.parquet(f"{base}/spans").select(*LANDED_COLUMNS)
+    start_span_landing(_replay(spark, tables_dir, "trace_batches"), f"{base}/spans", f"{base}/quarantine",
+                       f"{base}/_checkpoints", "availableNow").awaitTermination()
+    return landed_spans(spark, f"{base}/spans")
 
 
 # --- application metrics into the shared sample table --------------------------------------
 
 def start_app_metrics(records: DataFrame, samples_out: str, quarantine: str, checkpoint: str,
-                      trigger: str | None = None, parse_partitions: int | None = None):
-    points, rejects = am.decode_metrics(_parse_spread(records, parse_partitions))
+                      trigger: str | None = None):
+    points, rejects = am.decode_metrics(records)
     samples_q = _file_sink(am.app_metrics_series(points), samples_out, f"{checkpoint}/samples", trigger)
     rejects_q = _file_sink(rejects, quarantine, f"{checkpoint}/quarantine", trigger)
     return samples_q, rejects_q
@@ -147,7 +156,7 @@ def start_app_metrics(records: DataFrame, samples_out: str, quarantine: str, che
 def app_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = _folder(spark, "app_metrics_stream", tables_dir)
     qs = start_app_metrics(_replay(spark, tables_dir, "metric_batches"), f"{base}/samples", f"{base}/quarantine",
-                           f"{base}/_checkpoints", "availableNow", spark.sparkContext.defaultParallelism)
+                           f"{base}/_checkpoints", "availableNow")
     for q in qs:
         q.awaitTermination()
     return spark.read.parquet(f"{base}/samples").select("metric", "labels", "timestamp_ms", "value")
@@ -155,8 +164,8 @@ def app_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- rates, alerts and sessions on arrival time ------------------------------------------------
 
-def _server_spans(records: DataFrame, watermark: str, parse_partitions: int | None) -> DataFrame:
-    spans = dec.decode_traces(_parse_spread(records, parse_partitions), full=False).spans
+def _server_spans(records: DataFrame, watermark: str) -> DataFrame:
+    spans = dec.decode_traces(records, full=False).spans
     return spans.withWatermark(ARRIVAL, watermark).where(F.col("kind") == 2)
 
 
@@ -168,16 +177,15 @@ def sliding_rates(spans: DataFrame, length: str = "60 seconds", slide: str = "15
                       "requests", "errors", (F.col("requests") / F.lit(seconds)).alias("rate_per_s"))
 
 
-def start_sliding_request_rate(records: DataFrame, out: str, checkpoint: str, trigger: str | None = None,
-                               parse_partitions: int | None = None) -> StreamingQuery:
-    return _file_sink(sliding_rates(_server_spans(records, "60 seconds", parse_partitions)), out, checkpoint,
+def start_sliding_request_rate(records: DataFrame, out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    return _file_sink(sliding_rates(_server_spans(records, "60 seconds")), out, checkpoint,
                       trigger)
 
 
 def sliding_request_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = _folder(spark, "sliding_request_rate", tables_dir)
     q = start_sliding_request_rate(_replay(spark, tables_dir, "trace_batches"), f"{base}/rates",
-                                   f"{base}/_checkpoints/rates", "availableNow", spark.sparkContext.defaultParallelism)
+                                   f"{base}/_checkpoints/rates", "availableNow")
     q.awaitTermination()
     record_progress(spark, q, f"{base}/progress", "sliding_request_rate")
     return spark.read.parquet(f"{base}/rates").select(
@@ -194,9 +202,8 @@ def error_alerts(spans: DataFrame, min_requests: int = 20, max_ratio: float = 0.
 
 
 def start_error_ratio_alerts(records: DataFrame, out: str, checkpoint: str, trigger: str | None = None,
-                             min_requests: int = 20, max_ratio: float = 0.05,
-                             parse_partitions: int | None = None) -> StreamingQuery:
-    alerts = error_alerts(_server_spans(records, "60 seconds", parse_partitions), min_requests, max_ratio)
+                             min_requests: int = 20, max_ratio: float = 0.05) -> StreamingQuery:
+    alerts = error_alerts(_server_spans(records, "60 seconds"), min_requests, max_ratio)
     return _file_sink(alerts, out, checkpoint, trigger)
 
 
@@ -204,8 +211,7 @@ def error_ratio_alerts(spark: SparkSession, tables_dir: str, min_requests: int =
                        max_ratio: float = 0.05) -> DataFrame:
     base = _folder(spark, f"error_ratio_alerts_{min_requests}_{max_ratio}", tables_dir)
     q = start_error_ratio_alerts(_replay(spark, tables_dir, "trace_batches"), f"{base}/alerts",
-                                 f"{base}/_checkpoints/alerts", "availableNow", min_requests, max_ratio,
-                                 spark.sparkContext.defaultParallelism)
+                                 f"{base}/_checkpoints/alerts", "availableNow", min_requests, max_ratio)
     q.awaitTermination()
     record_progress(spark, q, f"{base}/progress", "error_ratio_alerts")
     return spark.read.parquet(f"{base}/alerts").select("window_start", "service_name", "requests", "errors", "ratio")
@@ -219,16 +225,14 @@ def activity_sessions(records: DataFrame, gap: str = "5 minutes", watermark: str
                       "spans", "records")
 
 
-def start_service_activity_sessions(records: DataFrame, out: str, checkpoint: str, trigger: str | None = None,
-                                    parse_partitions: int | None = None) -> StreamingQuery:
-    return _file_sink(activity_sessions(_parse_spread(records, parse_partitions)), out, checkpoint, trigger)
+def start_service_activity_sessions(records: DataFrame, out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    return _file_sink(activity_sessions(records), out, checkpoint, trigger)
 
 
 def service_activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = _folder(spark, "service_activity_sessions", tables_dir)
     q = start_service_activity_sessions(_replay(spark, tables_dir, "trace_batches"), f"{base}/sessions",
-                                        f"{base}/_checkpoints/sessions", "availableNow",
-                                        spark.sparkContext.defaultParallelism)
+                                        f"{base}/_checkpoints/sessions", "availableNow")
     q.awaitTermination()
     return spark.read.parquet(f"{base}/sessions").select(
         "service_name", "session_start", "session_end", "spans", "records")
@@ -342,9 +346,6 @@ def _touch(spark: SparkSession, path: str) -> None:
 
 
 def _fold_batches(base: str, ttl: int, watermark_s: int, seconds: int = 15):
-    from tracemetrics.operators import spans as sp
-    from tracemetrics.operators import temporality
-
     width_us = seconds * 1_000_000
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -426,15 +427,19 @@ def dropped_late_spans(spark: SparkSession, base: str) -> int:
     return int(spark.read.parquet(f"{base}/state/meta/v={max(versions)}").first()["dropped"])
 
 
+def streamed_totals(spark: SparkSession, base: str) -> DataFrame:
+    """The cumulative totals that the span-metrics stream has reported so far."""
+    if not _committed(spark, base):
+        return spark.createDataFrame([], temporality.OUTPUT_SCHEMA)
+    return spark.read.schema(temporality.OUTPUT_SCHEMA).parquet(f"{base}/totals").select(*temporality.OUTPUT_COLUMNS)
+
+
 def span_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = _folder(spark, "span_metrics_stream", tables_dir)
     q = start_span_metrics_stream(read_table_stream(spark, tables_dir, "spans", schemas.SPANS), base, "availableNow")
     q.awaitTermination()
     record_progress(spark, q, f"{base}/progress", "span_metrics_stream")
-    from tracemetrics.operators.temporality import OUTPUT_COLUMNS, OUTPUT_SCHEMA
-    if not _committed(spark, base):
-        return spark.createDataFrame([], OUTPUT_SCHEMA)
-    return spark.read.parquet(f"{base}/totals").select(*OUTPUT_COLUMNS)
+    return streamed_totals(spark, base)
 
 
 # --- one trace input fanned out to landing and span metrics ---------------------------------------
