@@ -17,19 +17,20 @@ def test_span_merge_is_idempotent_and_split_independent(spark, workdir):
     spans = tables.spans(spark, os.path.join(data_root(), "sf0.001"))
     cols = ["trace_id", "span_id", "name", "end_ns", "start_ns", "status_code", "service_name", "ingested_at"]
     expected = _rows(dedup_spans(spans), cols)
-    table = SpanTable(spark, os.path.join(workdir, "a"))
+    table = SpanTable(spark, os.path.join(workdir, "a"), merge_after=2)
     halves = spans.randomSplit([0.5, 0.5], seed=7)
     table.merge(halves[1], 0)
     table.merge(halves[0], 1)
     table.merge(halves[0], 1)  # a retried batch id changes nothing
     table.merge(halves[0], 2)  # re-applying the same rows under a new id changes nothing either
     assert _rows(table.current(), cols) == expected
+    assert os.listdir(f"{workdir}/a/merged/_commits") and len(os.listdir(f"{workdir}/a/changes")) == 3
 
 
 def test_request_metrics_runs_equal_one_pass(spark, workdir):
     tables_dir = os.path.join(data_root(), "sf0.001")
     records = tables.trace_records(spark, tables_dir)
-    table = RequestMetricsTable(spark, os.path.join(workdir, "rm"))
+    table = RequestMetricsTable(spark, os.path.join(workdir, "rm"), merge_after=2)
     ends = records.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("last"))
     for i in (1, 2, 3):
         until = ends.select("kafka_partition", F.floor(F.col("last") * i / 4).cast("long").alias("until_offset"))
@@ -38,7 +39,7 @@ def test_request_metrics_runs_equal_one_pass(spark, workdir):
     table.run(records, 4)  # the rest
     table.run(records, 4)
     cols = ["window_start", "service_name", "status", "request_count", "sum_ns", "sum_seconds"]
-    assert _rows(table.table(), cols) == _rows(request_metrics(spark, tables_dir), cols)
+    assert _rows(table.current(), cols) == _rows(request_metrics(spark, tables_dir), cols)
 
 
 def _half(df, path, first):

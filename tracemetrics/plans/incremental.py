@@ -1,17 +1,17 @@
 """Incremental batch jobs that merge into keyed tables.
 
-Tables are versioned folders (``v=<n>``) with a commit marker per version.
-A run writes its new version and then its marker; readers and later runs
-only trust committed versions, so a run that stopped midway is simply redone
-and a run that completed is skipped. Version numbers come from the caller
-(a batch or run id), which is what makes retries idempotent.
+A run appends its changes in a folder of its own version (``v=<n>``) and then a
+commit marker; readers and later runs only trust committed versions, so a run
+that stopped midway is simply redone and a run that completed is skipped.
+Version numbers come from the caller (a batch or run id) and grow, which is
+what makes retries idempotent.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tracemetrics.functions.frames import join_null_safe
 from tracemetrics.operators import decode as dec
 from tracemetrics.operators import request_metrics as rm
 from tracemetrics.operators.spans import dedup_spans
@@ -41,24 +41,55 @@ def commit(spark: SparkSession, base: str, version: int) -> None:
     fs.create(p, True).close()
 
 
-class SpanTable:
-    """Span rows keyed by (trace_id, span_id); merging keeps the latest version of each span."""
+#: Changes kept side by side before they are stored merged.
+MERGE_AFTER = 10
+
+
+class ChangeTable:
+    """A keyed table stored as changes: a run writes what it changes, not the whole table.
+
+    Readers merge the changes. When ``merge_after`` of them have gathered, they
+    are stored merged once, and reads start from there.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, merge_after: int = MERGE_AFTER):
+        self.spark, self.base, self.merge_after = spark, base, merge_after
 
-    def __init__(self, spark: SparkSession, base: str):
-        self.spark, self.base = spark, base
+    def merged(self, changes: DataFrame) -> DataFrame:
+        """One row per key from the rows of several changes."""
+        raise NotImplementedError
+
+    def _folders(self) -> list[str]:
+        stored = committed_versions(self.spark, f"{self.base}/merged")[-1:]
+        later = [v for v in committed_versions(self.spark, self.base) if not stored or v > stored[0]]
+        return [f"{self.base}/merged/v={v}" for v in stored] + [f"{self.base}/changes/v={v}" for v in later]
 
     def current(self) -> DataFrame | None:
-        versions = committed_versions(self.spark, self.base)
-        return self.spark.read.parquet(f"{self.base}/v={versions[-1]}") if versions else None
+        folders = self._folders()
+        if not folders:
+            return None
+        rows = self.spark.read.parquet(*folders)
+        return self.merged(rows) if len(folders) > 1 else rows
+
+    def append(self, changes: DataFrame, version: int) -> None:
+        """Commit the changes of one version; they hold one row per key."""
+        changes.write.mode("overwrite").parquet(f"{self.base}/changes/v={version}")
+        commit(self.spark, self.base, version)
+        if len(self._folders()) > self.merge_after:
+            self.current().write.mode("overwrite").parquet(f"{self.base}/merged/v={version}")
+            commit(self.spark, f"{self.base}/merged", version)
+
+
+class SpanTable(ChangeTable):
+    """Span rows keyed by (trace_id, span_id); merging keeps the latest version of each span."""
+
+    def merged(self, changes: DataFrame) -> DataFrame:
+        return dedup_spans(changes, by_content=True)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch; re-applying a committed batch id is a no-op."""
-        if is_committed(self.spark, self.base, batch_id):
-            return
-        cur = self.current()
-        rows = batch if cur is None else cur.unionByName(batch.select(*cur.columns))
-        dedup_spans(rows, by_content=True).write.mode("overwrite").parquet(f"{self.base}/v={batch_id}")
-        commit(self.spark, self.base, batch_id)
+        if not is_committed(self.spark, self.base, batch_id):
+            self.append(self.merged(batch), batch_id)
 
     def merge_new_files(self, spans: DataFrame) -> None:
         """Merge the rows of input files that no earlier run has applied.
@@ -80,28 +111,24 @@ class SpanTable:
             self.merge(spans.join(found, file, "left_semi").drop(*file), version)
 
 
-class RequestMetricsTable:
+class RequestMetricsTable(ChangeTable):
     """The request_metrics table kept up to date from the trace topic, run by run.
 
     Each run takes the records after the offsets already applied (optionally
-    only up to given offsets per partition), adds its windows to the existing
-    rows (counts and sums add, new keys are inserted) and records the offsets
-    it applied and the records it rejected in the same committed version.
+    only up to given offsets per partition), appends its windows (counts and
+    sums of equal keys add up) and records the offsets it applied and the
+    records it rejected in the same committed version.
     """
 
-    KEYS = ["window_start", "service_name", "status"]
-
-    def __init__(self, spark: SparkSession, base: str):
-        self.spark, self.base = spark, base
+    def merged(self, changes: DataFrame) -> DataFrame:
+        added = changes.groupBy("window_start", "window_end", "service_name", "span_kind", "status").agg(
+            F.sum("request_count").alias("request_count"), F.sum("sum_ns").alias("sum_ns"))
+        return added.withColumn("sum_seconds", F.col("sum_ns") / F.lit(1e9)).select(*rm.COLUMNS)
 
     def _latest(self) -> int | None:
         versions = committed_versions(self.spark, self.base)
         return versions[-1] if versions else None
 
-    def table(self) -> DataFrame | None:
-        v = self._latest()
-        return None if v is None else self.spark.read.parquet(f"{self.base}/table/v={v}")
-
     def offsets(self) -> DataFrame | None:
         v = self._latest()
         return None if v is None else self.spark.read.parquet(f"{self.base}/offsets/v={v}")
@@ -130,28 +157,17 @@ class RequestMetricsTable:
         if prev_offsets is not None and new.isEmpty():
             return
         decoded = dec.decode_traces(new, full=False)
-        decoded.rejects.write.mode("overwrite").parquet(f"{self.base}/rejects/v={run_id}")
-        windows = rm.request_metrics(rm.with_end_time(decoded.spans))
-        cur = self.table()
-        if cur is None:
-            merged = windows
-        else:
-            both = join_null_safe(cur.alias("a"), windows.select(
-                *self.KEYS, F.col("window_end").alias("n_end"), F.col("span_kind").alias("n_kind"),
-                F.col("request_count").alias("n_count"), F.col("sum_ns").alias("n_sum")), self.KEYS, "full")
-            count = F.coalesce(F.col("request_count"), F.lit(0)) + F.coalesce(F.col("n_count"), F.lit(0))
-            total = F.coalesce(F.col("sum_ns"), F.lit(0)) + F.coalesce(F.col("n_sum"), F.lit(0))
-            merged = both.select(
-                "window_start", F.coalesce("window_end", "n_end").alias("window_end"), "service_name",
-                F.coalesce("span_kind", "n_kind").alias("span_kind"), "status", count.alias("request_count"),
-                total.alias("sum_ns"), (total / F.lit(1e9)).alias("sum_seconds"))
-        merged.select(*rm.COLUMNS).write.mode("overwrite").parquet(f"{self.base}/table/v={run_id}")
-        applied = new.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("applied"))
-        if prev_offsets is not None:
-            applied = prev_offsets.unionByName(applied).groupBy("kafka_partition").agg(
-                F.max("applied").alias("applied"))
-        applied.write.mode("overwrite").parquet(f"{self.base}/offsets/v={run_id}")
-        commit(self.spark, self.base, run_id)
+        items = decoded.items.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            decoded.rejects.write.mode("overwrite").parquet(f"{self.base}/rejects/v={run_id}")
+            applied = new.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("applied"))
+            if prev_offsets is not None:
+                applied = prev_offsets.unionByName(applied).groupBy("kafka_partition").agg(
+                    F.max("applied").alias("applied"))
+            applied.write.mode("overwrite").parquet(f"{self.base}/offsets/v={run_id}")
+            self.append(rm.request_metrics(rm.with_end_time(decoded.spans)).select(*rm.COLUMNS), run_id)
+        finally:
+            items.unpersist()
 
 
 def request_metrics_upsert(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
@@ -166,7 +182,7 @@ def request_metrics_upsert(spark: SparkSession, tables_dir: str, runs: int = 3)
         until = ends.select("kafka_partition",
                             F.floor(F.col("last") * F.lit(i) / F.lit(runs)).cast("long").alias("until_offset"))
         table.run(records, table.next_run(), until)
-    return table.table()
+    return table.current()
 
 
 def span_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
