@@ -105,22 +105,6 @@ def _flat_spans(doc: Column, full: bool) -> Column:
     return F.flatten(F.transform(resources, per_resource))
 
 
-def spread(records: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give JSON parsing at least ``min_partitions`` tasks.
-
-    Large inputs arrive in many files or topic partitions and are left as they
-    are; only an input with fewer partitions than the cluster has cores (one
-    big row group, a single-partition topic) is spread round-robin.
-    """
-    spark = records.sparkSession
-    try:
-        wanted = min_partitions or spark.sparkContext.defaultParallelism
-        have = records.rdd.getNumPartitions()
-    except Exception:  # no RDD access (e.g. Spark Connect): leave the input as it is
-        return records
-    return records.repartition(wanted) if have < wanted else records
-
-
 def span_is_valid(item: Column) -> Column:
     """A flattened span has a known kind and both times."""
     sp = item["span"]

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracemetrics.operators import app_metrics as am
-from tracemetrics.operators import decode, prometheus, remote_write
+from tracemetrics.operators import prometheus, remote_write
 from tracemetrics.plans import spans as span_plans
 from tracemetrics.sources import tables
 
 
 def points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = decode.spread(tables.metric_records(spark, tables_dir))
+    records = tables.metric_records(spark, tables_dir)
     return am.decode_metrics(records)[0]
 
 

@@ -8,7 +8,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tracemetrics.functions.series import label_value
-from tracemetrics.operators import decode as dec
 from tracemetrics.operators import remote_write as rw
 from tracemetrics.plans import requests
 from tracemetrics.session import checkpoint_root
@@ -39,7 +38,7 @@ def request_metrics_backfill(spark: SparkSession, tables_dir: str, url: str = ""
     of its own. Without a ``url`` or ``transport`` it is a dry run.
     """
     base = f"{checkpoint_root(spark)}/request-backfill-{uuid.uuid4().hex}"
-    requests.write_request_metrics_job(dec.spread(tables.trace_records(spark, tables_dir)),
+    requests.write_request_metrics_job(tables.trace_records(spark, tables_dir),
                                        f"{base}/request_metrics", f"{base}/rejects")
     metrics = spark.read.schema(requests.METRICS_SCHEMA).parquet(f"{base}/request_metrics")
     series = requests.request_series_rows(metrics)
