@@ -179,6 +179,16 @@ def test_boilerplate_lines_stay_once(spark, empty):
     assert without_boilerplate(empty).count() == 0
 
 
+def test_very_short_lines_need_shared_neighbours(spark):
+    menu = "Home\nAbout\nLogin"
+    texts = [f"{menu}\nstory number {k} begins\nYes.\nit goes on as {k}\n}}\n}}\nReferences\nbook number {k} of many\n(c) us\nAll rights reserved." for k in range(12)]
+    rows = [(k, text, f"site{k}") for k, text in enumerate(texts)]
+    got = {r.doc_id: r for r in without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"), 5).collect()}
+    assert got[0].text == texts[0]
+    for k in range(1, 12):
+        assert got[k].text == f"story number {k} begins\nYes.\nit goes on as {k}\n}}\n}}\nReferences\nbook number {k} of many"
+
+
 def test_urls_follow_rules_and_links(spark):
     link = '<a href="https://{}/x">x</a>'
     pages = [(1, "http://Good.com/a?q", link.format("friend.org")), (2, "https://friend.org/p", None), (3, "http://bad.net/es/1", ""),
