@@ -208,6 +208,22 @@ def test_main_text_of_a_made_up_page():
     assert [html_extraction.main_text(x) for x in (None, "", "<", "a < b", "<script>x")] == ["", "", "<", "a < b", ""]
 
 
+STORY = "The old bridge was closed in spring, and the whole town had to take the ferry until the repairs were done. Nobody minded the wait."
+
+
+@pytest.mark.parametrize("page", [
+    f"<html><head><title>t</title><meta charset=utf-8><body><p>{STORY}</p></body></html>",
+    f"<html><head><title>t</title><p>{STORY}</p></html>",
+    f"<body><div class='page has-sidebar'><p>{STORY}</p></div>",
+    f"<body><div class='layout-no-sidebar'><p>{STORY}</p></div>",
+    f"<body><div class='sidebar left'><article><p>{STORY}</p></article></div>",
+    f"<body><form id=page><nav>Home</nav><div><p>{STORY}</p></div><form>Search</form></form>",
+    f"<body><form id=page><main><p>{STORY}</p></main></form>",
+])
+def test_articles_survive_open_heads_layout_names_and_page_forms(page):
+    assert html_extraction.main_text(page) == STORY
+
+
 def test_minimum_cut_is_cheapest():
     rng = random.Random(5)
     for _ in range(200):

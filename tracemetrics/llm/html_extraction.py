@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from tracemetrics.llm.tables import in_tasks
 
 #: Elements whose text is never shown, or never prose.
-UNSEEN = {"script", "style", "noscript", "template", "head", "svg", "math", "iframe", "object", "canvas", "select", "button", "textarea", "form"}
+UNSEEN = {"script", "style", "noscript", "template", "head", "svg", "math", "iframe", "object", "canvas", "select", "button", "textarea"}
+#: Elements that may stand in a head; any other one ends it, as text does.
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 #: Elements that hold boilerplate by their meaning.
 FRAME = {"nav", "footer", "aside", "menu", "dialog"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark",
@@ -32,21 +34,35 @@ BLOCKS_END_P = {"article", "aside", "blockquote", "div", "dl", "footer", "form",
 #: Names in class, id or role that mark boilerplate.
 NAMED = re.compile(r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|nav\w*|newsletter|notices?|popup|"
                    r"promo\w*|recommend\w*|related|replies|reply|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])")
+#: Names that tell of a page's layout, such as "has-sidebar", and not of the element's own text.
+_LAYOUT = re.compile(r"(?i)(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]\S*")
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 _NAMES = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 _HIDDEN = re.compile(r"(?i)\shidden(?:\s|=|$)|aria-hidden\s*=\s*.?true|display\s*:\s*none")
 _SPACE = re.compile(r"\s+")
 
 NEXT_COST, SIBLING_COST = 1.0, 0.5
+#: Cost of calling a block content inside boilerplate elements, and under a boilerplate name; long prose outweighs the latter.
+FRAME_COST, NAME_COST = 50.0, 4.0
+#: A form with most of a page's text and a block of so many characters holds the page.
+FORM_PROSE = 100
 
 
-def text_blocks(page: str) -> list[tuple[str, int, bool, float]]:
-    """Blocks in page order: text, parent element, whether markup marks it as boilerplate, share of link text."""
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # tag, number, boilerplate, unseen
-    blocks: list[tuple[str, int, bool, float]] = []
+def text_blocks(page: str) -> list[tuple[str, int, float, float]]:
+    """Blocks in page order: text, parent element, cost of its markup if it is content, share of link text.
+
+    Forms are left out, but for one around the page's article.
+    """
+    stack: list[tuple[str, int, float, bool]] = [("", 0, 0.0, False)]  # tag, number, cost, unseen
+    blocks: list[tuple[str, int, float, float]] = []
+    forms: list[list[int]] = []  # those around each block
+    around: set[int] = set()  # forms that hold an article or main element
     parts: list[str] = []
     linked, links, number, at, in_article = 0, 0, 0, 0, 0
 
+    def open_forms() -> list[int]:
+        return [x[1] for x in stack if x[0] == "form"]
+
     def close_block() -> None:
         nonlocal linked
         text = _SPACE.sub(" ", html.unescape("".join(parts))).strip() if parts else ""
@@ -54,6 +70,7 @@ def text_blocks(page: str) -> list[tuple[str, int, bool, float]]:
             holder = next(x for x in reversed(stack) if x[0] not in INLINE)
             blocks.append((text, holder[1] if holder[0] not in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6") else stack[max(0, stack.index(holder) - 1)][1],
                            stack[-1][2], min(1.0, linked / len(text))))
+            forms.append(open_forms())
         parts.clear()
         linked = 0
 
@@ -67,6 +84,8 @@ def text_blocks(page: str) -> list[tuple[str, int, bool, float]]:
     while at <= len(page):
         found = _TOKEN.search(page, at)
         chunk = page[at:found.start() if found else len(page)]
+        if stack[-1][0] == "head" and chunk.strip():
+            pop_to(len(stack) - 1)
         if chunk and not stack[-1][3]:
             parts.append(chunk)
             linked += len(chunk) if links else 0
@@ -85,6 +104,8 @@ def text_blocks(page: str) -> list[tuple[str, int, bool, float]]:
             if depth:
                 pop_to(depth)
             continue
+        if stack[-1][0] == "head" and tag not in IN_HEAD:
+            pop_to(len(stack) - 1)
         if tag in VOID:
             continue
         closes = SELF_CLOSING.get(tag, {"p"} if tag in BLOCKS_END_P else ())
@@ -93,9 +114,17 @@ def text_blocks(page: str) -> list[tuple[str, int, bool, float]]:
             pop_to(depth)
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(found[3])) if found[3] else ""
         number += 1
-        frame = tag in FRAME or (tag == "header" and not in_article) or bool(names and tag not in ("html", "body", "article", "main") and NAMED.search(names))
+        named = bool(names and NAMED.search(_LAYOUT.sub("", names)))
+        cost = stack[-1][2]
+        if tag in FRAME or (tag == "header" and not in_article):
+            cost = FRAME_COST
+        elif tag in ("article", "main"):
+            around.update(open_forms())
+            cost = 0.0 if cost == NAME_COST and not named else cost
+        elif named and tag not in ("html", "body"):
+            cost = max(cost, NAME_COST)
         unseen = stack[-1][3] or tag in UNSEEN or bool(found[3] and _HIDDEN.search(found[3]))
-        stack.append((tag, number, stack[-1][2] or frame, unseen))
+        stack.append((tag, number, cost, unseen))
         links += tag == "a"
         in_article += tag in ("article", "main")
         if tag in ("script", "style", "textarea", "noscript"):
@@ -103,16 +132,25 @@ def text_blocks(page: str) -> list[tuple[str, int, bool, float]]:
             at = end.end() if end else len(page)
             pop_to(len(stack) - 1)
     close_block()
-    return blocks
-
-
-def block_costs(block: tuple[str, int, bool, float]) -> tuple[float, float]:
+    sizes: dict[int, int] = {}
+    prose = set()
+    for block, own in zip(blocks, forms):
+        for form in own:
+            sizes[form] = sizes.get(form, 0) + len(block[0])
+            if len(block[0]) >= FORM_PROSE:
+                prose.add(form)
+    total = sum(len(block[0]) for block in blocks)
+    shown = around | {form for form in prose if 2 * sizes[form] > total}
+    return [block for block, own in zip(blocks, forms) if shown.issuperset(own)]
+
+
+def block_costs(block: tuple[str, int, float, float]) -> tuple[float, float]:
     """Cost of calling the block boilerplate and of calling it content."""
-    text, _, marked, link_share = block
-    if marked:
-        return 0.0, 50.0
+    text, _, cost, link_share = block
+    if cost == FRAME_COST:
+        return 0.0, cost
     prose = 2.0 + min(2.0, len(text) / 100) + 0.5 * (text[-1] in ".!?:;\"'»”…")
-    return prose, 6.0 * link_share + 0.5 * bool(re.match(r"(?i)(?:©|copyright\b|all rights reserved)", text))
+    return prose, cost + 6.0 * link_share + 0.5 * bool(re.match(r"(?i)(?:©|copyright\b|all rights reserved)", text))
 
 
 def minimum_cut(costs: list[tuple[float, float]], edges: list[tuple[int, int, float]]) -> list[bool]:
