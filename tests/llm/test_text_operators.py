@@ -169,6 +169,20 @@ def test_quality_counts_and_verdicts(spark, docs, empty):
     assert quality_rules.judged_quality(empty).count() == 0
 
 
+def test_prose_in_other_languages_and_source_code_are_kept(spark):
+    rng = random.Random(4)
+    # Made-up texts: shuffled words, and junk with several faults at once.
+    pick = lambda some, n: " ".join(rng.choice(some.split()) + rng.choice(["", "", "", ","]) for _ in range(n))
+    english = [pick("the of and to in stone river house view morning walked quiet garden letter window", 90) + " " + " ".join(words(60, k)) for k in range(200)]
+    junk = [" ".join(f"{w}&&&" for w in words(80, k)) for k in range(30)] + [" ".join(f"{w.upper()}QXZ!!" for w in words(80, k)) for k in range(30)]
+    clean = [pick("утром старый рыбак вышел из дома и медленно пошёл к реке где его ждала лодка под высокими деревьями возле моста", 120),
+             pick("το πρωί ο γέρος ψαράς βγήκε από σπίτι και πήγε αργά προς ποτάμι όπου τον περίμενε βάρκα κάτω δέντρα", 120),
+             "\n".join(f"int value{k} = read(input{k}, {k});\nif (value{k} > limit{k}) return fail{k};" for k in range(20))]
+    texts = english + junk + clean
+    judged = {r.doc_id: r.kept for r in quality_rules.judged_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [judged[k] for k in range(len(texts))] == [True] * 200 + [False] * 60 + [True] * 3
+
+
 def test_boilerplate_lines_stay_once(spark, empty):
     rows = [(k, f"own {k}\n Cookie notice \n\nown {k}", f"site{k % 8}") for k in range(16)] + [(20, None, "s"), (21, "Cookie notice", None), (22, "", "s")]
     rows += [(30 + k, "same site line", "one") for k in range(9)]

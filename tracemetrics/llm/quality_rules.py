@@ -58,19 +58,23 @@ def rule_votes() -> dict[str, Column]:
     """The rules over ``text_signals``: 1 good, -1 bad, 0 abstains (always for texts without words).
 
     A rule that looks for one fault abstains where it finds none, since most bad
-    texts lack most faults.
+    texts lack most faults. Missing function words are no fault: the text may be
+    in another language, or source code. ``plain_text`` holds in any language.
     """
     share = lambda part, whole: F.col(part) / F.greatest(F.col(whole), F.lit(1))
     length = share("word_chars", "n_words")
     prose = share("n_function_words", "n_words")
+    density = share("n_symbols", "word_chars")
+    capitals, marks = share("n_capitals", "word_chars") > 0.3, share("n_marks", "n_words") > 0.3
     bad_if = lambda fault: F.when(fault, -1).otherwise(0)
     rules = {
-        "function_words": F.when(prose >= 0.06, 1).when(prose < 0.02, -1).otherwise(0),
+        "function_words": F.when(prose >= 0.06, 1).otherwise(0),
+        "plain_text": F.when((density < 0.05) & ~capitals & ~marks, 1).when(density > 0.06, -1).otherwise(0),
         "symbols": bad_if(share("n_symbols", "n_words") > 0.1),
         "repeated_words": bad_if(share("n_repeat_words", "n_words") > 0.3),
         "repeated_lines": bad_if(share("n_dup_lines", "n_lines") > 0.3),
-        "capitals": bad_if(share("n_capitals", "word_chars") > 0.3),
-        "marks": bad_if(share("n_marks", "n_words") > 0.3),
+        "capitals": bad_if(capitals),
+        "marks": bad_if(marks),
         "word_length": bad_if((length < 2) | (length > 14)),
     }
     return {name: F.when(F.col("n_words") == 0, 0).otherwise(vote) for name, vote in rules.items()}
