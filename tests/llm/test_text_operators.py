@@ -154,6 +154,16 @@ def test_separator_scan_stitches_blocks(spark, workdir, block):
                    ("d", 0, 0, 2, True), ("d", 1, 2, 1, False)]
 
 
+def test_separator_scan_reads_files_over_two_gigabytes(spark, workdir):
+    ends = [4, (1 << 30) + 5]
+    with open(f"{workdir}/large 100%.ids", "wb") as file:  # sparse: takes no room on disk
+        for end in ends:
+            file.seek(2 * end)
+            file.write(b"\x07\x00")
+    got = sorted((r.document, r.start, r.n_tokens, r.closed) for r in document_token_counts(spark, workdir, 7).collect())
+    assert got == [(0, 0, 5, True), (1, 5, (1 << 30) + 1, True)]
+
+
 def test_quality_counts_and_verdicts(spark, docs, empty):
     rows = {r.doc_id: r for r in quality_rules.text_signals(docs).collect()}
     for i, text in enumerate(odd_texts()):
