@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, tables_dir) and returns the documents that it
 keeps; the last returns the pieces of packed sequences. Every stage's result is
-written as Parquet and read again by the next.
+written as Parquet and read again by the next. Every row is judged by itself:
+ids may be missing or repeat.
 """
 
 from __future__ import annotations
@@ -17,30 +18,44 @@ from tracemetrics.llm.line_spread import without_boilerplate
 from tracemetrics.llm.near_duplicates import near_duplicates
 from tracemetrics.llm.packing import packed_sequences, piece_digests
 from tracemetrics.llm.quality_rules import judged_quality
-from tracemetrics.llm.tables import table
+from tracemetrics.llm.tables import table, written
 from tracemetrics.session import checkpoint_root
 
 
+#: Column with a key of each row's own.
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` as a written table with the column ROW, which rises with doc_id; rows without an id come last."""
+    return written(docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")).withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the weakly supervised quality rules keep."""
-    return docs.join(judged_quality(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    rows = _numbered(docs)
+    kept = judged_quality(rows, id_col=ROW).where("kept").select(F.col("doc_id").alias(ROW))
+    return rows.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the lines that many sites share; those left without a word go."""
-    cleaned = without_boilerplate(docs).where(F.col("text").rlike(r"\S"))
+    cleaned = without_boilerplate(_numbered(docs), id_col=ROW).where(F.col("text").rlike(r"\S"))
     return cleaned.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return docs.join(near_duplicates(docs, threshold=0.8).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    rows = _numbered(docs)
+    kept = near_duplicates(rows, threshold=0.8, id_col=ROW).where("kept").select(F.col("doc_id").alias(ROW))
+    return rows.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no ten consecutive words of a benchmark item."""
-    found = benchmark_overlap(docs, table(spark, tables_dir, "benchmark")).where(F.size("spans") > 0)
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    found = benchmark_overlap(rows, table(spark, tables_dir, "benchmark"), id_col=ROW).where(F.size("spans") > 0)
+    return rows.join(found.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
