@@ -26,7 +26,8 @@ UNIT_SUFFIXES = {"By": "_bytes", "ms": "_milliseconds", "s": "_seconds"}
 HOUR_NS = 3_600_000_000_000
 
 
-def _temporality(text: Column) -> Column:
+def temporality(text: Column) -> Column:
+    """'delta' or 'cumulative' for an OTLP aggregation temporality, given by number or name."""
     return (F.when(text.isin("1", "AGGREGATION_TEMPORALITY_DELTA"), F.lit("delta"))
             .when(text.isin("2", "AGGREGATION_TEMPORALITY_CUMULATIVE"), F.lit("cumulative")))
 
@@ -65,7 +66,7 @@ def decode_metrics(records: DataFrame):
         "kafka_partition", "kafka_offset", "kafka_timestamp", "metric_index",
         F.col("x.svc").alias("service_name"), F.col("x.inst").alias("instance_id"),
         m["name"].alias("metric_name"), m["unit"].alias("unit"), mtype.alias("metric_type"),
-        _temporality(F.coalesce(m["sum"]["aggregationTemporality"], m["histogram"]["aggregationTemporality"])).alias(
+        temporality(F.coalesce(m["sum"]["aggregationTemporality"], m["histogram"]["aggregationTemporality"])).alias(
             "temporality"),
         F.when(m["sum"].isNotNull(), F.coalesce(F.lower(m["sum"]["isMonotonic"]) == F.lit("true"), F.lit(False))).alias("is_monotonic"),
         F.when(mtype == F.lit("exponential_histogram"),

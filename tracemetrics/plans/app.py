@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tracemetrics.operators import app_metrics as am
+from tracemetrics.operators import exponential_histograms as eh
 from tracemetrics.operators import prometheus, remote_write
 from tracemetrics.plans import spans as span_plans
+from tracemetrics.session import checkpoint_root
 from tracemetrics.sources import tables
 
 
@@ -39,6 +43,20 @@ def instance_restarts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return am.instance_restarts(points(spark, tables_dir))
 
 
+def exponential_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exponential histograms of both metric topics, merged per service, metric and five minutes.
+
+    Every record is parsed once, into a table of points below the session's
+    checkpoint folder; what could not be used lies beside it in ``rejects``.
+    """
+    base = f"{checkpoint_root(spark)}/exponential-histograms-{uuid.uuid4().hex}"
+    records = tables.metric_records(spark, tables_dir).unionByName(tables.read_table(spark, tables_dir, "rpc_metric_batches"))
+    eh.decode_points(records).write.parquet(f"{base}/points")
+    points = spark.read.parquet(f"{base}/points")
+    points.where("reason is not null").select("kafka_partition", "kafka_offset", "metric_name", "reason").write.parquet(f"{base}/rejects")
+    return eh.merged_histograms(points.where("reason is null"))
+
+
 def metrics_fanin(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prometheus.metrics_fanin(span_plans.span_metrics_series(spark, tables_dir),
                                     am.app_metrics_samples(points(spark, tables_dir)))

@@ -11,6 +11,7 @@ from tracemetrics import schemas
 TABLE_SCHEMAS = {
     "trace_batches": schemas.RECORDS,
     "metric_batches": schemas.RECORDS,
+    "rpc_metric_batches": schemas.RECORDS,
     "spans": schemas.SPANS,
     "stored_samples": schemas.STORED_SAMPLES,
     "events": schemas.EVENTS,
