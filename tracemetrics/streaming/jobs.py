@@ -70,7 +70,11 @@ def _replay(spark: SparkSession, tables_dir: str, table: str, schema=None) -> Da
 
 
 def _folder(spark: SparkSession, job: str, tables_dir: str) -> str:
-    return job_folder(spark, job, os.path.abspath(tables_dir))
+    """The folder of one replay. A table file that was replaced is other input and starts anew; a folder of part files may grow."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = sorted(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in fs.listStatus(path) if f.isFile())
+    return job_folder(spark, job, os.path.abspath(tables_dir), *files)
 
 
 # --- request metrics on arrival time -------------------------------------------------
