@@ -19,7 +19,7 @@ from tracemetrics.session import checkpoint_root
 ANCESTRY_COLUMNS = ["trace_id", "span_id", "top_span_id", "depth", "top_is_root"]
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def cut(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Store a round's state as a table in the shared checkpoint folder and go on from there.
 
     A reread table starts with a fresh plan, whereas ``checkpoint()`` carries the
@@ -28,7 +28,8 @@ def _cut(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/graph-{uuid.uuid4().hex}"
     # Unions and broadcast joins keep all their input partitions; without a bound they double every round.
-    df.coalesce(int(spark.conf.get("spark.sql.shuffle.partitions"))).write.parquet(path)
+    writer = df.coalesce(int(spark.conf.get("spark.sql.shuffle.partitions"))).write
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -57,7 +58,7 @@ def walk_to_top(nodes: DataFrame) -> DataFrame:
         (~found).alias("done"),
         F.when(~found, F.col("parent_span_id") == F.lit("")).alias("root"), *bounds,
     )
-    state = _cut(state)
+    state = cut(state)
     while True:  # distances double, so every chain or cycle is settled after log2(spans) rounds
         pending = state.where(~F.col("done") & (F.col("dist") < F.col("_n")))
         if pending.isEmpty():
@@ -70,7 +71,7 @@ def walk_to_top(nodes: DataFrame) -> DataFrame:
             "trace_id", "span_id", "_n", F.col("t_anc").alias("anc"),
             (F.col("dist") + F.col("t_dist")).alias("dist"), F.col("t_done").alias("done"),
             F.col("t_root").alias("root"), *[narrow(c, f"t_{c}").alias(c) for c, narrow in bounds.items()])
-        state = _cut(settled.unionByName(jumped))
+        state = cut(settled.unionByName(jumped))
     done = F.col("done")
     return state.select(
         "trace_id", "span_id",
@@ -94,8 +95,8 @@ def downstream_closure(edges: DataFrame) -> DataFrame:
     the previous round by one edge and keeps the pairs not reached before.
     """
     e = edges.select(F.col("client_service").alias("service"), F.col("server_service").alias("next")).distinct()
-    e = _cut(e)
-    reach = _cut(e.select("service", F.col("next").alias("downstream"), F.lit(1).alias("hops")))
+    e = cut(e)
+    reach = cut(e.select("service", F.col("next").alias("downstream"), F.lit(1).alias("hops")))
     frontier = reach
     hops = 1
     while True:
@@ -104,10 +105,10 @@ def downstream_closure(edges: DataFrame) -> DataFrame:
         step = frontier.join(edge, F.col("downstream") == F.col("_via")).select(
             "service", F.col("_to").alias("downstream")).distinct()
         fresh = step.join(reach, ["service", "downstream"], "left_anti").withColumn("hops", F.lit(hops))
-        fresh = _cut(fresh)
+        fresh = cut(fresh)
         if fresh.isEmpty():
             break
-        reach = _cut(reach.unionByName(fresh))
+        reach = cut(reach.unionByName(fresh))
         frontier = fresh
     return reach
 
@@ -128,7 +129,7 @@ def _waited_for(children: DataFrame) -> DataFrame:
     ended = F.last(F.when(F.col("starts") == 0, F.col("span_id")), ignorenulls=True).over(so_far)
     previous = events.withColumn("previous", ended).where(F.col("starts") == 1)
     last = children.groupBy("trace_id", "parent_span_id").agg(F.max_by("span_id", F.struct("hi", "span_id")).alias("_last"))
-    state = _cut(previous.join(last, ["trace_id", "parent_span_id"]).select(
+    state = cut(previous.join(last, ["trace_id", "parent_span_id"]).select(
         "trace_id", "span_id", "previous", (F.col("span_id") == F.col("_last")).alias("waited")))
     while True:
         reached = state.where(F.col("waited") & F.col("previous").isNotNull()).select(
@@ -136,7 +137,7 @@ def _waited_for(children: DataFrame) -> DataFrame:
         if reached.isEmpty():
             return state.where("waited").select("trace_id", "span_id")
         jump = state.select("trace_id", F.col("span_id").alias("previous"), F.col("previous").alias("_next"))
-        state = _cut(state.join(reached.distinct(), ["trace_id", "span_id"], "left").join(
+        state = cut(state.join(reached.distinct(), ["trace_id", "span_id"], "left").join(
             jump, ["trace_id", "previous"], "left").select(
             "trace_id", "span_id", F.col("_next").alias("previous"),
             (F.col("waited") | F.col("_reached").isNotNull()).alias("waited")))
@@ -159,7 +160,7 @@ def critical_path(spans: DataFrame) -> DataFrame:
     roots = base.where(F.col("parent_span_id") == F.lit("")).groupBy("trace_id").agg(
         F.min_by(F.struct(F.col("span_id").alias("top_span_id"), (F.col("hi") - F.col("lo")).alias("trace_ns")),
                  F.struct("lo", "span_id")).alias("root")).select("trace_id", "root.*")
-    inside = _cut(clipped.join(roots, ["trace_id", "top_span_id"]).join(base.drop("lo", "hi"), ["trace_id", "span_id"])
+    inside = cut(clipped.join(roots, ["trace_id", "top_span_id"]).join(base.drop("lo", "hi"), ["trace_id", "span_id"])
                   .select("trace_id", "span_id", "parent_span_id", "service_name", "lo", "hi", "trace_ns"))
     waited = _waited_for(inside.where(parent.isNotNull())).withColumn("_waited", F.lit(True))
     nodes = inside.join(waited, ["trace_id", "span_id"], "left").withColumn("link", F.when(F.col("_waited"), parent))
@@ -209,7 +210,7 @@ def flame_graph(spans: DataFrame) -> DataFrame:
     """
     timed = (F.col("start_ns") != 0) & (F.col("end_ns") > F.col("start_ns"))
     in_tree = span_ancestry(spans).where(F.col("depth").isNotNull()).select("trace_id", "span_id")
-    nodes = _cut(spans.join(in_tree, ["trace_id", "span_id"]).select(
+    nodes = cut(spans.join(in_tree, ["trace_id", "span_id"]).select(
         "trace_id", "span_id", "parent_span_id", F.when(timed, F.col("start_ns")).alias("lo"), F.when(timed, F.col("end_ns")).alias("hi"),
         F.array(F.struct("service_name", "name")).alias("path")))
     link = F.when(F.col("parent_span_id") != F.lit(""), F.col("parent_span_id"))

@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tracemetrics.operators import approx, graph, prometheus, reports, spans as sp, temporality, traces
+from tracemetrics.operators import approx, graph, prometheus, reports, shapes, spans as sp, temporality, traces
 from tracemetrics.session import checkpoint_root
 from tracemetrics.sources import tables
 
@@ -95,6 +95,11 @@ def span_ancestry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.span_ancestry(_dedup(spark, tables_dir))
 
 
+def trace_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which request flows exist, and how common, failing and slow each is."""
+    return shapes.trace_shapes(_dedup(spark, tables_dir))
+
+
 def service_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traces.service_graph(_dedup(spark, tables_dir))
 
