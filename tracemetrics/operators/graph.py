@@ -113,6 +113,24 @@ def downstream_closure(edges: DataFrame) -> DataFrame:
     return reach
 
 
+def connected_groups(pairs: DataFrame) -> DataFrame:
+    """The smallest node that each node of undirected ``pairs`` (two columns) is joined to, directly or through others: (node, group).
+
+    Every round a node takes the smallest group among its own and its
+    neighbours', and then the group of that group, so long chains close quickly.
+    """
+    a, b = pairs.columns
+    edges = cut(pairs.select(F.col(a).alias("node"), F.col(b).alias("other")).union(pairs.select(b, a)).distinct())
+    groups = cut(edges.groupBy("node").agg(F.min("other").alias("other")).select("node", F.least("node", "other").alias("group")))
+    while True:
+        near = edges.join(groups.select(F.col("node").alias("other"), "group"), "other").groupBy("node").agg(F.min("group").alias("near"))
+        found = cut(groups.join(near, "node").select("node", F.col("group").alias("before"), F.least("group", "near").alias("group")))
+        if found.where("group <> before").isEmpty():
+            return groups
+        target = found.select(F.col("node").alias("group"), F.col("group").alias("_next"))
+        groups = cut(found.join(target, "group").select("node", F.col("_next").alias("group")))
+
+
 def _waited_for(children: DataFrame) -> DataFrame:
     """The children that their parent waited for, walking back from its end.
 

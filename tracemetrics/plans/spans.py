@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tracemetrics.operators import approx, graph, prometheus, reports, shapes, spans as sp, temporality, traces
+from tracemetrics.operators import approx, clocks, graph, prometheus, reports, shapes, spans as sp, temporality, traces
 from tracemetrics.session import checkpoint_root
 from tracemetrics.sources import tables
 
@@ -100,6 +100,11 @@ def trace_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shapes.trace_shapes(_dedup(spark, tables_dir))
 
 
+def host_clock_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each host's clock is off, from the calls between hosts."""
+    return clocks.clock_offsets(clocks.host_calls(tables.read_table(spark, tables_dir, "host_spans")))
+
+
 def service_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traces.service_graph(_dedup(spark, tables_dir))
 

@@ -65,6 +65,19 @@ SPANS = T.StructType([
     T.StructField("ingested_at", T.TimestampType()),
 ])
 
+HOST_SPANS = T.StructType([
+    T.StructField("trace_id", S),
+    T.StructField("span_id", S),
+    T.StructField("parent_span_id", S),
+    T.StructField("name", S),
+    T.StructField("kind", I),
+    T.StructField("start_ns", L),
+    T.StructField("end_ns", L),
+    T.StructField("service_name", S),
+    T.StructField("host_name", S),
+    T.StructField("ingested_at", T.TimestampType()),
+])
+
 STORED_SAMPLES = T.StructType([
     T.StructField("metric", S),
     T.StructField("labels", T.ArrayType(T.StructType([T.StructField("name", S), T.StructField("value", S)]))),

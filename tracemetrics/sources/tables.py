@@ -13,6 +13,7 @@ TABLE_SCHEMAS = {
     "metric_batches": schemas.RECORDS,
     "rpc_metric_batches": schemas.RECORDS,
     "spans": schemas.SPANS,
+    "host_spans": schemas.HOST_SPANS,
     "stored_samples": schemas.STORED_SAMPLES,
     "events": schemas.EVENTS,
 }
