@@ -1,7 +1,11 @@
+import email
+import io
 import os
 import struct
+import urllib.request
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
@@ -146,3 +150,24 @@ def test_delivery_retries_and_records(spark, workdir):
         assert r.attempts == 2
         assert (r.status == 204) == r.delivered
         assert r.error in (None, "rejected")
+
+
+@pytest.mark.parametrize("status", [301, 302, 303, 307, 308])
+def test_a_redirect_is_no_delivery(spark, monkeypatch, status):
+    sent = []
+
+    def answer(self, request):  # stands in for the network: a made-up store that has moved
+        sent.append((request.get_method(), request.data))
+        headers = email.message_from_string("Location: http://metrics.invalid/elsewhere\n\n")
+        return urllib.response.addinfourl(io.BytesIO(b""), headers, request.full_url, status) if len(sent) == 1 else urllib.response.addinfourl(
+            io.BytesIO(b""), email.message_from_string(""), request.full_url, 200)
+    monkeypatch.setattr(urllib.request.HTTPHandler, "http_open", answer)
+    monkeypatch.setattr(urllib.response.addinfourl, "msg", "", raising=False)
+    assert rw.http_transport("http://metrics.invalid/api/v1/push", b"body", {}) == status and sent == [("POST", b"body")]
+
+    requests = spark.createDataFrame([(0, 0, b"body")], "partition_id int, seq int, body binary")
+    answers = lambda url, body, headers, left=[status, 204]: left.pop(0)  # the store answers again at its old place
+    row = rw.deliver(requests, "http://metrics.invalid", answers, backoff_s=0.0).first()
+    assert (row.status, row.attempts, row.delivered) == (204, 2, True)
+    with pytest.raises(Exception, match="not delivered"):
+        rw.deliver(requests, "http://metrics.invalid", lambda *_: status, max_attempts=2, backoff_s=0.0).collect()

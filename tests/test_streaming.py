@@ -4,7 +4,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from tests.builders import doc, resource, span
+from tests.builders import doc, records, resource, span
 from tests.conftest import data_root
 from tracemetrics import schemas
 from tracemetrics.operators import decode as dec
@@ -135,3 +135,15 @@ def test_trace_fanout_lands_and_folds_once(spark, workdir):
     totals = spark.read.parquet(os.path.join(metrics, "totals"))
     assert totals.count() > 0
     assert totals.where(F.col("service_name") == "UNKNOWN").count() == 0
+    assert {"span_date", "batch_id"} <= set(spark.read.parquet(os.path.join(landing, "spans")).columns)
+
+
+def test_trace_fanout_counts_a_service_named_unknown(spark, workdir):
+    spans = lambda service: resource(service, [span(traceId="t", spanId=str(service))])
+    later = doc(spans("closes the window"))
+    records(spark, [doc(spans("UNKNOWN"), spans(None), spans("")), later], step_s=120).write.parquet(f"{workdir}/topic")
+    stream = read_records_stream(spark, path=f"{workdir}/topic")
+    jobs.start_trace_fanout(stream, f"{workdir}/landing", f"{workdir}/metrics", "availableNow").awaitTermination()
+    totals = spark.read.parquet(f"{workdir}/metrics/totals")
+    assert {r.service_name for r in totals.collect()} == {"UNKNOWN", ""}
+    assert jobs.landed_spans(spark, f"{workdir}/landing/spans").count() == 4

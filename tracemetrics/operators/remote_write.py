@@ -199,11 +199,18 @@ def write_requests(samples: DataFrame, num_partitions: int | None = None, batch_
 
 # --- delivery ---
 
+class _StayHere(urllib.request.HTTPRedirectHandler):
+    """Reports a redirect as the answer: following it would turn the POST into a GET without the samples."""
+
+    def redirect_request(self, *args, **kwargs) -> None:
+        return None
+
+
 def http_transport(url: str, body: bytes, headers: dict[str, str], timeout: float = 30.0) -> int:
-    """POST one request; returns the HTTP status (0 when the connection failed)."""
+    """POST one request; returns the HTTP status (0 when the connection failed). Redirects are not followed."""
     req = urllib.request.Request(url, data=body, headers=headers, method="POST")
     try:
-        with urllib.request.urlopen(req, timeout=timeout) as resp:
+        with urllib.request.build_opener(_StayHere).open(req, timeout=timeout) as resp:
             return resp.status
     except urllib.error.HTTPError as e:
         return e.code
@@ -227,7 +234,9 @@ def _deliver_partition(url: str, transport: Callable, max_attempts: int, backoff
                 while True:
                     attempts += 1
                     status = transport(url, bytes(body), HEADERS)
-                    retry = status == 0 or status == 429 or status >= 500
+                    # Only 2xx means delivered, and only 4xx that the store will never take it.
+                    ok = 200 <= status < 300
+                    retry = not ok and (status == 429 or not 400 <= status < 500)
                     if not retry or attempts >= max_attempts:
                         break
                     time.sleep(backoff_s * (2 ** (attempts - 1)))
@@ -235,7 +244,6 @@ def _deliver_partition(url: str, transport: Callable, max_attempts: int, backoff
                     # The task fails and Spark runs it again from its first request: nothing
                     # later of this partition is sent before this request has arrived.
                     raise RuntimeError(f"request {seq} of partition {pid} not delivered after {attempts} attempts (status {status})")
-                ok = 200 <= status < 300
                 err = None if ok else "rejected"
                 rows.append((int(pid), int(seq), int(status), attempts, ok, err) + ((body,) if keep_body else ()))
             yield pd.DataFrame(rows, columns=["partition_id", "seq", "status", "attempts", "delivered", "error"]
@@ -247,8 +255,8 @@ def deliver(requests: DataFrame, url: str, transport: Callable | None = None, ma
             backoff_s: float = 0.5, keep_body: bool = False) -> DataFrame:
     """Send each partition's requests in ``seq`` order; one outcome row per request.
 
-    The outcome table records what was delivered and what a 4xx rejected (not
-    retried). A request that still fails after ``max_attempts`` fails its task,
+    The outcome table records what was delivered (2xx) and what a 4xx rejected (not
+    retried). Any other answer, a redirect included, is tried again. A request that still fails after ``max_attempts`` fails its task,
     which Spark retries; delivery is at least once.
     ``requests`` must come straight from ``write_requests`` (same partitioning,
     ``seq`` order within each partition). ``keep_body`` adds each request's body,

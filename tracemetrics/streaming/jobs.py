@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tracemetrics import schemas
+from tracemetrics.functions.attributes import attribute_int_or_string
 from tracemetrics.functions.timefn import utc_date, utc_date_ns
 from tracemetrics.operators import app_metrics as am
 from tracemetrics.operators import decode as dec
@@ -115,6 +116,13 @@ LANDED_SCHEMA = ("kafka_partition int, kafka_offset long, span_index int, trace_
                  "span_date date, batch_id long")
 
 
+def _land(decoded: dec.Decoded, out: str, quarantine: str, batch_id: int) -> None:
+    landed = decoded.spans.withColumn("span_date", utc_date_ns("end_ns")).select(*LANDED_COLUMNS, F.lit(batch_id).alias("batch_id"))
+    (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("span_date", "batch_id")
+     .parquet(out))
+    decoded.rejects.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+
+
 def start_span_landing(records: DataFrame, out: str, quarantine: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Land every decoded span in a folder partitioned by span_date; rejects go to quarantine.
 
@@ -125,10 +133,7 @@ def start_span_landing(records: DataFrame, out: str, quarantine: str, checkpoint
         decoded = dec.decode_traces(batch)
         items = decoded.items.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            landed = decoded.spans.withColumn("span_date", utc_date_ns("end_ns")).select(*LANDED_COLUMNS, F.lit(batch_id).alias("batch_id"))
-            (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("span_date", "batch_id")
-             .parquet(out))
-            decoded.rejects.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+            _land(decoded, out, quarantine, batch_id)
         finally:
             items.unpersist()
     return _writer(records, checkpoint, trigger).foreachBatch(land).start()
@@ -455,11 +460,10 @@ def _fanout_batches(landing: str, metrics_base: str, ttl: int, watermark_s: int)
         decoded = dec.decode_traces(records, full=True, extra=True)
         items, spans = decoded.items.persist(StorageLevel.MEMORY_AND_DISK), decoded.spans
         try:
-            landed = spans.withColumn("span_date", utc_date_ns("end_ns")).select(*LANDED_COLUMNS)
-            landed.write.mode("overwrite").parquet(f"{landing}/spans/batch_id={batch_id}")
-            decoded.rejects.write.mode("overwrite").parquet(f"{landing}/quarantine/batch_id={batch_id}")
-            # The collector path counts a span when it arrives, under its resource's service.
-            arriving = spans.where(F.col("service_name") != F.lit("UNKNOWN")).select(
+            _land(decoded, f"{landing}/spans", f"{landing}/quarantine", batch_id)
+            # The collector path counts a span when it arrives, under its resource's service. The decoder
+            # says UNKNOWN where there is none; a service may really have that name.
+            arriving = spans.where(attribute_int_or_string("resource_attributes", "service.name").isNotNull()).select(
                 "trace_id", "span_id", "parent_span_id", "name", "kind", "start_ns", "end_ns",
                 "service_name", "resource_attributes", "attributes", F.col(ARRIVAL).alias("ingested_at"))
             fold(arriving, batch_id)
@@ -472,8 +476,8 @@ def start_trace_fanout(records: DataFrame, landing: str, metrics_base: str, trig
                        ttl: int = 20, watermark_s: int = 60) -> StreamingQuery:
     """Decode each micro-batch of trace records once and feed both consumers.
 
-    The decoded spans are landed (and bad input quarantined) in folders named by
-    batch id, and folded into cumulative span metrics on arrival time, whose
+    The decoded spans are landed by date (and bad input quarantined) like those of
+    ``start_span_landing``, and folded into cumulative span metrics on arrival time, whose
     snapshot is versioned by the same batch id. Retried batches overwrite their
     own landing folders and are skipped by the fold.
     """
