@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracemetrics.llm.tables import in_tasks
+from tracemetrics.llm.tables import in_tasks, written
 from tracemetrics.llm.textbytes import ALPHANUMERIC, slices, text_buffer, window_hashes, words
 
 #: Bytes of item text broadcast at once; a larger benchmark is scanned in several passes.
@@ -93,23 +94,24 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, i
     document: doc_id, n_words, spans (word positions covered by any item,
     merged, end excluded) and items (ids found, sorted). Null texts have no
     words, items without words never match, an empty benchmark leaves every
-    document clean, and repeated items each report their own id. Document ids
-    should be unique when the benchmark exceeds one block.
+    document clean, and repeated items each report their own id. Rows with null or
+    repeated ids are judged one by one.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).cast("string").alias("text")).where("item is not null")
     parts = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
-    passes = []
+    # Several blocks each judge every document; a key of its own brings a row's results together again.
+    keyed = written(docs.withColumn("row", F.monotonically_increasing_id()), "documents") if parts > 1 else docs.withColumn("row", F.col("doc_id"))
+    texts, passes = keyed.select(F.col("row").alias("doc_id"), "text"), []
     for part in range(parts):
         block = items.where(F.pmod(F.xxhash64("item"), F.lit(parts)) == part).collect()
-        passes.append(in_tasks(docs, _scan(spark.sparkContext.broadcast(item_windows([tuple(r) for r in block], window))), _HITS))
+        passes.append(in_tasks(texts, _scan(spark.sparkContext.broadcast(item_windows([tuple(r) for r in block], window))), _HITS))
     if parts > 1:
-        every = passes[0]
-        for more in passes[1:]:
-            every = every.union(more)
-        passes = [every.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
-                                              F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))]
+        every = reduce(DataFrame.union, passes).withColumnRenamed("doc_id", "row").groupBy("row").agg(
+            F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+        passes = [keyed.select("row", "doc_id").join(every, "row").drop("row")]
     return passes[0].withColumn("spans", merged_spans("spans"))
 
 

@@ -18,7 +18,8 @@ from tracemetrics.llm.tables import written
 
 DAMPING = 0.85
 TOLERANCE = 1e-6
-MOST_STEPS = 30
+#: Steps whose scores are added up in one go.
+STEPS_AT_ONCE = 25
 
 Rule = tuple[str, str]  # "host/path" and "allow" or "block"
 
@@ -64,13 +65,14 @@ def _walk(links: DataFrame, seeds: DataFrame, source: str, target: str) -> DataF
                     .select("source", "target", (F.lit(DAMPING) / F.col("degree")).alias("share")), "steps")
     start = seeds.where("seed > 0").select("host", F.col("seed").alias("score"))
     total = moving = written(start, "walk")
-    for _ in range(MOST_STEPS):
-        # Only what moved in the last step moves on; the sum over all steps is the PageRank.
+    step = 0
+    # Only what moved in the last step moves on, less by the damping each time; the sum over all steps is the PageRank.
+    while (moving.agg(F.max("score")).first()[0] or 0) >= TOLERANCE:
         moving = written(moving.join(steps, F.col("host") == F.col("source")).groupBy(F.col("target").alias("host"))
                          .agg(F.sum(F.col("score") * F.col("share")).alias("score")), "walk")
-        if (moving.agg(F.max("score")).first()[0] or 0) < TOLERANCE:
-            break
-        total = total.union(moving)
+        total, step = total.union(moving), step + 1
+        if step % STEPS_AT_ONCE == 0:
+            total = written(total.groupBy("host").agg(F.sum("score").alias("score")), "walk")
     return total.groupBy("host").agg(F.sum("score").alias("score"))
 
 
@@ -81,7 +83,7 @@ def judged_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", ur
     The longest fitting rule decides. Without one, the url is blocked if its
     host's distrust exceeds its trust by ``threshold``, and allowed otherwise, so a host that no seed reaches is allowed. Null urls and urls
     without ``://`` have an empty host and path and are allowed; rows repeat as
-    given; null html has no links.
+    given; null html has no links. An empty table gives an empty table.
     """
     host = host_of(F.col(url_col))
     named = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path_of(F.col(url_col)).alias("path"))
