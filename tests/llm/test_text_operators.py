@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +17,8 @@ from tracemetrics.llm.line_spread import without_boilerplate
 from tracemetrics.llm.packing import packed_sequences
 from tracemetrics.llm.separator_scan import document_token_counts
 from tracemetrics.llm.tables import connected_components
+from tracemetrics.llm.textbytes import text_buffer
+from tracemetrics.llm.tokens import Encoder, tokenizer_file
 from tracemetrics.llm.url_filter import judged_urls
 
 # The clashing column names are on purpose: operators must not trip over them.
@@ -128,6 +131,23 @@ def test_packing_keeps_every_token_once_without_padding(docs, empty):
     assert packed_sequences(empty).count() == 0
 
 
+def test_every_id_equals_the_tokenizers():
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file()
+    tokenizer = Tokenizer.from_file(path)
+    rng = random.Random(8)
+    parts = ["a", "b", "don't", "'s", "'", "''", "'LL", "ß", "é", "×", "÷", "Ω", "日本", "7", "42", "½", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\u00a0", "\u2003",
+             "\u3000", "\u0085", "\x00", "\x1c", "\x7f", "-", "(", "!?", "%", "—", "…", "😀", "e\u0301", "<|endoftext|>", "<|endof", "text|>", "<|", "|>"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(30))) for _ in range(20_000)] + ["a <|endoftext|> b", "<|endoftext|>" * 3, "<|endof", "text|>"]
+    for k in range(0, len(texts), 4000):
+        data, offsets = text_buffer(pa.array(texts[k:k + 4000]))
+        ids, counts = Encoder.of(path).encode(data, offsets)
+        expected = [e.ids for e in tokenizer.encode_batch(texts[k:k + 4000], add_special_tokens=False)]
+        wrong = [t for t, own, e in zip(texts[k:], np.split(ids, np.cumsum(counts)[:-1]), expected) if own.tolist() != e]
+        assert not wrong, wrong[:3]
+
+
 def test_token_files_round_trip(spark, docs, empty, workdir):
     token_files.write_token_files(docs, f"{workdir}/tokens")
     rows = sorted(token_files.read_token_files(spark, f"{workdir}/tokens").collect(), key=lambda r: r.doc_id)
@@ -287,3 +307,64 @@ def test_language_model_beats_unigrams_on_held_out_texts(spark, docs, empty):
     odd = {r.doc_id: r for r in hidden_markov.scored_texts(docs).collect()}
     assert len(odd) == len(odd_texts()) and odd[3].n_tokens == odd[4].n_tokens == 1 and all(r.score < 0 for r in odd.values())
     assert hidden_markov.scored_texts(empty).count() == 0
+
+
+COMMENT = "I have read this twice now, and I still think that the author is wrong about the bridge, as my own trip there last May showed. " * 2
+
+
+@pytest.mark.parametrize("around", ["<div class='comments'>{}</div>", "<section id=comments><article class=comment-body><p>{}</p></article></section>",
+                                    "<div class='sidebar'><p>{}</p></div>", "<div class=cookie-notice>{}</div>", "<div class='advert'>{}</div>", "<aside>{}</aside>",
+                                    "<form><h1>Write to us</h1><p>{}</p></form>", "<div class=newsletter><p>{}</p></div>"])
+def test_long_boilerplate_goes(around):
+    for page in ("<body><article><h1>Bridge</h1><p>{1}</p></article>{0}", "<body>{0}<div><p>{1}</p></div>", "<body><main><p>{1}</p>{0}</main>"):
+        text = html_extraction.main_text(page.format(around.format(COMMENT), STORY))
+        assert STORY in text and COMMENT[:40] not in text
+    assert html_extraction.main_text(f"<body>{around.format(COMMENT)}</body>") == ""
+
+
+@pytest.mark.parametrize("page", ["<p data-x=it's>{}</p><p>It's late.</p>", "<p title='a>b' x=\"c>d\">{}</p><p>It's late.</p>", "<p>{}</p><!-- <p>no --><p>It's late.</p>",
+                                  "<div class='menu-page'><h1></h1><p>{}</p><p>It's late.</p></div>", "<div id=comments-on><main><p>{}</p><p>It's late.</p></main></div>"])
+def test_stray_quotes_and_wrappers_lose_nothing(page):
+    assert html_extraction.main_text(page.format(STORY)) == f"{STORY}\n\nIt's late."
+
+
+def test_formulas_stay():
+    assert html_extraction.main_text(f"<p>{STORY} <math><mi>a</mi><mo>=</mo><mn>2</mn></math></p>") == f"{STORY} a=2"
+
+
+def test_neighbours_decide_about_a_line_of_links():
+    line = "<p><a href=/x>The second part of this story</a></p>"
+    blocks = html_extraction.text_blocks(f"<body><div><p>{STORY}</p>{line}<p>{STORY}</p></div>")
+    alone = [boilerplate > content for boilerplate, content in map(html_extraction.block_costs, blocks)]
+    assert alone == [True, False, True]
+    assert html_extraction.main_text(f"<body><div><p>{STORY}</p>{line}<p>{STORY}</p></div>").count("second part") == 1
+    assert html_extraction.main_text(f"<body>{line}") == ""
+
+
+def test_weights_follow_pages_that_mark_their_parts(spark):
+    page = "<nav><p>Read all our stories of today here</p></nav><article>" + f"<p>{STORY}</p>" * 3 + "</article>"
+    pages = spark.createDataFrame([(k, "u", page + str(k)) for k in range(300)] + [(None, None, None)], "page_id long, url string, html string")
+    weights = html_extraction.learned_weights(pages)
+    menu = html_extraction.Block("Read all our stories of today here", 0, 0.0, None)
+    costs = [html_extraction.block_costs(menu, w) for w in (html_extraction.WEIGHTS, weights)]
+    assert costs[0][0] > costs[0][1] and costs[1][0] < costs[0][0]
+    assert html_extraction.learned_weights(pages.limit(0)) == html_extraction.WEIGHTS and html_extraction.extracted_pages(pages.limit(0)).count() == 0
+
+
+def test_trust_walks_on_until_nothing_moves(spark):
+    page = lambda k, host, to: (k, f"http://{host}/", f'<a href="http://{to}/">')
+    chain = [page(k, f"h{k}.org", f"h{k + 1}.org") for k in range(60)] + [page(100, "a.com", "b.org"), page(101, "b.org", "a.com")]
+    got = {r.host: r.trust for r in judged_urls(spark.createDataFrame(chain, "page_id long, url string, html string"), [("h0.org/", "allow"), ("com/", "allow")]).collect()}
+    assert all(abs(got[f"h{k}.org"] - 0.85 ** k) < 1e-9 for k in range(60))
+    assert abs(got["a.com"] - 1 / (1 - 0.85 ** 2)) < 1e-5  # its trust comes back by two links each time
+
+
+def test_blocks_of_items_judge_rows_one_by_one(spark, monkeypatch):
+    from tracemetrics.llm import decontamination
+
+    items = [(k, " ".join(words(12, 100 + k))) for k in range(20)]
+    docs = [(7, items[3][1]), (7, items[4][1]), (None, "clean"), (None, items[3][1] + " and " + items[9][1]), (8, None)]
+    report = lambda: sorted(map(repr, overlap_report(benchmark_overlap(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))).collect()))
+    whole = report()
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 300)
+    assert report() == whole and len(whole) == 5

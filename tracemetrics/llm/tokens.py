@@ -9,9 +9,12 @@ not met, and numpy lays the ids out in text order.
 from __future__ import annotations
 
 import os
+import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tracemetrics.llm.textbytes import ranges
 
@@ -35,10 +38,10 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.number: dict[bytes, int] = {}
-        self.ids, self.starts, self.lengths = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
-        self.used = 0
+        added = sorted((t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.added = re.compile(b"|".join(map(re.escape, added))) if added else None
+        self.pieces = pa.array([], pa.large_binary())
+        self.ids, self.starts, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     @classmethod
     def of(cls, path: str) -> "Encoder":
@@ -47,52 +50,55 @@ class Encoder:
             cls._made[path] = cls(path)
         return cls._made[path]
 
-    def _learn(self, pieces: list[bytes]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        at, total = len(self.number), int(sizes.sum())
-        if self.used + total > len(self.ids):
-            self.ids = np.concatenate((self.ids, np.zeros(max(total, len(self.ids)), np.uint32)))
-        if at + len(pieces) > len(self.starts):
-            more = np.zeros(max(len(pieces), len(self.starts)), np.int64)
-            self.starts, self.lengths = np.concatenate((self.starts, more)), np.concatenate((self.lengths, more))
-        self.ids[self.used:self.used + total] = np.fromiter((i for ids in encoded for i in ids), np.uint32, total)
-        self.lengths[at:at + len(pieces)] = sizes
-        self.starts[at:at + len(pieces)] = self.used + np.cumsum(sizes) - sizes
-        self.number.update(zip(pieces, range(at, at + len(pieces))))
-        self.used += total
+    def _encoded(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the pieces, end to end, and how many each has."""
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(pieces.cast(pa.large_string()).to_pylist(), add_special_tokens=False)]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum())), sizes
+
+    def _cuts(self, body: np.ndarray, borders: np.ndarray) -> np.ndarray:
+        """Where pieces begin: at safe places, at each text, and around the strings of added tokens, which stay whole."""
+        cut = _safe_cuts(body)
+        for found in self.added.finditer(body) if self.added else ():
+            start, end = found.span()
+            if np.searchsorted(borders, start, "right") == np.searchsorted(borders, end, "left"):  # within one text
+                cut[start:end] = False
+                cut[[start, *([end] if end < len(body) else [])]] = True
+        cut[borders[borders < len(body)]] = True
+        return np.append(np.flatnonzero(cut), len(body))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the texts between the borders, end to end, and the ids of each text."""
-        body, borders = data[offsets[0]:offsets[-1]], offsets - offsets[0]
+        body, borders = np.ascontiguousarray(data[offsets[0]:offsets[-1]]), offsets - offsets[0]
         if not len(body):
             return np.zeros(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
-        cut = _safe_cuts(body)
-        cut[borders[borders < len(body)]] = True
-        cuts = np.append(np.flatnonzero(cut), len(body))
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(body))]).dictionary_encode()
-        distinct = pieces.dictionary.to_pylist()
-        used = self.used
-        if unmet := [p for p in distinct if p not in self.number]:
-            self._learn(unmet)
-        numbers = np.fromiter(map(self.number.__getitem__, distinct), np.int64, len(distinct))[pieces.indices.to_numpy()]
-        sizes = self.lengths[numbers]
-        ids = self.ids[ranges(self.starts[numbers], sizes)]
-        if len(self.number) > MOST_PIECES:
-            self.used = used
-            for piece in unmet:
-                del self.number[piece]
+        cuts = self._cuts(body, borders)
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(body)]).dictionary_encode()
+        numbers = pc.index_in(pieces.dictionary, self.pieces).fill_null(-1).to_numpy()
+        unmet = np.flatnonzero(numbers < 0)
+        fresh = pieces.dictionary.take(pa.array(unmet))
+        new_ids, sizes = self._encoded(fresh)
+        known = len(self.pieces)
+        ids, lengths = np.concatenate((self.ids, new_ids)), np.concatenate((self.lengths, sizes))
+        starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(sizes) - sizes))
+        numbers = numbers.astype(np.int64)
+        numbers[unmet] = known + np.arange(len(unmet))
+        if known + len(unmet) <= MOST_PIECES:
+            self.pieces, self.ids, self.starts, self.lengths = pa.concat_arrays([self.pieces, fresh]), ids, starts, lengths
+        numbers = numbers[pieces.indices.to_numpy()]
+        sizes = lengths[numbers]
         before = np.concatenate(([0], np.cumsum(sizes)))
-        return ids, np.diff(before[np.searchsorted(cuts, borders)])
+        return ids[ranges(starts[numbers], sizes)], np.diff(before[np.searchsorted(cuts, borders)])
 
 
 def _safe_cuts(body: np.ndarray) -> np.ndarray:
     """Places where the split pattern ends a token, whatever surrounds them.
 
-    These are: white space after a character that is none; ASCII punctuation
-    after an ASCII letter; and an ASCII character after a single line feed.
-    White space beyond ASCII begins with the bytes C2, E1, E2 or E3, so no place
-    after a character that begins so is cut.
+    These are: white space after a character that is none; an ASCII character after a
+    single line feed; and a change between letters, digits and other characters,
+    except from an apostrophe to a letter, which may be a contraction. White space
+    beyond ASCII begins with the bytes C2, E1, E2 or E3, so no place after a
+    character that begins so is cut.
     """
     cut = np.zeros(len(body), bool)
     if len(body) > 1:
@@ -101,10 +107,12 @@ def _safe_cuts(body: np.ndarray) -> np.ndarray:
         solid[1:] &= ~((last[1:] >= 0x80) & (last[:-1] == 0xC2))
         solid[2:] &= ~((last[2:] >= 0x80) & (last[:-2] >= 0xE1) & (last[:-2] <= 0xE3))
         cut[1:] = ((this == 0x20) | (this == 0x0A)) & solid
-        cut[1:] |= _LETTER[last] & _PUNCTUATION[this]
         cut[2:] |= (last[1:] == 0x0A) & solid[:-1] & (this[1:] > 0x20) & (this[1:] < 0x7F)
+        before, after = _KIND[last], _KIND[this]
+        before[1:][(last[:-1] == 0xC3) & (last[1:] != 0x97) & (last[1:] != 0xB7)] = 1  # letters from U+00C0 to U+00FF
+        cut[1:] |= (before > 0) & (after > 0) & (before != after) & ~((last == 0x27) & (after == 1))
     return cut
 
 
-_LETTER = np.array([chr(b).isascii() and chr(b).isalpha() for b in range(256)])
-_PUNCTUATION = np.array([0x20 < b < 0x7F and not chr(b).isalnum() and chr(b) != "'" for b in range(256)])
+#: 1 for ASCII letters, 2 for digits, 3 for other visible ASCII characters, else 0.
+_KIND = np.array([0 if not 0x20 < b < 0x7F else 1 if chr(b).isalpha() else 2 if chr(b).isdigit() else 3 for b in range(256)], np.uint8)
