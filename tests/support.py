@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["spans", "trace_batches", "metric_batches", "stored_samples", "events"]
+TABLES = ["spans", "trace_batches", "metric_batches", "stored_samples", "stored_exemplars", "events"]
 
 
 def duck(tables_dir: str, sql: str) -> list[dict]:

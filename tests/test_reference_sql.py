@@ -60,6 +60,7 @@ CASES = [
     ("service_graph_series", sp.service_graph_series, sp.SERVICE_GRAPH_SERIES_SQL,
      ["metric", "client", "server", "connection", "le", "timestamp_ms"]),
     ("request_metrics_backfill", bf.request_metrics_backfill, bf.REQUEST_METRICS_BACKFILL_SQL, bf.SAMPLE_KEY),
+    ("exemplar_samples", st.exemplar_samples, st.EXEMPLAR_SAMPLES_SQL, ["metric", "labels", "timestamp_ms", "value", "trace_id", "span_id"]),
     ("counter_increase", st.counter_increase, st.COUNTER_INCREASE_SQL, ["series", "hour_start"]),
 ]
 

@@ -54,3 +54,14 @@ def running_sum(df: DataFrame, keys: list[str], order: str, block: Column, value
         joined = joined.withColumn(o, F.col("_in_" + v) + F.coalesce(F.col("_off_" + v), F.lit(0).cast(
             df.schema[v].dataType)))
     return joined.drop("_blk", *["_in_" + v for v in values], *["_off_" + v for v in values])
+
+
+def last_known(df: DataFrame, keys: list[str], order: list[str], block: Column, value: Column, out: str) -> DataFrame:
+    """Add ``out``: the latest non-null ``value`` of the series up to and including each row, by ``order``."""
+    df = df.withColumn("_blk", block).withColumn("_value", value)
+    inner = Window.partitionBy(*keys, "_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    latest = df.groupBy(*keys, "_blk").agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), F.struct(*order))).alias("_latest"))
+    across = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = latest.select(*keys, "_blk", F.last("_latest", ignorenulls=True).over(across).alias("_carry"))
+    joined = join_null_safe(df.withColumn("_here", F.last("_value", ignorenulls=True).over(inner)), carry, [*keys, "_blk"], "left")
+    return joined.withColumn(out, F.coalesce("_here", "_carry")).drop("_blk", "_value", "_here", "_carry")

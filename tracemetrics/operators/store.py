@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from tracemetrics.functions.frames import join_null_safe
-from tracemetrics.functions.sequences import with_previous
+from tracemetrics.functions.sequences import last_known, with_previous
 from tracemetrics.functions.series import label_value, non_nan_max, series_key
 from tracemetrics.functions.timefn import hour_start_ms, ms_floor
 from tracemetrics.operators.request_metrics import REQUEST_COUNT_METRIC
@@ -151,3 +151,23 @@ def path_reconciliation(samples: DataFrame) -> DataFrame:
     cc = F.coalesce(F.col("collector_calls"), F.lit(0.0))
     return both.select("service_name", "hour_start", jr.alias("job_requests"), cc.alias("collector_calls"),
                        (cc - jr).alias("diff")).where((F.col("job_requests") != 0) | (F.col("collector_calls") != 0))
+
+
+def exemplar_samples(exemplars: DataFrame, samples: DataFrame) -> DataFrame:
+    """Each distinct exemplar with the last sample that its series had by then.
+
+    Exemplars and samples of a series are put in one order of time, in which a
+    sample comes before exemplars of the same millisecond, and each exemplar takes
+    the last sample seen. Of samples repeated at one time the largest number counts.
+    ``state`` tells a live sample from a staleness marker and from none at all.
+    """
+    series = ["metric", "labels"]
+    examples = exemplars.withColumn("labels", F.array_sort("labels")).distinct()
+    # Samples of metrics without exemplars drop out before the labels are sorted.
+    known = samples.join(exemplars.select("metric").distinct(), "metric", "left_semi").withColumn("labels", F.array_sort("labels"))
+    known = known.groupBy(*series, "timestamp_ms").agg(non_nan_max(F.col("value")).alias("value"))
+    rows = known.withColumn("order", F.lit(0)).unionByName(examples.withColumn("order", F.lit(1)), allowMissingColumns=True)
+    sample = F.when(F.col("order") == 0, F.struct(F.col("timestamp_ms").alias("ms"), "value"))
+    found = last_known(rows, series, ["timestamp_ms", "order"], ms_floor("timestamp_ms", HOUR_MS), sample, "last").where("order = 1")
+    state = F.when(F.col("last").isNull(), "none").when(F.isnan("last.value"), "stale").otherwise("live")
+    return found.select(*series, "timestamp_ms", "value", "trace_id", "span_id", F.col("last.ms").alias("sample_ms"), F.col("last.value").alias("sample_value"), state.alias("state"))

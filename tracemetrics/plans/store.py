@@ -44,6 +44,11 @@ def series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.series_gaps(_samples(spark, tables_dir))
 
 
+def exemplar_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each exemplar's series said when the example span ran."""
+    return store.exemplar_samples(tables.read_table(spark, tables_dir, "stored_exemplars"), _samples(spark, tables_dir))
+
+
 # Reference SQL (DuckDB, tables as views under their names); tests compare the queries with it.
 
 _KEYED = """WITH k AS (
@@ -155,3 +160,10 @@ v AS (
 SELECT service_name, bucket_start_ms, any_value(total) AS total,
   max(value) FILTER (WHERE quantile = 0.5) AS p50_ms, max(value) FILTER (WHERE quantile = 0.99) AS p99_ms
 FROM v GROUP BY service_name, bucket_start_ms"""
+
+EXEMPLAR_SAMPLES_SQL = """WITH e AS (SELECT DISTINCT * REPLACE (list_sort(labels) AS labels) FROM stored_exemplars),
+s AS (SELECT metric, list_sort(labels) AS labels, timestamp_ms AS sample_ms,
+    coalesce(max(value) FILTER (NOT isnan(value)), 'NaN'::DOUBLE) AS sample_value FROM stored_samples GROUP BY ALL)
+SELECT e.*, sample_ms, sample_value,
+  CASE WHEN sample_ms IS NULL THEN 'none' WHEN isnan(sample_value) THEN 'stale' ELSE 'live' END AS state
+FROM e ASOF LEFT JOIN s ON e.metric = s.metric AND to_json(e.labels) = to_json(s.labels) AND e.timestamp_ms >= s.sample_ms"""

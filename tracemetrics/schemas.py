@@ -85,6 +85,8 @@ STORED_SAMPLES = T.StructType([
     T.StructField("value", D),
 ])
 
+STORED_EXEMPLARS = T.StructType([*STORED_SAMPLES.fields, T.StructField("trace_id", S), T.StructField("span_id", S)])
+
 EVENTS = T.StructType([
     T.StructField("event_id", L),
     T.StructField("ts", T.TimestampNTZType()),

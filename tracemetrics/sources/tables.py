@@ -15,6 +15,7 @@ TABLE_SCHEMAS = {
     "spans": schemas.SPANS,
     "host_spans": schemas.HOST_SPANS,
     "stored_samples": schemas.STORED_SAMPLES,
+    "stored_exemplars": schemas.STORED_EXEMPLARS,
     "events": schemas.EVENTS,
 }
 
