@@ -27,8 +27,8 @@ ROW = "_row"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` as a written table with the column ROW, which rises with doc_id; rows without an id come last."""
-    return written(docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")).withColumn(ROW, F.monotonically_increasing_id()), "rows")
+    """``docs`` as a written table with the column ROW: numbers that stay the same however often the table is read."""
+    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -41,3 +41,12 @@ def test_benchmark_passages_go_from_rows_without_an_id(spark, workdir):
     spark.createDataFrame([(1, prose(9))], "item_id long, text string").write.parquet(f"{workdir}/benchmark.parquet")
     docs = frame(spark, [(None, prose(9)), (None, prose(1)), (2, prose(9)), (2, prose(3))])
     assert left(corpus_pipeline.drop_benchmark_passages(spark, docs, workdir)) == sorted([(None, prose(1)), (2, prose(3))], key=str)
+
+
+def test_whole_run_packs_what_the_stages_keep(spark, workdir):
+    rows = [(k, prose(k)) for k in range(8)] + [(8, prose(0)), (9, "too short"), (None, prose(20)), (11, prose(30)), (12, "")]
+    frame(spark, rows).write.parquet(f"{workdir}/documents.parquet")
+    spark.createDataFrame([(1, prose(30))], "item_id long, text string").write.parquet(f"{workdir}/benchmark.parquet")
+    pieces = corpus_pipeline.run(spark, workdir).collect()
+    assert {r.doc_id for r in pieces} - {0, 8} == {*range(1, 8), None} and len({r.doc_id for r in pieces} & {0, 8}) == 1
+    assert sum(r.length for r in pieces) == sum({r.doc_id: r.doc_tokens for r in pieces}.values())
