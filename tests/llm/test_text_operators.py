@@ -1,6 +1,7 @@
 """Operators on small hand-built tables against plain Python; all texts are made up for the tests."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -298,6 +299,42 @@ def test_forward_recursion_sums_over_all_paths():
     assert np.isclose(counts.emit.sum(), 5) and np.isclose(counts.move.sum(), 3) and np.isclose(counts.start.sum(), 2)
 
 
+def test_long_texts_count_as_a_whole(monkeypatch):
+    rng = np.random.default_rng(5)
+    model = hidden_markov.Model(rng.dirichlet([1] * 3), rng.dirichlet([0.2] * 3, 3), rng.dirichlet([0.2] * 6, 3).T)
+    borders = np.array([0, 1, 41, 48, 148, 155, 155 + 7 * 9])
+    line = rng.integers(0, 6, borders[-1])
+    score, whole = hidden_markov.log_likelihood(model, line, borders), hidden_markov.expected_counts(model, line, borders)
+    monkeypatch.setattr(hidden_markov, "STRETCH", 7)
+    monkeypatch.setattr(hidden_markov, "HELD_SYMBOLS", 30)
+    assert np.allclose(hidden_markov.log_likelihood(model, line, borders), score)
+    cut = hidden_markov.expected_counts(model, line, borders)
+    assert np.allclose(cut.start, whole.start) and np.allclose(cut.move, whole.move) and np.allclose(cut.emit, whole.emit)
+    assert np.isclose(whole.move.sum(), borders[-1] - 6)
+
+
+def test_base_scores_and_known_words_match_a_plain_count(spark, docs):
+    # Repeated so that some texts lie in the held-out fold; the last row has no id.
+    texts = [(i, text) for i, text in enumerate(odd_texts() * 3)] + [(None, "une une")]
+    rows = hidden_markov.scored_texts(spark.createDataFrame(texts, "doc_id long, text string").repartition(4)).collect()
+    counts = Counter(word for i, text in texts if not hidden_markov.is_held_out(i) for word in [*spaced(text), None])
+    total, types = sum(counts.values()), len(counts)
+    plain = lambda text: [*spaced(text), None]
+    expected = {i: (hidden_markov.is_held_out(i), len(plain(text)), sum(counts[w] > 0 for w in plain(text)), total,
+                    sum(math.log10((counts[w] + 1) / (total + types + 1)) for w in plain(text))) for i, text in texts}
+    assert len(rows) == len(texts) and any(r.held_out for r in rows)
+    for r in rows:
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == expected[r.doc_id][:4] and math.isclose(r.base_score, expected[r.doc_id][4])
+
+
+def test_frequent_words_are_those_above_a_common_count(spark, monkeypatch):
+    monkeypatch.setattr(hidden_markov, "OWN_SYMBOLS", 5)
+    counts = spark.createDataFrame([(w, w % 3, c) for w, c in enumerate([90, 80, 70, 2, 2, 2, 2, 1])], "word long, kind int, total long")
+    lexicon = hidden_markov._lexicon(counts, 4)
+    assert sorted(lexicon.totals.tolist()) == [70, 80, 90] and (lexicon.tokens, lexicon.types) == (253, 9)
+    assert lexicon.class_tokens.sum() == 9 and lexicon.class_types.sum() == 5 and np.isclose(lexicon.shares.sum(), 1)
+
+
 def test_language_model_beats_unigrams_on_held_out_texts(spark, docs, empty):
     rng = random.Random(1)
     tongues = [[f"{letter}{k}" for k in range(50)] for letter in "xyz"]

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracemetrics.llm.tables import in_tasks, ship_package, written
@@ -28,10 +28,15 @@ OWN_SYMBOLS = 8192
 CLASSES = 256
 #: Text bytes per chunk, whose distinct words are looked up in the corpus counts together.
 CHUNK_BYTES = 8 << 20
-#: Training reads longer texts in stretches of so many tokens; scoring never cuts.
+#: Longer texts are worked on in stretches of so many tokens side by side. The states at their
+#: borders are solved first, so results are those of the whole text.
 STRETCH = 1024
-#: Documents whose ids seed the states' first guess; EM itself reads every training document.
+#: Symbols whose state probabilities are held in memory at once.
+HELD_SYMBOLS = 1 << 19
+#: Documents that seed the states' first guess; all else is learned from every training document.
 SEED_DOCUMENTS = 200
+#: Steps per doubling by which word counts are compared when frequent words are chosen.
+COUNT_STEPS = 16
 FOLDS, HELD_OUT_FOLD = 7, 2
 
 _CHUNKS = "chunk long, doc_ids array<long>, held_out array<boolean>, first array<long>, codes binary, words binary, kinds binary, counts binary"
@@ -69,17 +74,27 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             number += 1
 
 
-def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Dictionary entries of chunks, a row each."""
-    for batch in batches:
-        for chunk, *blobs in zip(*batch.columns):
-            word, kind, count = (np.frombuffer(x.as_buffer(), t) for x, t in zip(blobs, (np.int64, np.uint8, np.int32)))
-            for at in range(0, len(word), 100_000):
-                part = slice(at, at + 100_000)
-                size = len(word[part])
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(size, chunk.as_py())), pa.array(np.arange(at, at + size, dtype=np.int32)), pa.array(word[part]),
-                    pa.array(kind[part].astype(np.int32)), pa.array(count[part])], ["chunk", "code", "word", "kind", "own"])
+def _entries(skipped: np.ndarray):
+    """Dictionary entries of chunks, a row each, without the ``skipped`` words (sorted hashes)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, *blobs in zip(*batch.columns):
+                word, kind, count = (np.frombuffer(x.as_buffer(), t) for x, t in zip(blobs, (np.uint64, np.uint8, np.int32)))
+                codes = np.flatnonzero(_places(skipped, word) < 0)
+                for at in range(0, len(codes), 100_000):
+                    part = codes[at:at + 100_000]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.full(len(part), chunk.as_py())), pa.array(part.astype(np.int32)), pa.array(word[part].view(np.int64)),
+                        pa.array(kind[part].astype(np.int32)), pa.array(count[part])], ["chunk", "code", "word", "kind", "own"])
+    return run
+
+
+def _places(known: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Where each word stands among the sorted ``known`` ones, or -1."""
+    if not len(known):
+        return np.full(len(words), -1)
+    near = np.minimum(np.searchsorted(known, words), len(known) - 1)
+    return np.where(known[near] == words, near, -1)
 
 
 @dataclass
@@ -90,6 +105,7 @@ class Lexicon:
     types: int
     texts: int
     frequent: np.ndarray  # sorted hashes
+    totals: np.ndarray  # their counts
     class_tokens: np.ndarray
     class_types: np.ndarray
 
@@ -102,32 +118,52 @@ class Lexicon:
         return self.end_symbol + 1
 
 
-def _lexicon(entries: DataFrame, texts: int) -> Lexicon:
-    once = entries.where("first and total > 0")
-    kinds = {r.kind: r for r in once.groupBy("kind").agg(F.sum("total").alias("tokens"), F.count("*").alias("types")).collect()}
+    @property
+    def shares(self) -> np.ndarray:
+        """Add-one share of every symbol in the corpus."""
+        counts = np.concatenate((self.totals, self.class_tokens, [self.texts])) + 1
+        return counts / counts.sum()
+
+
+def _lexicon(counts: DataFrame, texts: int) -> Lexicon:
+    """``counts``: word, kind and total of every word in training texts.
+
+    Words are frequent from the count on that at most OWN_SYMBOLS of them reach,
+    found from a histogram, so that only those words come to the driver.
+    """
+    kinds = {r.kind: r for r in counts.groupBy("kind").agg(F.sum("total").alias("tokens"), F.count("*").alias("types")).collect()}
     tokens, types = (np.array([kinds[k][name] if k in kinds else 0 for k in range(CLASSES)], np.int64) for name in ("tokens", "types"))
     corpus_tokens, corpus_types = int(tokens.sum()) + texts, int(types.sum()) + (texts > 0)
-    frequent = once.orderBy(F.desc("total"), "word").limit(OWN_SYMBOLS).select("word", "kind", "total").collect()
+    step = F.floor(F.log2("total") * COUNT_STEPS)
+    least, reached = None, 0
+    for row in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        reached += row["count"]
+        if reached > OWN_SYMBOLS:
+            break
+        least = row.step
+    frequent = [] if least is None else counts.where(step >= least).select("word", "kind", "total").collect()
     for row in frequent:
         tokens[row.kind] -= row.total
         types[row.kind] -= 1
-    return Lexicon(corpus_tokens, corpus_types, texts, np.sort(np.array([r.word for r in frequent], np.int64).view(np.uint64)), tokens, types)
+    hashes = np.array([r.word for r in frequent], np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return Lexicon(corpus_tokens, corpus_types, texts, hashes[order], np.array([r.total for r in frequent], np.int64)[order], tokens, types)
 
 
 def _texts(lexicon: Lexicon):
-    """Join a chunk with the corpus counts of its dictionary: symbols and count-based scores of its documents."""
+    """Join a chunk with the corpus counts of its rarer words: symbols and count-based scores of its documents."""
     def run(chunk: pa.Table, entries: pa.Table) -> pa.Table:
         row = {name: chunk.column(name)[0] for name in chunk.column_names}
         codes, distinct, kinds = (np.frombuffer(row[n].as_buffer(), t) for n, t in (("codes", np.int32), ("words", np.uint64), ("kinds", np.uint8)))
         total = np.zeros(len(distinct), np.int64)
         total[entries.column("code").to_numpy()] = entries.column("total").to_numpy()
+        near = _places(lexicon.frequent, distinct)
+        own = near >= 0
+        total[own] = lexicon.totals[near[own]]
         base = np.log10((total + 1) / (lexicon.tokens + lexicon.types + 1))
         rest = np.log10((total + 1) / (lexicon.class_tokens + lexicon.class_types + 1)[kinds])
         symbol = len(lexicon.frequent) + kinds.astype(np.int64)
-        if len(lexicon.frequent):
-            near = np.minimum(np.searchsorted(lexicon.frequent, distinct), len(lexicon.frequent) - 1)
-            own = lexicon.frequent[near] == distinct
-            symbol[own], rest[own] = near[own], 0.0
+        symbol[own], rest[own] = near[own], 0.0
         first = row["first"].values.to_numpy()
         sums = [np.diff(np.concatenate(([0], np.cumsum(x[codes])))[first]) for x in ((total > 0).astype(np.int64), base, rest)]
         end = np.log10((lexicon.texts + 1) / (lexicon.tokens + lexicon.types + 1))
@@ -157,43 +193,110 @@ def _steps(line: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, Iterator[
     return order, (line[starts[:n] + t] for t, n in enumerate(running))
 
 
+@dataclass
+class Stretches:
+    """Pieces of sequences that can be worked on one by one: what comes before and after each is known."""
+
+    borders: np.ndarray
+    text: np.ndarray  # the sequence of each
+    first: np.ndarray  # does it begin its sequence
+    before: np.ndarray  # state probabilities of the token before it, given all up to there; 0 for the first
+    after: np.ndarray  # by state of its last token, how likely the rest of the sequence is, up to a factor
+
+    def held(self) -> Iterator["Stretches"]:
+        """Groups of about HELD_SYMBOLS symbols."""
+        for a, b in slices(self.borders, HELD_SYMBOLS):
+            yield Stretches(self.borders[a:b + 1], *(x[a:b] for x in (self.text, self.first, self.before, self.after)))
+
+
+def _transfers(model: Model, line: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each stretch, by state of its first and its last token, how likely its symbols are, up to a factor."""
+    lengths = ends - starts
+    order = np.argsort(-lengths, kind="stable")
+    out = np.empty((len(starts), *model.move.shape))
+    state = np.eye(len(model.start)) * model.emit[line[starts[order]]][:, None, :]
+    for t in range(1, lengths.max(initial=0)):
+        n = np.count_nonzero(lengths > t)
+        out[order[n:len(state)]] = state[n:]
+        state = (state[:n] @ model.move) * model.emit[line[starts[order[:n]] + t]][:, None, :]
+        state /= state.sum(axis=(1, 2), keepdims=True)
+    out[order[:len(state)]] = state
+    return out
+
+
+def stretches(model: Model, line: np.ndarray, borders: np.ndarray) -> Stretches:
+    """Cut sequences after every STRETCH symbols and solve the states at the cuts exactly."""
+    lengths = np.diff(borders)
+    pieces = np.maximum(1, -(-lengths // STRETCH))
+    text = np.repeat(np.arange(len(lengths)), pieces)
+    within = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    cuts = np.append(borders[text] + within * STRETCH, borders[-1])
+    before, after = np.zeros((len(text), len(model.start))), np.ones((len(text), len(model.start)))
+    cut = np.flatnonzero(pieces[text] > 1)
+    most = HELD_SYMBOLS // STRETCH
+    transfer = [_transfers(model, line, cuts[cut[low:low + most]], cuts[cut[low:low + most] + 1]) for low in range(0, len(cut), most)]
+    transfer = dict(zip(cut.tolist(), np.concatenate(transfer) if transfer else ()))
+    for k in cut[within[cut] > 0].tolist():
+        state = (model.start if within[k - 1] == 0 else before[k - 1] @ model.move) @ transfer[k - 1]
+        before[k] = state / state.sum()
+    for k in cut[within[cut] > 0][::-1].tolist():
+        state = model.move @ (transfer[k] @ after[k])
+        after[k - 1] = state / state.sum()
+    return Stretches(cuts, text, within == 0, before, after)
+
+
 def log_likelihood(model: Model, line: np.ndarray, borders: np.ndarray) -> np.ndarray:
     """Natural log probability of each sequence, by the scaled forward recursion."""
-    order, steps = _steps(line, borders)
+    out = np.zeros(len(borders) - 1)
+    parts = stretches(model, line, borders)
+    order, steps = _steps(line, parts.borders)
     total, state = np.zeros(len(order)), None
     for symbols in steps:
-        state = (model.start if state is None else state[:len(symbols)] @ model.move) * model.emit[symbols]
+        state = (_begin(model, parts, order) if state is None else state[:len(symbols)] @ model.move) * model.emit[symbols]
         scale = state.sum(axis=1)
         state /= scale[:, None]
         total[:len(symbols)] += np.log(scale)
-    out = np.empty(len(order))
-    out[order] = total
+    np.add.at(out, parts.text[order], total)
     return out
 
 
+def _begin(model: Model, parts: Stretches, order: np.ndarray) -> np.ndarray:
+    """State probabilities of each stretch's first token before it is seen."""
+    return np.where(parts.first[order, None], model.start, parts.before[order] @ model.move)
+
+
 def expected_counts(model: Model, line: np.ndarray, borders: np.ndarray) -> Model:
     """Baum-Welch expectations: how often states begin, follow each other and emit each symbol."""
-    _, steps = _steps(line, borders)
+    total = Model(np.zeros_like(model.start), np.zeros_like(model.move), np.zeros_like(model.emit))
+    for parts in stretches(model, line, borders).held():
+        part = _stretch_counts(model, line, parts)
+        total = Model(total.start + part.start, total.move + part.move, total.emit + part.emit)
+    return total
+
+
+def _stretch_counts(model: Model, line: np.ndarray, parts: Stretches) -> Model:
+    order, steps = _steps(line, parts.borders)
     forward, scales, seen = [], [], []
     for symbols in steps:
-        state = (forward[-1][:len(symbols)] @ model.move if forward else model.start) * model.emit[symbols]
+        state = (forward[-1][:len(symbols)] @ model.move if forward else _begin(model, parts, order)) * model.emit[symbols]
         scale = state.sum(axis=1, keepdims=True)
         forward.append(state / scale)
         scales.append(scale)
         seen.append(symbols)
-    move, back = np.zeros_like(model.move), None
+    move, back = np.zeros_like(model.move), np.zeros((0, len(model.start)))
     for t in range(len(forward) - 1, -1, -1):
-        ahead = np.ones_like(forward[t])
-        if back is not None:
-            ahead[:len(back)] = back @ model.move.T
-            move += forward[t][:len(back)].T @ back
+        ending = parts.after[order[len(back):len(forward[t])]]
+        ending = ending / (forward[t][len(back):] * ending).sum(axis=1, keepdims=True)
+        move += forward[t][:len(back)].T @ back
+        ahead = np.concatenate((back @ model.move.T, ending))
         back = ahead * model.emit[seen[t]] / scales[t]
         forward[t] *= ahead
     if not forward:
         return Model(np.zeros_like(model.start), move, np.zeros_like(model.emit))
+    move += parts.before[order[:len(back)]].T @ back
     symbols, weights = np.concatenate(seen), np.concatenate(forward)
     emit = np.stack([np.bincount(symbols, weights[:, k], len(model.emit)) for k in range(weights.shape[1])], axis=1)
-    return Model(forward[0].sum(axis=0), move * model.move, emit)
+    return Model(forward[0][parts.first[order[:len(back)]]].sum(axis=0), move * model.move, emit)
 
 
 def _lines(column: pa.Array, most: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -209,9 +312,8 @@ def _expect(model, states: int):
         now: Model = model.value
         start, move, emit = np.zeros_like(now.start), np.zeros_like(now.move), np.zeros_like(now.emit)
         for batch in batches:
-            for _, _, line, borders in _lines(batch.column(0), 1 << 19):
-                cuts = np.unique(np.concatenate((borders, *(np.arange(a, b, STRETCH) for a, b in zip(borders, borders[1:]) if b - a > STRETCH))))
-                part = expected_counts(now, line, cuts)
+            for _, _, line, borders in _lines(batch.column(0), HELD_SYMBOLS):
+                part = expected_counts(now, line, borders)
                 start, move, emit = start + part.start, move + part.move, emit + part.emit
         counts = np.vstack((start[None], move, emit))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts), dtype=np.int32)), *(pa.array(counts[:, k].copy()) for k in range(states))],
@@ -225,12 +327,28 @@ def _normal(counts: np.ndarray, states: int, prior: np.ndarray) -> Model:
     return Model(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
 
 
-def _first_guess(texts: DataFrame, symbols: int, states: int) -> tuple[Model, np.ndarray]:
-    """States that each lean towards one of a few seed documents, chosen far apart."""
-    sample = texts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SEED_DOCUMENTS).select("symbols").collect()
-    bags = np.array([np.bincount(np.frombuffer(r.symbols, np.uint16), minlength=symbols) for r in sample] or [np.zeros(symbols)], float)
-    prior = (bags.sum(axis=0) + 1 / symbols) / (bags.sum() + 1)
-    prior = 0.9 * prior + 0.1 / symbols
+def _bags(symbols: int):
+    """How often each text holds each symbol."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, line in zip(*batch.columns):
+                bag = np.bincount(np.frombuffer(line.as_buffer(), np.uint16), minlength=symbols)
+                yield pa.RecordBatch.from_arrays([pa.array([key.as_py()]), pa.array([bag.tobytes()], pa.binary())], ["key", "bag"])
+    return run
+
+
+def _first_guess(texts: DataFrame, lexicon: Lexicon, states: int) -> Model:
+    """States that each lean towards one of a few seed documents, chosen far apart.
+
+    The seeds are drawn by a hash, at twice the needed rate, so that no task
+    sends more than its part of them to the driver.
+    """
+    symbols, prior = lexicon.symbols, lexicon.shares
+    rate = min(1.0, 2 * SEED_DOCUMENTS / max(1, lexicon.texts))
+    drawn = (texts.select(F.xxhash64("doc_id", "symbols").alias("key"), "symbols").where(F.pmod("key", F.lit(1 << 40)) < int(rate * (1 << 40)))
+             .dropDuplicates(["key"]))
+    sample = in_tasks(drawn, _bags(symbols), "key long, bag binary").orderBy("key").limit(SEED_DOCUMENTS).collect()
+    bags = np.array([np.frombuffer(r.bag, np.int64) for r in sample] or [np.zeros(symbols)], float)
     roots = np.sqrt(bags / np.maximum(bags.sum(axis=1, keepdims=True), 1))
     usable = np.minimum(1, bags.sum(axis=1) / 100)
     chosen = [int(np.argmax(bags.sum(axis=1)))]
@@ -239,7 +357,7 @@ def _first_guess(texts: DataFrame, symbols: int, states: int) -> tuple[Model, np
     emit = np.stack([0.5 * prior + 0.5 * (bags[k] + prior) / (bags[k].sum() + 1) for k in chosen], axis=1)
     move = np.full((states, states), 0.1 / max(1, states - 1))
     np.fill_diagonal(move, 0.9 if states > 1 else 1.0)
-    return Model(np.full(states, 1 / states), move, emit / emit.sum(axis=0)), prior
+    return Model(np.full(states, 1 / states), move, emit / emit.sum(axis=0))
 
 
 def _score(model, train_tokens: int):
@@ -266,22 +384,22 @@ def scored_texts(docs: DataFrame, states: int = STATES, iterations: int = ITERAT
     ship_package(spark)
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     chunks = written(in_tasks(docs, _chunks, _CHUNKS), "chunks")
-    entries = in_tasks(chunks.select("chunk", "words", "kinds", "counts"), _entries, "chunk long, code int, word long, kind int, own int")
-    same = Window.partitionBy("word").orderBy("chunk")
-    entries = written(entries.withColumn("first", F.row_number().over(same) == 1)
-                      .withColumn("total", F.sum("own").over(same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-                      .select("chunk", "code", "word", "kind", "first", "total"), "entries")
+    dictionaries, fields = chunks.select("chunk", "words", "kinds", "counts"), "chunk long, code int, word long, kind int, own int"
+    counts = written(in_tasks(dictionaries, _entries(np.zeros(0, np.uint64)), fields).where("own > 0")
+                     .groupBy("word").agg(F.min("kind").alias("kind"), F.sum("own").alias("total")), "word-counts")
     trained = chunks.select(F.size(F.filter("held_out", lambda x: ~x)).alias("n")).agg(F.sum("n")).first()[0] or 0
-    lexicon = _lexicon(entries, trained)
+    lexicon = _lexicon(counts, trained)
+    # Frequent words stand in every chunk; their counts travel with the lexicon and only rarer ones are joined.
+    entries = in_tasks(dictionaries, _entries(lexicon.frequent), fields).select("chunk", "code", "word").join(counts.select("word", "total"), "word")
     texts = written(chunks.drop("counts").groupBy("chunk").cogroup(entries.select("chunk", "code", "total").groupBy("chunk"))
                     .applyInArrow(_texts(lexicon), _TEXTS), "texts")
     training = texts.where("not held_out").select("doc_id", "symbols")
-    model, prior = _first_guess(training, lexicon.symbols, states)
+    model = _first_guess(training, lexicon, states)
     for _ in range(iterations):
         parts = in_tasks(training.select("symbols"), _expect(spark.sparkContext.broadcast(model), states),
                          ", ".join(["row int", *(f"s{k} double" for k in range(states))]))
         rows = parts.groupBy("row").agg(*(F.sum(f"s{k}").alias(f"s{k}") for k in range(states))).orderBy("row").collect()
         counts = np.array([tuple(r)[1:] for r in rows]) if rows else np.zeros((1 + states + lexicon.symbols, states))
-        model = _normal(counts, states, prior)
+        model = _normal(counts, states, lexicon.shares)
     return in_tasks(texts, _score(spark.sparkContext.broadcast(model), lexicon.tokens),
                     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
