@@ -48,6 +48,15 @@ def is_held_out(doc_id: int | None) -> bool:
     return doc_id is not None and zlib.crc32(str(doc_id).encode()) % FOLDS == HELD_OUT_FOLD
 
 
+def _planes(codes: np.ndarray) -> np.ndarray:
+    """32-bit codes as all their lowest bytes, then all second ones and so on: the upper ones compress to little."""
+    return np.ascontiguousarray(codes.astype("<i4").view(np.uint8).reshape(-1, 4).T)
+
+
+def _from_planes(data: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(data.reshape(4, -1).T).view("<i4").ravel()
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents as codes into their chunk's own dictionary of word hashes, with each word's training count."""
     number = TaskContext.get().partitionId() << 32
@@ -63,10 +72,12 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 kinds.append(((tail[0] * 31 + tail[1]) * 31 + tail[2]) % CLASSES)
                 counts.append(np.diff(found.first))
             sizes = np.concatenate(counts)
-            distinct, place, codes = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+            distinct, place, codes, often = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True, return_counts=True)
+            order = np.argsort(-often, kind="stable")  # common words get small codes, which take little room
+            distinct, place, codes = distinct[order], place[order], np.argsort(order)[codes]
             held = np.array([is_held_out(i) for i in ids[low:high]])
             seen = np.bincount(codes[np.repeat(~held, sizes)], minlength=len(distinct))
-            blobs = (codes.astype(np.int32), distinct, np.concatenate(kinds)[place].astype(np.uint8), seen.astype(np.int32))
+            blobs = (_planes(codes), distinct, np.concatenate(kinds)[place].astype(np.uint8), seen.astype(np.int32))
             yield pa.RecordBatch.from_arrays([
                 pa.array([number]), pa.array([ids[low:high]], pa.list_(pa.int64())), pa.array([held.tolist()], pa.list_(pa.bool_())),
                 pa.array([np.concatenate(([0], np.cumsum(sizes)))], pa.list_(pa.int64())), *(pa.array([x.tobytes()], pa.binary()) for x in blobs),
@@ -154,7 +165,8 @@ def _texts(lexicon: Lexicon):
     """Join a chunk with the corpus counts of its rarer words: symbols and count-based scores of its documents."""
     def run(chunk: pa.Table, entries: pa.Table) -> pa.Table:
         row = {name: chunk.column(name)[0] for name in chunk.column_names}
-        codes, distinct, kinds = (np.frombuffer(row[n].as_buffer(), t) for n, t in (("codes", np.int32), ("words", np.uint64), ("kinds", np.uint8)))
+        codes, distinct, kinds = (np.frombuffer(row[n].as_buffer(), t) for n, t in (("codes", np.uint8), ("words", np.uint64), ("kinds", np.uint8)))
+        codes = _from_planes(codes)
         total = np.zeros(len(distinct), np.int64)
         total[entries.column("code").to_numpy()] = entries.column("total").to_numpy()
         near = _places(lexicon.frequent, distinct)
