@@ -5,6 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
+from tracemetrics.operators import approx
 from tracemetrics.plans import spans as sp
 from tracemetrics.sources import tables
 
@@ -29,6 +30,46 @@ def test_quantile_rank_error_within_one_percent(spark):
             assert (ds < v).sum() <= (q + 0.01) * n + 1e-9
 
 
+def test_stored_sketches_merge_to_quantiles_of_any_period(spark):
+    # Made-up latencies; every tenth span is no server span, and the last has no end.
+    rng = np.random.default_rng(1)
+    start, minute = 1_700_006_400 * 10**9, 60 * 10**9
+    rows = [("abc"[k % 3], 2 if k % 10 else 3, start + int(m) * minute, int(d)) for k, (m, d) in enumerate(
+        zip(rng.integers(0, 1440, 30_000), rng.lognormal(15, 2, 30_000)))]
+    spans = spark.createDataFrame([(s, kind, end - d, end) for s, kind, end, d in rows] + [("a", 2, start, 0)],
+                                  "service_name string, kind int, start_ns long, end_ns long")
+    stored = approx.latency_sketches(spans)
+    for seconds in (3600, 86_400):
+        exact = {}
+        for service, kind, end, d in rows:
+            if kind == 2:
+                exact.setdefault((end // 10**9 // seconds * seconds, service), []).append(d)
+        out = approx.merged_quantiles(stored, seconds).collect()
+        assert len(out) == len(exact)
+        for r in out:
+            ds = np.array(exact[(int(r.period_start.timestamp()), r.service_name)])
+            assert r.spans == len(ds)
+            for q, v in ((0.5, r.p50_ns), (0.95, r.p95_ns), (0.99, r.p99_ns)):
+                assert (ds <= v).sum() >= (q - 0.01) * len(ds) - 1 and (ds < v).sum() <= (q + 0.01) * len(ds) + 1
+
+
+def test_series_churn_beyond_the_exact_size(spark):
+    # Series 0 to 59,999 in the first hour, 20,000 to 79,999 in the second, none in the third, one in the fifth.
+    hour = 3_600_000
+    rows = [(0, 0, 60_000), (1, 20_000, 80_000), (4, 7, 8)]
+    samples = spark.createDataFrame(rows, "hour long, low long, high long").select(
+        F.lit("m").alias("metric"), (F.col("hour") * hour).alias("timestamp_ms"), F.lit(1.0).alias("value"),
+        F.explode(F.sequence("low", F.col("high") - 1)).alias("n")).withColumn(
+        "labels", F.array(F.struct(F.lit("n").alias("name"), F.col("n").cast("string").alias("value"))))
+    stale = samples.where("timestamp_ms = 0").limit(1).withColumn("value", F.lit(float("nan"))).withColumn("timestamp_ms", F.lit(9 * hour))
+    out = {int(r.hour_start.timestamp()) // 3600: (r.active, r.born, r.gone)
+           for r in approx.series_churn(approx.active_series(samples.union(stale))).collect()}
+    expected = {0: (60_000, 60_000, 0), 1: (60_000, 20_000, 20_000), 2: (0, 0, 60_000), 4: (1, 1, 0), 5: (0, 0, 1)}
+    assert out.keys() == expected.keys()
+    for k, counts in expected.items():
+        assert np.allclose(out[k], counts, rtol=0, atol=0.05 * (80_000 if k == 1 else max(counts)))
+
+
 def test_distinct_traces_within_five_percent(spark):
     tables_dir = os.path.join(data_root(), "sf0.01")
     rows = tables.spans(spark, tables_dir).where(F.col("end_ns") != 0)

@@ -51,6 +51,7 @@ CASES = [
      ["service_name", "bucket_start_ms"]),
     ("sample_duplicates", st.sample_duplicates, st.SAMPLE_DUPLICATES_SQL, ["metric"]),
     ("stale_series", st.stale_series, st.STALE_SERIES_SQL, ["series"]),
+    ("series_churn", st.series_churn, st.SERIES_CHURN_SQL, ["metric", "hour_start"]),
     ("series_cardinality", st.series_cardinality, st.SERIES_CARDINALITY_SQL, ["metric", "hour_start"]),
     ("downsample_samples", st.downsample_samples, st.DOWNSAMPLE_SAMPLES_SQL, ["series", "bucket_start_ms"]),
     ("series_gaps", st.series_gaps, st.SERIES_GAPS_SQL, ["series"]),

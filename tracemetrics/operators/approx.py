@@ -3,7 +3,10 @@
 * quantiles: ``percentile_approx`` (GK sketch) with accuracy 10,000, a rank
   error of 0.01% of n, well inside a 1% requirement;
 * distinct counts: HyperLogLog++ at 1% relative standard deviation;
-* heavy hitters: exact counts per name, of which only the frequent ones are returned.
+* heavy hitters: exact counts per name, of which only the frequent ones are returned;
+* series churn: theta sketches of 2^14 hashes, exact up to as many series, beyond that
+  a standard error under 1% of the series active in either hour;
+* stored latencies: KLL sketches with k = 1,000, a rank error under 0.5% of n.
 """
 
 from __future__ import annotations
@@ -12,10 +15,12 @@ from pyspark.sql import DataFrame, functions as F
 
 from tracemetrics.functions.attributes import value_text
 from tracemetrics.functions.frames import join_null_safe
-from tracemetrics.functions.timefn import hour_start_ns
+from tracemetrics.functions.timefn import bucket_start_ns, floor_ts, hour_start_ms, hour_start_ns
 
 QUANTILE_ACCURACY = 10_000
 HLL_RSD = 0.01
+THETA_LG_HASHES = 14
+KLL_K = 1_000
 
 
 def latency_quantiles(spans: DataFrame) -> DataFrame:
@@ -53,3 +58,48 @@ def heavy_span_names(spans: DataFrame, min_share: float = 0.0075) -> DataFrame:
     share = F.col("n") / F.col("total")
     return join_null_safe(counts, totals, ["service_name"]).where(share >= F.lit(min_share)).select(
         "service_name", "span_name", F.col("n").cast("double").alias("est_count"), share.alias("share"))
+
+
+def active_series(samples: DataFrame) -> DataFrame:
+    """A theta sketch of the series with a live sample, for each metric and hour.
+
+    Sketches have a fixed size, so they can be kept and compared long after the samples are gone.
+    """
+    series = F.xxhash64("metric", F.array_sort("labels"))
+    return samples.where(F.col("value").isNotNull() & ~F.isnan("value")).groupBy("metric", hour_start_ms("timestamp_ms").alias("hour_start")).agg(
+        F.theta_sketch_agg(series, THETA_LG_HASHES).alias("series"))
+
+
+def series_churn(sketches: DataFrame) -> DataFrame:
+    """Series that appear and vanish from one hour to the next, from the sketches of ``active_series``.
+
+    An hour without a sketch has no active series: all those of the hour before are gone in it.
+    """
+    now = sketches.select("metric", "hour_start", F.col("series").alias("now"), F.lit(None).cast("binary").alias("before"))
+    later = sketches.select("metric", F.col("hour_start") + F.expr("INTERVAL 1 HOUR"), F.lit(None).cast("binary"), "series")
+    hours = now.union(later).groupBy("metric", "hour_start").agg(
+        F.first("now", ignorenulls=True).alias("now"), F.first("before", ignorenulls=True).alias("before"))
+
+    def size(sketch):
+        return F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("double")
+
+    return hours.select(
+        "metric", "hour_start", size(F.col("now")).alias("active"),
+        size(F.coalesce(F.theta_difference("now", "before"), "now")).alias("born"),
+        size(F.coalesce(F.theta_difference("before", "now"), "before")).alias("gone"))
+
+
+def latency_sketches(spans: DataFrame, seconds: int = 300) -> DataFrame:
+    """A KLL sketch of server latencies for each service and window, to be stored and merged later."""
+    s = spans.where((F.col("kind") == 2) & (F.col("start_ns") != 0) & (F.col("end_ns") != 0))
+    return s.groupBy(bucket_start_ns("end_ns", seconds).alias("window_start"), "service_name").agg(
+        F.kll_sketch_agg_bigint(F.col("end_ns") - F.col("start_ns"), F.lit(KLL_K)).alias("latencies"))
+
+
+def merged_quantiles(sketches: DataFrame, seconds: int = 3600) -> DataFrame:
+    """Latency quantiles of longer periods from stored windows; ``seconds`` is a multiple of the windows' length."""
+    merged = sketches.groupBy(floor_ts("window_start", seconds).alias("period_start"), "service_name").agg(
+        F.kll_merge_agg_bigint("latencies", F.lit(KLL_K)).alias("all"))
+    return merged.select(
+        "period_start", "service_name", F.kll_sketch_get_n_bigint("all").alias("spans"),
+        *(F.kll_sketch_get_quantile_bigint("all", F.lit(q)).alias(name) for name, q in (("p50_ns", 0.5), ("p95_ns", 0.95), ("p99_ns", 0.99))))

@@ -166,6 +166,13 @@ def latency_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.latency_quantiles(_dedup(spark, tables_dir))
 
 
+def stored_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly latency quantiles per service, merged from stored sketches of five minutes."""
+    windows = f"{checkpoint_root(spark)}/latency-sketches-{uuid.uuid4().hex}"
+    approx.latency_sketches(_dedup(spark, tables_dir)).write.parquet(windows)
+    return approx.merged_quantiles(spark.read.parquet(windows))
+
+
 def distinct_traces_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.distinct_traces(_spans(spark, tables_dir))
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tracemetrics.operators import store
+from tracemetrics.operators import approx, store
+from tracemetrics.session import checkpoint_root
 from tracemetrics.sources import tables
 
 
@@ -28,6 +31,13 @@ def series_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.series_cardinality(_samples(spark, tables_dir))
 
 
+def series_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series that appear and vanish per metric and hour, compared through stored hourly summaries."""
+    summaries = f"{checkpoint_root(spark)}/active-series-{uuid.uuid4().hex}"
+    approx.active_series(_samples(spark, tables_dir)).write.parquet(summaries)
+    return approx.series_churn(spark.read.parquet(summaries))
+
+
 def downsample_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.downsample_samples(_samples(spark, tables_dir))
 
@@ -83,6 +93,15 @@ SERIES_CARDINALITY_SQL = _KEYED + """SELECT metric, make_timestamp((timestamp_ms
   count(*) FILTER (WHERE NOT isnan(value)) AS samples
 FROM k GROUP BY ALL HAVING count(*) FILTER (WHERE NOT isnan(value)) > 0"""
 
+#: Exact counts; the query's sketches are exact too up to 16,384 series per metric and hour.
+SERIES_CHURN_SQL = _KEYED + """, a AS (
+  SELECT DISTINCT metric, series, timestamp_ms // 3600000 AS hour FROM k WHERE NOT isnan(value)), b AS (
+  SELECT metric, series, hour, true AS now FROM a UNION ALL SELECT metric, series, hour + 1, false FROM a), s AS (
+  SELECT metric, series, hour, bool_or(now) AS active, bool_or(NOT now) AS before FROM b GROUP BY ALL)
+SELECT metric, make_timestamp(hour * 3600000000) AS hour_start, (count(*) FILTER (WHERE active))::DOUBLE AS active,
+  (count(*) FILTER (WHERE active AND NOT before))::DOUBLE AS born, (count(*) FILTER (WHERE NOT active))::DOUBLE AS gone
+FROM s GROUP BY ALL"""
+
 DOWNSAMPLE_SAMPLES_SQL = _COLLAPSED + """SELECT series, (timestamp_ms // 300000) * 300000 AS bucket_start_ms,
   count(*) AS count, min(value) AS min_value, max(value) AS max_value, arg_max(value, timestamp_ms) AS last_value
 FROM c WHERE NOT isnan(value) GROUP BY ALL"""
