@@ -30,27 +30,28 @@ def test_quantile_rank_error_within_one_percent(spark):
             assert (ds < v).sum() <= (q + 0.01) * n + 1e-9
 
 
-def test_stored_sketches_merge_to_quantiles_of_any_period(spark):
-    # Made-up latencies; every tenth span is no server span, and the last has no end.
+def test_stored_sketches_merge_to_quantiles_of_longer_periods(spark, tmp_path):
+    # Made-up latencies; every third span of "b" is no server span, and the last row has no start.
     rng = np.random.default_rng(1)
-    start, minute = 1_700_006_400 * 10**9, 60 * 10**9
-    rows = [("abc"[k % 3], 2 if k % 10 else 3, start + int(m) * minute, int(d)) for k, (m, d) in enumerate(
-        zip(rng.integers(0, 1440, 30_000), rng.lognormal(15, 2, 30_000)))]
-    spans = spark.createDataFrame([(s, kind, end - d, end) for s, kind, end, d in rows] + [("a", 2, start, 0)],
+    start, minute, hour = 1_700_006_400, 60, 3600
+    rows = [(("a", "b", None)[k % 3], 3 if k % 9 == 1 else 2, (start + int(m) * minute) * 10**9, int(d)) for k, (m, d) in enumerate(
+        zip(rng.integers(0, 1440, 60_000), rng.lognormal(15, 2, 60_000)))]
+    spans = spark.createDataFrame([(s, kind, end - d, end) for s, kind, end, d in rows] + [("a", 2, 0, start * 10**9)],
                                   "service_name string, kind int, start_ns long, end_ns long")
-    stored = approx.latency_sketches(spans)
-    for seconds in (3600, 86_400):
-        exact = {}
-        for service, kind, end, d in rows:
-            if kind == 2:
-                exact.setdefault((end // 10**9 // seconds * seconds, service), []).append(d)
-        out = approx.merged_quantiles(stored, seconds).collect()
-        assert len(out) == len(exact)
-        for r in out:
-            ds = np.array(exact[(int(r.period_start.timestamp()), r.service_name)])
-            assert r.spans == len(ds)
-            for q, v in ((0.5, r.p50_ns), (0.95, r.p95_ns), (0.99, r.p99_ns)):
-                assert (ds <= v).sum() >= (q - 0.01) * len(ds) - 1 and (ds < v).sum() <= (q + 0.01) * len(ds) + 1
+    exact = {}
+    for service, kind, end, d in rows:
+        for k in range(6 if kind == 2 else 0):
+            exact.setdefault((service, end // 10**9 // hour * hour + k * hour), []).append(d)
+    folder = str(tmp_path / "sketches")
+    for _ in range(2):  # storing the same windows again changes nothing
+        approx.store_sketches(approx.latency_sketches(spans), folder)
+    out = approx.merged_quantiles(spark.read.parquet(folder)).collect()
+    assert len(out) == len(exact)
+    for r in out:
+        ds = np.array(exact[(r.service_name, int(r.hour_start.timestamp()))])
+        assert r.spans == len(ds)
+        for q, v in ((0.5, r.p50_ns), (0.95, r.p95_ns), (0.99, r.p99_ns)):
+            assert (ds <= v).sum() >= (q - 0.005) * len(ds) and (ds < v).sum() <= (q + 0.005) * len(ds)
 
 
 def test_series_churn_beyond_the_exact_size(spark):

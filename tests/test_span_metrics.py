@@ -1,4 +1,5 @@
 import datetime as dt
+import hashlib
 
 from pyspark.sql import functions as F
 
@@ -103,3 +104,20 @@ def test_series_and_quantiles(spark):
     # rank 4 of 8 falls in the (2, 6] bucket holding the 4th span: 2 + 4 * (4 - 3) / 1
     assert q.total == 8 and abs(q.p50_ms - 6.0) < 1e-9
     assert q.p99_ms == 250.0
+
+
+def test_weighted_exemplars_match_a_plain_priority_sample(spark):
+    rows = [landed_span(trace=f"t{i % 400}", span_id=f"s{i}", start=BASE_NS, end=BASE_NS + (i * 7919 % 1000) ** 2, service=f"v{i % 2}") for i in range(2000)]
+    rows += [landed_span(trace="t", span_id=f"x{i}", start=BASE_NS, end=BASE_NS + i, service="few") for i in range(5)]
+    expected = {}
+    for service, members in {"v0": range(0, 2000, 2), "v1": range(1, 2000, 2), "few": range(5)}.items():
+        ranked = []
+        for i in members:
+            trace, span, size = ("t", f"x{i}", i) if service == "few" else (f"t{i % 400}", f"s{i}", (i * 7919 % 1000) ** 2)
+            drawn = (int(hashlib.md5((trace + span).encode()).hexdigest()[:13], 16) + 1) / 2**52
+            ranked.append((-max(size, 1) / drawn, trace, span, max(size, 1)))
+        ranked.sort()
+        t = -ranked[5][0] if len(ranked) > 5 else 0
+        expected |= {(trace, span): (service, size, max(size, t) / size) for _, trace, span, size in ranked[:5]}
+    out = {(r.trace_id, r.span_id): (r.service_name, r.size, r.weight) for r in sp.weighted_exemplars(spans_df(spark, rows)).collect()}
+    assert out == expected and all(w == 1 for service, _, w in out.values() if service == "few")

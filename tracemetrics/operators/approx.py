@@ -6,7 +6,7 @@
 * heavy hitters: exact counts per name, of which only the frequent ones are returned;
 * series churn: theta sketches of 2^14 hashes, exact up to as many series, beyond that
   a standard error under 1% of the series active in either hour;
-* stored latencies: KLL sketches with k = 1,000, a rank error under 0.5% of n.
+* stored latencies: KLL sketches with k = 4,000, a rank error of about 0.13% of n.
 """
 
 from __future__ import annotations
@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, functions as F
 
 from tracemetrics.functions.attributes import value_text
 from tracemetrics.functions.frames import join_null_safe
-from tracemetrics.functions.timefn import bucket_start_ns, floor_ts, hour_start_ms, hour_start_ns
+from tracemetrics.functions.timefn import bucket_start_ns, floor_ts, hour_start_ms, hour_start_ns, utc_date
 
 QUANTILE_ACCURACY = 10_000
 HLL_RSD = 0.01
 THETA_LG_HASHES = 14
-KLL_K = 1_000
+KLL_K = 4_000
 
 
 def latency_quantiles(spans: DataFrame) -> DataFrame:
@@ -90,16 +90,27 @@ def series_churn(sketches: DataFrame) -> DataFrame:
 
 
 def latency_sketches(spans: DataFrame, seconds: int = 300) -> DataFrame:
-    """A KLL sketch of server latencies for each service and window, to be stored and merged later."""
+    """A KLL sketch of server latencies for each service and window."""
     s = spans.where((F.col("kind") == 2) & (F.col("start_ns") != 0) & (F.col("end_ns") != 0))
     return s.groupBy(bucket_start_ns("end_ns", seconds).alias("window_start"), "service_name").agg(
         F.kll_sketch_agg_bigint(F.col("end_ns") - F.col("start_ns"), F.lit(KLL_K)).alias("latencies"))
 
 
-def merged_quantiles(sketches: DataFrame, seconds: int = 3600) -> DataFrame:
-    """Latency quantiles of longer periods from stored windows; ``seconds`` is a multiple of the windows' length."""
-    merged = sketches.groupBy(floor_ts("window_start", seconds).alias("period_start"), "service_name").agg(
-        F.kll_merge_agg_bigint("latencies", F.lit(KLL_K)).alias("all"))
-    return merged.select(
-        "period_start", "service_name", F.kll_sketch_get_n_bigint("all").alias("spans"),
-        *(F.kll_sketch_get_quantile_bigint("all", F.lit(q)).alias(name) for name, q in (("p50_ns", 0.5), ("p95_ns", 0.95), ("p99_ns", 0.99))))
+def store_sketches(sketches: DataFrame, folder: str) -> None:
+    """Store ``latency_sketches`` of whole UTC days in ``folder``; a day that is stored again replaces its former sketches."""
+    (sketches.withColumn("day", utc_date("window_start")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(folder))
+
+
+def merged_quantiles(sketches: DataFrame, hours: int = 6) -> DataFrame:
+    """Latency quantiles per service over the last ``hours`` hours, for each hour, from stored sketches alone."""
+    def merged(column):
+        return F.kll_merge_agg_bigint(column, F.lit(KLL_K)).alias("latencies")
+
+    hourly = sketches.groupBy("service_name", floor_ts("window_start", 3600).alias("hour")).agg(merged("latencies"))
+    last = F.explode(F.sequence("hour", F.col("hour") + F.make_dt_interval(hours=F.lit(hours - 1)), F.expr("INTERVAL 1 HOUR")))
+    periods = hourly.select("service_name", last.alias("hour_start"), "latencies").groupBy("service_name", "hour_start").agg(merged("latencies"))
+    return periods.select(
+        "service_name", "hour_start", F.kll_sketch_get_n_bigint("latencies").alias("spans"),
+        *(F.kll_sketch_get_quantile_bigint("latencies", F.lit(q)).cast("double").alias(name)
+          for name, q in (("p50_ns", 0.5), ("p95_ns", 0.95), ("p99_ns", 0.99))))

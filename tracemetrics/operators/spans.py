@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tracemetrics.functions.attributes import attribute_text
-from tracemetrics.functions.timefn import US_PER_S, floor_ts, ns_to_timestamp
+from tracemetrics.functions.timefn import US_PER_S, floor_ts, hour_start_ns, ns_to_timestamp
 from tracemetrics.operators.request_metrics import kind_label
 
 # Histogram upper bounds of the span-metrics latency histogram, in ns, with the
@@ -126,6 +126,26 @@ def span_exemplars(spans: DataFrame, seconds: int = 15) -> DataFrame:
     return best.select("window_start", *DIMENSIONS, "le", "ex.trace_id", "ex.span_id", "ex.duration_ns", "ex.end_ns")
 
 
+def weighted_exemplars(spans: DataFrame, keep: int = 5) -> DataFrame:
+    """Priority sample of ``keep`` spans for each hour and dimension set.
+
+    A span's priority is its duration over a uniform number drawn from its ids,
+    so the same spans are kept on every run. With t the largest priority left
+    out, a kept span stands for max(size, t) / size spans; sums of weights, and
+    of weights times sizes, estimate the count and the total duration without bias.
+    """
+    drawn = (F.conv(F.substring(F.md5(F.concat("trace_id", "span_id")), 1, 13), 16, 10).cast("long") + 1) / F.lit(2.0 ** 52)
+    sized = with_dimensions(spans, "trace_id", "span_id", "end_ns").select(
+        hour_start_ns("end_ns").alias("hour_start"), *DIMENSIONS, "trace_id", "span_id",
+        F.greatest("duration_ns", F.lit(1)).cast("long").alias("size")).withColumn("priority", F.col("size") / drawn)
+    point = Window.partitionBy("hour_start", *DIMENSIONS)
+    # One span more than is kept: its priority is the threshold.
+    top = sized.withColumn("place", F.row_number().over(point.orderBy(F.desc("priority"), "trace_id", "span_id"))).where(F.col("place") <= keep + 1)
+    threshold = F.coalesce(F.max(F.when(F.col("place") > keep, F.col("priority"))).over(point), F.lit(0.0))
+    return top.withColumn("t", threshold).where(F.col("place") <= keep).select(
+        "hour_start", *DIMENSIONS, "trace_id", "span_id", "size", (F.greatest("size", "t") / F.col("size")).alias("weight"))
+
+
 def event_metrics(spans: DataFrame, seconds: int = 15) -> DataFrame:
     """Span events per window, dimension set, exception type and exception message."""
     dims = with_dimensions(spans.where(F.size("events") > 0), "end_ns", "events")

@@ -42,6 +42,11 @@ def span_exemplars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sp.span_exemplars(_spans(spark, tables_dir))
 
 
+def weighted_exemplars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A few spans per hourly metric point, slow ones more likely, weighted so that totals can be estimated from them."""
+    return sp.weighted_exemplars(_dedup(spark, tables_dir, by_content=True))
+
+
 def event_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sp.event_metrics(_spans(spark, tables_dir))
 
@@ -166,10 +171,10 @@ def latency_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.latency_quantiles(_dedup(spark, tables_dir))
 
 
-def stored_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly latency quantiles per service, merged from stored sketches of five minutes."""
+def latency_summary_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latency quantiles per service over the last six hours, for each hour, from stored five-minute sketches alone."""
     windows = f"{checkpoint_root(spark)}/latency-sketches-{uuid.uuid4().hex}"
-    approx.latency_sketches(_dedup(spark, tables_dir)).write.parquet(windows)
+    approx.store_sketches(approx.latency_sketches(_spans(spark, tables_dir)), windows)
     return approx.merged_quantiles(spark.read.parquet(windows))
 
 
