@@ -49,6 +49,16 @@ def test_service_graph_pairs(spark):
     assert got == {("web", "api", ""): (1, 1, 100, 50), ("api", "worker", "messaging"): (1, 0, 5, 40)}
 
 
+def test_service_graph_counts_calls_whose_summed_times_exceed_a_long(spark):
+    now = 1_772_000_000_000_000_000
+    rows = [landed_span(trace=f"t{i}", span_id=s, parent=p, kind=k, service=v, start=start, end=now + 5)
+            for i in range(7) for s, p, k, v, start in [("c", "", 3, "web", 0), ("s", "c", 2, "api", now)]]
+    rows += [landed_span(trace=f"u{i}", span_id=s, parent=p, kind=k, service=v, start=start, end=now + 5)
+             for i in range(5) for s, p, k, v, start in [("c", "", 3, "app", now), ("s", "c", 2, "api", 0)]]
+    got = {r.client_service: (r.calls, r.client_sum_ns, r.server_sum_ns) for r in traces.service_graph(spans_df(spark, rows)).collect()}
+    assert got == {"web": (7, None, 35), "app": (5, 25, 5 * (now + 5))}
+
+
 def test_critical_path_credits_last_finishing_children(spark):
     rows = [
         landed_span(trace="t", span_id="r", service="web", start=0 + 10, end=100 + 10),

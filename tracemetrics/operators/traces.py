@@ -74,7 +74,7 @@ def service_graph(spans: DataFrame) -> DataFrame:
         child_filter=F.col("kind").isin(list(CALLEE_KINDS)),
         parent_filter=F.col("kind").isin(list(CALLER_KINDS)),
     )
-    return graph_edges(pairs)
+    return edge_totals(graph_edges(pairs))
 
 
 def graph_calls(spans: DataFrame) -> DataFrame:
@@ -109,6 +109,9 @@ def _connection() -> Column:
 
 
 def graph_edges(pairs: DataFrame) -> DataFrame:
+    """Paired spans summed per hour and edge. The sums of times are exact decimals, so that they can be added up further."""
+    def length(side: str) -> Column:
+        return F.col(f"{side}_end_ns").cast("decimal(19,0)") - F.col(f"{side}_start_ns").cast("decimal(19,0)")
     return pairs.groupBy(
         hour_start_ns("p_end_ns").alias("hour_start"),
         F.col("p_service_name").alias("client_service"),
@@ -117,11 +120,20 @@ def graph_edges(pairs: DataFrame) -> DataFrame:
     ).agg(
         F.count(F.lit(1)).alias("calls"),
         F.count_if(_failed_pair()).alias("failed"),
-        F.sum(F.col("p_end_ns") - F.col("p_start_ns")).alias("client_sum_ns"),
-        F.sum(F.col("c_end_ns") - F.col("c_start_ns")).alias("server_sum_ns"),
+        F.sum(length("p")).alias("client_sum_ns"),
+        F.sum(length("c")).alias("server_sum_ns"),
     )
 
 
+def edge_totals(edges: DataFrame) -> DataFrame:
+    """Edges with their sums of times as longs.
+
+    A span that lacks its start or end counts with the whole time since 1970, so
+    six of them in one hour exceed a long; such a sum is NULL rather than wrong.
+    """
+    return edges.withColumns({c: F.col(c).try_cast("long") for c in ("client_sum_ns", "server_sum_ns")})
+
+
 def clock_skew_pairs(spans: DataFrame) -> DataFrame:
     """Parent/child service pairs whose children fall outside the parent's interval."""
     nonzero = (F.col("start_ns") != 0) & (F.col("end_ns") != 0)

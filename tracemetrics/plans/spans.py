@@ -276,7 +276,7 @@ SERVICE_GRAPH_SQL = _DEDUP + """SELECT make_timestamp(((p.end_ns // 1000) // 360
   p.service_name AS client_service, c.service_name AS server_service,
   CASE WHEN p.kind = 4 AND c.kind = 5 THEN 'messaging' ELSE '' END AS connection,
   count(*) AS calls, count(*) FILTER (WHERE p.status_code = 2 OR c.status_code = 2) AS failed,
-  sum(p.end_ns - p.start_ns)::BIGINT AS client_sum_ns, sum(c.end_ns - c.start_ns)::BIGINT AS server_sum_ns
+  TRY_CAST(sum(p.end_ns - p.start_ns) AS BIGINT) AS client_sum_ns, TRY_CAST(sum(c.end_ns - c.start_ns) AS BIGINT) AS server_sum_ns
 FROM d p JOIN d c ON p.trace_id = c.trace_id AND c.parent_span_id = p.span_id
 WHERE p.kind IN (3, 4) AND c.kind IN (2, 5) GROUP BY ALL"""
 
