@@ -130,6 +130,27 @@ def test_remote_write_round_trip_and_order(spark):
     assert sorted(decoded_all, key=str) == sorted(expected, key=str)
 
 
+def test_runs_of_equal_samples_are_sent_in_time_order(spark, monkeypatch):
+    monkeypatch.setattr(rw, "SAMPLES_AT_ONCE", 50)
+    # The empty label is left off, so the first two kinds of runs belong to one series and overlap.
+    rows = [("m", [("svc", "a")], 1000 * i, float(i), 30, 150) for i in range(40)]
+    rows += [("m", [("empty", ""), ("svc", "a")], 700 * i, -float(i), 9, 1000) for i in range(40)]
+    rows += [("m", [("svc", "b")], 5, 1.0, 700, 15), ("m", [("svc", "c")], 7, 2.0, 1, 0)]
+    runs = spark.createDataFrame(rows, "metric string, labels array<struct<name:string,value:string>>, "
+                                       "timestamp_ms long, value double, times long, step_ms long")
+    got = {}
+    for r in sorted(rw.write_requests(runs, num_partitions=2, batch_size=37).collect(), key=lambda r: (r.partition_id, r.seq)):
+        series = decode_body(r.body)
+        assert sum(len(s) for _, s in series) == r.sample_count <= 37
+        for labels, samples in series:
+            got.setdefault(dict(labels)["svc"], []).extend((ts, value) for value, ts in samples)
+    assert all([ts for ts, _ in samples] == sorted(ts for ts, _ in samples) for samples in got.values())
+    expected = {}
+    for _, labels, start, value, times, step in rows:
+        expected.setdefault(dict(labels)["svc"], []).extend((start + k * step, value) for k in range(times))
+    assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in expected.items()}
+
+
 def test_delivery_retries_and_records(spark, workdir):
     samples = _samples(spark)
     reqs = rw.write_requests(samples, num_partitions=2, batch_size=400)

@@ -15,8 +15,8 @@ BOUNDS_MS = [0.1, 1.0, 2.0, 6.0, 10.0, 100.0, 250.0, float("inf")]
 SERIES_COLUMNS = ["metric", *DIMENSIONS, "le", "timestamp_ms", "value"]
 
 
-def span_metrics_series(cumulative: DataFrame) -> DataFrame:
-    """Eleven samples per cumulative point: calls, eight buckets, sum (ms) and count."""
+def span_metrics_series(cumulative: DataFrame, *keep: str) -> DataFrame:
+    """Eleven samples per cumulative point: calls, eight buckets, sum (ms) and count. Columns in ``keep`` are passed on."""
     def sample(metric: str, value, le=None):
         return F.struct(F.lit(PREFIX + metric).alias("metric"),
                         (F.lit(None).cast("string") if le is None else F.lit(le)).alias("le"),
@@ -26,8 +26,28 @@ def span_metrics_series(cumulative: DataFrame) -> DataFrame:
                 for i, le in enumerate(BUCKET_LE)]
     samples += [sample("duration_milliseconds_sum", F.col("sum_ns_total").cast("double") / F.lit(1e6)),
                 sample("duration_milliseconds_count", F.col("calls_total"))]
-    return cumulative.select(*DIMENSIONS, F.unix_millis("window_end").alias("timestamp_ms"),
-                             F.inline(F.array(*samples))).select(*SERIES_COLUMNS)
+    return cumulative.select(*DIMENSIONS, F.unix_millis("window_end").alias("timestamp_ms"), *keep,
+                             F.inline(F.array(*samples))).select(*SERIES_COLUMNS, *keep)
+
+
+def span_sample_runs(steps: DataFrame, seconds: int = 15) -> DataFrame:
+    """The samples of cumulative span metrics as runs: a value repeated ``times`` times, every ``step_ms`` from ``timestamp_ms`` on."""
+    return span_metrics_series(steps, "windows").select(
+        "metric", span_sample_labels().alias("labels"), "timestamp_ms", "value", F.col("windows").alias("times"),
+        F.lit(seconds * 1000).cast("long").alias("step_ms"))
+
+
+def single_runs(samples: DataFrame) -> DataFrame:
+    """Samples as runs of one."""
+    return samples.select("metric", "labels", "timestamp_ms", "value", F.lit(1).cast("long").alias("times"),
+                          F.lit(0).cast("long").alias("step_ms"))
+
+
+def every_sample(runs: DataFrame) -> DataFrame:
+    """One row per sample of ``runs``, other columns kept."""
+    later = F.explode(F.sequence(F.lit(0).cast("long"), F.col("times") - 1)).alias("_later")
+    time = (F.col("timestamp_ms") + F.col("_later") * F.col("step_ms")).alias("timestamp_ms")
+    return runs.select("*", later).select(*[time if c == "timestamp_ms" else c for c in runs.columns if c not in ("times", "step_ms")])
 
 
 def service_graph_series(edges: DataFrame) -> DataFrame:

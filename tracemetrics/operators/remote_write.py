@@ -121,6 +121,46 @@ def encode_labels(labels: list[tuple[str, str]]) -> bytes:
     return b"".join(_field_bytes(1, _field_bytes(1, k.encode()) + _field_bytes(2, v.encode())) for k, v in labels)
 
 
+#: Runs are written out as about so many samples at a time, to bound a task's memory.
+SAMPLES_AT_ONCE = 200_000
+
+
+def _in_time_order(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], np.ndarray, np.ndarray, np.ndarray]]:
+    """Write out runs of samples: series keys, where each series starts, times and values.
+
+    Runs come sorted by series and first time, but those of one series may
+    overlap. Samples that a later run could still precede are held back.
+    """
+    held_key, held_ts, held_vals = None, np.empty(0, np.int64), np.empty(0)
+    for batch in batches:
+        keys = batch.column("_series").to_numpy(zero_copy_only=False)
+        first = batch.column("timestamp_ms").fill_null(0).to_numpy(zero_copy_only=False)
+        value = batch.column("value").fill_null(float("nan")).to_numpy(zero_copy_only=False)
+        times, step = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("times", "step_ms"))
+        block = np.cumsum(times) // SAMPLES_AT_ONCE
+        bounds = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(keys)] if len(keys) else []
+        for a, b in zip(bounds, bounds[1:]):
+            n = times[a:b]
+            row = np.repeat(np.arange(a, b), n)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+            new = np.concatenate([[keys[a] != held_key], keys[a + 1:b] != keys[a:b - 1]]).astype(bool)
+            names = [held_key, *keys[a:b][new].tolist()]
+            series = np.concatenate([np.zeros(len(held_ts), np.int64), np.cumsum(new)[row - a]])
+            ts = np.concatenate([held_ts, first[row] + place * step[row]])
+            vals = np.concatenate([held_vals, value[row]])
+            if ((np.diff(ts) < 0) & (np.diff(series) == 0)).any():
+                order = np.lexsort((vals, ts, series))
+                ts, vals = ts[order], vals[order]
+            last = np.searchsorted(series, series[-1])
+            done = last + np.searchsorted(ts[last:], first[b - 1])
+            held_key, held_ts, held_vals = names[-1], ts[done:], vals[done:]
+            if done:
+                starts = np.flatnonzero(np.concatenate([[True], np.diff(series[:done]) > 0]))
+                yield [names[k] for k in series[starts].tolist()], starts, ts[:done], vals[:done]
+    if len(held_ts):
+        yield [held_key], np.zeros(1, np.int64), held_ts, held_vals
+
+
 def _pack_partition(batch_size: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -145,19 +185,11 @@ def _pack_partition(batch_size: int):
             return batch
 
         cur_key, cur_labels = None, b""
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            keys = batch.column("_series").to_numpy(zero_copy_only=False)
-            ts = batch.column("timestamp_ms").fill_null(0).to_numpy(zero_copy_only=False)
-            vals = batch.column("value").fill_null(float("nan")).to_numpy(zero_copy_only=False)
+        for keys, starts, ts, vals in _in_time_order(batches):
             blob, offs = encode_samples(vals, ts)
-            starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-            ends = np.append(starts[1:], n)
-            for a, b in zip(starts.tolist(), ends.tolist()):
-                if keys[a] != cur_key:
-                    cur_key = keys[a]
+            for key, a, b in zip(keys, starts.tolist(), [*starts[1:].tolist(), len(ts)]):
+                if key != cur_key:
+                    cur_key = key
                     cur_labels = encode_labels([(x["name"], x["value"]) for x in json.loads(cur_key)])
                 i = a
                 while i < b:
@@ -183,7 +215,8 @@ def write_requests(samples: DataFrame, num_partitions: int | None = None, batch_
     """Encode samples into ordered remote-write requests.
 
     ``samples`` has ``metric``, ``labels`` (array of name/value structs),
-    ``timestamp_ms`` and ``value``. Each series is hashed to one of
+    ``timestamp_ms`` and ``value``. With columns ``times`` and ``step_ms`` a row stands
+    for a run of equal samples, which is written out only while it is encoded. Each series is hashed to one of
     ``num_partitions`` streams (the session's shuffle partitions by default); ``batch_size`` caps samples per request.
     """
     if batch_size < 1:
@@ -191,8 +224,10 @@ def write_requests(samples: DataFrame, num_partitions: int | None = None, batch_
     num_partitions = num_partitions or int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The series key is the JSON of its wire labels: only the key, time and value
     # cross into Python, and labels are decoded once per series run.
+    run = ["times", "step_ms"] if "times" in samples.columns else [
+        F.lit(n).cast("long").alias(c) for c, n in (("times", 1), ("step_ms", 0))]
     keyed = samples.select(F.to_json(wire_labels(F.col("metric"), F.col("labels"))).alias("_series"),
-                           "timestamp_ms", "value")
+                           "timestamp_ms", "value", *run)
     ordered = keyed.repartition(num_partitions, "_series").sortWithinPartitions("_series", "timestamp_ms", "value")
     return ordered.mapInArrow(_pack_partition(batch_size), REQUEST_SCHEMA)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracemetrics.operators import app_metrics as am
 from tracemetrics.operators import exponential_histograms as eh
-from tracemetrics.operators import prometheus, remote_write
+from tracemetrics.operators import prometheus, remote_write, temporality
 from tracemetrics.plans import spans as span_plans
 from tracemetrics.session import checkpoint_root
 from tracemetrics.sources import tables
@@ -65,9 +65,10 @@ def metrics_fanin(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fanin_remote_write(spark: SparkSession, tables_dir: str, num_partitions: int | None = None,
                        batch_size: int = 500) -> DataFrame:
     """The merged samples as ordered remote-write requests (delivery is ``remote_write.deliver``)."""
-    samples = prometheus.fanin_samples(span_plans.span_metrics_series(spark, tables_dir),
-                                       am.app_metrics_samples(points(spark, tables_dir)))
-    return remote_write.write_requests(samples, num_partitions, batch_size)
+    steps = temporality.cumulative_steps(span_plans.span_metrics(spark, tables_dir))
+    runs = prometheus.span_sample_runs(steps).unionByName(
+        prometheus.single_runs(am.app_metrics_samples(points(spark, tables_dir))))
+    return remote_write.write_requests(runs, num_partitions, batch_size)
 
 
 # Reference SQL (DuckDB, tables as views under their names): the records are parsed
