@@ -69,6 +69,8 @@ def test_both_metric_sources_share_one_table_and_all_of_it_is_accepted(spark, wo
     assert table.where("source = 'otlp'").count() == 2  # repeated points stay repeated
     calls = table.where("metric = 'traces_span_metrics_calls_total'").collect()
     assert calls and all(r.value == 1.0 for r in calls)
+    # Idle windows repeat their totals: the table stores one row for all of them.
+    assert len(calls) == 21 and spark.read.parquet(f"{base}/samples").where("metric = 'traces_span_metrics_calls_total'").count() == 1
     assert spark.read.parquet(f"{base}/rejects").count() == 1
     sent = rw.read_requests(spark.read.parquet(f"{base}/outcomes").where("delivered"))
     kept = F.filter("labels", lambda e: e["value"] != "")

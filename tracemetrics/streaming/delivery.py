@@ -23,12 +23,14 @@ from tracemetrics.operators import decode as dec
 from tracemetrics.operators import prometheus
 from tracemetrics.operators import remote_write as rw
 from tracemetrics.operators import request_metrics as rm
-from tracemetrics.operators.temporality import OUTPUT_SCHEMA
+from tracemetrics.operators.temporality import STEP_SCHEMA
 from tracemetrics.plans import requests
 from tracemetrics.sources.topic import read_table_stream
 from tracemetrics.streaming import jobs
 
 SAMPLE_SCHEMA = "metric string, labels array<struct<name:string,value:string>>, timestamp_ms long, value double"
+#: The shared table stores runs of equal samples (see ``prometheus.span_sample_runs``).
+RUN_SCHEMA = SAMPLE_SCHEMA + ", times long, step_ms long"
 OUTCOMES_WITH_BODY = rw.OUTCOME_SCHEMA + ", body binary"
 
 
@@ -100,7 +102,7 @@ def start_collector_metrics(spans: DataFrame, metric_records: DataFrame, base: s
     def publish(samples: DataFrame, source: str, batch_id: int) -> None:
         part = f"source={source}/batch_id={batch_id}"
         samples.write.mode("overwrite").parquet(f"{base}/samples/{part}")
-        landed = samples.sparkSession.read.schema(SAMPLE_SCHEMA).parquet(f"{base}/samples/{part}")
+        landed = samples.sparkSession.read.schema(RUN_SCHEMA).parquet(f"{base}/samples/{part}")
         rw.send_samples(landed, f"{base}/outcomes/{part}", url, transport, keep_body=keep_body)
 
     fold = jobs._fold_batches(f"{base}/span_metrics", ttl, watermark_s)
@@ -109,16 +111,15 @@ def start_collector_metrics(spans: DataFrame, metric_records: DataFrame, base: s
         fold(batch, batch_id)
         totals = f"{base}/span_metrics/totals/batch_id={batch_id}"
         if jobs._exists(batch.sparkSession, totals):
-            series = prometheus.span_metrics_series(batch.sparkSession.read.schema(OUTPUT_SCHEMA).parquet(totals))
-            publish(series.select("metric", prometheus.span_sample_labels().alias("labels"), "timestamp_ms", "value"),
-                    "spanmetrics", batch_id)
+            steps = batch.sparkSession.read.schema(STEP_SCHEMA).parquet(totals)
+            publish(prometheus.span_sample_runs(steps), "spanmetrics", batch_id)
 
     def metric_batch(records: DataFrame, batch_id: int) -> None:
         records = records.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             points, rejects = am.decode_metrics(records)
             rejects.write.mode("overwrite").parquet(f"{base}/rejects/batch_id={batch_id}")
-            publish(am.app_metrics_samples(points), "otlp", batch_id)
+            publish(prometheus.single_runs(am.app_metrics_samples(points)), "otlp", batch_id)
         finally:
             records.unpersist()
 
@@ -130,8 +131,10 @@ def shared_samples(spark: SparkSession, base: str) -> DataFrame:
     """The shared sample table, one row per sample with its source."""
     if not jobs._exists(spark, f"{base}/samples"):
         return spark.createDataFrame([], f"source string, {SAMPLE_SCHEMA}")
-    table = spark.read.schema(f"{SAMPLE_SCHEMA}, source string, batch_id long").parquet(f"{base}/samples")
-    return table.select("source", "metric", "labels", "timestamp_ms", "value")
+    runs = spark.read.schema(f"{RUN_SCHEMA}, source string, batch_id long").parquet(f"{base}/samples")
+    # Few small rows stand for many samples, so they are dealt out before they are written out one by one.
+    dealt = runs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return prometheus.every_sample(dealt).select("source", "metric", "labels", "timestamp_ms", "value")
 
 
 def collector_metrics_delivery(spark: SparkSession, tables_dir: str, url: str = "",
