@@ -1,3 +1,5 @@
+import pytest
+
 from tests.builders import landed_span, spans_df
 from tracemetrics.operators import graph, traces
 
@@ -130,3 +132,21 @@ def test_trace_summary_orphans_and_root(spark):
     assert (r.root_span_id, r.root_service, r.start_ns, r.end_ns, r.duration_ns) == ("r1", "edge", 5, 200, 195)
     assert (r.spans, r.orphans, r.error_spans, r.services) == (4, 1, 1, 2)
     assert traces.orphans(spans_df(spark, rows)).select("span_id").collect()[0][0] == "o"
+
+
+@pytest.mark.parametrize("walk", [graph.critical_path])
+def test_finished_spans_are_not_stored_again_each_round(spark, monkeypatch, walk):
+    # One deep chain and a cycle take many rounds; the many spans right below the root are done after the first.
+    rows = [landed_span(trace="t", span_id="r", start=1, end=900)]
+    rows += [landed_span(trace="t", span_id=f"w{i}", parent="r", start=10, end=100) for i in range(400)]
+    rows += [landed_span(trace="t", span_id=f"d{i}", parent=f"d{i - 1}" if i else "r", start=20 + i, end=800 - i) for i in range(40)]
+    rows += [landed_span(trace="t", span_id=a, parent=b) for a, b in ("xy", "yx")]
+    stored, cut = [], graph.cut
+
+    def counted(df, *args):
+        table = cut(df, *args)
+        stored.append(table.count())
+        return table
+    monkeypatch.setattr(graph, "cut", counted)
+    assert walk(spans_df(spark, rows)).count() > 0
+    assert sum(stored) < 8 * len(rows)

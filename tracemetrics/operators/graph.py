@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tracemetrics.session import checkpoint_root
 
@@ -33,59 +33,75 @@ def cut(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(nodes: DataFrame) -> DataFrame:
+    """Store spans with a number of their own (``node``) and that of the span they link to (``up``, else NULL).
+
+    ``nodes`` have ``trace_id``, ``span_id`` (unique per trace) and ``link``. Walks
+    then carry short numbers from round to round instead of ids of 48 characters.
+    """
+    rows = cut(nodes.withColumn("node", F.monotonically_increasing_id()))
+    ids = rows.select("trace_id", F.col("span_id").alias("link"), F.col("node").alias("up"))
+    return cut(rows.join(ids, ["trace_id", "link"], "left").drop("link"))
+
+
+def parent_link() -> Column:
+    return F.when(F.col("parent_span_id") != F.lit(""), F.col("parent_span_id")).alias("link")
+
+
+JOINED_UP = {"lo": F.greatest, "hi": F.least, "path": lambda own, above: F.concat(above, own)}
+
+
+def climb(nodes: DataFrame, narrow: tuple[str, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
+    """Follow ``up`` from every node to the top of its chain: (node, top, depth, top_is_root).
+
+    ``nodes`` is a stored table with ``node``, ``up`` and ``is_root``. Nodes whose chain
+    never ends (a cycle, or a chain that runs into one) get NULL top and depth and
+    ``top_is_root`` false. Of the columns in ``narrow``, ``lo`` and ``hi`` become the
+    range common to the whole chain, and an array ``path`` is put after the paths
+    of all nodes above. Columns in ``keep`` are passed on.
+
+    Distances double each round. Only nodes still on their way are joined and
+    stored again. Every chain that ends has a node that arrives in each round,
+    so once a round brings nobody to the top, the rest goes round in cycles.
+    """
+    top = F.col("up").isNull()
+    state = nodes.select("node", F.coalesce("up", "node").alias("anc"), F.when(top, 0).otherwise(1).alias("dist"),
+                         top.alias("done"), F.when(top, F.col("is_root")).alias("root"), *narrow, *keep)
+    arrived, pending = state.where("done"), state.where("not done")
+    while not pending.isEmpty():
+        seen = ["anc", "dist", "done", "root", *narrow]
+        target = arrived.select("node", *seen).unionByName(pending.select("node", *seen)).select(
+            F.col("node").alias("anc"), *[F.col(c).alias(f"t_{c}") for c in seen])
+        jumped = cut(pending.join(target, "anc").select(
+            "node", F.col("t_anc").alias("anc"), (F.col("dist") + F.col("t_dist")).alias("dist"), F.col("t_done").alias("done"),
+            F.col("t_root").alias("root"), *[JOINED_UP[c](F.col(c), F.col(f"t_{c}")).alias(c) for c in narrow], *keep))
+        pending = jumped.where("not done")
+        if jumped.where("done").isEmpty():
+            break
+        arrived = arrived.unionByName(jumped.where("done"))
+    done = F.col("done")
+    return arrived.unionByName(pending).select(
+        "node", F.when(done, F.col("anc")).alias("top"), F.when(done, F.col("dist")).cast("int").alias("depth"),
+        F.when(done, F.col("root")).otherwise(F.lit(False)).alias("top_is_root"), *narrow, *keep)
+
+
 def walk_to_top(nodes: DataFrame) -> DataFrame:
     """Follow parent links to the top of each chain.
 
     ``nodes`` has ``trace_id``, ``span_id``, ``parent_span_id`` and ``link`` (the
     parent id to follow, or NULL when the span has no link to follow). Ids must
     be unique per trace. Returns ``trace_id, span_id, top_span_id, depth,
-    top_is_root``; spans whose chain never ends (a cycle, or a chain that runs
-    into one) get NULL top and depth and ``top_is_root`` false. Where ``nodes`` has
-    ``lo`` and ``hi``, they are narrowed to the range common to the whole chain;
-    an array ``path`` is put after the paths of all spans above.
+    top_is_root``; see ``climb`` for chains that never end.
     """
-    joined_up = {"lo": F.greatest, "hi": F.least, "path": lambda own, above: F.concat(above, own)}
-    bounds = {c: f for c, f in joined_up.items() if c in nodes.columns}
-    nodes = nodes.select("trace_id", "span_id", "parent_span_id", "link", *bounds)
-    ids = nodes.select("trace_id", F.col("span_id").alias("link"), F.lit(True).alias("_found"))
-    sizes = nodes.groupBy("trace_id").agg(F.count(F.lit(1)).alias("_n"))
-    linked = nodes.join(ids, ["trace_id", "link"], "left").join(sizes, "trace_id")
-    found = F.col("_found").isNotNull()
-    state = linked.select(
-        "trace_id", "span_id", "_n",
-        F.when(found, F.col("link")).otherwise(F.col("span_id")).alias("anc"),
-        F.when(found, F.lit(1)).otherwise(F.lit(0)).alias("dist"),
-        (~found).alias("done"),
-        F.when(~found, F.col("parent_span_id") == F.lit("")).alias("root"), *bounds,
-    )
-    state = cut(state)
-    while True:  # distances double, so every chain or cycle is settled after log2(spans) rounds
-        pending = state.where(~F.col("done") & (F.col("dist") < F.col("_n")))
-        if pending.isEmpty():
-            break
-        settled = state.where(F.col("done") | (F.col("dist") >= F.col("_n")))
-        target = state.select("trace_id", F.col("span_id").alias("anc"), F.col("anc").alias("t_anc"),
-                              F.col("dist").alias("t_dist"), F.col("done").alias("t_done"),
-                              F.col("root").alias("t_root"), *[F.col(c).alias(f"t_{c}") for c in bounds])
-        jumped = pending.join(target, ["trace_id", "anc"]).select(
-            "trace_id", "span_id", "_n", F.col("t_anc").alias("anc"),
-            (F.col("dist") + F.col("t_dist")).alias("dist"), F.col("t_done").alias("done"),
-            F.col("t_root").alias("root"), *[narrow(c, f"t_{c}").alias(c) for c, narrow in bounds.items()])
-        state = cut(settled.unionByName(jumped))
-    done = F.col("done")
-    return state.select(
-        "trace_id", "span_id",
-        F.when(done, F.col("anc")).alias("top_span_id"),
-        F.when(done, F.col("dist")).cast("int").alias("depth"),
-        F.when(done, F.col("root")).otherwise(F.lit(False)).alias("top_is_root"), *bounds,
-    )
+    nodes = numbered(nodes.select("trace_id", "span_id", "link", (F.col("parent_span_id") == F.lit("")).alias("is_root")))
+    ids = nodes.select("node", "trace_id", "span_id")
+    tops = nodes.select(F.col("node").alias("top"), F.col("span_id").alias("top_span_id"))
+    return climb(nodes).join(ids, "node").join(tops, "top", "left").select(*ANCESTRY_COLUMNS)
 
 
 def span_ancestry(spans: DataFrame) -> DataFrame:
     """Depth and top span of every (de-duplicated) span."""
-    nodes = spans.select("trace_id", "span_id", "parent_span_id",
-                         F.when(F.col("parent_span_id") != F.lit(""), F.col("parent_span_id")).alias("link"))
-    return walk_to_top(nodes)
+    return walk_to_top(spans.select("trace_id", "span_id", "parent_span_id", parent_link()))
 
 
 def downstream_closure(edges: DataFrame) -> DataFrame:
@@ -139,26 +155,27 @@ def _waited_for(children: DataFrame) -> DataFrame:
     the starts and ends below a parent; the chain is then followed from its end
     with jumps that double, so n children in a row take about log2(n) rounds.
     """
-    events = children.select("trace_id", "parent_span_id", F.inline(F.array(
-        F.struct(F.col("hi").alias("at"), F.lit(0).alias("starts"), "span_id"),
-        F.struct(F.col("lo").alias("at"), F.lit(1).alias("starts"), "span_id"))))
-    so_far = Window.partitionBy("trace_id", "parent_span_id").orderBy("at", "starts", "span_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ended = F.last(F.when(F.col("starts") == 0, F.col("span_id")), ignorenulls=True).over(so_far)
-    previous = events.withColumn("previous", ended).where(F.col("starts") == 1)
-    last = children.groupBy("trace_id", "parent_span_id").agg(F.max_by("span_id", F.struct("hi", "span_id")).alias("_last"))
-    state = cut(previous.join(last, ["trace_id", "parent_span_id"]).select(
-        "trace_id", "span_id", "previous", (F.col("span_id") == F.col("_last")).alias("waited")))
-    while True:
-        reached = state.where(F.col("waited") & F.col("previous").isNotNull()).select(
-            "trace_id", F.col("previous").alias("span_id"), F.lit(True).alias("_reached"))
+    events = children.select("up", F.inline(F.array(
+        F.struct(F.col("hi").alias("at"), F.lit(0).alias("starts"), "span_id", "node"),
+        F.struct(F.col("lo").alias("at"), F.lit(1).alias("starts"), "span_id", "node"))))
+    in_order = Window.partitionBy("up").orderBy("at", "starts", "span_id")
+    ended = F.last(F.when(F.col("starts") == 0, F.col("node")), ignorenulls=True).over(
+        in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # The last event below a parent is an end: that of the child it waited for last.
+    last = F.max(F.when(F.col("starts") == 0, F.struct("at", "span_id", "node"))).over(Window.partitionBy("up"))["node"]
+    state = cut(events.select("node", "starts", ended.alias("previous"), (F.col("node") == last).alias("waited")).where(
+        F.col("starts") == 1).drop("starts"))
+    settled = F.col("waited") & F.col("previous").isNull()
+    found = state.where(settled)
+    while True:  # a child that was waited for and has none before it needs no further look
+        state = state.where(~settled)
+        reached = state.where("waited").select(F.col("previous").alias("node"), F.lit(True).alias("_reached"))
         if reached.isEmpty():
-            return state.where("waited").select("trace_id", "span_id")
-        jump = state.select("trace_id", F.col("span_id").alias("previous"), F.col("previous").alias("_next"))
-        state = cut(state.join(reached.distinct(), ["trace_id", "span_id"], "left").join(
-            jump, ["trace_id", "previous"], "left").select(
-            "trace_id", "span_id", F.col("_next").alias("previous"),
-            (F.col("waited") | F.col("_reached").isNotNull()).alias("waited")))
+            return found.select("node")
+        jump = state.select(F.col("node").alias("previous"), F.col("previous").alias("_next"))
+        state = cut(state.join(reached.distinct(), "node", "left").join(jump, "previous", "left").select(
+            "node", F.col("_next").alias("previous"), (F.col("waited") | F.col("_reached").isNotNull()).alias("waited")))
+        found = found.unionByName(state.where(settled))
 
 
 def critical_path(spans: DataFrame) -> DataFrame:
@@ -170,24 +187,23 @@ def critical_path(spans: DataFrame) -> DataFrame:
     credited with its time outside the children on the path, so the credits of a
     trace add up to the root's duration. ``service_share`` is the service's part of it.
     """
-    base = spans.where((F.col("start_ns") != 0) & (F.col("end_ns") != 0)).select(
-        "trace_id", "span_id", "parent_span_id", "service_name", F.col("start_ns").alias("lo"),
-        F.col("end_ns").alias("hi"))
-    parent = F.when(F.col("parent_span_id") != F.lit(""), F.col("parent_span_id"))
-    clipped = walk_to_top(base.withColumn("link", parent)).where(F.col("top_is_root") & (F.col("hi") > F.col("lo")))
-    roots = base.where(F.col("parent_span_id") == F.lit("")).groupBy("trace_id").agg(
-        F.min_by(F.struct(F.col("span_id").alias("top_span_id"), (F.col("hi") - F.col("lo")).alias("trace_ns")),
-                 F.struct("lo", "span_id")).alias("root")).select("trace_id", "root.*")
-    inside = cut(clipped.join(roots, ["trace_id", "top_span_id"]).join(base.drop("lo", "hi"), ["trace_id", "span_id"])
-                  .select("trace_id", "span_id", "parent_span_id", "service_name", "lo", "hi", "trace_ns"))
-    waited = _waited_for(inside.where(parent.isNotNull())).withColumn("_waited", F.lit(True))
-    nodes = inside.join(waited, ["trace_id", "span_id"], "left").withColumn("link", F.when(F.col("_waited"), parent))
-    on_path = walk_to_top(nodes.drop("lo", "hi")).where("top_is_root").select("trace_id", "span_id", "depth").join(
-        inside, ["trace_id", "span_id"])
+    base = numbered(spans.where((F.col("start_ns") != 0) & (F.col("end_ns") != 0)).select(
+        "trace_id", "span_id", "parent_span_id", "service_name", F.col("start_ns").alias("lo"), F.col("end_ns").alias("hi"),
+        (F.col("parent_span_id") == F.lit("")).alias("is_root"), parent_link()))
+    roots = base.where("is_root").groupBy("trace_id").agg(
+        F.min_by(F.struct(F.col("node").alias("top"), (F.col("hi") - F.col("lo")).alias("trace_ns")),
+                 F.struct("lo", "span_id")).alias("root")).select("root.*")
+    clipped = climb(base, narrow=("lo", "hi"), keep=("up", "span_id")).where("top_is_root and hi > lo")
+    inside = cut(clipped.join(roots, "top").select("node", "up", "span_id", "lo", "hi", "trace_ns"))
+    waited = _waited_for(inside.where("up is not null")).withColumn("_waited", F.lit(True))
+    nodes = cut(inside.drop("span_id").join(waited, "node", "left").select(
+        "node", F.col("up").alias("parent"), F.when(F.col("_waited"), F.col("up")).alias("up"),
+        F.col("up").isNull().alias("is_root"), "lo", "hi", "trace_ns"))
+    on_path = climb(nodes, keep=("parent", "lo", "hi", "trace_ns")).where("top_is_root")
     length = F.col("hi") - F.col("lo")
-    below = on_path.groupBy("trace_id", F.col("parent_span_id").alias("span_id")).agg(F.sum(length).alias("_below"))
-    credited = on_path.join(below, ["trace_id", "span_id"], "left").withColumn(
-        "critical_ns", length - F.coalesce("_below", F.lit(0)))
+    below = on_path.groupBy(F.col("parent").alias("node")).agg(F.sum(length).alias("_below"))
+    credited = on_path.join(below, "node", "left").withColumn("critical_ns", length - F.coalesce("_below", F.lit(0))).join(
+        base.select("node", "trace_id", "span_id", "parent_span_id", "service_name"), "node")
     service = Window.partitionBy("trace_id", "service_name")
     return credited.select(
         "trace_id", "span_id", "parent_span_id", "service_name", "depth", F.col("lo").alias("start_ns"),
@@ -200,17 +216,16 @@ TIME_BLOCKS = 64
 
 
 def _covered_by_children(nodes: DataFrame) -> DataFrame:
-    """How much of each span's time its direct children cover: (trace_id, span_id, covered_ns).
+    """How much of each span's time its direct children cover: (node, covered_ns).
 
     ``nodes`` have a non-empty range ``lo`` to ``hi``. Overlapping children count
     once, and only while the span itself runs.
     """
-    parents = nodes.select("trace_id", F.col("span_id").alias("parent_span_id"), F.col("lo").alias("_from"), F.col("hi").alias("_to"))
-    inside = nodes.where(F.col("parent_span_id") != F.lit("")).join(parents, ["trace_id", "parent_span_id"]).select(
-        "trace_id", F.col("parent_span_id").alias("span_id"), F.greatest("lo", "_from").alias("lo"),
-        F.least("hi", "_to").alias("hi"), "_from", "_to").where("lo < hi")
+    parents = nodes.select(F.col("node").alias("up"), F.col("lo").alias("_from"), F.col("hi").alias("_to"))
+    inside = nodes.where("up is not null").select("up", "lo", "hi").join(parents, "up").select(
+        F.col("up").alias("node"), F.greatest("lo", "_from").alias("lo"), F.least("hi", "_to").alias("hi"), "_from", "_to").where("lo < hi")
     inside = inside.withColumn("block", F.floor((F.col("lo") - F.col("_from")) / (F.col("_to") - F.col("_from")) * TIME_BLOCKS))
-    span = ["trace_id", "span_id"]
+    span = ["node"]
     before = lambda keys, *order: Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     blocks = inside.groupBy(*span, "block").agg(F.max("hi").alias("_hi")).select(
         *span, "block", F.max("_hi").over(before(span, "block")).alias("_earlier"))
@@ -227,16 +242,18 @@ def flame_graph(spans: DataFrame) -> DataFrame:
     Spans without both times, or that end before they start, count with no time.
     """
     timed = (F.col("start_ns") != 0) & (F.col("end_ns") > F.col("start_ns"))
-    in_tree = span_ancestry(spans).where(F.col("depth").isNotNull()).select("trace_id", "span_id")
-    nodes = cut(spans.join(in_tree, ["trace_id", "span_id"]).select(
-        "trace_id", "span_id", "parent_span_id", F.when(timed, F.col("start_ns")).alias("lo"), F.when(timed, F.col("end_ns")).alias("hi"),
-        F.array(F.struct("service_name", "name")).alias("path")))
-    link = F.when(F.col("parent_span_id") != F.lit(""), F.col("parent_span_id"))
-    paths = walk_to_top(nodes.drop("lo", "hi").withColumn("link", link)).select("trace_id", "span_id", "path")
-    times = nodes.drop("path").join(_covered_by_children(nodes.where("lo is not null")), ["trace_id", "span_id"], "left").select(
-        "trace_id", "span_id", F.coalesce(F.col("hi") - F.col("lo"), F.lit(0)).alias("ns"), F.coalesce("covered_ns", F.lit(0)).alias("covered_ns"))
-    return paths.join(times, ["trace_id", "span_id"]).groupBy("path").agg(
-        F.count(F.lit(1)).alias("spans"), F.sum("ns").alias("total_ns"), F.sum(F.col("ns") - F.col("covered_ns")).alias("self_ns"))
+    nodes = numbered(spans.select(
+        "trace_id", "span_id", (F.col("parent_span_id") == F.lit("")).alias("is_root"), parent_link(), "service_name", "name",
+        F.when(timed, F.col("start_ns")).alias("lo"), F.when(timed, F.col("end_ns")).alias("hi"))).drop("trace_id", "span_id")
+    # Paths would grow without end in a cycle, so such spans are found first.
+    endless = cut(climb(nodes).where("depth is null").select("node"))
+    tree = nodes.join(endless, "node", "left_anti")
+    covered = _covered_by_children(tree.where("lo is not null"))
+    paths = climb(tree.withColumn("path", F.array(F.struct("service_name", "name"))).withColumn(
+        "ns", F.coalesce(F.col("hi") - F.col("lo"), F.lit(0))), narrow=("path",), keep=("ns",))
+    return paths.join(covered, "node", "left").groupBy("path").agg(
+        F.count(F.lit(1)).alias("spans"), F.sum("ns").alias("total_ns"),
+        F.sum(F.col("ns") - F.coalesce("covered_ns", F.lit(0))).alias("self_ns"))
 
 
 def root_cause_candidates(spans: DataFrame) -> DataFrame:
