@@ -134,7 +134,7 @@ def test_trace_summary_orphans_and_root(spark):
     assert traces.orphans(spans_df(spark, rows)).select("span_id").collect()[0][0] == "o"
 
 
-@pytest.mark.parametrize("walk", [graph.critical_path])
+@pytest.mark.parametrize("walk", [graph.critical_path, graph.flame_graph])
 def test_finished_spans_are_not_stored_again_each_round(spark, monkeypatch, walk):
     # One deep chain and a cycle take many rounds; the many spans right below the root are done after the first.
     rows = [landed_span(trace="t", span_id="r", start=1, end=900)]
