@@ -74,7 +74,7 @@ def service_graph(spans: DataFrame) -> DataFrame:
         child_filter=F.col("kind").isin(list(CALLEE_KINDS)),
         parent_filter=F.col("kind").isin(list(CALLER_KINDS)),
     )
-    return edge_totals(graph_edges(pairs))
+    return graph_edges(pairs)
 
 
 def graph_calls(spans: DataFrame) -> DataFrame:
@@ -109,6 +109,10 @@ def _connection() -> Column:
 
 
 def graph_edges(pairs: DataFrame) -> DataFrame:
+    return edge_totals(exact_edges(pairs))
+
+
+def exact_edges(pairs: DataFrame) -> DataFrame:
     """Paired spans summed per hour and edge. The sums of times are exact decimals, so that they can be added up further."""
     def length(side: str) -> Column:
         return F.col(f"{side}_end_ns").cast("decimal(19,0)") - F.col(f"{side}_start_ns").cast("decimal(19,0)")
