@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from tests.builders import landed_span, spans_df
@@ -150,3 +152,33 @@ def test_finished_spans_are_not_stored_again_each_round(spark, monkeypatch, walk
     monkeypatch.setattr(graph, "cut", counted)
     assert walk(spans_df(spark, rows)).count() > 0
     assert sum(stored) < 8 * len(rows)
+
+
+def test_small_traces_are_merged_without_walking_them(spark, monkeypatch):
+    rows = [landed_span(trace=f"t{t:03}", span_id=f"s{i}", parent=f"s{(i - 1) // 2}" if i else "", name=f"n{i}", start=10 + i, end=90 - i)
+            for t in range(300) for i in range(6)]
+    stored, cut = [], graph.cut
+
+    def counted(df, *args):
+        table = cut(df, *args)
+        stored.append(table.count())
+        return table
+    monkeypatch.setattr(graph, "cut", counted)
+    assert sum(r.spans for r in graph.flame_graph(spans_df(spark, rows)).collect()) == len(rows)
+    assert sum(stored) < len(rows) / 2
+
+
+def test_flame_graph_is_the_same_for_merged_and_for_walked_traces(spark, monkeypatch):
+    draw = random.Random(5)
+    rows = []
+    for t in range(60):
+        for i in range(draw.randint(1, 25)):
+            start = draw.choice([0, draw.randint(1, 100)])
+            rows.append(landed_span(
+                trace=f"t{t}", span_id=f"s{i}", parent=draw.choice(["", "gone", *[f"s{j}" for j in range(i + 2)]]),
+                service=draw.choice(["web", "api", None]), name=draw.choice("ab"), start=start, end=start + draw.randint(-5, 60)))
+    found = []
+    for limit in (1000, 0):  # with 0 every trace counts as large
+        monkeypatch.setattr(graph, "SMALL_TRACE", limit)
+        found.append({str(r.path): (r.spans, r.total_ns, r.self_ns) for r in graph.flame_graph(spans_df(spark, rows)).collect()})
+    assert len(found[0]) > 50 and found[0] == found[1]

@@ -10,8 +10,13 @@ cuts the lineage and survives lost executors.
 
 from __future__ import annotations
 
+import sys
 import uuid
+from collections import defaultdict
+from itertools import chain, groupby, islice
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tracemetrics.session import checkpoint_root
@@ -234,23 +239,105 @@ def _covered_by_children(nodes: DataFrame) -> DataFrame:
         F.sum("new_ns").alias("covered_ns"))
 
 
+#: Traces of up to this many spans are merged in one go; larger ones are walked by joins that many tasks share.
+SMALL_TRACE = 1000
+#: Merged paths are handed on once they hold this many steps.
+MERGED_STEPS = 100_000
+
+STEP = pa.struct([("service_name", pa.string()), ("name", pa.string())])
+SPAN_FIELDS = [("trace_id", pa.string()), ("span_id", pa.string()), ("link", pa.string()), ("service_name", pa.string()),
+               ("name", pa.string()), ("lo", pa.int64()), ("hi", pa.int64())]
+MERGED = pa.schema([("path", pa.list_(STEP)), ("spans", pa.int64()), ("total_ns", pa.int64()), ("self_ns", pa.int64()), *SPAN_FIELDS])
+MERGED_DDL = ("path array<struct<service_name:string,name:string>>, spans bigint, total_ns bigint, self_ns bigint, "
+              "trace_id string, span_id string, link string, service_name string, name string, lo bigint, hi bigint")
+
+
+def _merge_trace(trace: list[tuple], merged: dict) -> int:
+    """Add a whole trace's spans to ``merged`` (path: spans, total and own time) and return how many steps their paths have.
+
+    Only spans below a top are visited, so those in or below a cycle stay out.
+    """
+    ids = {span[1] for span in trace}
+    children = defaultdict(list)
+    for span in trace:
+        children[span[2] if span[2] in ids else None].append(span)
+    steps, found = 0, [((), span) for span in children.pop(None, ())]
+    while found:
+        above, (_, span_id, _, service, name, lo, hi) = found.pop()
+        path, below = (*above, (service, name)), children.get(span_id, ())
+        covered, done = 0, lo
+        for start, end in sorted((child[5], min(child[6], hi)) for child in below):
+            start = max(start, done)
+            if start < end:
+                covered, done = covered + end - start, end
+        sums = merged[path]
+        sums[0], sums[1], sums[2] = sums[0] + 1, sums[1] + hi - lo, sums[2] + hi - lo - covered
+        steps += len(path)
+        found += [(path, child) for child in below]
+    return steps
+
+
+def _merge_small_traces(batches):
+    """Merge the traces of a partition sorted by trace; spans of others are passed on as they are.
+
+    Those are the spans of large traces and of the first and the last trace,
+    which may go on in the neighbouring partitions.
+    """
+    def as_they_are(spans):
+        while some := list(islice(spans, 10_000)):
+            yield pa.RecordBatch.from_pylist([dict(zip(MERGED.names[4:], span)) for span in some], MERGED)
+
+    def paths():
+        return pa.RecordBatch.from_pylist([
+            {"path": [dict(zip(("service_name", "name"), step)) for step in path], "spans": n, "total_ns": total, "self_ns": own}
+            for path, (n, total, own) in merged.items()], MERGED)
+
+    rows = (span for batch in batches for span in zip(*[column.to_pylist() for column in batch.columns]))
+    merged, steps, before, first = defaultdict(lambda: [0, 0, 0]), 0, [], True
+    for trace_id, spans in groupby(rows, key=lambda span: span[0]):
+        if before:  # another trace follows, so this one is whole
+            steps += _merge_trace(before, merged)
+        before = list(islice(spans, SMALL_TRACE + 1))
+        if first or len(before) > SMALL_TRACE:
+            yield from as_they_are(chain(before, spans))
+            before, first = [], False
+        if steps > MERGED_STEPS:
+            yield paths()
+            merged.clear()
+            steps = 0
+    yield from as_they_are(iter(before))
+    yield paths()
+
+
 def flame_graph(spans: DataFrame) -> DataFrame:
     """All traces merged by call path: spans, their total time and the time outside their children.
 
     A path lists service and name of every span from the top of its trace down.
     Spans in or below a cycle of parent links have no path and are left out.
     Spans without both times, or that end before they start, count with no time.
+
+    Spans are brought together by trace once, where small traces are merged
+    right away. Large ones are spread over partitions and walked by joins.
     """
     timed = (F.col("start_ns") != 0) & (F.col("end_ns") > F.col("start_ns"))
-    nodes = numbered(spans.select(
-        "trace_id", "span_id", (F.col("parent_span_id") == F.lit("")).alias("is_root"), parent_link(), "service_name", "name",
-        F.when(timed, F.col("start_ns")).alias("lo"), F.when(timed, F.col("end_ns")).alias("hi"))).drop("trace_id", "span_id")
+    rows = spans.select("trace_id", "span_id", parent_link(), "service_name", "name",
+                        F.when(timed, F.col("start_ns")).otherwise(0).alias("lo"), F.when(timed, F.col("end_ns")).otherwise(0).alias("hi"))
+    merged = cut(rows.repartitionByRange("trace_id", "span_id").sortWithinPartitions("trace_id").mapInArrow(
+        _merge_small_traces, MERGED_DDL))
+    walked = _walked_flame_graph(merged.where("path is null").select(*rows.columns))
+    return merged.where("path is not null").select(*walked.columns).unionByName(walked).groupBy("path").agg(
+        *[F.sum(c).alias(c) for c in ("spans", "total_ns", "self_ns")])
+
+
+def _walked_flame_graph(rows: DataFrame) -> DataFrame:
+    """The flame graph of traces of any size, by joins."""
+    nodes = numbered(rows.withColumn("is_root", F.col("link").isNull())).drop("trace_id", "span_id")
     # Paths would grow without end in a cycle, so such spans are found first.
     endless = cut(climb(nodes).where("depth is null").select("node"))
     tree = nodes.join(endless, "node", "left_anti")
-    covered = _covered_by_children(tree.where("lo is not null"))
+    covered = _covered_by_children(tree.where("lo < hi"))
     paths = climb(tree.withColumn("path", F.array(F.struct("service_name", "name"))).withColumn(
-        "ns", F.coalesce(F.col("hi") - F.col("lo"), F.lit(0))), narrow=("path",), keep=("ns",))
+        "ns", F.col("hi") - F.col("lo")), narrow=("path",), keep=("ns",))
     return paths.join(covered, "node", "left").groupBy("path").agg(
         F.count(F.lit(1)).alias("spans"), F.sum("ns").alias("total_ns"),
         F.sum(F.col("ns") - F.coalesce("covered_ns", F.lit(0))).alias("self_ns"))
@@ -281,3 +368,7 @@ def root_cause_candidates(spans: DataFrame) -> DataFrame:
     w = Window.partitionBy("hour_start").orderBy(F.col("score").desc(), F.col("service_name").asc_nulls_last())
     return per.withColumn("rank", F.row_number().over(w)).select(
         "hour_start", "rank", "service_name", "origin_errors", "propagated", "score")
+
+
+# Executors need no copy of this package: the functions that run there travel with the job.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
